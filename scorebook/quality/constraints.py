@@ -46,7 +46,8 @@ def check_star_references(spark: SparkSession, folder: str) -> DataFrame:
         spec: {column: parent for column, parent in spec.references.items() if parent is not DATE_DIM}
         for spec in (PLAYER_DIM, MATCH_FACT, DELIVERY_FACT)
     }
-    return orphan_counts(open_warehouse(spark, folder), references)
+    counts = orphan_counts(open_warehouse(spark, folder), references)
+    return counts.replace({spec.name: spec.plain_name for spec in references}, subset="table_name")
 
 
 def too_wide(rows: DataFrame, key: Sequence[str], max_digits: Mapping[str, int]) -> DataFrame:
