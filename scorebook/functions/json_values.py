@@ -5,7 +5,9 @@ parsers stop at the end of the first value and ignore what follows, so texts are
 frame that only closes properly around exactly one value.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +15,22 @@ from pyspark.sql import functions as F
 # Strings that the files use for "no value": empty, the word null, and a backslash followed by n.
 NULL_TOKENS = ("", "null", "\\n")
 
+# How the text of an object and of an array begins.
+OBJECT, ARRAY = "{", "["
+
+_WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end-9f1c2e7a-frame"
+
+# The key that closes a frame, chosen so that no real text holds it.
+_END = "end_of_frame_9f1c2e7a"
+
+# A JSON string that begins with a bracket, written plainly or as an escape.
+_BRACKET_IN_QUOTES = r'"(?:[{\[]|\\u00[57][bB])'
 
 
-def as_text(value: Column) -> Column:
-    return F.when(~value.isin(*NULL_TOKENS), value)
+def as_text(value: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The string, unless it is one of ``null_tokens``."""
+    return F.when(~value.isin(*null_tokens), value)
 
 
 def as_date(value: Column) -> Column:
@@ -26,8 +38,9 @@ def as_date(value: Column) -> Column:
     return F.when(value.rlike(r"^\d{4}-\d{2}-\d{2}\z"), value.try_cast("date"))
 
 
-def text_at(value: Column, path: str) -> Column:
-    return as_text(_string_at(value, path))
+def text_at(value: Column, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The text at a ``path`` of a variant, such as ``$.event.name``, ``$.teams[0]`` or ``$['a key']``."""
+    return as_text(_string_at(value, path), null_tokens)
 
 
 def integer_at(value: Column, path: str) -> Column:
@@ -48,16 +61,6 @@ def length_at(value: Column, path: str = "$") -> Column:
     return F.array_size(F.try_variant_get(value, path, "array<struct<>>"))
 
 
-def length_or_zero(items: Column | str) -> Column:
-    return F.coalesce(F.array_size(items), F.lit(0))
-
-
-def sum_over(items: Column | str, value: Callable[[Column], Column]) -> Column:
-    """The sum of ``value`` over an array's elements, to which nulls and a missing array add 0."""
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(items, zero, lambda so_far, item: so_far + F.coalesce(value(item), zero)), zero)
-
-
 def json_type(value: Column, path: str = "$") -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null if nothing is there."""
     scalar = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
@@ -73,33 +76,14 @@ def json_type(value: Column, path: str = "$") -> Column:
 
 def parse(text: Column | str) -> Column:
     """The text as a variant; null unless it is exactly one valid JSON value."""
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>", _STRICT)
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), "array<variant>", _STRICT)
 
     def unframe(pair: Column) -> Column:
-        return F.when((F.array_size(pair) == 2) & _is_end(F.get(pair, 1)), F.get(pair, 0))
+        return F.when((F.array_size(pair) == 2) & _is_closing_variant(F.get(pair, 1)), F.get(pair, 0))
 
     return _once(framed, unframe)
 
 
-def parse_elements(text: Column) -> Column:
-    """The elements of a root array, or any other root on its own, as an array of variants.
-
-    Null unless the text is exactly one valid JSON value. Each element is a variant of its own, so
-    Spark's size limit for variants applies to documents, not to the files that hold them.
-    """
-    is_array = text.rlike(r"^[ \t\r\n]*\[")
-    opening = F.when(is_array, "[").otherwise("[[")
-    closing = F.when(is_array, f',["{_END}"]]').otherwise(f'],["{_END}"]]')
-    framed = F.from_json(F.concat(opening, text, closing), "array<array<variant>>", _STRICT)
-
-    def unframe(pair: Column) -> Column:
-        elements = F.get(pair, 0)
-        closed = (F.array_size(pair) == 2) & _is_end(F.get(F.get(pair, 1), 0))
-        return F.when(closed & (is_array | (F.array_size(elements) == 1)), elements)
-
-    return F.when(F.is_valid_utf8(text), _once(framed, unframe))
-
-
 def parse_as(text: Column | str, shape: str) -> Column:
     """The text as a value of the DDL type ``shape``, with null wherever a part has another shape.
 
@@ -108,7 +92,7 @@ def parse_as(text: Column | str, shape: str) -> Column:
     """
     framed = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit(f'],"{_END}":true}}')),
-        f"items array<{shape}>, `{_END}` boolean, misshapen string",
+        f"items array<{shape}>, {_END} boolean, misshapen string",
         _STRICT | {"columnNameOfCorruptRecord": "misshapen"},
     )
 
@@ -119,12 +103,53 @@ def parse_as(text: Column | str, shape: str) -> Column:
     return _once(framed, unframe)
 
 
+def parse_elements(text: Column) -> Column:
+    """The elements of a root array, or any other root on its own, as an array of variants.
+
+    Null unless the text is exactly one valid JSON value. Each element is a variant of its own, so
+    Spark's size limit for variants applies to documents, not to the files that hold them.
+    """
+    return _elements(text, "variant", _is_closing_variant)
+
+
+def slice_elements(text: Column, members: Mapping[str, str]) -> Column:
+    """Like :func:`parse_elements`, but each element is a struct with the JSON text of its ``members``.
+
+    ``members`` tells for each key whether it holds an ``OBJECT`` or an ``ARRAY``. Nothing is built
+    and printed again, which makes this several times faster than variants, but the result is null
+    unless every element is sure to have all members in the right shape.
+    """
+
+    def is_regular(element: Column) -> Column:
+        return reduce(and_, (element[key].startswith(bracket) for key, bracket in members.items()))
+
+    shape = f"struct<{', '.join(f'`{key}`:string' for key in (*members, _END))}>"
+    sliced = _elements(text, shape, lambda closing: closing[_END].isNotNull())
+    regular = _once(sliced, lambda elements: F.when(F.forall(elements, is_regular), elements))
+    # A string loses its quotes when it is sliced out, and could then pass for an object or an array.
+    return F.when(~text.rlike(_BRACKET_IN_QUOTES), regular)
+
+
+def _elements(text: Column, shape: str, is_closing: Callable[[Column], Column]) -> Column:
+    is_array = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(ARRAY)
+    end = f',[{{"{_END}":1}}]]'
+    opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, end).otherwise(f"]{end}")
+    framed = F.from_json(F.concat(opening, text, closing), f"array<array<{shape}>>", _STRICT)
+
+    def unframe(pair: Column) -> Column:
+        elements = F.get(pair, 0)
+        closed = (F.array_size(pair) == 2) & is_closing(F.get(F.get(pair, 1), 0))
+        return F.when(closed & ((F.array_size(elements) == 1) | is_array), elements)
+
+    return F.when(F.is_valid_utf8(text), _once(framed, unframe))
+
+
 def _string_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def _is_end(value: Column) -> Column:
-    return _string_at(value, "$") == _END
+def _is_closing_variant(value: Column) -> Column:
+    return _string_at(value, f"$.{_END}").isNotNull()
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

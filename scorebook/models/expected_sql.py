@@ -16,7 +16,8 @@ DECIDED_MATCHES = f"""
 SELECT year({MATCH_DAY}) AS match_year, winner_team_id AS winner, team_a_id + team_b_id - winner_team_id AS loser
 FROM stored_match_facts WHERE team_a_id <> team_b_id AND winner_team_id IN (team_a_id, team_b_id)"""
 
-BALLS_FACED = "SELECT batter_id, bowler_id, runs FROM stored_delivery_facts WHERE runs IS NOT NULL AND extra_type <> 'wides'"
+BALLS_FACED = """
+SELECT batter_id, bowler_id, runs FROM stored_delivery_facts WHERE runs IS NOT NULL AND extra_type <> 'wides'"""
 
 BATTER_SHARES = f"""
 SELECT batter_id, count(*) AS balls, avg((runs = 0)::INT) AS dot_share, avg((runs = 4)::INT) AS four_share,

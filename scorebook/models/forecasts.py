@@ -12,9 +12,9 @@ from scorebook.functions.cricket import NOT_AVAILABLE, total
 from scorebook.models.linear import LinearModel
 from scorebook.operators.balls import over_by_over
 from scorebook.operators.joins import lookup
-from scorebook.operators.versions import first_headers
+from scorebook.operators.versions import first_document_rows, first_headers
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 # Matches before this day train the models; the others are scored.
@@ -58,20 +58,17 @@ SECOND_HALF_MODEL = LinearModel(
 
 def chase_cases(warehouse: Warehouse) -> DataFrame:
     """The state of every decided match's chase after each of its overs but the last possible one."""
-    match = Window.partitionBy(MATCH)
+    deliveries = warehouse.read(DELIVERY_CLEAN)
     first, second = F.col("innings_no") == 1, F.col("innings_no") == 2
     chases = (
-        over_by_over(warehouse.read(DELIVERY_CLEAN))
+        over_by_over(deliveries)
         .where(first | second)
-        .withColumns(
-            {
-                "target": F.sum(F.when(first, F.col("over_runs"))).over(match) + 1,
-                "chaser": F.max(F.when(second, F.col("team_name"))).over(match),
-            }
-        )
+        .withColumn("target", F.sum(F.when(first, F.col("over_runs"))).over(Window.partitionBy(MATCH)) + 1)
         .where(second & F.col("target").isNotNull())
     )
-    decided = _limited_overs_matches(warehouse).where(F.col("winner") != NOT_AVAILABLE)
+    batting_second = first_document_rows(deliveries).where(second).select(MATCH, "team_name").distinct()
+    chasers = batting_second.groupBy(MATCH).agg(F.max("team_name").alias("chaser"))
+    decided = lookup(_limited_overs_matches(warehouse).where(F.col("winner") != NOT_AVAILABLE), chasers, [MATCH])
     return (
         lookup(chases, decided, [MATCH])
         .where(F.col("over_no") < F.col("overs"))

@@ -9,7 +9,7 @@ from scorebook.operators.ordered import running_sums, with_recent
 from scorebook.operators.versions import first_by
 from scorebook.reports.squads import appearances
 from scorebook.schemas import MATCH, PLAYER_CLEAN
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
 
 # A team is another spelling of the team for which most of its names, and at least this many, mainly play.
@@ -58,7 +58,8 @@ def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
         appearances(open_warehouse(spark, folder), "event_date", "gender", "team_type"), "appearances"
     )
     spellings = materialize(_team_spellings(played), "spellings")
-    played = lookup(played, spellings, ["team_name"], "left").withColumn("known_as", F.coalesce("known_as", "team_name"))
+    played = lookup(played, spellings, ["team_name"], "left")
+    played = played.withColumn("known_as", F.coalesce("known_as", "team_name"))
     persons = _persons(_judged_careers(played))
 
     members = played.groupBy("player_name", "team_name", "known_as").agg(
@@ -74,9 +75,8 @@ def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def _team_spellings(played: DataFrame) -> DataFrame:
     """Teams whose squad is really that of another team, with the name that this one is ``known_as``."""
     stints = played.groupBy("player_name", "team_name").agg((-F.count("*")).alias("fewer_matches"))
-    mainly = renamed(
-        first_by(stints, ["player_name"], ["fewer_matches", "team_name"]), player_name="player_name", known_as="team_name"
-    )
+    longest = first_by(stints, ["player_name"], ["fewer_matches", "team_name"])
+    mainly = renamed(longest, player_name="player_name", known_as="team_name")
     shared = lookup(stints, mainly, ["player_name"]).groupBy("team_name", "known_as").agg(F.count("*").alias("names"))
     likeliest = shared.groupBy("team_name").agg(
         F.max(F.struct("names", "known_as")).alias("best"), F.sum("names").alias("all_names")
@@ -104,9 +104,8 @@ def _judged_careers(played: DataFrame) -> DataFrame:
     careers = careers.withColumn("before", F.try_element_at("before", F.lit(-2)))
 
     # A match without a date stands for its own day.
-    days = played.select(
-        "player_name", "known_as", F.coalesce(F.col("event_date").cast("string"), F.col(MATCH).cast("string")).alias("day")
-    ).distinct()
+    day = F.coalesce(F.col("event_date").cast("string"), F.col(MATCH).cast("string"))
+    days = played.select("player_name", "known_as", day.alias("day")).distinct()
     pairs = careers.select("player_name", "known_as", F.col("before.known_as").alias("earlier")).dropna()
     clashes = lookup(
         lookup(days, pairs, ["player_name", "known_as"]),

@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.joins import constant_rows
 from scorebook.schemas import MART_LAYER, TableSpec
 from scorebook.sources.warehouse import Warehouse
 
@@ -42,12 +43,12 @@ class LinearModel:
         weights = {}
         if size and lowest < highest:
             vectors = VectorAssembler(inputCols=list(self.features), outputCol="features").transform(values)
-            fitted = GeneralizedLinearRegression(family=self.family, regParam=self.penalty / size, tol=1e-4).fit(vectors)
+            regression = GeneralizedLinearRegression(family=self.family, regParam=self.penalty / size, tol=1e-4)
+            fitted = regression.fit(vectors)
             weights = {INTERCEPT: fitted.intercept, **dict(zip(self.features, fitted.coefficients.tolist()))}
         elif size and self.family == "gaussian":
             weights = {INTERCEPT: lowest}
-        listed = F.create_map(*(F.lit(part) for pair in weights.items() for part in pair)).cast("map<string,double>")
-        warehouse.table(self.spec).replace(warehouse.spark.range(1).select(F.explode(listed).alias("feature", "weight")))
+        warehouse.table(self.spec).replace(constant_rows(warehouse.spark, weights.items(), self.spec.columns))
 
     def prediction(self, warehouse: Warehouse) -> Column:
         """The stored model's weighted sum of the features; null if it has no weights."""

@@ -8,7 +8,7 @@ from scorebook.operators.equilibrium import Equations, solve
 from scorebook.operators.joins import lookup, renamed, union_all
 from scorebook.reports.teams import team_appearances
 from scorebook.schemas import DELIVERY_FACT
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
 
 # Strengths are solved to this error in their logarithm, and players' ratings to this share of their value.

@@ -5,15 +5,14 @@ then refines the best start on the batters themselves. Nothing depends on how th
 so the same data always gives the same styles.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.arrays import array_literal, sum_over
 from scorebook.functions.cricket import is_faced
 from scorebook.schemas import DELIVERY_FACT
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
 
 STYLES = 4
@@ -75,13 +74,11 @@ def _group_means(points: DataFrame, group: Column) -> tuple[list, np.ndarray, np
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-
     def distance(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda own, theirs: (own - theirs) * (own - theirs))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        gaps = F.zip_with("point", centre, lambda own, theirs: own - theirs)
+        return sum_over(gaps, lambda gap: gap * gap, "double")
 
-    distances = F.transform(listed, distance)
+    distances = F.transform(array_literal(centres.tolist(), "array<double>"), distance)
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 

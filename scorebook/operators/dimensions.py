@@ -44,15 +44,14 @@ def players(squads: DataFrame, team_dim: DataFrame) -> DataFrame:
     return lookup(names, team_dim, ["team_name"]).select("team_id", "player_name")
 
 
-def calendar(dates: DataFrame, day_one: datetime.date | None = None) -> DataFrame:
-    """Every day from the first to the last value of the one-column ``dates``.
-
-    Keys count days from ``day_one``, which is the first of these days unless given.
-    """
-    (column,) = dates.columns
-    days = dates.agg(F.min(column).alias("first"), F.max(column).alias("last")).select(
-        "first", F.explode(F.sequence("first", "last")).alias("full_dt")
-    )
+def date_range(rows: DataFrame, column: str) -> DataFrame:
+    """One row with the ``first`` and the ``last`` day in ``column``."""
+    return rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
+
+
+def calendar(span: DataFrame, day_one: datetime.date | None = None) -> DataFrame:
+    """Every day of a :func:`date_range`. Keys count days from ``day_one``, by default the first of them."""
+    days = span.where("first <= last").select("first", F.explode(F.sequence("first", "last")).alias("full_dt"))
     key = date_key("full_dt", day_one) if day_one else F.datediff("full_dt", "first").cast("bigint") + 1
     return days.select(
         key.alias("date_id"),

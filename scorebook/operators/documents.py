@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.json_values import is_object, length_at, parse_elements
+from scorebook.functions.json_values import ARRAY, OBJECT, is_object, length_at, parse_elements, slice_elements
 from scorebook.operators.versions import first_by
 from scorebook.schemas import RAW, REJECTS
 
-ROOT_KEYS = ("meta", "info", "innings")
+# What a loadable document holds at its root.
+ROOT_KEYS = {"meta": OBJECT, "info": OBJECT, "innings": ARRAY}
+
+MALFORMED = "malformed"
 
 
 def content_key() -> Column:
@@ -18,37 +21,25 @@ def content_key() -> Column:
 def split_files(files: DataFrame) -> DataFrame:
     """One row per document, as the variant ``document`` at position ``row_number`` of its file.
 
-    A root array gives a document per element. A file that isn't exactly one JSON value gives a single
-    row with ``row_number`` 0 and no document.
+    A root array gives a document per element. A file that isn't exactly one JSON value gives none.
     """
-    parsed = files.select(
-        "file_name",
-        "modified_ts",
-        content_key().alias("content_key"),
-        parse_elements(F.col("file_text")).alias("elements"),
-    )
-    numbered = F.transform(
-        "elements", lambda element, index: F.struct((index + 1).alias("row_number"), element.alias("document"))
-    )
-    malformed = F.array(F.struct(F.lit(0).alias("row_number"), F.lit(None).cast("variant").alias("document")))
-    return parsed.select("file_name", "modified_ts", "content_key", F.inline(F.coalesce(numbered, malformed)))
+    return _per_document(files, parse_elements(F.col("file_text")))
 
 
 def judge_documents(files: DataFrame) -> DataFrame:
-    """Every document with the ``reason`` to refuse it, or else with its three root values as JSON text."""
-    document = F.col("document")
-    reason = (
-        F.when(F.col("row_number") == 0, "malformed")
-        .when(~is_object(document), "not_object")
-        .when(~is_object(document, "$.meta"), "bad_meta")
-        .when(~is_object(document, "$.info"), "bad_info")
-        .when(length_at(document, "$.innings").isNull(), "bad_innings")
+    """Every document with the ``reason`` to refuse it, if any, and its three root values as JSON text.
+
+    A file that isn't exactly one JSON value gives a single row with ``row_number`` 0. Only files
+    with a flaw are parsed in full, to find out what the flaw is.
+    """
+    text = F.col("file_text")
+    documents = F.coalesce(
+        F.transform(slice_elements(text, ROOT_KEYS), lambda sound: _verdict(None, [sound[key] for key in ROOT_KEYS])),
+        F.transform(parse_elements(text), _examine),
+        F.array(_verdict(MALFORMED, [F.lit(None)] * len(ROOT_KEYS))),
     )
-    root_values = {
-        key: F.when(F.col("reason").isNull(), F.try_variant_get(document, f"$.{key}", "string"))
-        for key in ROOT_KEYS
-    }
-    return split_files(files).withColumn("reason", reason).withColumns(root_values).drop("document")
+    judged = _per_document(files, documents).select("*", "document.*").drop("document")
+    return judged.withColumn("row_number", F.when(F.col("reason") == MALFORMED, 0).otherwise(F.col("row_number")))
 
 
 def refused(judged: DataFrame) -> DataFrame:
@@ -71,3 +62,27 @@ def without_copies(raw: DataFrame) -> DataFrame:
     """Of files with equal content, keep the documents of the one that came first."""
     position = ["stg_file_hashkey", "stg_file_row_number"]
     return first_by(raw, position, ["stg_modified_ts", "stg_file_name"]).select(*RAW.columns)
+
+
+def _per_document(files: DataFrame, documents: Column) -> DataFrame:
+    return (
+        files.withColumn("content_key", content_key())
+        .select("file_name", "modified_ts", "content_key", F.posexplode(documents).alias("index", "document"))
+        .withColumn("row_number", F.col("index") + 1)
+        .drop("index")
+    )
+
+
+def _examine(document: Column) -> Column:
+    reason = (
+        F.when(~is_object(document), "not_object")
+        .when(~is_object(document, "$.meta"), "bad_meta")
+        .when(~is_object(document, "$.info"), "bad_info")
+        .when(length_at(document, "$.innings").isNull(), "bad_innings")
+    )
+    return _verdict(reason, [F.try_variant_get(document, f"$.{key}", "string") for key in ROOT_KEYS])
+
+
+def _verdict(reason: Column | str | None, root_values: list[Column]) -> Column:
+    named = (value.cast("string").alias(key) for key, value in zip(ROOT_KEYS, root_values))
+    return F.struct(F.lit(reason).cast("string").alias("reason"), *named)

@@ -6,15 +6,18 @@ Repeating such passes converges slowly; Anderson acceleration (Walker and Ni, 20
 from the best mix of the last few instead, for which only a handful of inner products leave the cluster.
 """
 
-import json
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from scorebook.functions.arrays import array_literal
 from scorebook.operators.joins import lookup, renamed
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # How many earlier passes the acceleration mixes.
 MEMORY = 10
@@ -41,47 +44,37 @@ def solve(edges: DataFrame, equations: Equations, tolerance: float, max_passes:
 
     ``edges`` has the columns ``node`` and ``other``, and lists every edge from both of its ends.
     """
+    sums = [value.alias(name) for name, value in equations.sums.items()]
+    # Every node keeps its last steps and where they led, latest first.
+    history = {
+        name: F.slice(F.array_prepend(name, latest), 1, MEMORY)
+        for name, latest in {"steps": equations.step, "targets": F.col("own") + equations.step}.items()
+    }
+    inner_products = (F.sum(equations.weight * F.get("steps", 0) * F.get("steps", age)) for age in range(MEMORY))
+    measures = (F.max(equations.error).alias("error"), F.array(*inner_products).alias("products"))
+
     edges = materialize(edges, "edges")
-    no_history = F.array().cast("array<double>")
-    at_zero = edges.withColumns({"own": F.lit(0.0), "theirs": F.lit(0.0)})
-    nodes = _summed(at_zero, equations).withColumns({"own": F.lit(0.0), "steps": no_history, "targets": no_history})
+    zero, no_history = F.lit(0.0), F.array().cast("array<double>")
+    nodes = edges.withColumns({"own": zero, "theirs": zero}).groupBy("node").agg(*sums)
+    nodes = nodes.withColumns({"own": zero, "steps": no_history, "targets": no_history})
     products = np.zeros((0, 0))
 
-    for _ in range(max_passes):
-        state, error, latest = _record(nodes, equations)
+    for passes in range(1, max_passes + 1):
+        measured = Observation()
+        state = materialize(nodes.withColumns(history).observe(measured, *measures), "values")
+        error = measured.get["error"] or 0.0
+        log.debug("Pass %d is within %g of the solution", passes, error)
         if error <= tolerance:
             return state.select("node", "own", *equations.sums)
-        products = _remember(products, latest)
-        values = state.select("node", _mixed("targets", _best_mix(products)).alias("own"), "steps", "targets")
-        with_values = lookup(
-            lookup(edges, values.select("node", "own"), ["node"]), renamed(values, other="node", theirs="own"), ["other"]
-        )
-        nodes = lookup(_summed(with_values, equations), values, ["node"])
+        products = _remember(products, measured.get["products"])
+        values = _mixed(state, _best_mix(products))
+        nodes = lookup(_with_both_values(edges, values).groupBy("node").agg(*sums), values, ["node"])
     raise RuntimeError(f"No solution within {tolerance} after {max_passes} passes")
 
 
-def _summed(edges: DataFrame, equations: Equations) -> DataFrame:
-    return edges.groupBy("node").agg(*(value.alias(name) for name, value in equations.sums.items()))
-
-
-def _record(nodes: DataFrame, equations: Equations) -> tuple[DataFrame, float, list[float]]:
-    """Write a pass down; measure its error, and its step's inner products with the remembered steps."""
-
-    def latest_first(name: str, latest: Column) -> Column:
-        return F.slice(F.array_prepend(name, latest), 1, MEMORY)
-
-    state = nodes.withColumns(
-        {
-            "steps": latest_first("steps", equations.step),
-            "targets": latest_first("targets", F.col("own") + equations.step),
-        }
-    )
-    products = [F.sum(equations.weight * F.get("steps", 0) * F.get("steps", age)) for age in range(MEMORY)]
-    measured = Observation()
-    observed = state.observe(measured, F.max(equations.error).alias("error"), F.array(*products).alias("products"))
-    state = materialize(observed, "values")
-    error, products = measured.get["error"], measured.get["products"]
-    return state, error or 0.0, [product for product in products if product is not None]
+def _with_both_values(edges: DataFrame, values: DataFrame) -> DataFrame:
+    with_theirs = lookup(edges, renamed(values, other="node", theirs="own"), ["other"])
+    return lookup(with_theirs, values.select("node", "own"), ["node"])
 
 
 def _remember(products: np.ndarray, latest: list[float]) -> np.ndarray:
@@ -104,8 +97,8 @@ def _best_mix(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def _mixed(name: str, weights: np.ndarray) -> Column:
-    # As one array literal, the weights change from pass to pass without new code being generated.
-    literal = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
-    terms = F.zip_with(name, literal, lambda value, weight: F.coalesce(value * weight, F.lit(0.0)))
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+def _mixed(state: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Each node's history, and as ``own`` the weighted sum of its targets."""
+    own = "aggregate(zip_with(targets, mix, (t, w) -> coalesce(t * w, 0)), 0d, (sum, term) -> sum + term) as own"
+    mix = array_literal(weights.tolist(), "double")
+    return state.withColumn("mix", mix).selectExpr("node", own, "steps", "targets")

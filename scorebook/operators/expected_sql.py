@@ -143,10 +143,12 @@ def overs(raw: str) -> str:
 
 
 def balls_with_extras(raw: str) -> str:
-    return f"""(SELECT * EXCLUDE (ball, extra), {text("ball", ".bowler")} AS bowler, {text("ball", ".batter")} AS batter,
+    return f"""(SELECT * EXCLUDE (ball, extra), {text("ball", ".bowler")} AS bowler,
+        {text("ball", ".batter")} AS batter,
             {text("ball", ".non_striker")} AS non_striker, {integer("ball", ".runs.batter", "INT")} AS runs,
             {integer("ball", ".runs.extras", "INT")} AS extras, {integer("ball", ".runs.total", "INT")} AS total,
-            extra[1] AS extra_type, {integer("extra[2]", "", "INT")} AS extra_runs, {items("ball", ".wickets")} AS wickets
+            extra[1] AS extra_type, {integer("extra[2]", "", "INT")} AS extra_runs,
+            {items("ball", ".wickets")} AS wickets
         FROM (SELECT * EXCLUDE (typed), unnest(list_resize(typed, greatest(len(typed), 1))) AS extra
             FROM (SELECT *, {entries("ball", ".extras")} AS typed
                 FROM (SELECT * EXCLUDE (balls), unnest(balls) AS ball, generate_subscripts(balls, 1)::INT AS delivery_no
@@ -154,14 +156,18 @@ def balls_with_extras(raw: str) -> str:
 
 
 def delivery_candidates(raw: str) -> str:
-    sorted_keys = f"""['{{' || coalesce(array_to_string([to_json(entry[1])::VARCHAR || ':' || coalesce(entry[2]::VARCHAR, 'null')
-        FOR entry IN list_sort({entries("fielder", "")})], ','), '') || '}}' FOR fielder IN {items("wicket", ".fielders")}]"""
+    sorted_keys = f"""['{{' || coalesce(array_to_string([
+        to_json(entry[1])::VARCHAR || ':' || coalesce(entry[2]::VARCHAR, 'null')
+        FOR entry IN list_sort({entries("fielder", "")})], ','),
+        '') || '}}' FOR fielder IN {items("wicket", ".fielders")}]"""
     return f"""(SELECT match_type_number, team_name, innings_no, over_no, delivery_no, bowler, batter, non_striker,
             runs, extras, total, extra_type, extra_runs, {text("wicket", ".player_out")} AS player_out,
             {text("wicket", ".kind")} AS player_out_kind,
             CASE WHEN json_type(wicket, '$.fielders') = 'ARRAY'
-                THEN '[' || coalesce(array_to_string({sorted_keys}, ','), '') || ']' END AS player_out_fielders, {LINEAGE}
-        FROM (SELECT *, unnest(list_resize(wickets, greatest(len(wickets), 1))) AS wicket FROM {balls_with_extras(raw)}))"""
+                THEN '[' || coalesce(array_to_string({sorted_keys}, ','), '') || ']' END AS player_out_fielders,
+                {LINEAGE}
+        FROM (SELECT *, unnest(list_resize(wickets, greatest(len(wickets), 1))) AS wicket
+            FROM {balls_with_extras(raw)}))"""
 
 
 def deliveries(raw: str) -> str:
@@ -200,6 +206,7 @@ def measured_matches(headers: str, deliveries: str) -> str:
 
 def fact_matches(headers: str, deliveries: str) -> str:
     """The measured matches that have everything which the match fact needs."""
-    known = " AND ".join(f"{name} IN {team_names(headers)}" for name in ("first_team", "second_team", "toss_winner", "winner"))
+    roles = ("first_team", "second_team", "toss_winner", "winner")
+    known = " AND ".join(f"{role} IN {team_names(headers)}" for role in roles)
     return f"""(SELECT * FROM {measured_matches(headers, deliveries)} WHERE {known}
         AND COLUMNS('^(event_date|match_referee|match_type|venue|city|toss_decision|match_result)$') IS NOT NULL)"""

@@ -65,6 +65,10 @@ def not_loaded(rows: DataFrame, fact: DataFrame) -> DataFrame:
     return missing_from(rows, renamed(fact, **{MATCH: "match_id"}), [MATCH])
 
 
+def rows_per_match(delivery_fact: DataFrame) -> DataFrame:
+    return delivery_fact.groupBy("match_id").agg(F.count("*").alias("delivery_rows"))
+
+
 def team_tallies(rows: DataFrame) -> DataFrame:
     """Per match and batting team, over distinct delivery rows. A sum of nothing but nulls is null.
 

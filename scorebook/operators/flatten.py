@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import NOT_AVAILABLE
 from scorebook.functions.json_values import as_text, date_at, integer_at, parse, parse_as, text_at
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN
-from scorebook.session import spread
 
 # Scalars are read as text and converted afterwards, because the files quote some of their numbers.
 BALL_SHAPE = (
@@ -108,7 +107,7 @@ def parsed_innings(ball_shape: str) -> Column:
 def innings(raw: DataFrame, ball_shape: str = BALL_SHAPE) -> DataFrame:
     """One row per innings, with its list of ``overs``."""
     return (
-        with_info(spread(raw))
+        with_info(raw)
         .select(MATCH, *LINEAGE, F.posexplode(parsed_innings(ball_shape)).alias("index", "item"))
         .select(
             MATCH,

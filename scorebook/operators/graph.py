@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ Nothing here forces a broadcast. Teams, players and matches all grow with the da
 broadcasts a side only after checking its size, and shuffles otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.arrays import array_literal
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
@@ -49,3 +51,9 @@ def renamed(rows: DataFrame, **names: str) -> DataFrame:
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack ``parts`` by column name; a column that a part lacks is null there."""
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str, str]) -> DataFrame:
+    """A few ``rows`` as part of the plan. Unlike ``createDataFrame``, this starts no Python workers."""
+    fields = ", ".join(f"`{name}`:{kind}" for name, kind in columns.items())
+    return spark.tvf.inline(array_literal([dict(zip(columns, row)) for row in rows], f"struct<{fields}>"))

@@ -5,14 +5,14 @@ size, so that a large group spans many blocks; each block is worked on alone, an
 summary of the blocks before it. ``order`` must identify a row within its group.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scorebook.functions.arrays import array_literal
 from scorebook.operators.joins import lookup
-from scorebook.session import materialize
+from scorebook.sources.scratch import materialize
 
 BLOCK = "_block"
 
@@ -34,7 +34,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     for block, lowest, size in extents:
         shifts[block] = after + 1 - lowest
         after += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col(BLOCK))
+    shift = F.get(array_literal(shifts, "bigint"), F.col(BLOCK))
     return blocks.withColumn(name, F.col(name) + shift).drop(BLOCK)
 
 

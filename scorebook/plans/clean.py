@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import total
 from scorebook.operators.flatten import delivery_rows, match_headers, squad_entries
 from scorebook.quality.clean import match_key_violations
-from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_CLEAN, RAW, TableSpec
+from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, MATCH_KEY_VIOLATIONS, PLAYER_CLEAN, RAW, TableSpec
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def match_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the match headers, one per raw row, and report repeated and missing match numbers."""
     warehouse = open_warehouse(spark, folder)
     headers = rebuild_clean(warehouse, MATCH_CLEAN)
-    violations = warehouse.save_mart("match_key_violations", match_key_violations(headers))
+    violations = warehouse.table(MATCH_KEY_VIOLATIONS).replace(match_key_violations(headers))
     repeated, unnumbered = violations.agg(
         F.count(MATCH), total(F.when(F.col(MATCH).isNull(), F.col("row_count")))
     ).first()

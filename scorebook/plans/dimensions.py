@@ -4,7 +4,10 @@ Either way a member that is already stored keeps its key, so the facts stay vali
 build a dimension whole do not import one from a folder of plain tables; they start it empty.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions
 from scorebook.operators.joins import lookup, renamed
@@ -38,17 +41,20 @@ def add_days(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
 
     def missing_days(stored: DataFrame) -> DataFrame:
         dates = stored.select("full_dt").union(renamed(headers, full_dt="event_date"))
-        days = dimensions.calendar(dates, warehouse.day_one())
+        days = dimensions.calendar(dimensions.date_range(dates, "full_dt"), warehouse.day_one())
         return lookup(days, stored.select("full_dt"), ["full_dt"], "left_anti")
 
     return warehouse.table(DATE_DIM).extend(missing_days)
 
 
-def date_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the calendar with one row per day from the first match date to the last."""
+def date_dim(
+    spark: SparkSession, folder: str, first: datetime.date | None = None, last: datetime.date | None = None
+) -> DataFrame:
+    """Replace the calendar with one row per day, by default from the first match date to the last."""
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
-    days = dimensions.calendar(warehouse.read(MATCH_CLEAN).select("event_date"), warehouse.day_one())
-    return warehouse.table(DATE_DIM).replace(days)
+    given = {end: F.lit(day) for end, day in {"first": first, "last": last}.items() if day}
+    span = dimensions.date_range(warehouse.read(MATCH_CLEAN), "event_date").withColumns(given)
+    return warehouse.table(DATE_DIM).replace(dimensions.calendar(span, warehouse.day_one()))
 
 
 def team_dim(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ LOAD_REJECTS = f"""
 SELECT file_name, 0 AS row_number, 'malformed' AS reason, sha256(file_text) AS content_key, modified_ts
 FROM match_files WHERE NOT json_valid(file_text)
 UNION ALL
-SELECT file_name, row_number, reason, content_key, modified_ts FROM {sql.documents("match_files")} WHERE reason IS NOT NULL"""
+SELECT file_name, row_number, reason, content_key, modified_ts
+FROM {sql.documents("match_files")} WHERE reason IS NOT NULL"""
 
 MATCH_CLEAN = f"SELECT * FROM {sql.headers('match_raw')}"
 PLAYER_CLEAN = f"SELECT * FROM {sql.squads('match_raw')}"
@@ -22,10 +23,12 @@ SELECT row_number() OVER (ORDER BY full_dt) AS date_id, full_dt, day(full_dt)::I
     year(full_dt)::INT AS year, quarter(full_dt)::INT AS quarter, (isodow(full_dt) % 7 + 1)::INT AS dayofweek,
     day(full_dt)::INT AS dayofmonth, dayofyear(full_dt)::INT AS dayofyear, strftime(full_dt, '%a') AS dayofweekname,
     isodow(full_dt) >= 6 AS isweekend
-FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS full_dt FROM match_details)"""
+FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS full_dt
+    FROM match_details)"""
 
 _TEAMS = sql.team_names("match_details")
-_VENUES = "(SELECT DISTINCT venue AS venue_name, coalesce(city, 'NA') AS city FROM match_details WHERE venue IS NOT NULL)"
+_VENUES = """(SELECT DISTINCT venue AS venue_name, coalesce(city, 'NA') AS city
+    FROM match_details WHERE venue IS NOT NULL)"""
 _FORMATS = "(SELECT DISTINCT match_type FROM match_details WHERE match_type IS NOT NULL)"
 _OFFICIALS = f"(SELECT DISTINCT official_name AS referee_name FROM {sql.officials('match_raw')})"
 
@@ -94,7 +97,8 @@ SELECT * FROM (
         {_team_key("toss_winner")} AS toss_winner_team_id, toss_decision, match_result,
         {_team_key("winner")} AS winner_team_id
     FROM {sql.measured_matches("match_details", "deliveries")} m)
-WHERE COLUMNS('_id$|toss_decision|match_result') IS NOT NULL AND match_id NOT IN (SELECT match_id FROM stored_match_facts)"""
+WHERE COLUMNS('_id$|toss_decision|match_result') IS NOT NULL
+    AND match_id NOT IN (SELECT match_id FROM stored_match_facts)"""
 
 DELIVERY_FACT_INCREMENT = f"""
 SELECT match_type_number AS match_id, t.team_id, w.player_id AS bowler_id, b.player_id AS batter_id,
@@ -113,7 +117,8 @@ MATCH_FACT_ALL_MATCHES = f"""
 SELECT match_type_number AS match_id, coalesce({_DATE_KEY}, -1) AS date_id, coalesce({_REFEREE_KEY}, -1) AS referee_id,
     coalesce({_team_key("first_team")}, -1) AS team_a_id, coalesce({_team_key("second_team")}, -1) AS team_b_id,
     coalesce({_FORMAT_KEY}, -1) AS match_type_id, coalesce({_venue_key("coalesce(m.city, 'NA')")}, -1) AS venue_id,
-    coalesce({_team_key("toss_winner")}, -1) AS toss_winner_team_id, coalesce({_team_key("winner")}, -1) AS winner_team_id,
+    coalesce({_team_key("toss_winner")}, -1) AS toss_winner_team_id,
+    coalesce({_team_key("winner")}, -1) AS winner_team_id,
     toss_decision, match_result
 FROM {FIRST_HEADERS} m"""
 
@@ -128,13 +133,15 @@ SELECT match_type_number AS match_id, coalesce({_team_key("team_name")}, -1) AS
     {_squad_key("fielding", "bowler")} AS bowler_id, {_squad_key("team_name", "batter")} AS batter_id,
     {_squad_key("team_name", "non_striker")} AS non_striker_id, innings_no, delivery_no, {_BALL_MEASURES}
 FROM (SELECT d.*, CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END AS fielding
-    FROM {FIRST_DELIVERIES} d LEFT JOIN (SELECT DISTINCT * FROM match_details) USING (match_type_number, {LINEAGE})) m"""
+    FROM {FIRST_DELIVERIES} d
+        LEFT JOIN (SELECT DISTINCT * FROM match_details) USING (match_type_number, {LINEAGE})) m"""
 
 STAR_INCREMENT = f"""
 WITH teams AS (SELECT team_name FROM stored_teams UNION SELECT team_name FROM {_TEAMS}),
 players AS (
     SELECT player_name, count(*) AS namesakes FROM (
-        SELECT coalesce(team_name, 'key ' || team_id), player_name FROM stored_players LEFT JOIN stored_teams USING (team_id)
+        SELECT coalesce(team_name, 'key ' || team_id), player_name
+        FROM stored_players LEFT JOIN stored_teams USING (team_id)
         UNION SELECT country, player_name FROM match_players WHERE country IN (FROM teams))
     GROUP BY ALL),
 matches AS (
@@ -145,7 +152,8 @@ matches AS (
 balls AS (
     SELECT match_type_number AS match_id, sum(w.namesakes * b.namesakes * n.namesakes)::BIGINT AS delivery_rows
     FROM {FIRST_DELIVERIES}, players w, players b, players n
-    WHERE team_name IN (FROM teams) AND bowler = w.player_name AND batter = b.player_name AND non_striker = n.player_name
+    WHERE team_name IN (FROM teams) AND bowler = w.player_name
+        AND batter = b.player_name AND non_striker = n.player_name
         AND match_type_number NOT IN (SELECT match_id FROM stored_delivery_facts)
     GROUP BY ALL)
 SELECT match_id, venue IS NOT NULL AS in_match_fact, first_team AS team_a, second_team AS team_b, venue AS venue_name,
@@ -161,7 +169,8 @@ clean_balls AS MATERIALIZED {sql.deliveries("raw")},
 matches AS MATERIALIZED {sql.fact_matches("headers", "clean_balls")}"""
 
 OVERVIEW_COLUMNS = """match_type_number AS match_id, event_date, match_type, venue AS venue_name, city,
-    match_referee AS referee_name, first_team AS team_a, second_team AS team_b, winner, total_score_by_team_a AS score_a,
+    match_referee AS referee_name, first_team AS team_a, second_team AS team_b,
+    winner, total_score_by_team_a AS score_a,
     total_score_by_team_b AS score_b, wicket_lost_by_team_a AS wickets_a, wicket_lost_by_team_b AS wickets_b,
     coalesce(delivery_rows, 0) AS delivery_rows"""
 

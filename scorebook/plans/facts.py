@@ -17,7 +17,10 @@ from scorebook.operators.versions import (
 from scorebook.plans.dimensions import add_days, add_members
 from scorebook.quality.constraints import too_wide
 from scorebook.schemas import (
+    ALL_MATCHES,
+    DELIVERIES_BY_SQUAD,
     DELIVERY_CLEAN,
+    DELIVERY_COUNTS,
     DELIVERY_FACT,
     MATCH_CLEAN,
     MATCH_FACT,
@@ -27,9 +30,11 @@ from scorebook.schemas import (
     REFEREE_DIM,
     SIDE_COLUMN_DIGITS,
     TEAM_DIM,
+    TOO_WIDE_MEASURES,
     VENUE_DIM,
 )
-from scorebook.session import in_parallel, materialize
+from scorebook.session import in_parallel
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import BELOW_STAR, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -46,10 +51,21 @@ def match_dimensions(warehouse: Warehouse) -> facts.MatchDimensions:
     )
 
 
+def delivery_counts(warehouse: Warehouse) -> DataFrame:
+    """The matches of the delivery fact with their numbers of rows. Each batch of the fact is counted only once."""
+    fact, counts = warehouse.table(DELIVERY_FACT), warehouse.table(DELIVERY_COUNTS)
+    seen, version = counts.version(), fact.version()
+    counted = seen.progress.get(DELIVERY_FACT.name, -1 if fact.imported else 0)
+    if counted < version.last:
+        write = counts.replace if counted < version.first else counts.append
+        write(facts.rows_per_match(fact.read(version, after=counted)), {DELIVERY_FACT.name: version.last}, seen)
+    return counts.read()
+
+
 def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the match fact, first adding the members that it needs; return it with names for keys.
 
-    Measures wider than their declared digits are kept, and listed in the mart ``match_fact_too_wide``.
+    Measures wider than their declared digits are kept, and listed in the mart ``too_wide_measures``.
     """
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
     headers = warehouse.read(MATCH_CLEAN)
@@ -65,7 +81,7 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     )
     members = match_dimensions(warehouse)
     fact = warehouse.table(MATCH_FACT).replace(facts.key_matches(summaries, members))
-    wide = warehouse.save_mart("match_fact_too_wide", too_wide(fact, MATCH_FACT.key, MATCH_FACT.max_digits))
+    wide = warehouse.table(TOO_WIDE_MEASURES).replace(too_wide(fact, MATCH_FACT.key, MATCH_FACT.max_digits))
     if count := wide.count():
         log.warning("%d measures of the match fact are wider than declared", count)
     return facts.name_matches(fact, members).select(
@@ -114,14 +130,12 @@ def match_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Append the balls of the matches that the delivery fact lacks, with stored keys; return them."""
     warehouse = open_warehouse(spark, folder)
+    fact = warehouse.table(DELIVERY_FACT)
+    seen = fact.version()
     deliveries = warehouse.read(DELIVERY_CLEAN)
-
-    def additions(stored: DataFrame) -> DataFrame:
-        missing = materialize(facts.not_loaded(first_documents(deliveries), stored), "missing-matches")
-        rows = without_repeats(rows_of_documents(deliveries, missing))
-        return facts.key_deliveries(rows, warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM))
-
-    return warehouse.table(DELIVERY_FACT).extend(additions)
+    missing = materialize(facts.not_loaded(first_documents(deliveries), delivery_counts(warehouse)), "missing-matches")
+    rows = without_repeats(rows_of_documents(deliveries, missing))
+    return fact.append(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM)), seen=seen)
 
 
 def match_fact_referee_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +161,7 @@ def match_fact_all_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Write the keys of every numbered match, ties and incomplete ones too, with -1 for the unknown."""
     warehouse = open_warehouse(spark, folder)
     keyed = facts.key_all_matches(warehouse.read(MATCH_CLEAN), match_dimensions(warehouse))
-    return warehouse.save_mart("match_fact_all_matches", keyed)
+    return warehouse.table(ALL_MATCHES).replace(keyed)
 
 
 def delivery_fact_by_squad(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,4 +170,4 @@ def delivery_fact_by_squad(spark: SparkSession, folder: str) -> DataFrame:
     keyed = facts.key_deliveries_by_squad(
         *(warehouse.read(spec) for spec in (DELIVERY_CLEAN, MATCH_CLEAN, TEAM_DIM, PLAYER_DIM))
     )
-    return warehouse.save_mart("delivery_fact_by_squad", keyed)
+    return warehouse.table(DELIVERIES_BY_SQUAD).replace(keyed)

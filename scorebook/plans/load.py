@@ -6,12 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.json_values import length_at, parse
 from scorebook.operators.documents import judge_documents, loadable, refused, without_copies
 from scorebook.operators.flatten import with_info
 from scorebook.operators.joins import missing_from
 from scorebook.schemas import LINEAGE, MATCH, RAW, RAW_LAYER, REJECTS
-from scorebook.session import in_parallel, spread
+from scorebook.session import in_parallel
 from scorebook.sources.landing import open_landing
 from scorebook.sources.warehouse import Warehouse, create_warehouse
 
@@ -30,7 +29,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> Load:
     The raw table's own content keys are the record of what has been loaded. A load can therefore be
     repeated, or run beside another one, without doubling anything.
     """
-    judged = judge_documents(spread(files)).persist(StorageLevel.DISK_ONLY)
+    judged = judge_documents(files).persist(StorageLevel.DISK_ONLY)
 
     def new_documents(raw: DataFrame) -> DataFrame:
         return without_copies(missing_from(loadable(judged), raw, ["stg_file_hashkey"]))
@@ -52,7 +51,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> Load:
 
 def describe_documents(raw: DataFrame, *more: str) -> DataFrame:
     """A receipt for raw rows: their lineage, match number and number of innings."""
-    innings_count = length_at(parse("innings")).alias("innings_count")
+    innings_count = F.json_array_length("innings").alias("innings_count")
     return with_info(raw).select(*LINEAGE, F.col(MATCH), innings_count, *more)
 
 

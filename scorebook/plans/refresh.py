@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.facts import name_matches
 from scorebook.operators.joins import lookup, union_all
-from scorebook.plans.facts import match_dimensions
+from scorebook.plans.facts import delivery_counts, match_dimensions
 from scorebook.plans.star import StarUpdate, update_star
 from scorebook.quality.constraints import constraint_report
-from scorebook.schemas import CORE_TABLES, DELIVERY_FACT, MATCH_CLEAN, MATCH_FACT, PLAYER_CLEAN, RAW
+from scorebook.schemas import CONSTRAINT_REPORT, CORE_TABLES, MATCH_CLEAN, MATCH_FACT, PLAYER_CLEAN, RAW
 from scorebook.sources.landing import Landing, open_landing
 from scorebook.sources.warehouse import Warehouse, create_warehouse, next_generation
 from scorebook.streaming.consumers import catch_up
@@ -33,7 +33,7 @@ def run_chain(warehouse: Warehouse, landings: Sequence[Landing]) -> StarUpdate |
     if raw.version() != before:
         # A watching loader got in between. Balls must not reach the star ahead of their squads.
         catch_up(warehouse, [MATCH_CLEAN, PLAYER_CLEAN])
-    return update_star(warehouse) if raw.imported or raw.version().last else None
+    return update_star(warehouse)
 
 
 def incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def full_refresh(spark: SparkSession, source: str, target: str | None = None) ->
     """
     warehouse = next_generation(spark, target)
     run_chain(warehouse, [open_landing(spark, source)])
-    report = warehouse.save_mart("constraint_report", constraint_report(warehouse))
+    report = warehouse.table(CONSTRAINT_REPORT).replace(constraint_report(warehouse))
     for finding in report.where(F.col("violations") > 0).collect():
         log.warning(
             "%s: %d rows break the %s rule on %s",
@@ -63,8 +63,7 @@ def full_refresh(spark: SparkSession, source: str, target: str | None = None) ->
 def match_overview(warehouse: Warehouse, *more: str) -> DataFrame:
     """The match fact with names for keys, and how many rows each match has in the delivery fact."""
     matches = name_matches(warehouse.table(MATCH_FACT).read(numbered=True), match_dimensions(warehouse))
-    balls = warehouse.read(DELIVERY_FACT).groupBy("match_id").agg(F.count("*").alias("delivery_rows"))
-    return lookup(matches, balls, ["match_id"], "left").select(
+    return lookup(matches, delivery_counts(warehouse), ["match_id"], "left").select(
         *("match_id", "event_date", "match_type", "venue_name", "city", "referee_name"),
         *("team_a", "team_b", "winner"),
         F.col("total_score_by_team_a").alias("score_a"),

@@ -1,11 +1,12 @@
 """Bringing the star up to date with the clean tables, reading only their new batches.
 
 Some input cannot be loaded yet: a squad whose team no header has named, a match whose winner is no
-known team, balls whose players are all unknown. It waits in three small tables and is tried again
-with the next new rows, so no run has to go back over the clean tables.
+known team, balls whose players are all unknown. It waits in three tables and is tried again with the
+next new rows. A run therefore reads its new rows, the dimensions and tables with one row per match.
+It goes back to old deliveries only for a header that comes after them, from a consumer that was paused.
 
 Every step adds only what is missing, and the run's progress is published last. A run that stops
-anywhere is finished by the next one.
+anywhere is finished by the next one. Of two runs that overlap, one fails rather than double a row.
 """
 
 from dataclasses import dataclass
@@ -17,10 +18,11 @@ from scorebook.operators import dimensions, facts
 from scorebook.operators.joins import lookup, renamed, union_all
 from scorebook.operators.versions import first_documents, first_headers, rows_of_documents, without_repeats
 from scorebook.plans.dimensions import add_days, add_members
-from scorebook.plans.facts import match_dimensions
+from scorebook.plans.facts import delivery_counts, match_dimensions
 from scorebook.schemas import (
     CLEAN_LAYER,
     DELIVERY_CLEAN,
+    DELIVERY_COUNTS,
     DELIVERY_FACT,
     LINEAGE_COLUMNS,
     MATCH,
@@ -38,7 +40,8 @@ from scorebook.schemas import (
     TableSpec,
     typed,
 )
-from scorebook.session import in_parallel, materialize
+from scorebook.session import in_parallel
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 WAITING_SQUADS = TableSpec("waiting_squads", STAR_LAYER, typed("string", "country", "player_name"))
@@ -53,6 +56,7 @@ WAITING_MATCHES = TableSpec(
 
 # Deliveries come first: by the time that they are read, so are the headers and squads loaded before them.
 INPUTS = (DELIVERY_CLEAN, PLAYER_CLEAN, MATCH_CLEAN, RAW)
+OUTPUTS = (WAITING_MATCHES, WAITING_SQUADS, WAITING_DELIVERIES, MATCH_FACT, DELIVERY_FACT)
 
 
 @dataclass(frozen=True)
@@ -65,39 +69,25 @@ class StarUpdate:
 
 def update_star(warehouse: Warehouse) -> StarUpdate | None:
     """Add new dimension members, then the matches that each fact lacks. None if nothing is new."""
-    spark = warehouse.spark
-    done = warehouse.table(WAITING_MATCHES).version().progress
-    versions = {spec: warehouse.table(spec).version() for spec in INPUTS}
-    progress = {spec.name: version.last for spec, version in versions.items()}
-    if progress == done:
+    run = _Run(warehouse)
+    if not run.has_new_input():
         return None
-    new = {spec: warehouse.table(spec).read(versions[spec], after=done.get(spec.name, -1)) for spec in INPUTS}
-    headers = new[MATCH_CLEAN]
-    deliveries = new[DELIVERY_CLEAN].unionByName(warehouse.read(WAITING_DELIVERIES))
-    officials = dimensions.all_officials(new[RAW]).union(dimensions.match_referees(headers)).distinct()
-
+    headers = run.new_rows(MATCH_CLEAN)
+    officials = dimensions.all_officials(run.new_rows(RAW)).union(dimensions.match_referees(headers)).distinct()
+    # What the facts lack doesn't depend on the dimensions, so it is worked out while they are written.
     summaries, documents, *_ = in_parallel(
-        spark,
-        lambda: _missing_matches(warehouse, headers, new[DELIVERY_CLEAN]),
-        lambda: _missing_documents(warehouse, deliveries),
-        lambda: _add_teams_and_players(warehouse, headers, new[PLAYER_CLEAN]),
+        warehouse.spark,
+        run.missing_matches,
+        run.missing_documents,
+        run.add_teams_and_players,
         lambda: add_days(warehouse, headers),
         lambda: add_members(warehouse, VENUE_DIM, dimensions.venues(headers)),
         lambda: add_members(warehouse, MATCH_TYPE_DIM, dimensions.match_types(headers)),
         lambda: add_members(warehouse, REFEREE_DIM, officials),
     )
-
-    match_rows = facts.key_matches(summaries.where(_has_deliveries()), match_dimensions(warehouse))
-    added_matches = warehouse.table(MATCH_FACT).append(match_rows)
-
-    rows = without_repeats(rows_of_documents(deliveries, documents))
-    delivery_rows = facts.key_deliveries(rows, warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM))
-    added_deliveries = warehouse.table(DELIVERY_FACT).append(delivery_rows)
-
-    unresolved = rows_of_documents(deliveries, _left_out(documents, added_deliveries))
-    warehouse.table(WAITING_DELIVERIES).replace(unresolved.distinct())
-    warehouse.table(WAITING_MATCHES).replace(_left_out(summaries, added_matches), progress)
-    return StarUpdate(added_matches, added_deliveries)
+    update = StarUpdate(run.add_matches(summaries), run.add_deliveries(documents))
+    run.finish(_left_out(summaries, update.matches), _left_out(documents, delivery_counts(warehouse)))
+    return update
 
 
 def star_increment(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +97,7 @@ def star_increment(spark: SparkSession, folder: str) -> DataFrame:
         warehouse.read(MATCH_FACT).limit(0), warehouse.read(DELIVERY_FACT).limit(0)
     )
     matches = facts.name_matches(update.matches, match_dimensions(warehouse))
-    balls = update.deliveries.groupBy("match_id").agg(F.count("*").alias("delivery_rows"))
-    return matches.join(balls, "match_id", "full").select(
+    return matches.join(facts.rows_per_match(update.deliveries), "match_id", "full").select(
         "match_id",
         F.col("date_id").isNotNull().alias("in_match_fact"),
         "team_a",
@@ -120,34 +109,85 @@ def star_increment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _add_teams_and_players(warehouse: Warehouse, headers: DataFrame, squads: DataFrame) -> None:
-    add_members(warehouse, TEAM_DIM, dimensions.teams(headers))
-    teams = warehouse.read(TEAM_DIM)
-    names = squads.select(*WAITING_SQUADS.columns).union(warehouse.read(WAITING_SQUADS)).distinct()
-    add_members(warehouse, PLAYER_DIM, dimensions.players(names, teams))
-    without_team = lookup(names, renamed(teams, country="team_name"), ["country"], "left_anti")
-    warehouse.table(WAITING_SQUADS).replace(without_team)
+class _Run:
+    """The steps of one update, which all see the input tables as they were when it began."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.seen = {spec: warehouse.table(spec).version() for spec in (*OUTPUTS, *INPUTS)}
+        self.done = self.seen[WAITING_MATCHES].progress
+        self.progress = {spec.name: self.seen[spec].last for spec in INPUTS}
+
+    def has_new_input(self) -> bool:
+        has_rows = any(self.progress.values()) or any(self.warehouse.table(spec).imported for spec in INPUTS)
+        return has_rows and self.progress != self.done
+
+    def new_rows(self, spec: TableSpec) -> DataFrame:
+        return self.warehouse.table(spec).read(self.seen[spec], after=self.done.get(spec.name, -1))
+
+    def open_deliveries(self) -> DataFrame:
+        return self.new_rows(DELIVERY_CLEAN).unionByName(self._stored(WAITING_DELIVERIES))
+
+    def missing_matches(self) -> DataFrame:
+        """The first header of each new or waiting match that the match fact lacks, with its measures if any."""
+        candidates = union_all([self._stored(WAITING_MATCHES), self.new_rows(MATCH_CLEAN)])
+        # Of two rows for one document, the one that has its measures sorts first.
+        candidates = candidates.withColumn("unmeasured", ~_is_measured())
+        first = first_headers(candidates, "unmeasured", *facts.HEADER_COLUMNS, *SIDE_COLUMN_DIGITS)
+        missing = materialize(facts.not_loaded(first, self._stored(MATCH_FACT)), "missing-matches")
+        unmeasured = missing.where("unmeasured").drop(*SIDE_COLUMN_DIGITS)
+        deliveries = self._stored(DELIVERY_CLEAN) if self._any_came_late(unmeasured) else self.open_deliveries()
+        measured = lookup(unmeasured, facts.side_measures(unmeasured, deliveries), [MATCH], "left")
+        return materialize(measured.unionByName(missing.where(~F.col("unmeasured"))), "summaries")
+
+    def missing_documents(self) -> DataFrame:
+        """The first document of each new or waiting match that the delivery fact lacks."""
+        missing = facts.not_loaded(first_documents(self.open_deliveries()), delivery_counts(self.warehouse))
+        return materialize(missing, "missing-documents")
+
+    def add_teams_and_players(self) -> None:
+        add_members(self.warehouse, TEAM_DIM, dimensions.teams(self.new_rows(MATCH_CLEAN)))
+        teams = self.warehouse.read(TEAM_DIM)
+        names = self.new_rows(PLAYER_CLEAN).select(*WAITING_SQUADS.columns).union(self._stored(WAITING_SQUADS))
+        add_members(self.warehouse, PLAYER_DIM, dimensions.players(names, teams))
+        without_team = lookup(names.distinct(), renamed(teams, country="team_name"), ["country"], "left_anti")
+        self._replace(WAITING_SQUADS, without_team)
+
+    def add_matches(self, summaries: DataFrame) -> DataFrame:
+        rows = facts.key_matches(summaries.where(_is_measured()), match_dimensions(self.warehouse))
+        return self._append(MATCH_FACT, rows)
+
+    def add_deliveries(self, documents: DataFrame) -> DataFrame:
+        rows = without_repeats(rows_of_documents(self.open_deliveries(), documents))
+        teams, players = self.warehouse.read(TEAM_DIM), self.warehouse.read(PLAYER_DIM)
+        return self._append(DELIVERY_FACT, facts.key_deliveries(rows, teams, players))
+
+    def finish(self, waiting_matches: DataFrame, waiting_documents: DataFrame) -> None:
+        """Keep what couldn't be loaded for the next run, and record how far this one has read."""
+        self._replace(WAITING_DELIVERIES, rows_of_documents(self.open_deliveries(), waiting_documents).distinct())
+        self._replace(WAITING_MATCHES, waiting_matches, self.progress)
 
+    def _any_came_late(self, headers: DataFrame) -> bool:
+        """Whether an earlier run has read the deliveries of a match whose first header is only here now."""
+        if not self.done:
+            return False
+        delivered = renamed(self.warehouse.read(DELIVERY_COUNTS), **{MATCH: "match_id"})
+        unheard_of = lookup(headers.select(MATCH), self._stored(WAITING_MATCHES).select(MATCH), [MATCH], "left_anti")
+        return not lookup(delivered, unheard_of, [MATCH], "left_semi").isEmpty()
 
-def _missing_matches(warehouse: Warehouse, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The first header of each new or waiting match that the match fact lacks, with its measures if any."""
-    candidates = union_all([warehouse.read(WAITING_MATCHES), headers]).withColumn("unmeasured", ~_has_deliveries())
-    first = first_headers(candidates, "unmeasured", *facts.HEADER_COLUMNS, *SIDE_COLUMN_DIGITS)
-    missing = materialize(facts.not_loaded(first, warehouse.read(MATCH_FACT)), "missing-matches")
-    unmeasured = missing.where("unmeasured").drop(*SIDE_COLUMN_DIGITS)
-    measured = lookup(unmeasured, facts.side_measures(unmeasured, deliveries), [MATCH], "left")
-    return materialize(measured.unionByName(missing.where(~F.col("unmeasured"))), "summaries")
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        return self.warehouse.table(spec).read(self.seen[spec])
 
+    def _append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return self.warehouse.table(spec).append(rows, seen=self.seen[spec])
 
-def _missing_documents(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The first document of each new or waiting match that the delivery fact lacks."""
-    missing = facts.not_loaded(first_documents(deliveries), warehouse.read(DELIVERY_FACT))
-    return materialize(missing, "missing-documents")
+    def _replace(self, spec: TableSpec, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
+        self.warehouse.table(spec).replace(rows, progress, self.seen[spec])
 
 
-def _left_out(matches: DataFrame, added: DataFrame) -> DataFrame:
-    return lookup(matches, renamed(added, **{MATCH: "match_id"}).distinct(), [MATCH], "left_anti")
+def _left_out(matches: DataFrame, loaded: DataFrame) -> DataFrame:
+    return lookup(matches, renamed(loaded, **{MATCH: "match_id"}), [MATCH], "left_anti")
 
 
-def _has_deliveries() -> Column:
+def _is_measured() -> Column:
     return F.col("bowls_played_by_team_a").isNotNull()

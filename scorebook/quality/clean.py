@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import or_zero, total
-from scorebook.operators.balls import BALL
+from scorebook.operators.balls import BALL, RUNS
 from scorebook.operators.facts import PLAYER_ROLES
 from scorebook.operators.flatten import delivery_rows, squad_entries
 from scorebook.operators.joins import lookup, union_all
-from scorebook.operators.versions import first_document_rows
-from scorebook.quality.constraints import count_rules
+from scorebook.operators.versions import LOAD_ORDER, first_document_rows
+from scorebook.quality.constraints import count_violations, not_null_rules
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN, PLAYER_CLEAN, RAW
 from scorebook.sources.warehouse import open_warehouse
 
@@ -35,6 +35,33 @@ def check_match_key(spark: SparkSession, folder: str) -> DataFrame:
     return match_key_violations(open_warehouse(spark, folder).read(MATCH_CLEAN))
 
 
+def header_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every header value in which a match's latest document differs from its first.
+
+    The facts keep a match as it was first loaded, so these are the corrections that they don't show.
+    """
+    content = [name for name in MATCH_CLEAN.columns if name not in (MATCH, *LINEAGE)]
+    header = F.struct(*LOAD_ORDER, *content)
+    changes = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"first.{name}").cast("string").alias("first_value"),
+            F.col(f"latest.{name}").cast("string").alias("latest_value"),
+        )
+        for name in content
+    ]
+    return (
+        open_warehouse(spark, folder)
+        .read(MATCH_CLEAN)
+        .dropna(subset=MATCH)
+        .groupBy(MATCH)
+        .agg(F.min(header).alias("first"), F.max(header).alias("latest"))
+        .where(F.col("first") != F.col("latest"))
+        .select(MATCH, F.col("latest.stg_file_name").alias("latest_file"), F.inline(F.array(*changes)))
+        .where(~F.col("first_value").eqNullSafe(F.col("latest_value")))
+    )
+
+
 def check_clean_references(spark: SparkSession, folder: str) -> DataFrame:
     """Matches that have squad entries or deliveries but no header."""
     warehouse = open_warehouse(spark, folder)
@@ -58,7 +85,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Before loading: how many of the rows that the raw table gives would break each not-null rule."""
     raw = open_warehouse(spark, folder).read(RAW)
     counts = [
-        count_rules(rows, spec.name, [("not_null", name, f"{name} is null") for name in spec.not_null])
+        count_violations(rows, spec.name, not_null_rules(spec))
         for spec, rows in ((PLAYER_CLEAN, squad_entries(raw)), (DELIVERY_CLEAN, delivery_rows(raw)))
     ]
     return union_all(counts).drop("rule").withColumnRenamed("violations", "null_rows")
@@ -66,8 +93,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_ball_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Balls whose runs are missing, don't add up to their total, or disagree with their typed extras."""
-    scored = ("runs", "extras", "total")
-    greatest = [F.max(name).alias(name) for name in scored]
+    greatest = [F.max(name).alias(name) for name in RUNS]
     balls = (
         first_document_rows(open_warehouse(spark, folder).read(DELIVERY_CLEAN))
         .groupBy(*BALL, "extra_type")
@@ -80,7 +106,7 @@ def check_ball_totals(spark: SparkSession, folder: str) -> DataFrame:
         .when(or_zero("runs") + F.col("extras") != F.col("total"), "total_differs")
         .when(F.col("typed_extras") != F.col("extras"), "extras_differ")
     )
-    return balls.select(*BALL, finding.alias("finding"), *scored, "typed_extras").dropna(subset="finding")
+    return balls.select(*BALL, finding.alias("finding"), *RUNS, "typed_extras").dropna(subset="finding")
 
 
 def unlisted_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,37 +1,111 @@
 """Checks of the constraints that the tables declare, since Parquet enforces none of them."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import total
-from scorebook.operators.joins import lookup, union_all
-from scorebook.schemas import CORE_TABLES, DATE_DIM, DELIVERY_FACT, MATCH_FACT, PLAYER_DIM, TableSpec
+from scorebook.operators.joins import constant_rows, lookup, union_all
+from scorebook.schemas import CORE_TABLES, DATE_DIM, DELIVERY_FACT, MATCH_FACT, PLAYER_DIM, TableSpec, typed
+from scorebook.sources.table import any_null
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
-References = Mapping[TableSpec, Mapping[str, TableSpec]]
+PLACE = ("table_name", "column_name")
 
 
-def orphan_counts(warehouse: Warehouse, references: References) -> DataFrame:
-    """Per referring column: its rows, those whose value is no key of the parent table, and their values.
+class Reference(NamedTuple):
+    """A foreign key: every value of ``column`` in ``table`` is a key of ``parent``."""
 
-    Each table is read once for all its columns and shrunk to distinct values, and a single join then
-    serves all references. A null refers to nothing and is no orphan.
+    table: TableSpec
+    column: str
+    parent: TableSpec
+
+
+class ValueRule(NamedTuple):
+    """A rule for the values of one column, with the SQL condition under which a row breaks it."""
+
+    rule: str
+    column: str
+    broken: str
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared key, reference, not-null and width rule of the warehouse, with its violations."""
+    return constraint_report(open_warehouse(spark, folder))
+
+
+def check_star_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans of every foreign key of the star but the date, which is a day count that needs no calendar."""
+    tables = (PLAYER_DIM, MATCH_FACT, DELIVERY_FACT)
+    references = [reference for reference in declared_references(tables) if reference.parent is not DATE_DIM]
+    counts = orphan_counts(open_warehouse(spark, folder), references)
+    return counts.replace({spec.name: spec.plain_name for spec in tables}, subset="table_name")
+
+
+def constraint_report(warehouse: Warehouse) -> DataFrame:
+    """One row per declared rule: how many rows were checked and how many break it.
+
+    The rules are 'unique', 'reference', 'not_null' and 'width'. Rows that a write has set aside count
+    against the not-null rules. Date keys are checked once the warehouse has a calendar.
     """
-    values = union_all([_referring_values(warehouse, spec, columns) for spec, columns in references.items()])
-    parents = dict.fromkeys(parent for columns in references.values() for parent in columns.values())
+    references = [
+        reference
+        for reference in declared_references(CORE_TABLES)
+        if reference.parent is not DATE_DIM or warehouse.table(DATE_DIM).version().last
+    ]
+    orphans = orphan_counts(warehouse, references).select(
+        *PLACE, F.lit("reference").alias("rule"), "checked_rows", F.col("orphan_rows").alias("violations")
+    )
+    findings = union_all([_repeated_keys(warehouse), orphans, *_broken_values(warehouse)])
+    return findings.select("table_name", "rule", "column_name", "checked_rows", "violations")
+
+
+def declared_references(specs: Sequence[TableSpec]) -> list[Reference]:
+    return [Reference(spec, column, parent) for spec in specs for column, parent in spec.references.items()]
+
+
+def not_null_rules(spec: TableSpec) -> list[ValueRule]:
+    return [ValueRule("not_null", name, f"{name} is null") for name in spec.not_null]
+
+
+def width_rules(spec: TableSpec) -> list[ValueRule]:
+    numbers = [ValueRule("width", name, f"abs({name}) >= {10**digits}") for name, digits in spec.max_digits.items()]
+    texts = [ValueRule("width", name, f"length({name}) > {length}") for name, length in spec.max_length.items()]
+    return numbers + texts
+
+
+def orphan_counts(warehouse: Warehouse, references: Sequence[Reference]) -> DataFrame:
+    """Per reference: the table's rows, those whose value is no key of the parent, and how many such values.
+
+    Each table is read once for all its columns and shrunk to its distinct values, and a single join
+    then serves all references. A null refers to nothing and is no orphan.
+    """
+    labels = ", ".join(f"struct('{table.name}', '{column}', '{parent.name}')" for table, column, parent in references)
+    values = []
+    for spec in dict.fromkeys(reference.table for reference in references):
+        cells = [f"{number}, {column}" for number, (table, column, _) in enumerate(references) if table is spec]
+        values.append(warehouse.read(spec).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (number, value)"))
+    used = (
+        union_all(values)
+        .groupBy("number", "value")
+        .agg(F.count("*").alias("uses"))
+        .withColumn("label", F.expr(f"array({labels})[number]"))
+        .select("label.*", "value", "uses")
+        .toDF(*PLACE, "parent", "value", "uses")
+    )
     keys = union_all(
         [
             warehouse.read(parent).select(F.lit(parent.name).alias("parent"), F.col(*parent.key).alias("value"))
-            for parent in parents
+            for parent in dict.fromkeys(reference.parent for reference in references)
         ]
     )
-    used = values.groupBy("table_name", "column_name", "parent", "value").agg(F.sum("uses").alias("uses"))
+    judged = lookup(used, keys.distinct().withColumn("found", F.lit(True)), ["parent", "value"], "left")
     is_orphan = F.col("value").isNotNull() & F.col("found").isNull()
     return (
-        lookup(used, keys.distinct().withColumn("found", F.lit(True)), ["parent", "value"], "left")
-        .groupBy("table_name", "column_name")
+        _with_every_place(judged, [(table.name, column) for table, column, _ in references])
+        .groupBy(*PLACE)
         .agg(
             total("uses").alias("checked_rows"),
             total(F.when(is_orphan, F.col("uses"))).alias("orphan_rows"),
@@ -40,14 +114,12 @@ def orphan_counts(warehouse: Warehouse, references: References) -> DataFrame:
     )
 
 
-def check_star_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Orphans of every foreign key of the star but the date, which is a day count that needs no calendar."""
-    references = {
-        spec: {column: parent for column, parent in spec.references.items() if parent is not DATE_DIM}
-        for spec in (PLAYER_DIM, MATCH_FACT, DELIVERY_FACT)
-    }
-    counts = orphan_counts(open_warehouse(spark, folder), references)
-    return counts.replace({spec.name: spec.plain_name for spec in references}, subset="table_name")
+def count_violations(rows: DataFrame, table_name: str, rules: Sequence[ValueRule]) -> DataFrame:
+    """One row per rule with the number of ``rows`` that break it, counted in one pass."""
+    findings = ", ".join(f"struct('{rule}', '{name}', count(*), count_if({broken}))" for rule, name, broken in rules)
+    return rows.selectExpr(f"array({findings}) as findings").selectExpr(
+        f"'{table_name}' as table_name", "inline(findings) as (rule, column_name, checked_rows, violations)"
+    )
 
 
 def too_wide(rows: DataFrame, key: Sequence[str], max_digits: Mapping[str, int]) -> DataFrame:
@@ -64,70 +136,34 @@ def too_wide(rows: DataFrame, key: Sequence[str], max_digits: Mapping[str, int])
     return values.where(F.abs("measure_value") >= F.pow(F.lit(10), "max_digits"))
 
 
-def constraint_report(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
-    """One row per declared rule of ``specs``: how many rows were checked and how many break it.
-
-    The rules are 'unique', 'reference', 'not_null' and 'width'. Rows that a write has set aside count
-    against the not-null rules.
-    """
-    orphans = orphan_counts(warehouse, {spec: spec.references for spec in specs if spec.references}).select(
-        "table_name",
-        F.lit("reference").alias("rule"),
-        "column_name",
-        "checked_rows",
-        F.col("orphan_rows").alias("violations"),
-    )
-    return union_all([_repeated_keys(warehouse, specs), orphans, _broken_values(warehouse, specs)])
-
-
-def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every declared key, reference, not-null and width rule of the warehouse, with its violations."""
-    return constraint_report(open_warehouse(spark, folder))
-
-
-def _referring_values(warehouse: Warehouse, spec: TableSpec, columns: Mapping[str, TableSpec]) -> DataFrame:
-    # A blank row of no weight keeps an empty table in the report.
-    blank = warehouse.spark.range(1).selectExpr("0L as uses")
-    rows = union_all([warehouse.read(spec).selectExpr(*columns, "1L as uses"), blank])
-    cells = ", ".join(f"'{name}', '{parent.name}', {name}" for name, parent in columns.items())
-    return rows.selectExpr(
-        f"'{spec.name}' as table_name", f"stack({len(columns)}, {cells}) as (column_name, parent, value)", "uses"
-    )
-
-
-def _repeated_keys(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
+def _repeated_keys(warehouse: Warehouse) -> DataFrame:
     """Rows beyond the first of each key value; a row without a key always breaks the rule."""
-    parts = []
-    for spec in specs:
-        for key in filter(None, (spec.key, spec.natural_key)):
-            label = [f"'{spec.name}' as table_name", f"'{', '.join(key)}' as column_name"]
-            complete = " and ".join(f"{name} is not null" for name in key)
-            value = f"if({complete}, array({', '.join(f'cast({name} as string)' for name in key)}), null) as value"
-            parts.append(warehouse.read(spec).selectExpr(*label, value, "1L as uses"))
-            parts.append(warehouse.spark.range(1).selectExpr(*label, "0L as uses"))
-    used = union_all(parts).groupBy("table_name", "column_name", "value").agg(F.sum("uses").alias("uses"))
-    return used.groupBy("table_name", F.lit("unique").alias("rule"), "column_name").agg(
-        F.sum("uses").alias("checked_rows"), (F.sum("uses") - F.count("value")).alias("violations")
+    keys = [(spec, key) for spec in CORE_TABLES for key in (spec.key, spec.natural_key) if key]
+    values = [
+        warehouse.read(spec).select(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(", ".join(key)).alias("column_name"),
+            F.when(~any_null(key), F.to_json(F.struct(*key))).alias("value"),
+        )
+        for spec, key in keys
+    ]
+    used = union_all(values).groupBy(*PLACE, "value").agg(F.count("*").alias("uses"))
+    return (
+        _with_every_place(used, [(spec.name, ", ".join(key)) for spec, key in keys])
+        .groupBy(*PLACE, F.lit("unique").alias("rule"))
+        .agg(total("uses").alias("checked_rows"), (total("uses") - F.count("value")).alias("violations"))
     )
 
 
-def _broken_values(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:
-    parts = []
-    for spec in specs:
-        rules = (
-            [("not_null", name, f"{name} is null") for name in spec.not_null]
-            + [("width", name, f"abs({name}) >= {10**digits}") for name, digits in spec.max_digits.items()]
-            + [("width", name, f"length({name}) > {length}") for name, length in spec.max_length.items()]
-        )
-        if rules:
+def _broken_values(warehouse: Warehouse) -> list[DataFrame]:
+    findings = []
+    for spec in CORE_TABLES:
+        if rules := not_null_rules(spec) + width_rules(spec):
             table = warehouse.table(spec)
-            parts.append(count_rules(table.read().unionByName(table.set_aside()), spec.name, rules))
-    return union_all(parts)
+            findings.append(count_violations(table.read().unionByName(table.set_aside()), spec.name, rules))
+    return findings
 
 
-def count_rules(rows: DataFrame, table_name: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Count in one pass, for each (rule, column, SQL condition), the rows that meet the condition."""
-    findings = ", ".join(f"struct('{rule}', '{name}', count(*), count_if({broken}))" for rule, name, broken in rules)
-    return rows.selectExpr(f"array({findings}) as findings").selectExpr(
-        f"'{table_name}' as table_name", "inline(findings) as (rule, column_name, checked_rows, violations)"
-    )
+def _with_every_place(counts: DataFrame, places: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add a blank row for each table and column, which keeps an empty table in the report."""
+    return union_all([counts, constant_rows(counts.sparkSession, places, typed("string", *PLACE))])

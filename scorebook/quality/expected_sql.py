@@ -1,7 +1,7 @@
 """What the checks find, as DuckDB SQL for the tests."""
 
 from scorebook.operators import expected_sql as sql
-from scorebook.operators.expected_sql import BALL, FIRST_DELIVERIES, FIRST_HEADERS, LINEAGE
+from scorebook.operators.expected_sql import BALL, FIRST_DELIVERIES, FIRST_HEADERS, LINEAGE, LOAD_ORDER
 
 CHECK_MATCH_KEY = f"""
 SELECT match_type_number, count(*) AS row_count, count(DISTINCT ({LINEAGE})) AS documents,
@@ -9,6 +9,14 @@ SELECT match_type_number, count(*) AS row_count, count(DISTINCT ({LINEAGE})) AS
 FROM (SELECT *, row(*COLUMNS(* EXCLUDE ({LINEAGE}))) AS content FROM match_details)
 GROUP BY ALL HAVING count(*) > 1 OR match_type_number IS NULL"""
 
+HEADER_CORRECTIONS = f"""
+SELECT match_type_number, last(stg_file_name ORDER BY {LOAD_ORDER}) AS latest_file, column_name,
+    first(cell ORDER BY {LOAD_ORDER}) AS first_value, last(cell ORDER BY {LOAD_ORDER}) AS latest_value
+FROM (SELECT match_type_number, {LINEAGE}, COLUMNS(* EXCLUDE (match_type_number, {LINEAGE}))::VARCHAR
+    FROM match_details WHERE match_type_number IS NOT NULL)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (match_type_number, {LINEAGE}))))
+GROUP BY match_type_number, column_name HAVING first_value IS DISTINCT FROM latest_value"""
+
 CHECK_CLEAN_REFERENCES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, match_type_number, count(*) AS orphan_rows, min(stg_file_name) AS first_file
     FROM {table} ANTI JOIN match_details USING (match_type_number) GROUP BY ALL"""
@@ -31,7 +39,8 @@ _REFERENCES = {
 }
 
 CHECK_STAR_REFERENCES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS checked_rows, count(orphan) AS orphan_rows,
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+        count(*) AS checked_rows, count(orphan) AS orphan_rows,
         count(DISTINCT orphan) AS orphan_keys
     FROM (SELECT CASE WHEN t.{column} NOT IN (SELECT {keys}) THEN t.{column} END AS orphan FROM {table} t)"""
     for table, columns in _REFERENCES.items()
@@ -73,19 +82,22 @@ SELECT match_id, reasons[1] AS reason, len(reasons)::INT AS reason_count FROM (
         if(match_type IS NULL, 'no_match_type', NULL), if(venue IS NULL, 'no_venue', NULL),
         if(city IS NULL, 'no_city', NULL), if(known_toss AND toss_decision IS NOT NULL, NULL, 'no_toss'),
         if(known_winner AND match_result IS NOT NULL, NULL, 'no_winner')] IF reason IS NOT NULL] AS reasons
-    FROM (SELECT *, toss_winner IN (FROM teams) AS known_toss, winner IN (FROM teams) AS known_winner FROM {FIRST_HEADERS})
+    FROM (SELECT *, toss_winner IN (FROM teams) AS known_toss, winner IN (FROM teams) AS known_winner
+        FROM {FIRST_HEADERS})
         LEFT JOIN (SELECT DISTINCT match_type_number, {LINEAGE}, true AS bowled FROM deliveries)
         USING (match_type_number, {LINEAGE}))
 WHERE len(reasons) > 0"""
 
 FACT_RECONCILIATION = """
 SELECT match_id, CASE WHEN match_rows IS NULL THEN 'no_match_row' WHEN delivery_rows IS NULL THEN 'no_delivery_rows'
-        WHEN match_rows <> delivery_rows THEN 'rows_differ' WHEN match_runs <> delivery_runs THEN 'runs_differ' END AS finding,
+        WHEN match_rows <> delivery_rows THEN 'rows_differ'
+        WHEN match_runs <> delivery_runs THEN 'runs_differ' END AS finding,
     match_rows, delivery_rows, match_runs, delivery_runs
 FROM (SELECT match_id, coalesce(bowls_played_by_team_a, 0)::BIGINT + coalesce(bowls_played_by_team_b, 0) AS match_rows,
         coalesce(total_score_by_team_a, 0)::BIGINT + coalesce(total_score_by_team_b, 0) AS match_runs
     FROM stored_match_facts)
-FULL JOIN (SELECT match_id, count(*) AS delivery_rows, (coalesce(sum(runs), 0) + sum(extra_runs))::BIGINT AS delivery_runs
+FULL JOIN (SELECT match_id, count(*) AS delivery_rows,
+    (coalesce(sum(runs), 0) + sum(extra_runs))::BIGINT AS delivery_runs
     FROM stored_delivery_facts GROUP BY ALL) USING (match_id)
 WHERE finding IS NOT NULL"""
 
@@ -110,8 +122,10 @@ FROM (SELECT *, unnest([bowler, batter, non_striker]) AS player_name FROM delive
 WHERE player_name IS NOT NULL GROUP BY match_type_number, player_name"""
 
 VENUE_NAME_VARIANTS = """
-SELECT venue, base_name, first_value(venue) OVER (PARTITION BY base_name ORDER BY matches DESC, venue) AS preferred_name,
+SELECT venue, base_name,
+    first_value(venue) OVER (PARTITION BY base_name ORDER BY matches DESC, venue) AS preferred_name,
     matches
-FROM (SELECT venue, lower(trim(split_part(venue, ',', 1), ' ')) AS base_name, count(DISTINCT match_type_number) AS matches
+FROM (SELECT venue, lower(trim(split_part(venue, ',', 1), ' ')) AS base_name,
+    count(DISTINCT match_type_number) AS matches
     FROM match_details WHERE venue IS NOT NULL GROUP BY ALL)
 QUALIFY count(*) OVER (PARTITION BY base_name) > 1"""

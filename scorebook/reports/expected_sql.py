@@ -28,13 +28,18 @@ SELECT stg_file_name, stg_file_row_number, {sql.text("meta", ".data_version")} A
 FROM {sql.parsed("match_raw")}"""
 
 INFO_KEY_PROFILE = f"""
-SELECT key_name, json_type, count(*) AS row_count, count(*) FILTER (json_type = 'string' AND is_null) AS null_token_rows,
+SELECT key_name, json_type, count(*) AS row_count, count(*) FILTER (json_type = 'string'
+    AND is_null) AS null_token_rows,
     min(stg_modified_ts) AS first_seen, max(stg_modified_ts) AS last_seen
 FROM (SELECT stg_modified_ts, entry[1] AS key_name, coalesce({sql.json_kind("entry[2]", "")}, 'null') AS json_type,
         {sql.text("entry[2]", "")} IS NULL AS is_null
     FROM (SELECT stg_modified_ts, unnest({sql.entries("info", "")}) AS entry FROM {sql.parsed("match_raw")}))
 GROUP BY ALL"""
 
+SQUAD_LISTING = f"""
+SELECT stg_file_name, stg_file_row_number, match_type_number, country, player_name
+FROM {sql.squad_candidates("match_raw")}"""
+
 INNINGS_LISTING = f"""
 SELECT stg_file_name, stg_file_row_number, match_type_number, innings_no, team_name, len(overs)::INT AS over_count,
     coalesce(list_sum([len({sql.items("item", ".deliveries")}) FOR item IN overs]), 0)::INT AS ball_count
@@ -68,7 +73,8 @@ GROUP BY {LINEAGE}"""
 LAYER_SUMMARY = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT ({LINEAGE})) AS documents,
         count(DISTINCT stg_file_hashkey) AS contents, min(stg_modified_ts) AS first_arrival,
-        max(stg_modified_ts) AS last_arrival, min({day}) AS first_event_date, max({day}) AS last_event_date FROM {table}"""
+        max(stg_modified_ts) AS last_arrival, min({day}) AS first_event_date, max({day}) AS last_event_date
+            FROM {table}"""
     for table, day in {
         "match_raw": "NULL::DATE",
         "match_details": "event_date",
@@ -78,12 +84,17 @@ LAYER_SUMMARY = " UNION ALL ".join(
 )
 
 BATTER_RUNS = """
-SELECT match_type_number, team_name, batter, sum(runs)::BIGINT AS total_runs FROM deliveries GROUP BY ALL ORDER BY 1, 2, 3"""
+SELECT match_type_number, team_name, batter, sum(runs)::BIGINT AS total_runs
+FROM deliveries GROUP BY ALL ORDER BY 1, 2, 3"""
 
 TEAM_TOTALS = """
 SELECT match_type_number, team_name, (sum(runs) + sum(extra_runs))::BIGINT AS total_runs
 FROM deliveries GROUP BY ALL ORDER BY 1, 2"""
 
+MATCH_INNINGS_TOTALS = f"""
+SELECT match_type_number, first_team, second_team, match_result, COLUMNS('_by_team_')
+FROM {sql.measured_matches("match_details", "deliveries")}"""
+
 _LEGAL = "count(*) FILTER (extra_type IN ('wides', 'noballs')) = 0"
 
 
@@ -92,7 +103,8 @@ def _extra(kind: str) -> str:
 
 
 BALL_BY_BALL = f"""
-SELECT {BALL}, (row_number() OVER (PARTITION BY match_type_number, innings_no ORDER BY over_no, delivery_no))::INT AS ball_no,
+SELECT {BALL}, (row_number() OVER (PARTITION BY match_type_number,
+    innings_no ORDER BY over_no, delivery_no))::INT AS ball_no,
     max(team_name) AS team_name, max(bowler) AS bowler, max(batter) AS batter, max(non_striker) AS non_striker,
     max(runs) AS runs, max(extras) AS extras, max(total) AS total, {_extra("wides")} AS wides,
     {_extra("noballs")} AS noballs, {_extra("byes")} AS byes, {_extra("legbyes")} AS legbyes,
@@ -101,7 +113,8 @@ FROM {FIRST_DELIVERIES} GROUP BY {BALL}"""
 
 MATCH_SCORE_EXACT = f"""
 SELECT match_type_number, team_name, count(*) AS balls, count(*) FILTER (legal) AS legal_balls,
-    sum(runs)::BIGINT AS batter_runs, sum(extras)::BIGINT AS extra_runs, (sum(runs) + sum(extras))::BIGINT AS total_score,
+    sum(runs)::BIGINT AS batter_runs, sum(extras)::BIGINT AS extra_runs,
+    (sum(runs) + sum(extras))::BIGINT AS total_score,
     count(*) FILTER (runs = 4) AS fours, count(*) FILTER (runs = 6) AS sixes, sum(outs)::BIGINT AS wickets
 FROM (SELECT {BALL}, team_name, coalesce(max(runs), 0) AS runs, coalesce(max(extras), 0) AS extras, {_LEGAL} AS legal,
     count(DISTINCT player_out) AS outs FROM {FIRST_DELIVERIES} GROUP BY ALL)
@@ -118,7 +131,8 @@ outs AS (
         last(player_out_kind ORDER BY over_no, delivery_no, player_out_kind) AS kind
     FROM rows WHERE player_out_kind IS NOT NULL GROUP BY ALL)
 SELECT match_type_number, innings_no, player_name, coalesce(sum(scored), 0)::BIGINT AS runs,
-    count(*) FILTER (counts) AS balls_faced, count(*) FILTER (scored = 4) AS fours, count(*) FILTER (scored = 6) AS sixes,
+    count(*) FILTER (counts) AS balls_faced, count(*) FILTER (scored = 4) AS fours,
+    count(*) FILTER (scored = 6) AS sixes,
     coalesce(max(kind), 'not out') AS how_out
 FROM names LEFT JOIN faced USING (match_type_number, innings_no, player_name)
     LEFT JOIN outs USING (match_type_number, innings_no, player_name)
@@ -128,7 +142,8 @@ BOWLING_SCORECARD = f"""
 SELECT match_type_number, innings_no, bowler, sum(legal)::BIGINT AS legal_balls,
     count(*) FILTER (legal >= 6 AND conceded = 0) AS maidens, sum(conceded)::BIGINT AS runs_conceded,
     sum(outs)::BIGINT AS wickets
-FROM (SELECT match_type_number, innings_no, bowler, over_no, count(*) FILTER (legal) AS legal, sum(conceded) AS conceded,
+FROM (SELECT match_type_number, innings_no, bowler, over_no,
+    count(*) FILTER (legal) AS legal, sum(conceded) AS conceded,
         sum(outs) AS outs
     FROM (SELECT {BALL}, bowler, {_LEGAL} AS legal,
             coalesce(max(runs), 0)::BIGINT + {_extra("wides")} + {_extra("noballs")} AS conceded,
@@ -159,7 +174,8 @@ GROUP BY ALL"""
 
 FIELDING_RECORD = f"""
 SELECT fielder, count(*) FILTER (player_out_kind = 'caught') AS catches,
-    count(*) FILTER (player_out_kind = 'stumped') AS stumpings, count(*) FILTER (player_out_kind = 'run out') AS run_outs,
+    count(*) FILTER (player_out_kind = 'stumped') AS stumpings,
+    count(*) FILTER (player_out_kind = 'run out') AS run_outs,
     count(*) AS dismissals
 FROM (SELECT DISTINCT {BALL}, player_out, player_out_kind, {sql.text("listed", ".name")} AS fielder
     FROM (SELECT *, unnest({sql.items(sql.valid("player_out_fielders"), "")}) AS listed FROM {FIRST_DELIVERIES}))
@@ -170,7 +186,8 @@ _PICKED = "(SELECT DISTINCT match_type_number, country, player_name FROM match_p
 PLAYER_TEAM_SPELLS = f"""
 SELECT player_name, spell_no, country AS team_name, min(event_date) AS first_date, max(event_date) AS last_date,
     count(*) AS appearances
-FROM (SELECT *, (sum(moved) OVER (PARTITION BY player_name ORDER BY event_date, match_type_number, country))::INT AS spell_no
+FROM (SELECT *, (sum(moved) OVER (PARTITION BY player_name ORDER BY event_date,
+    match_type_number, country))::INT AS spell_no
     FROM (SELECT *, (country IS DISTINCT FROM
             lag(country) OVER (PARTITION BY player_name ORDER BY event_date, match_type_number, country))::INT AS moved
         FROM {_PICKED} JOIN {FIRST_HEADERS} USING (match_type_number) WHERE event_date IS NOT NULL))
@@ -187,7 +204,8 @@ _BALLS_IN_FORMATS = f"{_BALLS_IN_MATCHES} JOIN stored_match_types USING (match_t
 _RUNS = "coalesce(sum(runs), 0)::BIGINT"
 
 VENUE_SIXES = f"""
-SELECT venue_name, count(*) FILTER (runs = 6) AS total_sixes FROM {_BALLS_IN_MATCHES} JOIN stored_venues USING (venue_id)
+SELECT venue_name, count(*) FILTER (runs = 6) AS total_sixes
+FROM {_BALLS_IN_MATCHES} JOIN stored_venues USING (venue_id)
 GROUP BY ALL HAVING total_sixes > 0 ORDER BY total_sixes DESC, venue_name"""
 
 OVER_RUN_RATES = f"""
@@ -253,7 +271,8 @@ SELECT *, 100 * runs / nullif(balls, 0) AS strike_rate FROM (
     FROM stored_delivery_facts GROUP BY ALL)"""
 
 TOP_SCORERS_BY_YEAR = f"""
-SELECT match_year, match_type, (row_number() OVER (PARTITION BY match_year, match_type ORDER BY runs DESC, batter_id))::INT
+SELECT match_year, match_type,
+    (row_number() OVER (PARTITION BY match_year, match_type ORDER BY runs DESC, batter_id))::INT
     AS place, batter_id, {_player("batter_id")} AS player_name, runs, matches
 FROM (SELECT year({MATCH_DAY})::INT AS match_year, match_type, batter_id, {_RUNS} AS runs,
     count(DISTINCT match_id) AS matches FROM {_BALLS_IN_FORMATS} GROUP BY ALL)
@@ -267,15 +286,19 @@ FROM (SELECT batter_id, match_id, date_id, {_RUNS} AS runs FROM {_BALLS_IN_MATCH
 WINDOW career AS (PARTITION BY batter_id ORDER BY date_id, match_id)"""
 
 HEAD_TO_HEAD = f"""
-SELECT team_1_id, team_2_id, {_team("team_1_id")} AS team_1_name, {_team("team_2_id")} AS team_2_name, count(*) AS matches,
-    count(*) FILTER (winner_team_id = team_1_id) AS team_1_wins, count(*) FILTER (winner_team_id = team_2_id) AS team_2_wins,
+SELECT team_1_id, team_2_id, {_team("team_1_id")} AS team_1_name,
+    {_team("team_2_id")} AS team_2_name, count(*) AS matches,
+    count(*) FILTER (winner_team_id = team_1_id) AS team_1_wins,
+    count(*) FILTER (winner_team_id = team_2_id) AS team_2_wins,
     last(match_id ORDER BY date_id, match_id) AS last_match_id,
     last(winner_team_id ORDER BY date_id, match_id) AS last_winner_team_id
-FROM (SELECT *, least(team_a_id, team_b_id) AS team_1_id, greatest(team_a_id, team_b_id) AS team_2_id FROM stored_match_facts)
+FROM (SELECT *, least(team_a_id, team_b_id) AS team_1_id, greatest(team_a_id, team_b_id) AS team_2_id
+    FROM stored_match_facts)
 WHERE team_1_id <> team_2_id GROUP BY team_1_id, team_2_id"""
 
 TEAM_YEAR_RECORD = f"""
-SELECT team_id, year({MATCH_DAY})::INT AS match_year, count(*) AS matches, count(*) FILTER (winner_team_id = team_id) AS wins,
+SELECT team_id, year({MATCH_DAY})::INT AS match_year, count(*) AS matches,
+    count(*) FILTER (winner_team_id = team_id) AS wins,
     count(*) FILTER (winner_team_id = opponent_id) AS losses, coalesce(sum(scored), 0)::BIGINT AS runs_for,
     coalesce(sum(conceded), 0)::BIGINT AS runs_against,
     list_max([length(streak) FOR streak IN string_split(
@@ -291,13 +314,15 @@ SELECT venue_id, venue_name, city, match_type, toss_decision, count(*) AS matche
     count(*) FILTER (toss_winner_team_id = winner_team_id) AS toss_winner_wins,
     avg((toss_winner_team_id = winner_team_id)::INT) AS win_share,
     avg(total_score_by_team_a::BIGINT + total_score_by_team_b) AS average_match_runs
-FROM stored_match_facts JOIN stored_venues USING (venue_id) JOIN stored_match_types USING (match_type_id) GROUP BY ALL"""
+FROM stored_match_facts JOIN stored_venues USING (venue_id) JOIN stored_match_types USING (match_type_id)
+GROUP BY ALL"""
 
 # The exact figures that the sketches estimate.
 EXACT_DISTINCT_PLAYERS = f"""
 SELECT coalesce(year, 'all') AS period, count(*) AS delivery_rows, count(DISTINCT batter_id) AS batters,
     count(DISTINCT bowler_id) AS bowlers, count(DISTINCT (batter_id, bowler_id)) AS matchups
-FROM (SELECT *, strftime({MATCH_DAY}, '%Y') AS year FROM {_BALLS_IN_MATCHES}) GROUP BY ROLLUP (year) HAVING count(*) > 0"""
+FROM (SELECT *, strftime({MATCH_DAY}, '%Y') AS year FROM {_BALLS_IN_MATCHES})
+GROUP BY ROLLUP (year) HAVING count(*) > 0"""
 
 EXACT_SCORES = f"SELECT match_type, {_RUNS} AS score FROM {_BALLS_IN_FORMATS} GROUP BY match_type, match_id, batter_id"
 

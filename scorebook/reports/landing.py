@@ -7,8 +7,8 @@ from scorebook.functions.json_values import json_type, length_at
 from scorebook.operators.documents import ROOT_KEYS, content_key, split_files
 from scorebook.operators.joins import lookup, renamed
 from scorebook.schemas import RAW
-from scorebook.session import materialize, spread
 from scorebook.sources.landing import open_landing
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
 
 
@@ -17,7 +17,8 @@ def file_inventory(spark: SparkSession, source: str, target: str | None = None)
 
     ``target`` is the warehouse to compare with; by default, the raw table that lies in ``source``.
     """
-    described = open_landing(spark, source).read(spark).select(
+    landed = open_landing(spark, source).read(spark)
+    described = landed.select(
         "file_name",
         "load_path",
         "modified_ts",
@@ -30,17 +31,15 @@ def file_inventory(spark: SparkSession, source: str, target: str | None = None)
     )
     loaded = renamed(open_warehouse(spark, target or source).read(RAW), content_key="stg_file_hashkey").distinct()
     contents = lookup(contents, loaded.withColumn("is_loaded", F.lit(True)), ["content_key"], "left")
-    status = (
-        F.when(F.col("is_loaded"), "loaded").when(F.col("file_name") == F.col("first.file_name"), "new").otherwise("copy")
-    )
+    is_first = F.col("file_name") == F.col("first.file_name")
+    status = F.when(F.col("is_loaded"), "loaded").when(is_first, "new").otherwise("copy")
     return lookup(files, contents, ["content_key"]).select(*files.columns, "copies", status.alias("status"))
 
 
 def stage_preview(spark: SparkSession, source: str) -> DataFrame:
     """The documents in the landed files, loadable or not, with the JSON types of their root values."""
     document = F.col("document")
-    documents = split_files(spread(open_landing(spark, source).read(spark))).where(F.col("row_number") > 0)
-    return documents.select(
+    return split_files(open_landing(spark, source).read(spark)).select(
         "file_name",
         "row_number",
         "content_key",

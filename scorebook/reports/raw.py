@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.json_values import date_at, integer_at, json_type, length_or_zero, parse, sum_over, text_at
+from scorebook.functions.arrays import length_or_zero, sum_over
+from scorebook.functions.json_values import date_at, integer_at, json_type, parse, text_at
 from scorebook.operators import flatten
 from scorebook.schemas import MATCH, RAW
 from scorebook.sources.warehouse import open_warehouse
@@ -49,6 +50,11 @@ def info_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def squad_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per entry of each team's list, also those that the clean table would set aside."""
+    return flatten.squad_entries(_raw(spark, folder)).select(*SOURCE, MATCH, "country", "player_name")
+
+
 def innings_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per innings, with its numbers of overs and balls."""
     return flatten.innings(_raw(spark, folder), "struct<batter:string>").select(

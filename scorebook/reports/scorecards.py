@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import (
     BALLS_PER_OVER,
-    EXTRA_TYPES,
     NO_BALLS,
     WIDES,
     fours_and_sixes,
@@ -15,9 +14,10 @@ from scorebook.functions.cricket import (
     total,
 )
 from scorebook.functions.json_values import as_text, parse_as
-from scorebook.operators.balls import BALL, DESCRIPTIONS, INNINGS, OVER, balls, over_by_over
-from scorebook.operators.versions import first_document_rows
-from scorebook.schemas import DELIVERY_CLEAN, MATCH
+from scorebook.operators.balls import BALL, INNINGS, OVER, balls, balls_and_wickets, over_by_over
+from scorebook.operators.facts import match_summaries
+from scorebook.operators.versions import first_document_rows, first_headers
+from scorebook.schemas import BALL_BY_BALL, DELIVERY_CLEAN, MATCH, MATCH_CLEAN, SIDE_COLUMN_DIGITS
 from scorebook.sources.warehouse import open_warehouse
 
 NOT_OUT = "not out"
@@ -36,29 +36,34 @@ def team_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _deliveries(spark, folder).groupBy(*keys).agg(runs.alias("total_runs")).orderBy(*keys)
 
 
+def match_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The match fact's measures for every match with deliveries, also the ties and others that it leaves out."""
+    warehouse = open_warehouse(spark, folder)
+    matches = first_headers(warehouse.read(MATCH_CLEAN), "first_team", "second_team", "match_result")
+    totals = match_summaries(matches, warehouse.read(DELIVERY_CLEAN))
+    return totals.select(MATCH, "first_team", "second_team", "match_result", *SIDE_COLUMN_DIGITS)
+
+
 def ball_by_ball(spark: SparkSession, folder: str) -> DataFrame:
     """Write exactly one row per ball, numbered within its innings, with a column for each type of extra."""
     warehouse = open_warehouse(spark, folder)
     ball_no = F.row_number().over(Window.partitionBy(*INNINGS).orderBy("over_no", "delivery_no"))
-    rows = balls(warehouse.read(DELIVERY_CLEAN)).select(
-        *BALL, ball_no.alias("ball_no"), *DESCRIPTIONS, *EXTRA_TYPES, "wickets", "is_legal"
-    )
-    return warehouse.save_mart("ball_by_ball", rows)
+    return warehouse.table(BALL_BY_BALL).replace(balls(warehouse.read(DELIVERY_CLEAN)).withColumn("ball_no", ball_no))
 
 
 def match_score_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's true score per match: every ball counted once, with its fours and sixes."""
     return (
-        balls(_deliveries(spark, folder), "team_name")
+        balls_and_wickets(_deliveries(spark, folder), "team_name")
         .groupBy(MATCH, "team_name")
         .agg(
-            F.count("*").alias("balls"),
+            F.count_if(F.col("dismissed").isNull()).alias("balls"),
             F.count_if("is_legal").alias("legal_balls"),
             total("runs").alias("batter_runs"),
             total("extras").alias("extra_runs"),
             (total("runs") + total("extras")).alias("total_score"),
             *fours_and_sixes(),
-            total("wickets").alias("wickets"),
+            F.count("dismissed").alias("wickets"),
         )
     )
 
@@ -102,12 +107,12 @@ def batting_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def bowling_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Legal balls, maidens, runs conceded and wickets of every bowler in every innings."""
     overs = (
-        balls(_deliveries(spark, folder), "bowler")
+        balls_and_wickets(_deliveries(spark, folder), "bowler")
         .groupBy(*OVER, "bowler")
         .agg(
             F.count_if("is_legal").alias("legal_balls"),
             F.sum(or_zero("runs") + F.col(WIDES) + F.col(NO_BALLS)).alias("conceded"),
-            F.sum("bowler_wickets").alias("wickets"),
+            F.count_if("is_bowler_wicket").alias("wickets"),
         )
     )
     return overs.groupBy(*INNINGS, "bowler").agg(

@@ -10,7 +10,15 @@ from scorebook.functions.calendar import key_date
 from scorebook.functions.cricket import NOTHING, is_boundary, ratio, runs_with_extras
 from scorebook.operators.facts import PLAYER_ROLES
 from scorebook.operators.joins import lookup, renamed
-from scorebook.schemas import DELIVERY_FACT, MATCH_FACT, MATCH_TYPE_DIM, PLAYER_DIM, TEAM_DIM, VENUE_DIM
+from scorebook.schemas import (
+    DASHBOARD_EXTRACT,
+    DELIVERY_FACT,
+    MATCH_FACT,
+    MATCH_TYPE_DIM,
+    PLAYER_DIM,
+    TEAM_DIM,
+    VENUE_DIM,
+)
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 
@@ -90,12 +98,7 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     rows = lookup(warehouse.read(DELIVERY_FACT), matches, ["match_id"], "left")
     rows = lookup(rows, renamed(teams, team_id="team_id", batting_team="team_name"), ["team_id"], "left")
     for role in PLAYER_ROLES:
-        rows = lookup(rows, renamed(players, **{f"{role}_id": "player_id", role: "player_name"}), [f"{role}_id"], "left")
-    batting = F.col("team_id")
-    fielding = F.when(batting == F.col("team_a_id"), F.col("team_b")).when(batting == F.col("team_b_id"), F.col("team_a"))
-    extract = rows.select(
-        *("match_id", "event_date", "match_type", "venue_name", "city", "winner", "batting_team"),
-        fielding.alias("fielding_team"),
-        *(*PLAYER_ROLES, "over_no", "runs", "extra_runs", "extra_type", "player_out_kind"),
-    )
-    return warehouse.save_mart("dashboard_extract", extract)
+        key = f"{role}_id"
+        rows = lookup(rows, renamed(players, **{key: "player_id", role: "player_name"}), [key], "left")
+    fielding = F.expr("case team_id when team_a_id then team_b when team_b_id then team_a end")
+    return warehouse.table(DASHBOARD_EXTRACT).replace(rows.withColumn("fielding_team", fielding))

@@ -35,7 +35,8 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     pairs = (
         warehouse.read(MATCH_FACT)
         .where(F.col("team_a_id") != F.col("team_b_id"))
-        .withColumns({"team_1_id": F.least("team_a_id", "team_b_id"), "team_2_id": F.greatest("team_a_id", "team_b_id")})
+        .withColumn("team_1_id", F.least("team_a_id", "team_b_id"))
+        .withColumn("team_2_id", F.greatest("team_a_id", "team_b_id"))
         .groupBy("team_1_id", "team_2_id")
         .agg(
             F.count("*").alias("matches"),

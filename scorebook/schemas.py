@@ -117,6 +117,7 @@ DATE_DIM = TableSpec(
     | {"dayofweekname": "string", "isweekend": "boolean"},
     key=("date_id",),
     natural_key=("full_dt",),
+    max_length={"dayofweekname": 3},
 )
 
 TEAM_DIM = TableSpec(
@@ -212,7 +213,7 @@ MATCH_FACT = TableSpec(
     key=("match_id",),
     not_null=(*MATCH_REFERENCES, "toss_decision", "match_result"),
     references=MATCH_REFERENCES,
-    max_digits=SIDE_COLUMN_DIGITS,
+    max_digits={"total_overs": 3, "balls_per_over": 1} | SIDE_COLUMN_DIGITS,
     plain_name="stored_match_facts",
 )
 
@@ -233,6 +234,72 @@ DELIVERY_FACT = TableSpec(
     plain_name="stored_delivery_facts",
 )
 
+# How many rows each match has in the delivery fact, so that a load needn't search the fact itself.
+DELIVERY_COUNTS = TableSpec("delivery_counts", STAR_LAYER, typed("bigint", "match_id", "delivery_rows"))
+
 CLEAN_TABLES = (MATCH_CLEAN, PLAYER_CLEAN, DELIVERY_CLEAN)
 DIMENSIONS = (DATE_DIM, TEAM_DIM, PLAYER_DIM, VENUE_DIM, MATCH_TYPE_DIM, REFEREE_DIM)
 CORE_TABLES = (RAW, *CLEAN_TABLES, *DIMENSIONS, MATCH_FACT, DELIVERY_FACT)
+
+# Tables for readers, each of which one job replaces as a whole.
+
+BALL_BY_BALL = TableSpec(
+    "ball_by_ball",
+    MART_LAYER,
+    {MATCH: "bigint"}
+    | typed("int", "innings_no", "over_no", "delivery_no", "ball_no")
+    | typed("string", "team_name", "bowler", "batter", "non_striker")
+    | typed("int", "runs", "extras", "total", "wides", "noballs", "byes", "legbyes", "penalty", "wickets")
+    | {"is_legal": "boolean"},
+)
+
+DASHBOARD_EXTRACT = TableSpec(
+    "dashboard_extract",
+    MART_LAYER,
+    {"match_id": "bigint", "event_date": "date"}
+    | typed("string", "match_type", "venue_name", "city", "winner", "batting_team", "fielding_team")
+    | typed("string", "bowler", "batter", "non_striker")
+    | typed("int", "over_no", "runs", "extra_runs")
+    | typed("string", "extra_type", "player_out_kind"),
+)
+
+ALL_MATCHES = TableSpec(
+    "match_fact_all_matches",
+    MART_LAYER,
+    typed("bigint", "match_id", *MATCH_REFERENCES) | typed("string", "toss_decision", "match_result"),
+)
+
+DELIVERIES_BY_SQUAD = TableSpec(
+    "delivery_fact_by_squad",
+    MART_LAYER,
+    typed("bigint", *DELIVERY_FACT.references) | typed("int", "innings_no", "delivery_no") | DELIVERY_FACT.columns,
+)
+
+CONSTRAINT_REPORT = TableSpec(
+    "constraint_report",
+    MART_LAYER,
+    typed("string", "table_name", "rule", "column_name") | typed("bigint", "checked_rows", "violations"),
+)
+
+MATCH_KEY_VIOLATIONS = TableSpec(
+    "match_key_violations",
+    MART_LAYER,
+    typed("bigint", MATCH, "row_count", "documents", "versions")
+    | typed("timestamp_ntz", "first_arrival", "last_arrival"),
+)
+
+TOO_WIDE_MEASURES = TableSpec(
+    "too_wide_measures",
+    MART_LAYER,
+    {"match_id": "bigint", "measure": "string", "measure_value": "bigint", "max_digits": "int"},
+)
+
+MARTS = (
+    BALL_BY_BALL,
+    DASHBOARD_EXTRACT,
+    ALL_MATCHES,
+    DELIVERIES_BY_SQUAD,
+    CONSTRAINT_REPORT,
+    MATCH_KEY_VIOLATIONS,
+    TOO_WIDE_MEASURES,
+)

@@ -1,14 +1,24 @@
-"""Session settings, shared scratch space and small helpers for running Spark work."""
+"""Session settings, and running independent Spark jobs side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# Settings that can only be made when a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression costs more than planning a small increment.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs and micro-batches repeat the same few hundred stages, so they share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
+# Settings that the jobs make in any session, unless it has made its own.
 SQL_DEFAULTS = {
     # Split a hot join key over many tasks even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,13 +38,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit's choice stands."""
-    builder = (
-        SparkSession.builder.appName("scorebook")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("scorebook").config(map=START_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -43,7 +47,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL defaults, leaving alone whatever the session has set itself."""
     defaults = dict(SQL_DEFAULTS)
-    if _is_local(spark):
+    if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -51,37 +55,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not _is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="scorebook-"))
-    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared scratch space and read them back.
-
-    The result survives the loss of executors, has no lineage, and its true size is known to the
-    planner, which broadcasts it only if it is small enough.
-    """
-    path = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the parsing that follows.
-
-    Inputs with enough splits, which means all large ones, are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -89,7 +65,3 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"

@@ -27,6 +27,9 @@ NOTE = "_batch.json"
 # A file stream forgets files a week older than its newest one unless told otherwise.
 NO_FILE_IS_TOO_LATE = {"maxFileAge": "36500d"}
 
+# How far a writer has read each of its sources.
+Progress = dict[str, int]
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published a batch after this one had read the table."""
@@ -38,7 +41,7 @@ class Version:
 
     first: int = 0
     last: int = 0
-    progress: dict[str, int] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
 
 
 class Table:
@@ -63,8 +66,7 @@ class Table:
         With ``numbered``, a column ``batch`` tells which batch each row is from.
         """
         version = version or self.version()
-        rows = self._scan(range(max(version.first, after + 1), version.last + 1), ROWS)
-        return rows.withColumn("batch", _batch_number()) if numbered else rows
+        return self._scan(range(max(version.first, after + 1), version.last + 1), ROWS, numbered)
 
     def set_aside(self) -> DataFrame:
         """The rows that were kept out of the table because they break its not-null rules."""
@@ -81,13 +83,16 @@ class Table:
             rows = rows.unionByName(stream_parquet(self.spark, self.imported, self.spec).where(F.lit(start == 0)))
         return rows
 
-    def append(self, rows: DataFrame, progress: dict[str, int] | None = None) -> DataFrame:
-        """Publish ``rows`` as a batch, together with the writer's ``progress``, and return them."""
-        return self._write(rows, self.version(), progress or {}, replace=False)
+    def append(self, rows: DataFrame, progress: Progress | None = None, seen: Version | None = None) -> DataFrame:
+        """Publish ``rows`` as a batch, together with the writer's ``progress``, and return them.
+
+        Raises :class:`ConcurrentWrite` if the table is no longer at the version that the writer has ``seen``.
+        """
+        return self._write(rows, seen or self.version(), progress or {}, replace=False)
 
-    def replace(self, rows: DataFrame, progress: dict[str, int] | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them."""
-        return self._write(rows, self.version(), progress or {}, replace=True)
+    def replace(self, rows: DataFrame, progress: Progress | None = None, seen: Version | None = None) -> DataFrame:
+        """Like :meth:`append`, but ``rows`` become the table's whole content."""
+        return self._write(rows, seen or self.version(), progress or {}, replace=True)
 
     def extend(self, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append the rows that ``additions`` derives from the stored ones, and return them.
@@ -114,7 +119,7 @@ class Table:
             except ConcurrentWrite:
                 continue
 
-    def _write(self, rows: DataFrame, version: Version, progress: dict[str, int], replace: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, version: Version, progress: Progress, replace: bool) -> DataFrame:
         part = F.when(any_null(self.spec.not_null), SET_ASIDE).otherwise(ROWS)
         with self.folder.draft() as draft:
             conform(rows, self.spec).withColumn("part", part).write.partitionBy("part").parquet(draft.path)
@@ -140,9 +145,13 @@ class Table:
     def _batch(self, number: int) -> Folder:
         return self.folder / f"{number:06d}"
 
-    def _scan(self, numbers: Iterable[int], part: str) -> DataFrame:
-        paths = [f"{self._batch(n).path}/part={part}" if n else self.imported for n in numbers]
-        return self.spark.read.schema(self.spec.ddl).parquet(*filter(None, paths))
+    def _scan(self, numbers: Iterable[int], part: str, numbered: bool = False) -> DataFrame:
+        paths = [f"{self._batch(number).path}/part={part}" if number else self.imported for number in numbers]
+        rows = self.spark.read.schema(self.spec.ddl).parquet(*filter(None, paths))
+        if numbered:
+            rows = rows.withColumn("batch", _batch_number())
+        # Told that there are no rows, the optimizer drops the joins with them from a first load.
+        return rows if any(paths) else rows.limit(0)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import STANDARD_DAY_ONE
-from scorebook.schemas import CLEAN_LAYER, DATE_DIM, MART_LAYER, RAW_LAYER, STAR_LAYER, TableSpec
-from scorebook.session import configure, scratch_folder
+from scorebook.schemas import CLEAN_LAYER, CORE_TABLES, DATE_DIM, MARTS, RAW_LAYER, REJECTS, STAR_LAYER, TableSpec
+from scorebook.session import configure
 from scorebook.sources.folders import Folder
+from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.table import Table
 
 NOTE = "_warehouse.json"
@@ -46,9 +47,10 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def save_mart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the derived table ``name`` with ``rows`` and return what was written."""
-        return self.table(TableSpec(name, MART_LAYER, dict(rows.dtypes))).replace(rows)
+    def create_views(self) -> None:
+        """Let ``spark.sql`` see the tables, as they are now, under their names."""
+        for spec in (*CORE_TABLES, REJECTS, *MARTS):
+            self.read(spec).createOrReplaceTempView(spec.name)
 
     def checkpoint(self, name: str) -> str:
         return (self.root / "_streams" / name).path

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.plans.clean import REBUILT_THROUGH, TRANSFORMS
 from scorebook.schemas import CLEAN_TABLES, DELIVERY_CLEAN, MATCH_CLEAN, PLAYER_CLEAN, RAW, RAW_LAYER, TableSpec
+from scorebook.sources.table import ConcurrentWrite
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 from scorebook.streaming.running import await_all, start_stream
 
@@ -21,12 +22,15 @@ def start_consumer(warehouse: Warehouse, spec: TableSpec, every: str | None = No
     version = table.version()
     name = f"{spec.name}-{version.first}"
 
-    def append(raw: DataFrame, epoch: int) -> None:
-        if epoch > table.version().progress.get(name, -1):
-            table.append(TRANSFORMS[spec](raw), {name: epoch})
+    def append(rows: DataFrame, epoch: int) -> None:
+        seen = table.version()
+        if seen.first != version.first:
+            raise ConcurrentWrite(f"{spec.name} has been rebuilt; start its consumer again")
+        if epoch > seen.progress.get(name, -1):
+            table.append(rows, {name: epoch}, seen)
 
     unread = warehouse.table(RAW).stream(after=version.progress.get(REBUILT_THROUGH, 0 if table.imported else -1))
-    return start_stream(unread, append, warehouse.checkpoint(name), every)
+    return start_stream(TRANSFORMS[spec](unread), append, warehouse.checkpoint(name), every)
 
 
 def catch_up(warehouse: Warehouse, specs: Sequence[TableSpec] = CLEAN_TABLES) -> None:

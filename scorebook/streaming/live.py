@@ -1,4 +1,4 @@
-"""Live tables: current match versions, boundaries per ground, weekly arrivals and match scores.
+"""Live tables: current match versions, boundaries per ground and weekly arrivals.
 
 None of these streams has a watermark, because corrections come years late and must still count.
 Their state is on disk and partitioned by key. Each ``start_`` function runs at the interval
@@ -9,19 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.functions.cricket import fours_and_sixes, runs_with_extras, total
-from scorebook.functions.json_values import integer_at, parse, parse_elements, sum_over
+from scorebook.functions.arrays import sum_over
+from scorebook.functions.cricket import fours_and_sixes
+from scorebook.functions.json_values import integer_at, parse, parse_elements
 from scorebook.operators import flatten
-from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.joins import lookup
 from scorebook.operators.versions import LOAD_ORDER
 from scorebook.schemas import (
-    DELIVERY_CLEAN,
     DELIVERY_FACT,
-    LINEAGE,
     LINEAGE_COLUMNS,
     MART_LAYER,
     MATCH,
-    MATCH_CLEAN,
     MATCH_FACT,
     RAW,
     VENUE_DIM,
@@ -31,7 +29,7 @@ from scorebook.schemas import (
 from scorebook.sources.landing import Landing, open_landing
 from scorebook.sources.warehouse import Warehouse, create_warehouse, open_warehouse
 from scorebook.streaming.live_table import LiveTable
-from scorebook.streaming.running import await_all, start_stream
+from scorebook.streaming.running import await_all
 
 CURRENT_MATCHES = TableSpec(
     "current_matches",
@@ -59,29 +57,6 @@ WEEKLY_ARRIVALS = TableSpec(
     key=("load_path", "week_start"),
 )
 
-DOCUMENT = (MATCH, *LINEAGE)
-
-# What is known of a document so far: a row for its header, and one for each team that has batted.
-SCORE_PARTS = TableSpec(
-    "score_parts",
-    MART_LAYER,
-    {MATCH: "bigint"}
-    | LINEAGE_COLUMNS
-    | typed("string", "first_team", "second_team", "team_name")
-    | {"is_header": "boolean", "runs": "bigint", "row_count": "bigint"},
-    key=(*DOCUMENT, "is_header", "first_team", "second_team", "team_name"),
-)
-
-MATCH_SCORES = TableSpec(
-    "match_scores",
-    MART_LAYER,
-    {MATCH: "bigint"}
-    | LINEAGE_COLUMNS
-    | typed("string", "first_team", "second_team")
-    | typed("bigint", "first_team_runs", "second_team_runs", "delivery_rows"),
-    key=LINEAGE,
-)
-
 
 def start_current_matches(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each match's document with the greatest revision, the one loaded last among equals."""
@@ -126,7 +101,7 @@ def start_venue_boundaries(warehouse: Warehouse, every: str | None = None) -> St
         grounds = warehouse.read(VENUE_DIM).select("venue_id", "venue_name", "city")
         live.add(lookup(placed, grounds, ["venue_id"]), counts, epoch)
 
-    return start_stream(warehouse.table(DELIVERY_FACT).stream(), add, live.checkpoint([DELIVERY_FACT]), every)
+    return live.feed(warehouse.table(DELIVERY_FACT).stream().select("match_id", "runs"), add, [DELIVERY_FACT], every)
 
 
 def stream_venue_sixes(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,74 +136,9 @@ def stream_weekly_arrivals(spark: SparkSession, source: str, target: str | None
     return LiveTable(warehouse, WEEKLY_ARRIVALS).read()
 
 
-def start_match_scores(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep both teams' runs per document, whether its header or its deliveries come first.
-
-    A stream-to-stream join would hold every delivery row for good. Instead the two streams are
-    summed side by side, remembering only a digest of each row to spot repeats, and the few sums of
-    the documents that a micro-batch touched are then joined.
-    """
-    headers = warehouse.table(MATCH_CLEAN).stream().select(*DOCUMENT, "first_team", "second_team")
-    deliveries = warehouse.table(DELIVERY_CLEAN).stream()
-    events = union_all(
-        [
-            headers.withColumns({"digest": _digest(headers), "is_header": F.lit(True)}),
-            deliveries.select(
-                *DOCUMENT,
-                "team_name",
-                runs_with_extras().alias("runs"),
-                _digest(deliveries).alias("digest"),
-                F.lit(False).alias("is_header"),
-            ),
-        ]
-    )
-    sums = (
-        events.dropDuplicates(["digest"])
-        .groupBy(*SCORE_PARTS.key)
-        .agg(total("runs").alias("runs"), F.count("*").alias("row_count"))
-    )
-
-    def update(changes: DataFrame, epoch: int) -> None:
-        parts = LiveTable(warehouse, SCORE_PARTS)
-        touched = parts.upsert(changes, epoch).select(*DOCUMENT).distinct()
-        scores = _scores(lookup(parts.read(), touched, DOCUMENT, "left_semi"))
-        LiveTable(warehouse, MATCH_SCORES).upsert(scores, epoch)
-
-    checkpoint = LiveTable(warehouse, MATCH_SCORES).checkpoint([MATCH_CLEAN, DELIVERY_CLEAN])
-    return start_stream(sums, update, checkpoint, every, mode="update")
-
-
-def stream_match_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The live score of every document that has both a header and deliveries."""
-    warehouse = open_warehouse(spark, folder)
-    await_all([start_match_scores(warehouse)])
-    return LiveTable(warehouse, MATCH_SCORES).read()
-
-
 def _runs_off_the_bat() -> Column:
     def of_over(over: Column) -> Column:
         return sum_over(over["deliveries"], lambda ball: ball["runs"]["batter"].try_cast("int"))
 
     innings = flatten.parsed_innings("struct<runs:struct<batter:string>>")
     return sum_over(innings, lambda item: sum_over(item["overs"], of_over))
-
-
-def _digest(rows: DataFrame) -> Column:
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), exact_times), 256))
-
-
-def _scores(parts: DataFrame) -> DataFrame:
-    headers = parts.where("is_header").select(*DOCUMENT, "first_team", "second_team")
-    sides = parts.where(~F.col("is_header")).select(*DOCUMENT, "team_name", "runs", "row_count")
-    return (
-        lookup(sides, headers, DOCUMENT)
-        .groupBy(*headers.columns)
-        .agg(
-            *(
-                total(F.when(F.col("team_name") == F.col(team), F.col("runs"))).alias(f"{team}_runs")
-                for team in ("first_team", "second_team")
-            ),
-            F.sum("row_count").alias("delivery_rows"),
-        )
-    )

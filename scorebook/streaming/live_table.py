@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.operators.joins import lookup
 from scorebook.operators.versions import first_by
 from scorebook.schemas import TableSpec
+from scorebook.sources.table import ConcurrentWrite
 from scorebook.sources.warehouse import Warehouse
-from scorebook.streaming.running import start_stream
+from scorebook.streaming.running import BatchWriter, start_stream
 
 # After this many batches of changes, a table is rewritten with only its current rows.
 MAX_CHANGE_BATCHES = 24
@@ -61,11 +62,27 @@ class LiveTable:
             rows = rows.unionByName(lookup(rows.select(*labels).distinct(), stored, self.spec.key))
         self.upsert(rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in counters)), epoch)
 
-    def checkpoint(self, sources: Sequence[TableSpec]) -> str:
-        """The stream's checkpoint. Once one of its ``sources`` is replaced, a fresh stream starts over."""
-        starts = (str(self.warehouse.table(source).version().first) for source in sources)
-        return self.warehouse.checkpoint("-".join([self.spec.name, *starts]))
-
     def follow(self, totals: DataFrame, sources: Sequence[TableSpec], every: str | None) -> StreamingQuery:
         """Keep the table equal to ``totals``, a streaming aggregate by the table's key."""
-        return start_stream(totals, self.upsert, self.checkpoint(sources), every, mode="update")
+        return self.feed(totals, self.upsert, sources, every, mode="update")
+
+    def feed(
+        self, rows: DataFrame, write: BatchWriter, sources: Sequence[TableSpec], every: str | None, mode: str = "append"
+    ) -> StreamingQuery:
+        """Start the stream of ``rows`` that keeps this table.
+
+        If one of the ``sources`` is replaced, the stream fails rather than count the new rows on top
+        of the old ones. Started again, it builds the table anew.
+        """
+        checkpoint = self._checkpoint(sources)
+
+        def write_unless_replaced(batch: DataFrame, epoch: int) -> None:
+            if self._checkpoint(sources) != checkpoint:
+                raise ConcurrentWrite(f"A source of {self.spec.name} has been replaced; start its stream again")
+            write(batch, epoch)
+
+        return start_stream(rows, write_unless_replaced, checkpoint, every, mode)
+
+    def _checkpoint(self, sources: Sequence[TableSpec]) -> str:
+        starts = (str(self.warehouse.table(source).version().first) for source in sources)
+        return self.warehouse.checkpoint("-".join([self.spec.name, *starts]))
