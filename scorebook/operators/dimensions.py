@@ -10,7 +10,7 @@ from scorebook.functions.cricket import NOT_AVAILABLE
 from scorebook.operators.flatten import officials
 from scorebook.operators.joins import lookup, renamed
 from scorebook.operators.ordered import number_rows
-from scorebook.schemas import TableSpec
+from scorebook.schemas import VENUE_DIM, TableSpec
 
 SUNDAY, SATURDAY = 1, 7
 
@@ -25,6 +25,12 @@ def venues(headers: DataFrame) -> DataFrame:
     return _members(headers.select(F.col("venue").alias("venue_name"), city.alias("city")))
 
 
+def described_venues(venue_dim: DataFrame) -> DataFrame:
+    """The grounds about which anything has been entered by hand."""
+    loaded = (*VENUE_DIM.key, *VENUE_DIM.natural_key)
+    return venue_dim.dropna(how="all", subset=[name for name in VENUE_DIM.columns if name not in loaded])
+
+
 def match_types(headers: DataFrame) -> DataFrame:
     return _members(headers.select("match_type"))
 

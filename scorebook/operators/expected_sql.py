@@ -143,8 +143,8 @@ def overs(raw: str) -> str:
 
 
 def balls_with_extras(raw: str) -> str:
-    return f"""(SELECT * EXCLUDE (ball, extra), {text("ball", ".bowler")} AS bowler,
-        {text("ball", ".batter")} AS batter,
+    return f"""(SELECT * EXCLUDE (ball, extra),
+            {text("ball", ".bowler")} AS bowler, {text("ball", ".batter")} AS batter,
             {text("ball", ".non_striker")} AS non_striker, {integer("ball", ".runs.batter", "INT")} AS runs,
             {integer("ball", ".runs.extras", "INT")} AS extras, {integer("ball", ".runs.total", "INT")} AS total,
             extra[1] AS extra_type, {integer("extra[2]", "", "INT")} AS extra_runs,
@@ -158,8 +158,8 @@ def balls_with_extras(raw: str) -> str:
 def delivery_candidates(raw: str) -> str:
     sorted_keys = f"""['{{' || coalesce(array_to_string([
         to_json(entry[1])::VARCHAR || ':' || coalesce(entry[2]::VARCHAR, 'null')
-        FOR entry IN list_sort({entries("fielder", "")})], ','),
-        '') || '}}' FOR fielder IN {items("wicket", ".fielders")}]"""
+        FOR entry IN list_sort({entries("fielder", "")})], ','), '') || '}}'
+        FOR fielder IN {items("wicket", ".fielders")}]"""
     return f"""(SELECT match_type_number, team_name, innings_no, over_no, delivery_no, bowler, batter, non_striker,
             runs, extras, total, extra_type, extra_runs, {text("wicket", ".player_out")} AS player_out,
             {text("wicket", ".kind")} AS player_out_kind,

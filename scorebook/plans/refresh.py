@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators.dimensions import described_venues
 from scorebook.operators.facts import name_matches
 from scorebook.operators.joins import lookup, union_all
 from scorebook.plans.facts import delivery_counts, match_dimensions
 from scorebook.plans.star import StarUpdate, update_star
 from scorebook.quality.constraints import constraint_report
-from scorebook.schemas import CONSTRAINT_REPORT, CORE_TABLES, MATCH_CLEAN, MATCH_FACT, PLAYER_CLEAN, RAW
+from scorebook.schemas import CONSTRAINT_REPORT, CORE_TABLES, MATCH_CLEAN, MATCH_FACT, PLAYER_CLEAN, RAW, VENUE_DIM
 from scorebook.sources.landing import Landing, open_landing
-from scorebook.sources.warehouse import Warehouse, create_warehouse, next_generation
+from scorebook.sources.warehouse import Warehouse, create_warehouse, live_warehouse, next_generation
 from scorebook.streaming.consumers import catch_up
 from scorebook.streaming.ingest import poll
 
@@ -47,9 +48,12 @@ def full_refresh(spark: SparkSession, source: str, target: str | None = None) ->
     """Rebuild the warehouse ``target`` from all files of the landing area ``source``; summarise its matches.
 
     Every table is built anew beside the live ones, and all are swapped at once after the constraints
-    have been checked into the mart ``constraint_report``. Incremental runs carry on from there.
+    have been checked into the mart ``constraint_report``. Only grounds that were described by hand are
+    taken over, since no file holds their description. Incremental runs carry on from there.
     """
-    warehouse = next_generation(spark, target)
+    previous, warehouse = live_warehouse(spark, target), next_generation(spark, target)
+    if previous:
+        warehouse.table(VENUE_DIM).append(described_venues(previous.read(VENUE_DIM)))
     run_chain(warehouse, [open_landing(spark, source)])
     report = warehouse.table(CONSTRAINT_REPORT).replace(constraint_report(warehouse))
     for finding in report.where(F.col("violations") > 0).collect():

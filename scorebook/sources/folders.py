@@ -22,6 +22,12 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def existing(self) -> "Folder":
+        """This folder, after making sure that a mistyped path doesn't pass for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self
+
     def qualified(self) -> str:
         """The absolute URI, in the form in which Spark reports the files below it."""
         system, path = self._resolve()

@@ -6,8 +6,9 @@ Both kinds give one row per file, with ``file_name``, ``load_path``, ``modified_
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from scorebook.schemas import LANDED_FILES
 from scorebook.session import configure
@@ -25,26 +26,27 @@ class LandingFolder:
     """JSON files at any depth below ``path``, which may be any Hadoop URI such as ``s3a://``.
 
     Files are named relative to ``path``, and their first folder is their load path. With
-    ``load_path``, only that folder is read.
+    ``load_path``, only that folder is read. A stream works off a backlog in portions of
+    ``files_per_batch``, oldest first, so that a stop costs no more than one of them. Spark passes
+    over files that are empty or whose name begins with a dot or an underscore.
     """
 
     path: str
     load_path: str | None = None
+    files_per_batch: int = 1_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._files(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._files(spark, spark.readStream.options(**NO_FILE_IS_TOO_LATE))
-
-    def _files(self, spark: SparkSession, reader) -> DataFrame:
-        root = Folder(spark, self.path).qualified()
-        files = (
-            reader.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .option("recursiveFileLookup", "true")
-            .load(f"{root}/{self.load_path}" if self.load_path else root)
-        )
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **NO_FILE_IS_TOO_LATE)
+        return self._files(spark, reader)
+
+    def _files(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        root = Folder(spark, self.path).existing().qualified()
+        # As a pattern, a load path can be watched before its first file has made the folder.
+        pattern = f"{root}/{{{self.load_path}}}" if self.load_path else root
+        files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true").load(pattern)
         name = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
         epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
         return files.select(

@@ -76,16 +76,20 @@ def open_warehouse(spark: SparkSession, folder: str, layers: Sequence[str] = ALL
     A folder of plain Parquet tables is never written to. It is opened as a scratch warehouse that
     imports the tables of ``layers``; use :func:`create_warehouse` to keep what jobs add to them.
     """
-    live = _live_generation(Folder(spark, folder))
+    live = _live_generation(Folder(spark, folder).existing())
     return live or Warehouse(Folder(spark, scratch_folder(spark, "warehouse")), str(folder), layers)
 
 
+def live_warehouse(spark: SparkSession, folder: str | None) -> Warehouse | None:
+    """The warehouse in ``folder``, if there is one."""
+    return _live_generation(Folder(spark, folder)) if folder else None
+
+
 def create_warehouse(
     spark: SparkSession, folder: str | None = None, imports: str | None = None, layers: Sequence[str] = ALL_LAYERS
 ) -> Warehouse:
     """Open the warehouse in ``folder``, starting one if there is none. The default is a scratch folder."""
-    live = _live_generation(Folder(spark, folder)) if folder else None
-    return live or next_generation(spark, folder, imports, layers).go_live()
+    return live_warehouse(spark, folder) or next_generation(spark, folder, imports, layers).go_live()
 
 
 def next_generation(
