@@ -19,11 +19,11 @@ from scorebook.reports import star as star_reports
 from scorebook.streaming import consumers, ingest, live, scores
 
 JOB_MODULES = (
-    *(refresh, star, load, clean, dimensions, facts),
-    *(ingest, consumers, live, scores),
-    *(constraints, clean_checks, star_checks),
-    *(landing, raw, lineage, scorecards, squads, star_reports, players, teams, sketches),
-    *(ratings, identity, forecasts, styles),
+    refresh, star, load, clean, dimensions, facts,
+    ingest, consumers, live, scores,
+    constraints, clean_checks, star_checks,
+    landing, raw, lineage, scorecards, squads, star_reports, players, teams, sketches,
+    ratings, identity, forecasts, styles,
 )
 
 

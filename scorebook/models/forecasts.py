@@ -12,7 +12,7 @@ from scorebook.functions.cricket import NOT_AVAILABLE, total
 from scorebook.models.linear import LinearModel
 from scorebook.operators.balls import over_by_over
 from scorebook.operators.joins import lookup
-from scorebook.operators.versions import first_document_rows, first_headers
+from scorebook.operators.versions import first_document_rows, first_documents
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN
 from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
@@ -73,7 +73,7 @@ def chase_cases(warehouse: Warehouse) -> DataFrame:
         lookup(chases, decided, [MATCH])
         .where(F.col("over_no") < F.col("overs"))
         .select(
-            *(MATCH, "event_date", "over_no", "target", "score"),
+            MATCH, "event_date", "over_no", "target", "score",
             F.greatest("overs", F.lit(1)).alias("overs"),
             (F.col("target") - F.col("score")).alias("needed"),
             (F.col("overs") - F.col("over_no")).alias("overs_left"),
@@ -138,7 +138,7 @@ def innings_total_forecast(spark: SparkSession, folder: str, train_before: datet
 
 def _limited_overs_matches(warehouse: Warehouse) -> DataFrame:
     return (
-        first_headers(warehouse.read(MATCH_CLEAN), "event_date", "overs", "winner")
+        first_documents(warehouse.read(MATCH_CLEAN), "event_date", "overs", "winner")
         .where(F.col("event_date").isNotNull() & F.col("overs").rlike(r"^[0-9]+\z"))
         .select(MATCH, "event_date", F.col("overs").cast("double").alias("overs"), "winner")
     )

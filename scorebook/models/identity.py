@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.graph import components
 from scorebook.operators.joins import lookup, renamed
-from scorebook.operators.ordered import running_sums, with_recent
+from scorebook.operators.ordered import running_sums
 from scorebook.operators.versions import first_by
 from scorebook.reports.squads import appearances
 from scorebook.schemas import MATCH, PLAYER_CLEAN
@@ -15,10 +15,11 @@ from scorebook.sources.warehouse import open_warehouse
 # A team is another spelling of the team for which most of its names, and at least this many, mainly play.
 MIN_SHARED_NAMES = 3
 
-# Careers that overlap by no more than this are a move between teams.
-HANDOVER_DAYS = 365
+# Two careers are a move between teams if they overlap for no more than this share of their whole span.
+HANDOVER_SHARE = 1 / 3
 
-UNKNOWN = "unknown"
+FIRST_CAREER, NAMESAKE = "first career", "namesake"
+CAREER = ("player_name", "known_as")
 
 
 def team_networks(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,82 +55,74 @@ def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     A career is compared only with the one that began before it, so a common name costs no more than
     a rare one.
     """
-    played = materialize(
-        appearances(open_warehouse(spark, folder), "event_date", "gender", "team_type"), "appearances"
-    )
-    spellings = materialize(_team_spellings(played), "spellings")
-    played = lookup(played, spellings, ["team_name"], "left")
-    played = played.withColumn("known_as", F.coalesce("known_as", "team_name"))
-    persons = _persons(_judged_careers(played))
-
-    members = played.groupBy("player_name", "team_name", "known_as").agg(
+    played = materialize(appearances(open_warehouse(spark, folder), "event_date", "gender", "team_type"), "played")
+    members = played.groupBy("player_name", "team_name").agg(
         F.count("*").alias("matches"), F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
     )
+    members = materialize(_with_team_spellings(materialize(members, "members")), "spelt")
+
+    teams = members.groupBy("player_name").agg(F.count_distinct("known_as").alias("teams"))
+    in_doubt = lookup(members, teams.where("teams > 1"), ["player_name"]).select(*CAREER, "team_name")
+    persons = _persons(materialize(lookup(played, in_doubt, ["player_name", "team_name"]), "in-doubt"))
+
     evidence = F.when(F.col("team_name") != F.col("known_as"), "team spelling").otherwise(F.col("evidence"))
-    return lookup(members, persons, ["player_name", "known_as"]).select(
-        *("player_name", "team_name", "person_key", evidence.alias("evidence"), "known_as", "gender"),
-        *("matches", "first_date", "last_date"),
+    return (
+        lookup(members, persons, CAREER, "left")
+        .fillna({"person_no": 1, "evidence": FIRST_CAREER})
+        .withColumns({"person_key": F.format_string("%s #%d", "player_name", "person_no"), "evidence": evidence})
+        .select("player_name", "team_name", "person_key", "evidence", "known_as", "matches", "first_date", "last_date")
     )
 
 
-def _team_spellings(played: DataFrame) -> DataFrame:
-    """Teams whose squad is really that of another team, with the name that this one is ``known_as``."""
-    stints = played.groupBy("player_name", "team_name").agg((-F.count("*")).alias("fewer_matches"))
-    longest = first_by(stints, ["player_name"], ["fewer_matches", "team_name"])
+def _with_team_spellings(members: DataFrame) -> DataFrame:
+    """Add ``known_as``: the team itself, unless its squad is really that of another team."""
+    longest = first_by(members.withColumn("fewer", -F.col("matches")), ["player_name"], ["fewer", "team_name"])
     mainly = renamed(longest, player_name="player_name", known_as="team_name")
-    shared = lookup(stints, mainly, ["player_name"]).groupBy("team_name", "known_as").agg(F.count("*").alias("names"))
-    likeliest = shared.groupBy("team_name").agg(
-        F.max(F.struct("names", "known_as")).alias("best"), F.sum("names").alias("all_names")
-    )
-    return (
-        likeliest.select("team_name", "best.known_as", "best.names", "all_names")
-        .where((F.col("names") >= MIN_SHARED_NAMES) & (2 * F.col("names") > F.col("all_names")))
-        .where(F.col("team_name") != F.col("known_as"))
-        .select("team_name", "known_as")
+    spellings = (
+        lookup(members, mainly, ["player_name"])
+        .groupBy("team_name", "known_as")
+        .agg(F.count("*").alias("names"))
+        .groupBy("team_name")
+        .agg(F.max(F.struct("names", "known_as")).alias("best"), F.sum("names").alias("all_names"))
+        .where((F.col("best.names") >= MIN_SHARED_NAMES) & (2 * F.col("best.names") > F.col("all_names")))
+        .select("team_name", "best.known_as")
     )
+    return lookup(members, spellings, ["team_name"], "left").withColumn("known_as", F.coalesce("known_as", "team_name"))
 
 
-def _judged_careers(played: DataFrame) -> DataFrame:
-    """One row per name and team, numbered in order of debut, with the ``evidence`` on the career before."""
-    careers = played.groupBy("player_name", "known_as").agg(
-        F.coalesce(F.mode("gender", deterministic=True), F.lit(UNKNOWN)).alias("gender"),
+def _persons(played: DataFrame) -> DataFrame:
+    """Each career with the number of its person within the name, and the evidence for that."""
+    careers = played.groupBy(*CAREER).agg(
+        F.mode("gender", deterministic=True).alias("gender"),
         F.mode("team_type", deterministic=True).alias("level"),
         F.min("event_date").alias("debut"),
         F.max("event_date").alias("farewell"),
     )
-    namesakes = ["player_name", "gender"]
-    careers = running_sums(careers, namesakes, ["debut", "known_as"], career_no=F.lit(1))
-    last_two = {"before": F.collect_list(F.struct("known_as", "level", "farewell"))}
-    careers = with_recent(careers, namesakes, "career_no", 1, last_two)
-    careers = careers.withColumn("before", F.try_element_at("before", F.lit(-2)))
-
-    # A match without a date stands for its own day.
+    careers = running_sums(careers, ["player_name"], ["gender", "debut", "known_as"], career_no=F.lit(1))
+    careers = materialize(careers, "careers")
+    place = ["player_name", "career_no"]
+    before = careers.selectExpr("player_name", "career_no + 1 as career_no", "struct(*) as before")
+    compared = lookup(lookup(careers, before, place, "left"), _clashes(played, careers), place, "left")
+    judged = compared.select(*CAREER, "career_no", _evidence().alias("evidence"))
+    is_new_person = F.col("evidence").isin(FIRST_CAREER, NAMESAKE).cast("int")
+    return running_sums(judged, ["player_name"], ["career_no"], person_no=is_new_person).drop("career_no")
+
+
+def _clashes(played: DataFrame, careers: DataFrame) -> DataFrame:
+    """The careers that share a day with the one before. A match without a date stands for its own day."""
     day = F.coalesce(F.col("event_date").cast("string"), F.col(MATCH).cast("string"))
-    days = played.select("player_name", "known_as", day.alias("day")).distinct()
-    pairs = careers.select("player_name", "known_as", F.col("before.known_as").alias("earlier")).dropna()
-    clashes = lookup(
-        lookup(days, pairs, ["player_name", "known_as"]),
-        days.withColumnRenamed("known_as", "earlier"),
-        ["player_name", "earlier", "day"],
-        "left_semi",
-    ).select("player_name", "known_as", F.lit(True).alias("clashed"))
-    judged = lookup(careers, clashes.distinct(), ["player_name", "known_as"], "left")
-    return judged.select("player_name", "gender", "career_no", "known_as", _evidence().alias("evidence"))
+    numbered = lookup(played, careers.select(*CAREER, "career_no"), CAREER)
+    days = numbered.select("player_name", "career_no", day.alias("day"))
+    shared = days.intersect(days.withColumn("career_no", F.col("career_no") + 1))
+    return shared.select("player_name", "career_no", F.lit(True).alias("clashed")).distinct()
 
 
 def _evidence() -> Column:
-    overlap = F.datediff(F.least("farewell", "before.farewell"), "debut")
+    overlap, span = F.datediff("before.farewell", "debut"), F.datediff("farewell", "before.debut")
     return (
-        F.when(F.col("before").isNull(), "first career")
-        .when(F.col("clashed"), "namesake")
-        .when((overlap <= HANDOVER_DAYS) & (F.col("farewell") >= F.col("before.farewell")), "transfer")
+        F.when(F.col("before").isNull() | ~F.col("gender").eqNullSafe(F.col("before.gender")), FIRST_CAREER)
+        .when(F.col("clashed"), NAMESAKE)
+        .when((F.col("farewell") >= F.col("before.farewell")) & (overlap <= HANDOVER_SHARE * span), "transfer")
         .when(F.col("level") != F.col("before.level"), "club and country")
-        .otherwise("namesake")
+        .otherwise(NAMESAKE)
     )
-
-
-def _persons(careers: DataFrame) -> DataFrame:
-    is_new = F.col("evidence").isin("first career", "namesake").cast("int")
-    numbered = running_sums(careers, ["player_name", "gender"], ["career_no"], person_no=is_new)
-    key = F.concat_ws("/", "player_name", "gender", F.col("person_no").cast("string"))
-    return numbered.select("player_name", "known_as", "gender", "evidence", key.alias("person_key"))

@@ -42,10 +42,7 @@ class LinearModel:
         size, lowest, highest = values.agg(F.count("*"), F.min("label"), F.max("label")).first()
         weights = {}
         if size and lowest < highest:
-            vectors = VectorAssembler(inputCols=list(self.features), outputCol="features").transform(values)
-            regression = GeneralizedLinearRegression(family=self.family, regParam=self.penalty / size, tol=1e-4)
-            fitted = regression.fit(vectors)
-            weights = {INTERCEPT: fitted.intercept, **dict(zip(self.features, fitted.coefficients.tolist()))}
+            weights = self._fitted_weights(values, size)
         elif size and self.family == "gaussian":
             weights = {INTERCEPT: lowest}
         warehouse.table(self.spec).replace(constant_rows(warehouse.spark, weights.items(), self.spec.columns))
@@ -57,3 +54,15 @@ class LinearModel:
             return F.lit(None).cast("double")
         terms = (F.expr(sql) * weights.get(name, 0.0) for name, sql in self.features.items())
         return reduce(add, terms, F.lit(weights[INTERCEPT]))
+
+    def _fitted_weights(self, values: DataFrame, size: int) -> dict[str, float]:
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
+        regression = GeneralizedLinearRegression(family=self.family, regParam=self.penalty / size, tol=1e-4)
+        # Every pass of the fit reads all cases, which take few files but much computing.
+        cores = values.sparkSession.sparkContext.defaultParallelism
+        vectors = assembler.transform(values.repartition(cores)).select("label", "features").persist()
+        try:
+            fitted = regression.fit(vectors)
+        finally:
+            vectors.unpersist()
+        return {INTERCEPT: fitted.intercept, **dict(zip(self.features, fitted.coefficients.tolist()))}

@@ -28,7 +28,6 @@ def team_strength(spark: SparkSession, folder: str) -> DataFrame:
     Each team also has one win and one loss against a notional team of strength 1, which fixes the
     scale and keeps unbeaten teams finite.
     """
-    edges = _results(spark, folder).withColumnsRenamed({"team_id": "node", "opponent_id": "other"})
     lead = F.col("own") - F.col("theirs")
     # At the solution, a team's wins were as surprising in sum as its losses (Newman, 2023).
     upside = F.col("surprising_wins") + _logistic(-F.col("own"))
@@ -43,9 +42,10 @@ def team_strength(spark: SparkSession, folder: str) -> DataFrame:
         step=F.log(upside / downside),
         weight=upside + downside,
         error=F.abs(upside - downside) / (2 * _logistic(F.col("own")) * _logistic(-F.col("own"))),
+        tolerance=TOLERANCE,
     )
-    solved = solve(edges, equations, TOLERANCE)
-    return solved.select(F.col("node").alias("team_id"), "matches", "wins", F.exp("own").alias("strength"))
+    solved = solve(_results(spark, folder), ["team_id"], ["opponent_id"], equations)
+    return solved.select("team_id", "matches", "wins", F.exp("own").alias("strength"))
 
 
 def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,15 +73,12 @@ def batter_bowler_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """
     faced = open_warehouse(spark, folder).read(DELIVERY_FACT).where(F.col("runs").isNotNull() & is_faced())
     mean = faced.agg(F.avg("runs")).first()[0] or 0.0
-    batter = F.struct(F.lit("batter").alias("role"), F.col("batter_id").alias("player_id"))
-    bowler = F.struct(F.lit("bowler").alias("role"), F.col("bowler_id").alias("player_id"))
-    both_ends = F.array(
-        F.struct(batter.alias("node"), bowler.alias("other")), F.struct(bowler.alias("node"), batter.alias("other"))
-    )
+    both_ends = "stack(2, true, batter_id, bowler_id, false, bowler_id, batter_id) as (bats, player_id, opponent_id)"
     edges = (
         faced.groupBy("batter_id", "bowler_id")
         .agg(F.count("*").alias("balls"), F.sum("runs").alias("runs"))
-        .select(F.inline(both_ends), "balls", "runs")
+        .selectExpr(both_ends, "balls", "runs")
+        .withColumn("opponent_bats", ~F.col("bats"))
     )
     weight = F.col("balls") + PRIOR_BALLS
     slope = F.col("unexplained") - weight * F.col("own")
@@ -90,10 +87,12 @@ def batter_bowler_ratings(spark: SparkSession, folder: str) -> DataFrame:
         step=slope / weight,
         weight=weight,
         error=F.abs(slope) / PRIOR_BALLS,
+        # Half of the mean stands for the lowest rating, so that the tolerance holds for low ones too.
+        tolerance=max(TOLERANCE * abs(mean) / 2, 1e-9),
     )
-    # Half of the mean stands for the lowest rating, so that the tolerance holds for low ones too.
-    solved = solve(edges, equations, max(TOLERANCE * abs(mean) / 2, 1e-9))
-    return solved.select("node.role", "node.player_id", "balls", (F.col("own") + mean).alias("expected_runs"))
+    solved = solve(edges, ["bats", "player_id"], ["opponent_bats", "opponent_id"], equations)
+    role = F.when(F.col("bats"), "batter").otherwise("bowler")
+    return solved.select(role.alias("role"), "player_id", "balls", (F.col("own") + mean).alias("expected_runs"))
 
 
 def _results(spark: SparkSession, folder: str, *by: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The true grain of the game: every ball and every dismissal once.
 
 The clean deliveries repeat a ball for each of its extras and wickets, and again for every copy of its
-document. Whatever counts balls starts here. Every figure is a greatest value or a set, so repeated
+document. Whatever counts balls starts here. Every figure is a least or greatest value, so repeated
 rows shrink before the shuffle and need no pass of their own. What is left of a match is no larger
 than the one document that it came from, so plain windows over an innings are safe afterwards.
 """
@@ -21,42 +21,37 @@ NAMES = ("team_name", "bowler", "batter", "non_striker")
 RUNS = ("runs", "extras", "total")
 
 
-def balls(deliveries: DataFrame) -> DataFrame:
-    """One row per ball of each match's first document, with its names, runs and number of wickets.
+def balls_and_wickets(deliveries: DataFrame, *apart: str) -> DataFrame:
+    """One row per ball of each match's first document, and one more per player ``dismissed`` on it.
 
-    Figures that the caller doesn't use are pruned from the plan.
+    Only the ball's own row has its names and runs, so the rows can simply be summed. Rows that differ
+    in a column of ``apart`` stay apart. Figures that the caller doesn't use are pruned from the plan.
     """
     figures = {
-        **{name: F.max(name) for name in NAMES},
-        **_scoring(),
-        "wickets": F.array_size(F.collect_set("player_out")),
+        **{name: F.max(name) for name in (*NAMES, *RUNS) if name not in apart},
+        **{kind: F.coalesce(F.max(F.when(is_extra(kind), F.col("extra_runs"))), F.lit(0)) for kind in EXTRA_TYPES},
+        "is_legal": ~F.bool_or(is_bowled_again()),
         "has_wicket": F.bool_or(F.col("player_out").isNotNull()),
         "least_batter": F.min(F.least("batter", "non_striker")),
         "greatest_batter": F.max(F.greatest("batter", "non_striker")),
     }
-    grouped = first_document_rows(deliveries).groupBy(*BALL)
-    return grouped.agg(*(figure.alias(name) for name, figure in figures.items()))
-
-
-def balls_and_wickets(deliveries: DataFrame, *apart: str) -> DataFrame:
-    """Rows to be summed: one per ball with its runs, and one without runs per player ``dismissed`` on it.
-
-    Rows that differ in a column of ``apart`` stay apart. Unlike :func:`balls`, this aggregates
-    nothing but numbers, which Spark does in generated code and without sorting.
-    """
     ball_and_wicket = F.when(F.col("player_out").isNotNull(), F.array(F.lit(None), "player_out"))
-    is_ball = F.col("dismissed").isNull()
     return (
         first_document_rows(deliveries)
         .withColumn("dismissed", F.explode_outer(ball_and_wicket))
         .groupBy(*BALL, *apart, "dismissed")
         .agg(
-            *(F.when(is_ball, figure).alias(name) for name, figure in _scoring().items()),
-            (~is_ball & F.bool_or(is_bowler_wicket())).alias("is_bowler_wicket"),
+            *(F.when(is_ball(), figure).alias(name) for name, figure in figures.items()),
+            (~is_ball() & F.bool_or(is_bowler_wicket())).alias("is_bowler_wicket"),
         )
     )
 
 
+def is_ball() -> Column:
+    """Whether a row of :func:`balls_and_wickets` stands for the ball rather than for a dismissal."""
+    return F.isnull("dismissed")
+
+
 def over_by_over(deliveries: DataFrame) -> DataFrame:
     """Each over's runs and wickets, and the state of its innings at its end."""
     overs = (
@@ -71,12 +66,3 @@ def over_by_over(deliveries: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*INNINGS).orderBy("over_no")
     running = {"score": "over_runs", "wickets": "over_wickets", "legal_balls": "over_balls"}
     return overs.withColumns({name: F.sum(part).over(so_far) for name, part in running.items()})
-
-
-def _scoring() -> dict[str, Column]:
-    """What a ball scored, as aggregates over its rows."""
-    return {
-        **{name: F.max(name) for name in RUNS},
-        **{kind: F.coalesce(F.max(F.when(is_extra(kind), F.col("extra_runs"))), F.lit(0)) for kind in EXTRA_TYPES},
-        "is_legal": ~F.bool_or(is_bowled_again()),
-    }

@@ -7,6 +7,7 @@ from the best mix of the last few instead, for which only a handful of inner pro
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,19 +31,22 @@ class Equations:
 
     ``sums`` are aggregates over a node's edges. The rest are expressions of those sums and ``own``:
     ``step`` moves the value towards the solution, ``weight`` is how much evidence the node has, and
-    the greatest ``error`` of any node bounds how far every value is from the solution.
+    the greatest ``error`` of any node bounds how far every value is from the solution. The solution
+    is reached when that bound is within ``tolerance``.
     """
 
     sums: dict[str, Column]
     step: Column
     weight: Column
     error: Column
+    tolerance: float
 
 
-def solve(edges: DataFrame, equations: Equations, tolerance: float, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Each ``node``'s value ``own`` within ``tolerance``, with its sums at that value.
+def solve(edges: DataFrame, node: Sequence[str], other: Sequence[str], equations: Equations) -> DataFrame:
+    """Each node's value ``own``, with its sums at that value.
 
-    ``edges`` has the columns ``node`` and ``other``, and lists every edge from both of its ends.
+    ``edges`` lists every edge from both of its ends. The columns ``node`` identify the near end, and
+    the columns ``other`` the far one.
     """
     sums = [value.alias(name) for name, value in equations.sums.items()]
     # Every node keeps its last steps and where they led, latest first.
@@ -55,26 +59,23 @@ def solve(edges: DataFrame, equations: Equations, tolerance: float, max_passes:
 
     edges = materialize(edges, "edges")
     zero, no_history = F.lit(0.0), F.array().cast("array<double>")
-    nodes = edges.withColumns({"own": zero, "theirs": zero}).groupBy("node").agg(*sums)
+    nodes = edges.withColumns({"own": zero, "theirs": zero}).groupBy(*node).agg(*sums)
     nodes = nodes.withColumns({"own": zero, "steps": no_history, "targets": no_history})
     products = np.zeros((0, 0))
 
-    for passes in range(1, max_passes + 1):
+    for passes in range(1, MAX_PASSES + 1):
         measured = Observation()
         state = materialize(nodes.withColumns(history).observe(measured, *measures), "values")
         error = measured.get["error"] or 0.0
         log.debug("Pass %d is within %g of the solution", passes, error)
-        if error <= tolerance:
-            return state.select("node", "own", *equations.sums)
+        if error <= equations.tolerance:
+            return state.select(*node, "own", *equations.sums)
         products = _remember(products, measured.get["products"])
-        values = _mixed(state, _best_mix(products))
-        nodes = lookup(_with_both_values(edges, values).groupBy("node").agg(*sums), values, ["node"])
-    raise RuntimeError(f"No solution within {tolerance} after {max_passes} passes")
-
-
-def _with_both_values(edges: DataFrame, values: DataFrame) -> DataFrame:
-    with_theirs = lookup(edges, renamed(values, other="node", theirs="own"), ["other"])
-    return lookup(with_theirs, values.select("node", "own"), ["node"])
+        values = _mixed(state.select(*node, *history), _best_mix(products))
+        with_theirs = lookup(edges, renamed(values, **dict(zip(other, node)), theirs="own"), other)
+        with_both = lookup(with_theirs, values.select(*node, "own"), node)
+        nodes = lookup(with_both.groupBy(*node).agg(*sums), values, node)
+    raise RuntimeError(f"No solution within {equations.tolerance} after {MAX_PASSES} passes")
 
 
 def _remember(products: np.ndarray, latest: list[float]) -> np.ndarray:
@@ -98,7 +99,6 @@ def _best_mix(products: np.ndarray) -> np.ndarray:
 
 
 def _mixed(state: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each node's history, and as ``own`` the weighted sum of its targets."""
-    own = "aggregate(zip_with(targets, mix, (t, w) -> coalesce(t * w, 0)), 0d, (sum, term) -> sum + term) as own"
-    mix = array_literal(weights.tolist(), "double")
-    return state.withColumn("mix", mix).selectExpr("node", own, "steps", "targets")
+    """Add ``own``, the weighted sum of each node's targets."""
+    own = F.expr("aggregate(zip_with(targets, mix, (t, w) -> coalesce(t * w, 0)), 0d, (sum, term) -> sum + term)")
+    return state.withColumn("mix", array_literal(weights.tolist(), "double")).withColumn("own", own).drop("mix")

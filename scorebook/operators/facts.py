@@ -10,8 +10,9 @@ from scorebook.functions.calendar import date_key, key_date
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_AVAILABLE, NOTHING
 from scorebook.operators.joins import lookup, missing_from, renamed
 from scorebook.operators.versions import (
+    comes_from,
     first_document_rows,
-    first_headers,
+    first_documents,
     load_position,
     rows_of_documents,
     without_repeats,
@@ -107,7 +108,7 @@ def key_matches(summaries: DataFrame, dimensions: MatchDimensions) -> DataFrame:
 
 def key_all_matches(headers: DataFrame, dimensions: MatchDimensions) -> DataFrame:
     """The keys of every numbered match, with the unknown-member key where a lookup fails."""
-    matches = first_headers(headers, *HEADER_COLUMNS).fillna(NOT_AVAILABLE, ["city"])
+    matches = first_documents(headers, *HEADER_COLUMNS).fillna(NOT_AVAILABLE, ["city"])
     keys = list(MATCH_FACT.references)
     keyed = _with_match_keys(matches, dimensions, "left").fillna(UNKNOWN_KEY, keys)
     return keyed.select("match_id", *keys, "toss_decision", "match_result")
@@ -141,10 +142,9 @@ def key_deliveries_by_squad(
 ) -> DataFrame:
     """Exactly one keyed row per distinct delivery row, finding each player within their own team."""
     line_ups = headers.select(MATCH, load_position().alias("document"), "first_team", "second_team").distinct()
-    same_document = load_position().between(F.col("document"), F.col("document"))
     batting, first, second = F.col("team_name"), F.col("first_team"), F.col("second_team")
     rows = without_repeats(
-        lookup(first_document_rows(deliveries), line_ups, [MATCH], "left", same_document)
+        lookup(first_document_rows(deliveries), line_ups, [MATCH], "left", comes_from("document"))
         .withColumn("fielding_team", F.when(batting == first, second).when(batting == second, first))
         .drop("document", "first_team", "second_team")
     )
@@ -161,7 +161,7 @@ def key_deliveries_by_squad(
 def referee_corrections(fact: DataFrame, headers: DataFrame, referees: DataFrame) -> DataFrame:
     """For each match whose referee key is a placeholder: the true key if it is known by now."""
     placeholders = lookup(fact.select("match_id", "referee_id"), referees, ["referee_id"], "left_anti")
-    named = renamed(first_headers(headers, "match_referee"), match_id=MATCH, referee_name="match_referee")
+    named = renamed(first_documents(headers, "match_referee"), match_id=MATCH, referee_name="match_referee")
     known = lookup(named, referees.withColumnRenamed("referee_id", "true_id"), ["referee_name"])
     return lookup(placeholders, known, ["match_id"], "left").select(
         "match_id",

@@ -6,31 +6,25 @@ broadcasts a side only after checking its size, and shuffles otherwise.
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.arrays import array_literal
 
 
-def lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
-) -> DataFrame:
-    """Join ``rows`` to ``other`` on equally named ``keys`` and, if given, the condition ``also``.
+def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true") -> DataFrame:
+    """Join ``rows`` to ``other`` on equally named ``keys`` and the SQL condition ``also``.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle, which a side that was just grouped by the same keys does not. Recomputing its keys gives
     it that shuffle, and costs nothing when it is broadcast.
     """
-    aliases = {key: f"_other_{key}" for key in keys}
-    rekeyed = other.select(
-        *(F.greatest(key, key).alias(alias) for key, alias in aliases.items()),
-        *(name for name in other.columns if name not in aliases),
+    rekeyed = other.selectExpr(
+        *(f"greatest({key}, {key}) as _other_{key}" for key in keys), f"* except ({', '.join(keys)})"
     )
-    conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    condition = reduce(and_, conditions if also is None else [*conditions, also])
-    return rows.join(rekeyed, condition, how).drop(*aliases.values())
+    same_keys = " and ".join(f"{key} = _other_{key}" for key in keys)
+    return rows.join(rekeyed, F.expr(f"{same_keys} and ({also})"), how).drop(*(f"_other_{key}" for key in keys))
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +39,7 @@ def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 
 def renamed(rows: DataFrame, **names: str) -> DataFrame:
     """Only the given columns, each as ``new_name="old_name"``: a dimension in one of its roles."""
-    return rows.select(*(F.col(old).alias(new) for new, old in names.items()))
+    return rows.selectExpr(*(f"{old} as {new}" for new, old in names.items()))
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -16,6 +16,14 @@ def load_position() -> Column:
     return F.struct(*LOAD_ORDER)
 
 
+def comes_from(position: str) -> str:
+    """The SQL condition that a row is from the document at the :func:`load_position` in that column.
+
+    'is true' keeps the lineage out of a join's keys, so that later steps per match reuse its shuffle.
+    """
+    return f"({' and '.join(f'{name} = {position}.{name}' for name in LOAD_ORDER)}) is true"
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending ``order``.
 
@@ -26,17 +34,12 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return first.select(*keys, "first.*").select(*rows.columns)
 
 
-def first_headers(headers: DataFrame, *columns: str) -> DataFrame:
-    """Each numbered match's first header: its number, its lineage and ``columns``."""
-    numbered = headers.where(F.col(MATCH).isNotNull()).select(MATCH, *LINEAGE, *columns)
+def first_documents(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each numbered match's first document in ``rows``: its number, its lineage and its header's ``columns``."""
+    numbered = rows.where(F.col(MATCH).isNotNull()).select(MATCH, *LINEAGE, *columns)
     return first_by(numbered, [MATCH], LOAD_ORDER)
 
 
-def first_documents(rows: DataFrame) -> DataFrame:
-    """The number and lineage of each match's first document, from a table with many rows per document."""
-    return first_headers(rows.select(MATCH, *LINEAGE).distinct())
-
-
 def first_document_rows(rows: DataFrame) -> DataFrame:
     """The rows of each match's first document in ``rows``; repeated rows stay.
 
@@ -49,15 +52,13 @@ def first_document_rows(rows: DataFrame) -> DataFrame:
         .agg(F.min(load_position()).alias("first"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
     )
-    return lookup(rows, contested, [MATCH], "left_anti", load_position() != F.col("first"))
+    return lookup(rows, contested, [MATCH], "left_anti", f"not {comes_from('first')}")
 
 
 def rows_of_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The rows that come from one of ``documents``, which holds at most one document per match."""
     wanted = documents.select(MATCH, load_position().alias("wanted"))
-    # As a range test, this stays out of the join key, and later steps per match reuse the shuffle.
-    same_document = load_position().between(F.col("wanted"), F.col("wanted"))
-    return lookup(rows, wanted, [MATCH], "left_semi", same_document)
+    return lookup(rows, wanted, [MATCH], "left_semi", comes_from("wanted"))
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:

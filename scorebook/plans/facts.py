@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions, facts
 from scorebook.operators.joins import lookup, renamed
-from scorebook.operators.versions import (
-    first_document_rows,
-    first_documents,
-    first_headers,
-    rows_of_documents,
-    without_repeats,
-)
+from scorebook.operators.versions import first_document_rows, first_documents, rows_of_documents, without_repeats
 from scorebook.plans.dimensions import add_days, add_members
 from scorebook.quality.constraints import too_wide
 from scorebook.schemas import (
@@ -52,14 +46,8 @@ def match_dimensions(warehouse: Warehouse) -> facts.MatchDimensions:
 
 
 def delivery_counts(warehouse: Warehouse) -> DataFrame:
-    """The matches of the delivery fact with their numbers of rows. Each batch of the fact is counted only once."""
-    fact, counts = warehouse.table(DELIVERY_FACT), warehouse.table(DELIVERY_COUNTS)
-    seen, version = counts.version(), fact.version()
-    counted = seen.progress.get(DELIVERY_FACT.name, -1 if fact.imported else 0)
-    if counted < version.last:
-        write = counts.replace if counted < version.first else counts.append
-        write(facts.rows_per_match(fact.read(version, after=counted)), {DELIVERY_FACT.name: version.last}, seen)
-    return counts.read()
+    """Record the rows per match of the delivery fact's new batches; return those of all."""
+    return warehouse.table(DELIVERY_COUNTS).summarize(warehouse.table(DELIVERY_FACT), facts.rows_per_match)
 
 
 def match_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +57,7 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
     headers = warehouse.read(MATCH_CLEAN)
-    matches = first_headers(headers, *facts.HEADER_COLUMNS)
+    matches = first_documents(headers, *facts.HEADER_COLUMNS)
     summaries, *_ = in_parallel(
         spark,
         lambda: materialize(facts.match_summaries(matches, warehouse.read(DELIVERY_CLEAN)), "summaries"),
@@ -85,9 +73,9 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     if count := wide.count():
         log.warning("%d measures of the match fact are wider than declared", count)
     return facts.name_matches(fact, members).select(
-        *("match_id", "event_date", "referee_name", "team_a", "team_b", "match_type", "venue_name", "city"),
-        *("total_overs", "balls_per_over", *SIDE_COLUMN_DIGITS),
-        *("toss_winner", "toss_decision", "match_result", "winner"),
+        "match_id", "event_date", "referee_name", "team_a", "team_b", "match_type", "venue_name", "city",
+        "total_overs", "balls_per_over", *SIDE_COLUMN_DIGITS,
+        "toss_winner", "toss_decision", "match_result", "winner",
     )
 
 
@@ -102,22 +90,22 @@ def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
     rows = without_repeats(first_document_rows(warehouse.read(DELIVERY_CLEAN)))
     fact = warehouse.table(DELIVERY_FACT).replace(facts.key_deliveries(rows, teams, players))
 
-    squads = lookup(players, teams, ["team_id"])
+    squads = materialize(lookup(players, teams, ["team_id"]), "squads")
     named = lookup(fact, teams, ["team_id"])
     for role in facts.PLAYER_ROLES:
         names = {f"{role}_id": "player_id", role: "player_name", f"{role}_team": "team_name"}
         named = lookup(named, renamed(squads, **names), [f"{role}_id"])
     return named.select(
-        *("match_id", "team_name", "bowler", "bowler_team", "batter", "batter_team"),
-        *("non_striker", "non_striker_team", "over_no", "runs", "extra_runs"),
-        *("extra_type", "player_out", "player_out_kind"),
+        "match_id", "team_name", "bowler", "bowler_team", "batter", "batter_team",
+        "non_striker", "non_striker_team", "over_no", "runs", "extra_runs",
+        "extra_type", "player_out", "player_out_kind",
     )
 
 
 def match_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Append the matches that the match fact lacks and the stored dimensions can key; return them."""
     warehouse = open_warehouse(spark, folder)
-    matches = first_headers(warehouse.read(MATCH_CLEAN), *facts.HEADER_COLUMNS)
+    matches = first_documents(warehouse.read(MATCH_CLEAN), *facts.HEADER_COLUMNS)
 
     def additions(stored: DataFrame) -> DataFrame:
         missing = materialize(facts.not_loaded(matches, stored), "missing-matches")

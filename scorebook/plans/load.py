@@ -1,7 +1,5 @@
 """Loading landed files into the raw table: each content once, bad input set aside."""
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,44 +7,43 @@ from pyspark.sql import functions as F
 from scorebook.operators.documents import judge_documents, loadable, refused, without_copies
 from scorebook.operators.flatten import with_info
 from scorebook.operators.joins import missing_from
-from scorebook.schemas import LINEAGE, MATCH, RAW, RAW_LAYER, REJECTS
+from scorebook.schemas import LINEAGE, LOADED_CONTENTS, MATCH, RAW, RAW_LAYER, REJECTS
 from scorebook.session import in_parallel
 from scorebook.sources.landing import open_landing
 from scorebook.sources.warehouse import Warehouse, create_warehouse
 
 
-@dataclass(frozen=True)
-class Load:
-    """The rows that one load added to the raw table and to the quarantine table."""
-
-    added: DataFrame
-    rejected: DataFrame
-
+def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Append and return the sound documents of ``files`` whose content is new; quarantine the unsound.
 
-def load_files(warehouse: Warehouse, files: DataFrame) -> Load:
-    """Append the sound documents of ``files`` whose content is new, and quarantine the rest.
-
-    The raw table's own content keys are the record of what has been loaded. A load can therefore be
-    repeated, or run beside another one, without doubling anything.
+    What has been loaded follows from the raw table itself. A load can therefore be repeated, or run
+    beside another one, without doubling anything.
     """
     judged = judge_documents(files).persist(StorageLevel.DISK_ONLY)
 
-    def new_documents(raw: DataFrame) -> DataFrame:
-        return without_copies(missing_from(loadable(judged), raw, ["stg_file_hashkey"]))
+    def new_documents(_: DataFrame) -> DataFrame:
+        return without_copies(missing_from(loadable(judged), loaded_contents(warehouse), ["stg_file_hashkey"]))
 
     def new_rejects(rejects: DataFrame) -> DataFrame:
         return missing_from(refused(judged).distinct(), rejects, list(REJECTS.columns))
 
     try:
-        return Load(
-            *in_parallel(
-                warehouse.spark,
-                lambda: warehouse.table(RAW).extend(new_documents),
-                lambda: warehouse.table(REJECTS).extend(new_rejects),
-            )
+        added, _ = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.table(RAW).extend(new_documents),
+            lambda: warehouse.table(REJECTS).extend(new_rejects),
         )
     finally:
         judged.unpersist()
+    loaded_contents(warehouse)
+    warehouse.table(REJECTS).compact()
+    return added
+
+
+def loaded_contents(warehouse: Warehouse) -> DataFrame:
+    """Record the content keys of the raw table's new batches; return those of all."""
+    keys = warehouse.table(LOADED_CONTENTS)
+    return keys.summarize(warehouse.table(RAW), lambda raw: raw.select(*LOADED_CONTENTS.columns).distinct())
 
 
 def describe_documents(raw: DataFrame, *more: str) -> DataFrame:
@@ -65,7 +62,7 @@ def open_load_target(spark: SparkSession, source: str, target: str | None) -> Wa
 def raw_bulk_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load every file of the landing area ``source`` into the raw table; list the documents added."""
     warehouse = open_load_target(spark, source, target)
-    return describe_documents(load_files(warehouse, open_landing(spark, source).read(spark)).added)
+    return describe_documents(load_files(warehouse, open_landing(spark, source).read(spark)))
 
 
 def load_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def full_refresh(spark: SparkSession, source: str, target: str | None = None) ->
     for finding in report.where(F.col("violations") > 0).collect():
         log.warning(
             "%s: %d rows break the %s rule on %s",
-            *(finding.table_name, finding.violations, finding.rule, finding.column_name),
+            finding.table_name, finding.violations, finding.rule, finding.column_name,
         )
     return match_overview(warehouse.go_live())
 
@@ -68,8 +68,8 @@ def match_overview(warehouse: Warehouse, *more: str) -> DataFrame:
     """The match fact with names for keys, and how many rows each match has in the delivery fact."""
     matches = name_matches(warehouse.table(MATCH_FACT).read(numbered=True), match_dimensions(warehouse))
     return lookup(matches, delivery_counts(warehouse), ["match_id"], "left").select(
-        *("match_id", "event_date", "match_type", "venue_name", "city", "referee_name"),
-        *("team_a", "team_b", "winner"),
+        "match_id", "event_date", "match_type", "venue_name", "city", "referee_name",
+        "team_a", "team_b", "winner",
         F.col("total_score_by_team_a").alias("score_a"),
         F.col("total_score_by_team_b").alias("score_b"),
         F.col("wicket_lost_by_team_a").alias("wickets_a"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions, facts
 from scorebook.operators.joins import lookup, renamed, union_all
-from scorebook.operators.versions import first_documents, first_headers, rows_of_documents, without_repeats
+from scorebook.operators.versions import first_documents, rows_of_documents, without_repeats
 from scorebook.plans.dimensions import add_days, add_members
 from scorebook.plans.facts import delivery_counts, match_dimensions
 from scorebook.schemas import (
@@ -24,6 +24,7 @@ from scorebook.schemas import (
     DELIVERY_CLEAN,
     DELIVERY_COUNTS,
     DELIVERY_FACT,
+    DIMENSIONS,
     LINEAGE_COLUMNS,
     MATCH,
     MATCH_CLEAN,
@@ -87,6 +88,8 @@ def update_star(warehouse: Warehouse) -> StarUpdate | None:
     )
     update = StarUpdate(run.add_matches(summaries), run.add_deliveries(documents))
     run.finish(_left_out(summaries, update.matches), _left_out(documents, delivery_counts(warehouse)))
+    for spec in (*DIMENSIONS, MATCH_FACT):
+        warehouse.table(spec).compact()
     return update
 
 
@@ -133,7 +136,7 @@ class _Run:
         candidates = union_all([self._stored(WAITING_MATCHES), self.new_rows(MATCH_CLEAN)])
         # Of two rows for one document, the one that has its measures sorts first.
         candidates = candidates.withColumn("unmeasured", ~_is_measured())
-        first = first_headers(candidates, "unmeasured", *facts.HEADER_COLUMNS, *SIDE_COLUMN_DIGITS)
+        first = first_documents(candidates, "unmeasured", *facts.HEADER_COLUMNS, *SIDE_COLUMN_DIGITS)
         missing = materialize(facts.not_loaded(first, self._stored(MATCH_FACT)), "missing-matches")
         unmeasured = missing.where("unmeasured").drop(*SIDE_COLUMN_DIGITS)
         deliveries = self._stored(DELIVERY_CLEAN) if self._any_came_late(unmeasured) else self.open_deliveries()

@@ -11,6 +11,7 @@ from scorebook.operators.joins import lookup, union_all
 from scorebook.operators.versions import LOAD_ORDER, first_document_rows
 from scorebook.quality.constraints import count_violations, not_null_rules
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN, PLAYER_CLEAN, RAW
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
 
 
@@ -112,16 +113,20 @@ def check_ball_totals(spark: SparkSession, folder: str) -> DataFrame:
 def unlisted_players(spark: SparkSession, folder: str) -> DataFrame:
     """People who bat or bowl in a match without being in either of its squads."""
     warehouse = open_warehouse(spark, folder)
-    listed = warehouse.read(PLAYER_CLEAN).select(MATCH, "player_name").distinct()
-    on_field = warehouse.read(DELIVERY_CLEAN).select(*BALL, F.explode(F.array(*PLAYER_ROLES)).alias("player_name"))
-    unlisted = (
-        lookup(on_field.dropna(subset="player_name"), listed, [MATCH, "player_name"], "left_anti")
-        .distinct()
-        .groupBy(MATCH, "player_name")
-        .agg(F.count("*").alias("balls"))
-    )
+    deliveries = warehouse.read(DELIVERY_CLEAN)
+    listed = warehouse.read(PLAYER_CLEAN).select(MATCH, "player_name")
+    person = [MATCH, "player_name"]
+
+    def on_field(rows: DataFrame) -> DataFrame:
+        return rows.select(*BALL, F.explode(F.array(*PLAYER_ROLES)).alias("player_name"))
+
+    # The few unlisted names are found first, so that balls are counted in their matches only.
+    names = on_field(deliveries).select(*person).distinct().dropna()
+    unlisted = materialize(lookup(names, listed, person, "left_anti"), "unlisted")
+    affected = lookup(deliveries, unlisted.select(MATCH), [MATCH], "left_semi")
+    balls = lookup(on_field(affected), unlisted, person).distinct().groupBy(*person).agg(F.count("*").alias("balls"))
     with_squads = listed.select(MATCH, F.lit(True).alias("has_squads")).distinct()
-    return lookup(unlisted, with_squads, [MATCH], "left").fillna(False, "has_squads")
+    return lookup(balls, with_squads, [MATCH], "left").fillna(False, "has_squads")
 
 
 def venue_name_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from scorebook.functions.cricket import or_zero, runs_with_extras
 from scorebook.operators import dimensions
 from scorebook.operators.facts import HEADER_COLUMNS, team_tallies
 from scorebook.operators.joins import lookup
-from scorebook.operators.versions import first_document_rows, first_headers, without_repeats
+from scorebook.operators.versions import first_document_rows, first_documents, without_repeats
 from scorebook.quality.constraints import too_wide
 from scorebook.schemas import (
     DELIVERY_CLEAN,
@@ -38,7 +38,7 @@ def match_fact_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = open_warehouse(spark, folder)
     headers = warehouse.read(MATCH_CLEAN)
     bowled = warehouse.read(DELIVERY_CLEAN).select(MATCH, *LINEAGE, F.lit(True).alias("bowled")).distinct()
-    matches = lookup(first_headers(headers, *HEADER_COLUMNS), bowled, [MATCH, *LINEAGE], "left")
+    matches = lookup(first_documents(headers, *HEADER_COLUMNS), bowled, [MATCH, *LINEAGE], "left")
     for role in ("toss_winner", "winner"):
         known = dimensions.teams(headers).select(F.col("team_name").alias(role), F.lit(True).alias(f"known_{role}"))
         matches = lookup(matches, known, [role], "left")

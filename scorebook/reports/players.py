@@ -85,7 +85,7 @@ def bowling_career(spark: SparkSession, folder: str) -> DataFrame:
     )
     names = renamed(warehouse.read(PLAYER_DIM), bowler_id="player_id", player_name="player_name")
     return lookup(careers, names, ["bowler_id"], "left").select(
-        *("bowler_id", "player_name", "matches", *summed),
+        "bowler_id", "player_name", "matches", *summed,
         ratio("runs_conceded", "legal_balls", per=BALLS_PER_OVER).alias("economy"),
         F.col("best.match_id").alias("best_match_id"),
         F.col("best.wickets").alias("best_wickets"),
@@ -136,6 +136,6 @@ def batter_form(spark: SparkSession, folder: str) -> DataFrame:
     )
     recent = {"form_average": F.avg("runs"), "days": F.collect_list("date_id")}
     return with_recent(careers, ["batter_id"], "match_no", FORM_MATCHES - 1, recent).select(
-        *("batter_id", "match_id", "date_id", F.col("match_no").cast("int"), "runs", "career_runs", "form_average"),
+        "batter_id", "match_id", "date_id", F.col("match_no").cast("int"), "runs", "career_runs", "form_average",
         (F.col("date_id") - F.try_element_at("days", F.lit(-2))).alias("days_since_previous"),
     )

@@ -72,7 +72,7 @@ def over_listing(spark: SparkSession, folder: str) -> DataFrame:
     shape = "struct<runs:struct<total:string>, wickets:array<struct<kind:string>>>"
     return flatten.overs(_raw(spark, folder), shape).select(
         *SOURCE,
-        *(MATCH, "innings_no", "team_name", "over_position", "over_no"),
+        MATCH, "innings_no", "team_name", "over_position", "over_no",
         length_or_zero("deliveries").cast("bigint").alias("ball_count"),
         sum_over("deliveries", lambda ball: ball["runs"]["total"].try_cast("int")).alias("total_runs"),
         sum_over("deliveries", lambda ball: length_or_zero(ball["wickets"])).alias("wicket_count"),
@@ -82,8 +82,8 @@ def over_listing(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_extras(spark: SparkSession, folder: str) -> DataFrame:
     """Every ball with its extras by type; a ball without extras stays, and wickets multiply nothing."""
     return flatten.balls_with_extras(_raw(spark, folder)).select(
-        *(MATCH, "team_name", "over_no", "bowler", "batter", "non_striker"),
-        *("runs", "extras", "total", "extra_type", "extra_runs"),
+        MATCH, "team_name", "over_no", "bowler", "batter", "non_striker",
+        "runs", "extras", "total", "extra_type", "extra_runs",
     )
 
 

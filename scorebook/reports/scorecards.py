@@ -14,9 +14,9 @@ from scorebook.functions.cricket import (
     total,
 )
 from scorebook.functions.json_values import as_text, parse_as
-from scorebook.operators.balls import BALL, INNINGS, OVER, balls, balls_and_wickets, over_by_over
+from scorebook.operators.balls import BALL, INNINGS, OVER, balls_and_wickets, is_ball, over_by_over
 from scorebook.operators.facts import match_summaries
-from scorebook.operators.versions import first_document_rows, first_headers
+from scorebook.operators.versions import first_document_rows, first_documents
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_CLEAN, MATCH, MATCH_CLEAN, SIDE_COLUMN_DIGITS
 from scorebook.sources.warehouse import open_warehouse
 
@@ -39,7 +39,7 @@ def team_totals(spark: SparkSession, folder: str) -> DataFrame:
 def match_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The match fact's measures for every match with deliveries, also the ties and others that it leaves out."""
     warehouse = open_warehouse(spark, folder)
-    matches = first_headers(warehouse.read(MATCH_CLEAN), "first_team", "second_team", "match_result")
+    matches = first_documents(warehouse.read(MATCH_CLEAN), "first_team", "second_team", "match_result")
     totals = match_summaries(matches, warehouse.read(DELIVERY_CLEAN))
     return totals.select(MATCH, "first_team", "second_team", "match_result", *SIDE_COLUMN_DIGITS)
 
@@ -47,8 +47,14 @@ def match_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
 def ball_by_ball(spark: SparkSession, folder: str) -> DataFrame:
     """Write exactly one row per ball, numbered within its innings, with a column for each type of extra."""
     warehouse = open_warehouse(spark, folder)
-    ball_no = F.row_number().over(Window.partitionBy(*INNINGS).orderBy("over_no", "delivery_no"))
-    return warehouse.table(BALL_BY_BALL).replace(balls(warehouse.read(DELIVERY_CLEAN)).withColumn("ball_no", ball_no))
+    in_order = Window.partitionBy(*INNINGS).orderBy("over_no", "delivery_no")
+    same_ball = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    rows = (
+        balls_and_wickets(warehouse.read(DELIVERY_CLEAN))
+        .withColumns({"ball_no": F.dense_rank().over(in_order), "wickets": F.count("dismissed").over(same_ball)})
+        .where(is_ball())
+    )
+    return warehouse.table(BALL_BY_BALL).replace(rows)
 
 
 def match_score_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +63,7 @@ def match_score_exact(spark: SparkSession, folder: str) -> DataFrame:
         balls_and_wickets(_deliveries(spark, folder), "team_name")
         .groupBy(MATCH, "team_name")
         .agg(
-            F.count_if(F.col("dismissed").isNull()).alias("balls"),
+            F.count_if(is_ball()).alias("balls"),
             F.count_if("is_legal").alias("legal_balls"),
             total("runs").alias("batter_runs"),
             total("extras").alias("extra_runs"),
@@ -127,7 +133,7 @@ def innings_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Score, wickets and run rate after every over of every innings."""
     return over_by_over(_deliveries(spark, folder)).select(
         *OVER,
-        *("over_runs", "over_wickets", "score", "wickets", "legal_balls"),
+        "over_runs", "over_wickets", "score", "wickets", "legal_balls",
         ratio("score", "legal_balls", per=BALLS_PER_OVER).alias("run_rate"),
     )
 
@@ -137,7 +143,8 @@ def partnerships(spark: SparkSession, folder: str) -> DataFrame:
     in_order = Window.partitionBy(*INNINGS).orderBy("over_no", "delivery_no")
     earlier_wickets = F.count_if("has_wicket").over(in_order) - F.col("has_wicket").cast("int")
     stands = (
-        balls(_deliveries(spark, folder))
+        balls_and_wickets(_deliveries(spark, folder))
+        .where(is_ball())
         .withColumn("stand_no", (earlier_wickets + 1).cast("int"))
         .groupBy(*INNINGS, "stand_no")
         .agg(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
 from scorebook.operators.ordered import number_runs
-from scorebook.operators.versions import first_headers
+from scorebook.operators.versions import first_documents
 from scorebook.schemas import MATCH, MATCH_CLEAN, PLAYER_CLEAN
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 # Line-ups longer than this are cut into pieces for pairing. A real one fits into a single piece.
@@ -16,7 +17,7 @@ PIECE_SIZE = 64
 def appearances(warehouse: Warehouse, *header_columns: str) -> DataFrame:
     """Each name once per match and team, with columns of the match's first header (null without one)."""
     picked = warehouse.read(PLAYER_CLEAN).select(MATCH, F.col("country").alias("team_name"), "player_name")
-    headers = first_headers(warehouse.read(MATCH_CLEAN), *header_columns).select(MATCH, *header_columns)
+    headers = first_documents(warehouse.read(MATCH_CLEAN), *header_columns).select(MATCH, *header_columns)
     return lookup(picked.distinct(), headers, [MATCH], "left")
 
 
@@ -42,7 +43,7 @@ def teammate_pairs(spark: SparkSession, folder: str, piece_size: int = PIECE_SIZ
     pieces meet in a task of their own.
     """
     line_up = [MATCH, "team_name"]
-    picked = appearances(open_warehouse(spark, folder), "winner")
+    picked = materialize(appearances(open_warehouse(spark, folder), "winner"), "appearances")
     pieces = picked.groupBy(*line_up).agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
     own = F.pmod(F.xxhash64("player_name"), F.col("pieces"))
     placed = lookup(picked, pieces, line_up).select(
@@ -55,7 +56,7 @@ def teammate_pairs(spark: SparkSession, folder: str, piece_size: int = PIECE_SIZ
     first = placed.withColumnsRenamed({"player_name": "player_a", "own": "piece_a", "other": "piece_b"})
     second = placed.withColumnsRenamed({"player_name": "player_b", "own": "piece_b", "other": "piece_a"})
     return (
-        lookup(first, second.drop("won"), [*line_up, "piece_a", "piece_b"], also=F.col("player_a") < F.col("player_b"))
+        lookup(first, second.drop("won"), [*line_up, "piece_a", "piece_b"], also="player_a < player_b")
         .groupBy("team_name", "player_a", "player_b")
         .agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
     )

@@ -19,6 +19,7 @@ from scorebook.schemas import (
     TEAM_DIM,
     VENUE_DIM,
 )
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 
@@ -94,6 +95,8 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     matches = lookup(matches, warehouse.read(VENUE_DIM).select("venue_id", "venue_name", "city"), ["venue_id"], "left")
     for key, name in {"team_a_id": "team_a", "team_b_id": "team_b", "winner_team_id": "winner"}.items():
         matches = lookup(matches, renamed(teams, **{key: "team_id", name: "team_name"}), [key], "left")
+    shown = ("match_id", "event_date", "match_type", "venue_name", "city", "winner")
+    matches = materialize(matches.select(*shown, "team_a_id", "team_a", "team_b_id", "team_b"), "matches")
 
     rows = lookup(warehouse.read(DELIVERY_FACT), matches, ["match_id"], "left")
     rows = lookup(rows, renamed(teams, team_id="team_id", batting_team="team_name"), ["team_id"], "left")

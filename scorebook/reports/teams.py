@@ -49,7 +49,7 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
         names = renamed(warehouse.read(TEAM_DIM), **{f"{side}_id": "team_id", f"{side}_name": "team_name"})
         pairs = lookup(pairs, names, [f"{side}_id"], "left")
     return pairs.select(
-        *("team_1_id", "team_2_id", "team_1_name", "team_2_name", "matches", "team_1_wins", "team_2_wins"),
+        "team_1_id", "team_2_id", "team_1_name", "team_2_name", "matches", "team_1_wins", "team_2_wins",
         F.col("last.match_id").alias("last_match_id"),
         F.col("last.winner_team_id").alias("last_winner_team_id"),
     )
@@ -91,7 +91,7 @@ def toss_effect(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return lookup(groups, warehouse.read(VENUE_DIM), ["venue_id"]).select(
-        *("venue_id", "venue_name", "city", "match_type", "toss_decision", "matches", "toss_winner_wins"),
+        "venue_id", "venue_name", "city", "match_type", "toss_decision", "matches", "toss_winner_wins",
         ratio("toss_winner_wins", "matches").alias("win_share"),
         "average_match_runs",
     )

@@ -24,6 +24,7 @@ class TableSpec:
     references: dict[str, "TableSpec"] = field(default_factory=dict)
     max_digits: dict[str, int] = field(default_factory=dict)
     max_length: dict[str, int] = field(default_factory=dict)
+    write_options: dict[str, int] = field(default_factory=dict)
     # What the table is called in a folder of plain Parquet tables.
     plain_name: str | None = None
 
@@ -57,9 +58,14 @@ RAW = TableSpec(
     RAW_LAYER,
     LINEAGE_COLUMNS | typed("string", "meta", "info", "innings"),
     not_null=(*LINEAGE, "meta", "info", "innings"),
+    # Readers hold up to a row group of documents in memory at once, at twenty times its stored size.
+    write_options={"parquet.block.size": 2 * 1024 * 1024},
     plain_name="match_raw",
 )
 
+# The content keys of the raw table, so that a load needn't open all its files.
+LOADED_CONTENTS = TableSpec("loaded_contents", RAW_LAYER, {"stg_file_hashkey": "string"})
+
 REJECTS = TableSpec(
     "rejects",
     RAW_LAYER,

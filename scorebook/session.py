@@ -26,7 +26,8 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Sound and set-aside rows go to two open files, so a table write needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Match data compresses about twentyfold, so even a small file is worth splitting.
+    # Match data compresses about twentyfold, so a task takes less of it, and small files are split too.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     # Stream state never expires here, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,10 +47,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL defaults, leaving alone whatever the session has set itself."""
-    defaults = dict(SQL_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    cores = spark.sparkContext.defaultParallelism
+    # Adaptive execution merges partitions that turn out small, so a cluster can start with many.
+    partitions = cores if is_local(spark) else max(200, 4 * cores)
+    for key, value in (SQL_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,10 +1,12 @@
 """The few file system calls that Spark's readers and writers don't offer, for any Hadoop URI."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -38,8 +40,10 @@ class Folder:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(int(name) for name in names if name.isdigit())
+        # As one string, the listing crosses from the JVM in a single call however long it is.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
+        return sorted(map(int, re.findall(rf"{re.escape(path.getName())}/(\d+)[,}}]", listing)))
 
     def create(self) -> None:
         system, path = self._resolve()
@@ -80,6 +84,10 @@ class Folder:
         if not partial.rename_to(self / name):
             raise OSError(f"Could not write {self.path}/{name}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path."""
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

@@ -13,6 +13,7 @@ starts anew. Like Spark's own checkpoints, this needs a file system that renames
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ NOTE = "_batch.json"
 # A file stream forgets files a week older than its newest one unless told otherwise.
 NO_FILE_IS_TOO_LATE = {"maxFileAge": "36500d"}
 
+# How many batches the small tables that every run reads may have before they are merged.
+MAX_BATCHES = 100
+
 # How far a writer has read each of its sources.
 Progress = dict[str, int]
 
@@ -106,6 +110,26 @@ class Table:
         """Like :meth:`extend`, but the derived rows replace the stored ones."""
         return self._derive(content, replace=True)
 
+    def summarize(self, source: "Table", summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append the ``summary`` of the batches that the large table ``source`` has gained; return all rows."""
+        latest = source.version()
+        while True:
+            seen = self.version()
+            done = seen.progress.get(source.spec.name, -1 if source.imported else 0)
+            if done >= latest.last:
+                return self.read(seen)
+            write = self.replace if done < latest.first else self.append
+            with suppress(ConcurrentWrite):
+                write(summary(source.read(latest, after=done)), {source.spec.name: latest.last}, seen)
+                self.compact()
+
+    def compact(self, max_batches: int = MAX_BATCHES) -> None:
+        """Merge the batches into one if there are too many. A stream would see all rows as new."""
+        version = self.version()
+        if version.last - version.first >= max_batches:
+            with suppress(ConcurrentWrite):
+                self.replace(self.read(version).unionByName(self.set_aside()), seen=version)
+
     def superseded(self) -> list[str]:
         """Batch folders that the table no longer reads, for a retention policy to clear."""
         first = self.version().first
@@ -122,7 +146,8 @@ class Table:
     def _write(self, rows: DataFrame, version: Version, progress: Progress, replace: bool) -> DataFrame:
         part = F.when(any_null(self.spec.not_null), SET_ASIDE).otherwise(ROWS)
         with self.folder.draft() as draft:
-            conform(rows, self.spec).withColumn("part", part).write.partitionBy("part").parquet(draft.path)
+            writer = conform(rows, self.spec).withColumn("part", part).write
+            writer.options(**self.spec.write_options).partitionBy("part").parquet(draft.path)
             parts = [draft / f"part={name}" for name in (ROWS, SET_ASIDE)]
             if not (replace or progress or any(folder.exists() for folder in parts)):
                 return self._scan((), ROWS)
@@ -147,22 +172,19 @@ class Table:
 
     def _scan(self, numbers: Iterable[int], part: str, numbered: bool = False) -> DataFrame:
         paths = [f"{self._batch(number).path}/part={part}" if number else self.imported for number in numbers]
+        if not any(paths):
+            # Told that there are no rows, the optimizer drops the joins with them from a first load.
+            nothing = conform(self.spark.range(0), self.spec).limit(0)
+            return nothing.withColumn("batch", F.lit(0).cast("bigint")) if numbered else nothing
         rows = self.spark.read.schema(self.spec.ddl).parquet(*filter(None, paths))
-        if numbered:
-            rows = rows.withColumn("batch", _batch_number())
-        # Told that there are no rows, the optimizer drops the joins with them from a first load.
-        return rows if any(paths) else rows.limit(0)
+        return rows.withColumn("batch", _batch_number()) if numbered else rows
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Project ``rows`` onto the declared columns by name. Columns that they lack become null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"cast({f'`{name}`' if name in present else 'null'} as {kind}) as `{name}`"
-            for name, kind in spec.columns.items()
-        )
-    )
+    present = {name: f"`{name}`" for name in rows.columns}
+    casts = (f"cast({present.get(name, 'null')} as {kind}) as `{name}`" for name, kind in spec.columns.items())
+    return rows.selectExpr(*casts)
 
 
 def any_null(names: Sequence[str]) -> Column:

@@ -78,6 +78,12 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in paths}
 
 
+def damage(table):
+    """Overwrite the files of a test's table with made-up junk, which fails any job that reads them."""
+    for path in Path(table.folder.path).rglob("*.parquet"):
+        path.write_bytes(b"no longer a Parquet file")
+
+
 def forget_last_commit(folder):
     """Leave a test's streams as if they had stopped between their last write and its progress record."""
     for commits in Path(folder).glob("*/_streams/*/commits"):

@@ -11,7 +11,7 @@ from scorebook.schemas import RAW, REJECTS
 from scorebook.sources.landing import POLLED, WATCHED, LandingFolder
 from scorebook.streaming import expected_sql, ingest
 from tests.samples import arrival, document, land
-from tests.support import assert_same_rows, duck, files_below, forget_last_commit, session_settings, values
+from tests.support import assert_same_rows, damage, duck, files_below, forget_last_commit, session_settings, values
 
 
 def test_documents_are_kept_whole_with_their_lineage(spark, landing, warehouse, folder):
@@ -51,6 +51,14 @@ def test_each_content_is_loaded_once(spark, landing, folder):
     ]
 
 
+def test_a_load_does_not_go_back_to_old_raw_files(spark, landing, warehouse, folder):
+    land(landing, "1.json", document(1))
+    raw_bulk_load(spark, str(landing), folder)
+    damage(warehouse.table(RAW))
+    land(landing, "2.json", document(2))
+    assert values(raw_bulk_load(spark, str(landing), folder), "match_type_number") == [2]
+
+
 def test_bad_input_is_quarantined_and_the_rest_is_loaded(spark, landing, warehouse, folder):
     sound = document(1)
     land(landing, "mixed.json", [None, sound | {"meta": []}, sound | {"info": "{}"}, sound | {"innings": {}}, sound])

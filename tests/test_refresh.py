@@ -1,7 +1,5 @@
 """The whole chain from files to facts: increments, idle runs, stops and rebuilds."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +8,7 @@ from scorebook.schemas import CONSTRAINT_REPORT, CORE_TABLES, DELIVERY_CLEAN, DE
 from scorebook.sources.table import Table
 from scorebook.sources.warehouse import open_warehouse
 from tests.samples import document, land
-from tests.support import append, files_below, values
+from tests.support import append, damage, files_below, values
 
 FIRST_WAVE = {
     "stage/1.json": document(1),
@@ -95,8 +93,7 @@ def test_increments_give_what_a_full_refresh_gives(spark, refresh, folder):
 def test_an_increment_reads_no_old_deliveries(spark, refresh, folder):
     refresh(FIRST_WAVE)
     for spec in (DELIVERY_CLEAN, DELIVERY_FACT):
-        for path in Path(open_warehouse(spark, folder).table(spec).folder.path).rglob("*.parquet"):
-            path.write_bytes(b"made-up damage, which fails any job that reads the file")
+        damage(open_warehouse(spark, folder).table(spec))
     assert values(refresh(SECOND_WAVE, day=1), "match_id", "delivery_rows") == [(1, 4), (2, 4), (4, 4), (5, 4)]
 
 

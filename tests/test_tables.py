@@ -54,6 +54,16 @@ def test_replacing_a_table_removes_no_file(table, teams, folder):
     assert [Path(path).name for path in table.superseded()] == ["000001"]
 
 
+def test_many_batches_are_merged_with_their_progress_and_set_aside_rows(table, teams):
+    for key, name in enumerate(["Larks", None, "Wrens"]):
+        assert table.superseded() == []
+        table.append(teams((key, name)), {"source": key})
+        table.compact(max_batches=3)
+    assert values(table.read(numbered=True)) == [(0, "Larks", 4), (2, "Wrens", 4)]
+    assert values(table.set_aside()) == [(1, None)]
+    assert table.version().progress == {"source": 2}
+
+
 def test_appending_nothing_writes_nothing(table, teams, folder):
     before = files_below(folder)
     assert values(table.append(teams())) == []
