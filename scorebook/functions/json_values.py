@@ -27,6 +27,10 @@ _END = "end_of_frame_9f1c2e7a"
 # A JSON string that begins with a bracket, written plainly or as an escape.
 _BRACKET_IN_QUOTES = r'"(?:[{\[]|\\u00[57][bB])'
 
+# A JSON text up to its next number with a fraction or an exponent, and that number.
+_BEFORE_DECIMAL = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
 
 def as_text(value: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The string, unless it is one of ``null_tokens``."""
@@ -84,6 +88,11 @@ def parse(text: Column | str) -> Column:
     return _once(framed, unframe)
 
 
+def parse_verbatim(text: Column | str) -> Column:
+    """Like :func:`parse`, but decimals become strings, since a variant would shorten 1.10 and 50.0."""
+    return parse(F.regexp_replace(text, rf"\G({_BEFORE_DECIMAL})({_DECIMAL})", '$1"$2"'))
+
+
 def parse_as(text: Column | str, shape: str) -> Column:
     """The text as a value of the DDL type ``shape``, with null wherever a part has another shape.
 
@@ -131,7 +140,7 @@ def slice_elements(text: Column, members: Mapping[str, str]) -> Column:
 
 
 def _elements(text: Column, shape: str, is_closing: Callable[[Column], Column]) -> Column:
-    is_array = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(ARRAY)
+    is_array = F.btrim(text, F.lit(_WHITE_SPACE)).startswith(ARRAY)
     end = f',[{{"{_END}":1}}]]'
     opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, end).otherwise(f"]{end}")
     framed = F.from_json(F.concat(opening, text, closing), f"array<array<{shape}>>", _STRICT)

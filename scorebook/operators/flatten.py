@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_AVAILABLE
-from scorebook.functions.json_values import as_text, date_at, integer_at, parse, parse_as, text_at
+from scorebook.functions.json_values import as_text, date_at, integer_at, parse_as, parse_verbatim, text_at
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN
 
 # Scalars are read as text and converted afterwards, because the files quote some of their numbers.
@@ -34,7 +34,7 @@ DECIDED = "Result Declared"
 
 def with_info(raw: DataFrame) -> DataFrame:
     """The raw rows with ``info`` parsed into a variant and the match number read from it."""
-    return raw.withColumn("info", parse("info")).withColumn(MATCH, integer_at(F.col("info"), f"$.{MATCH}"))
+    return raw.withColumn("info", parse_verbatim("info")).withColumn(MATCH, integer_at(F.col("info"), f"$.{MATCH}"))
 
 
 def info_text(path: str) -> Column:

@@ -9,6 +9,7 @@ Every step adds only what is missing, and the run's progress is published last.
 anywhere is finished by the next one. Of two runs that overlap, one fails rather than double a row.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,8 @@ from scorebook.session import in_parallel
 from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
+log = logging.getLogger(__name__)
+
 WAITING_SQUADS = TableSpec("waiting_squads", STAR_LAYER, typed("string", "country", "player_name"))
 WAITING_DELIVERIES = TableSpec("waiting_deliveries", STAR_LAYER, DELIVERY_CLEAN.columns)
 WAITING_MATCHES = TableSpec(
@@ -72,6 +75,7 @@ def update_star(warehouse: Warehouse) -> StarUpdate | None:
     """Add new dimension members, then the matches that each fact lacks. None if nothing is new."""
     run = _Run(warehouse)
     if not run.has_new_input():
+        log.info("The star is up to date")
         return None
     headers = run.new_rows(MATCH_CLEAN)
     officials = dimensions.all_officials(run.new_rows(RAW)).union(dimensions.match_referees(headers)).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.arrays import length_or_zero, sum_over
-from scorebook.functions.json_values import date_at, integer_at, json_type, parse, text_at
+from scorebook.functions.json_values import date_at, integer_at, json_type, parse, parse_verbatim, text_at
 from scorebook.operators import flatten
 from scorebook.schemas import MATCH, RAW
 from scorebook.sources.warehouse import open_warehouse
@@ -17,7 +17,7 @@ def raw_attributes(spark: SparkSession, folder: str) -> DataFrame:
     meta = F.col("meta")
     return (
         flatten.with_info(_raw(spark, folder))
-        .withColumn("meta", parse("meta"))
+        .withColumn("meta", parse_verbatim("meta"))
         .select(
             *SOURCE,
             text_at(meta, "$.data_version").alias("data_version"),

@@ -11,6 +11,7 @@ Published files are never changed or removed. Replacing a table publishes a batc
 starts anew. Like Spark's own checkpoints, this needs a file system that renames atomically.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from scorebook.schemas import TableSpec
 from scorebook.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 ROWS, SET_ASIDE = "rows", "set_aside"
 NOTE = "_batch.json"
 
@@ -166,6 +169,7 @@ class Table:
             draft.rename_to(batch)
         if batch.read_note(NOTE) != note:
             raise ConcurrentWrite(f"Batch {version.last} of {self.spec.name} was published by another writer")
+        log.info("Published batch %d of %s", version.last, self.spec.name)
 
     def _batch(self, number: int) -> Folder:
         return self.folder / f"{number:06d}"

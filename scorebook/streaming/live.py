@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions.arrays import sum_over
 from scorebook.functions.cricket import fours_and_sixes
-from scorebook.functions.json_values import integer_at, parse, parse_elements
+from scorebook.functions.json_values import integer_at, parse_elements, parse_verbatim
 from scorebook.operators import flatten
 from scorebook.operators.joins import lookup
 from scorebook.operators.versions import LOAD_ORDER
@@ -62,7 +62,7 @@ def start_current_matches(warehouse: Warehouse, every: str | None = None) -> Str
     """Keep each match's document with the greatest revision, the one loaded last among equals."""
     documents = flatten.with_info(warehouse.table(RAW).stream()).where(F.col(MATCH).isNotNull())
     candidate = F.struct(
-        integer_at(parse("meta"), "$.revision").alias("revision"),
+        integer_at(parse_verbatim("meta"), "$.revision").alias("revision"),
         *LOAD_ORDER,
         flatten.event_date().alias("event_date"),
         flatten.info_text("venue").alias("venue"),

@@ -66,6 +66,18 @@ def test_paths_reach_into_arrays_and_keys_with_spaces(evaluate):
     assert evaluate(json_values.text_at(parse("text"), "$['St. Ives'][1]"), expected) == expected
 
 
+def test_decimals_can_keep_their_digits(evaluate):
+    expected = {
+        '{"a": 1.10}': "1.10",
+        '{"b": [true, -1, 2.50], "a": 50.0}': "50.0",
+        '{"a": -1E+3}': "-1E+3",
+        r'{"b": "\\", "a": "\"v\": 1.10"}': '"v": 1.10',
+        '{"a": 1.}': None,
+        json.dumps({"notes": ["\n"] * 50_000, "a": 1.0}): "1.0",
+    }
+    assert evaluate(json_values.text_at(json_values.parse_verbatim("text"), "$.a"), expected) == expected
+
+
 def test_only_whole_numbers_convert_to_integers(evaluate):
     expected = {"7": 7, '"7"': 7, "-7": -7, "7.5": None, '"n/a"': None, "true": None, "[7]": None, "9" * 20: None}
     assert evaluate(json_values.integer_at(parse("text"), "$"), expected) == expected
@@ -87,6 +99,7 @@ def test_json_types(evaluate):
     "parser",
     [
         json_values.parse,
+        json_values.parse_verbatim,
         json_values.parse_elements,
         lambda text: json_values.parse_as(text, "struct<a:string>"),
         lambda text: json_values.parse_as(text, "array<string>"),
