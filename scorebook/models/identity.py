@@ -103,9 +103,9 @@ def _persons(played: DataFrame) -> DataFrame:
     place = ["player_name", "career_no"]
     before = careers.selectExpr("player_name", "career_no + 1 as career_no", "struct(*) as before")
     compared = lookup(lookup(careers, before, place, "left"), _clashes(played, careers), place, "left")
-    judged = compared.select(*CAREER, "career_no", _evidence().alias("evidence"))
+    weighed = compared.select(*CAREER, "career_no", _evidence().alias("evidence"))
     is_new_person = F.col("evidence").isin(FIRST_CAREER, NAMESAKE).cast("int")
-    return running_sums(judged, ["player_name"], ["career_no"], person_no=is_new_person).drop("career_no")
+    return running_sums(weighed, ["player_name"], ["career_no"], person_no=is_new_person).drop("career_no")
 
 
 def _clashes(played: DataFrame, careers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import is_faced
 from scorebook.operators.equilibrium import Equations, solve
 from scorebook.operators.joins import lookup, renamed, union_all
+from scorebook.operators.versions import first_by
 from scorebook.reports.teams import team_appearances
 from scorebook.schemas import DELIVERY_FACT
 from scorebook.sources.scratch import materialize
@@ -51,7 +52,7 @@ def team_strength(spark: SparkSession, folder: str) -> DataFrame:
 def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's Elo rating at the end of each calendar year in which it played.
 
-    All matches of a year are judged by the ratings at its start, so a year is one join and one sum.
+    All matches of a year are weighed by the ratings at its start, so a year is one join and one sum.
     """
     results = materialize(_results(spark, folder, "match_year").sortWithinPartitions("match_year"), "results")
     years = sorted(row.match_year for row in results.select("match_year").distinct().collect())
@@ -59,8 +60,8 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     history = [ratings]
     for year in years:
         rated = _rate_year(results.where(F.col("match_year") == year), ratings)
-        idle = lookup(ratings, results.where(F.col("match_year") == year).select("team_id"), ["team_id"], "left_anti")
-        ratings = materialize(rated.unionByName(idle), "ratings")
+        old_and_new = rated.unionByName(ratings).withColumn("age", -F.col("match_year"))
+        ratings = materialize(first_by(old_and_new, ["team_id"], ["age"]).drop("age"), "ratings")
         history.append(ratings.where(F.col("match_year") == year))
     return union_all(history)
 

@@ -1,4 +1,4 @@
-"""From landed files to documents: splitting, judging and choosing what to load."""
+"""From landed files to documents: splitting, screening and choosing what to load."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def split_files(files: DataFrame) -> DataFrame:
     return _per_document(files, parse_elements(F.col("file_text")))
 
 
-def judge_documents(files: DataFrame) -> DataFrame:
+def screen_documents(files: DataFrame) -> DataFrame:
     """Every document with the ``reason`` to refuse it, if any, and its three root values as JSON text.
 
     A file that isn't exactly one JSON value gives a single row with ``row_number`` 0. Only files
@@ -38,18 +38,18 @@ def judge_documents(files: DataFrame) -> DataFrame:
         F.transform(parse_elements(text), _examine),
         F.array(_verdict(MALFORMED, [F.lit(None)] * len(ROOT_KEYS))),
     )
-    judged = _per_document(files, documents).select("*", "document.*").drop("document")
-    return judged.withColumn("row_number", F.when(F.col("reason") == MALFORMED, 0).otherwise(F.col("row_number")))
+    screened = _per_document(files, documents).select("*", "document.*").drop("document")
+    return screened.withColumn("row_number", F.when(F.col("reason") == MALFORMED, 0).otherwise(F.col("row_number")))
 
 
-def refused(judged: DataFrame) -> DataFrame:
+def refused(screened: DataFrame) -> DataFrame:
     """The rows for the quarantine table."""
-    return judged.where(F.col("reason").isNotNull()).select(*REJECTS.columns)
+    return screened.where(F.col("reason").isNotNull()).select(*REJECTS.columns)
 
 
-def loadable(judged: DataFrame) -> DataFrame:
+def loadable(screened: DataFrame) -> DataFrame:
     """The sound documents as raw rows, copies of one content included."""
-    return judged.where(F.col("reason").isNull()).select(
+    return screened.where(F.col("reason").isNull()).select(
         F.col("file_name").alias("stg_file_name"),
         F.col("row_number").alias("stg_file_row_number"),
         F.col("content_key").alias("stg_file_hashkey"),

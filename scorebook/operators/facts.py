@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import date_key, key_date
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_AVAILABLE, NOTHING
-from scorebook.operators.joins import lookup, missing_from, renamed
-from scorebook.operators.versions import (
-    comes_from,
-    first_document_rows,
-    first_documents,
-    load_position,
-    rows_of_documents,
-    without_repeats,
-)
-from scorebook.schemas import MATCH, MATCH_FACT, SIDE_COLUMN_DIGITS
+from scorebook.operators.joins import lookup, renamed
+from scorebook.operators.repeats import suspect_matches, without_repeats
+from scorebook.operators.versions import first_documents, rows_of_documents
+from scorebook.schemas import LINEAGE, MATCH, MATCH_FACT, SIDE_COLUMN_DIGITS
+from scorebook.sources.scratch import materialize
 
 # The key of a member that is unknown or not in its dimension.
 UNKNOWN_KEY = -1
@@ -62,21 +57,22 @@ class MatchDimensions:
 
 
 def not_loaded(rows: DataFrame, fact: DataFrame) -> DataFrame:
-    """The rows of matches that have no row in ``fact``."""
-    return missing_from(rows, renamed(fact, **{MATCH: "match_id"}), [MATCH])
+    """The rows of matches that ``fact``, a table with one row per ``match_id``, lacks."""
+    return lookup(rows, renamed(fact, **{MATCH: "match_id"}), [MATCH], "left_anti")
 
 
 def rows_per_match(delivery_fact: DataFrame) -> DataFrame:
     return delivery_fact.groupBy("match_id").agg(F.count("*").alias("delivery_rows"))
 
 
-def team_tallies(rows: DataFrame) -> DataFrame:
-    """Per match and batting team, over distinct delivery rows. A sum of nothing but nulls is null.
+def team_tallies(deliveries: DataFrame) -> DataFrame:
+    """Per document and batting team, over its distinct rows. A sum of nothing but nulls is null.
 
     These count rows, not balls, and ``extra_bowls_played`` sums extra runs: that is how the match
     fact defines them. :func:`scorebook.reports.scorecards.match_score_exact` counts true balls.
     """
-    return rows.groupBy(MATCH, "team_name").agg(
+    rows = without_repeats(deliveries, suspect_matches(deliveries))
+    return rows.groupBy(MATCH, *LINEAGE, "team_name").agg(
         F.max("over_no").cast("bigint").alias("overs_played"),
         F.count("*").alias("bowls_played"),
         F.sum("extras").alias("extra_bowls_played"),
@@ -86,17 +82,14 @@ def team_tallies(rows: DataFrame) -> DataFrame:
     )
 
 
-def side_measures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Both sides' measures for each of ``headers`` (one per match) whose own document has deliveries."""
-    tallies = team_tallies(without_repeats(rows_of_documents(deliveries, headers)))
-    sides = lookup(tallies, headers.select(MATCH, "first_team", "second_team"), [MATCH])
-    measures = _measures_of("a", "first_team") | _measures_of("b", "second_team")
-    return sides.groupBy(MATCH).agg(*(measures[name].alias(name) for name in SIDE_COLUMN_DIGITS))
-
+def match_summaries(headers: DataFrame, tallies: DataFrame) -> DataFrame:
+    """``headers``, one per match, with both sides' measures from the ``tallies`` of their own document.
 
-def match_summaries(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``headers``, one per match, with their sides' measures; those without deliveries drop out."""
-    return lookup(headers, side_measures(headers, deliveries), [MATCH])
+    A header whose document has no deliveries drops out.
+    """
+    measures = _measures_of("a", "first_team") | _measures_of("b", "second_team")
+    per_match = rows_of_documents(tallies, headers).groupBy(*headers.columns)
+    return per_match.agg(*(measures[name].alias(name) for name in SIDE_COLUMN_DIGITS))
 
 
 def key_matches(summaries: DataFrame, dimensions: MatchDimensions) -> DataFrame:
@@ -141,15 +134,12 @@ def key_deliveries_by_squad(
     deliveries: DataFrame, headers: DataFrame, teams: DataFrame, players: DataFrame
 ) -> DataFrame:
     """Exactly one keyed row per distinct delivery row, finding each player within their own team."""
-    line_ups = headers.select(MATCH, load_position().alias("document"), "first_team", "second_team").distinct()
-    batting, first, second = F.col("team_name"), F.col("first_team"), F.col("second_team")
-    rows = without_repeats(
-        lookup(first_document_rows(deliveries), line_ups, [MATCH], "left", comes_from("document"))
-        .withColumn("fielding_team", F.when(batting == first, second).when(batting == second, first))
-        .drop("document", "first_team", "second_team")
-    )
+    line_ups = headers.select(MATCH, *LINEAGE, "first_team", "second_team").distinct()
+    documents = materialize(lookup(first_documents(deliveries), line_ups, [MATCH, *LINEAGE], "left"), "documents")
+    fielding = F.expr("case team_name when first_team then second_team when second_team then first_team end")
+    rows = without_repeats(rows_of_documents(deliveries, documents), suspect_matches(deliveries))
     squads = lookup(players, teams, ["team_id"])
-    keyed = lookup(rows, teams, ["team_name"], "left")
+    keyed = lookup(rows.withColumn("fielding_team", fielding), teams, ["team_name"], "left")
     for role in PLAYER_ROLES:
         side = "fielding_team" if role == "bowler" else "team_name"
         members = renamed(squads, **{side: "team_name", role: "player_name", f"{role}_id": "player_id"})

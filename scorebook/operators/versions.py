@@ -11,19 +11,6 @@ from scorebook.schemas import LINEAGE, MATCH
 LOAD_ORDER = ("stg_modified_ts", "stg_file_name", "stg_file_row_number", "stg_file_hashkey")
 
 
-def load_position() -> Column:
-    """A value that identifies a row's document and sorts in load order."""
-    return F.struct(*LOAD_ORDER)
-
-
-def comes_from(position: str) -> str:
-    """The SQL condition that a row is from the document at the :func:`load_position` in that column.
-
-    'is true' keeps the lineage out of a join's keys, so that later steps per match reuse its shuffle.
-    """
-    return f"({' and '.join(f'{name} = {position}.{name}' for name in LOAD_ORDER)}) is true"
-
-
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending ``order``.
 
@@ -49,18 +36,27 @@ def first_document_rows(rows: DataFrame) -> DataFrame:
         rows.select(MATCH, *LINEAGE)
         .distinct()
         .groupBy(MATCH)
-        .agg(F.min(load_position()).alias("first"), F.count("*").alias("documents"))
+        .agg(F.min(_load_position()).alias("first"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
     )
-    return lookup(rows, contested, [MATCH], "left_anti", f"not {comes_from('first')}")
+    return lookup(rows, contested, [MATCH], "left_anti", f"not {_comes_from('first')}")
 
 
 def rows_of_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rows that come from one of ``documents``, which holds at most one document per match."""
-    wanted = documents.select(MATCH, load_position().alias("wanted"))
-    return lookup(rows, wanted, [MATCH], "left_semi", comes_from("wanted"))
+    """The rows that come from one of ``documents``, at most one per match, with its further columns."""
+    wanted = documents.withColumn("wanted", _load_position()).drop(*LINEAGE)
+    return lookup(rows, wanted, [MATCH], also=_comes_from("wanted")).drop("wanted")
+
+
+def _load_position() -> Column:
+    """A value that identifies a row's document and sorts in load order."""
+    return F.struct(*LOAD_ORDER)
+
 
+def _comes_from(position: str) -> str:
+    """The SQL condition that a row is from the document whose load position is in that column.
 
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """The distinct rows, without lineage, of a table that has one document per match."""
-    return rows.drop(*LINEAGE).distinct()
+    'is true' keeps the lineage out of a join's keys, so that later steps per match reuse its shuffle.
+    """
+    same_lineage = " and ".join(f"{name} = {position}.{name}" for name in LOAD_ORDER)
+    return f"({same_lineage}) is true"

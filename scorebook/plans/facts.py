@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions, facts
 from scorebook.operators.joins import lookup, renamed
-from scorebook.operators.versions import first_document_rows, first_documents, rows_of_documents, without_repeats
+from scorebook.operators.repeats import distinct_first_rows
+from scorebook.operators.versions import first_documents
 from scorebook.plans.dimensions import add_days, add_members
 from scorebook.quality.constraints import too_wide
 from scorebook.schemas import (
@@ -16,6 +17,7 @@ from scorebook.schemas import (
     DELIVERY_CLEAN,
     DELIVERY_COUNTS,
     DELIVERY_FACT,
+    DELIVERY_TALLIES,
     MATCH_CLEAN,
     MATCH_FACT,
     MATCH_TYPE_DIM,
@@ -45,6 +47,14 @@ def match_dimensions(warehouse: Warehouse) -> facts.MatchDimensions:
     )
 
 
+def delivery_tallies(warehouse: Warehouse) -> DataFrame:
+    """Record the team tallies of the clean deliveries' new batches; return those of all.
+
+    A document that has been loaded again gives the same tallies, which count once.
+    """
+    return warehouse.table(DELIVERY_TALLIES).summarize(warehouse.table(DELIVERY_CLEAN), facts.team_tallies).distinct()
+
+
 def delivery_counts(warehouse: Warehouse) -> DataFrame:
     """Record the rows per match of the delivery fact's new batches; return those of all."""
     return warehouse.table(DELIVERY_COUNTS).summarize(warehouse.table(DELIVERY_FACT), facts.rows_per_match)
@@ -57,10 +67,9 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
     headers = warehouse.read(MATCH_CLEAN)
-    matches = first_documents(headers, *facts.HEADER_COLUMNS)
-    summaries, *_ = in_parallel(
+    tallies, *_ = in_parallel(
         spark,
-        lambda: materialize(facts.match_summaries(matches, warehouse.read(DELIVERY_CLEAN)), "summaries"),
+        lambda: delivery_tallies(warehouse),
         lambda: add_days(warehouse, headers),
         lambda: add_members(warehouse, TEAM_DIM, dimensions.teams(headers)),
         lambda: add_members(warehouse, VENUE_DIM, dimensions.venues(headers)),
@@ -68,6 +77,7 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
         lambda: add_members(warehouse, REFEREE_DIM, dimensions.match_referees(headers)),
     )
     members = match_dimensions(warehouse)
+    summaries = facts.match_summaries(first_documents(headers, *facts.HEADER_COLUMNS), tallies)
     fact = warehouse.table(MATCH_FACT).replace(facts.key_matches(summaries, members))
     wide = warehouse.table(TOO_WIDE_MEASURES).replace(too_wide(fact, MATCH_FACT.key, MATCH_FACT.max_digits))
     if count := wide.count():
@@ -87,7 +97,7 @@ def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
     add_members(warehouse, PLAYER_DIM, dimensions.players(warehouse.read(PLAYER_CLEAN), teams))
     players = warehouse.read(PLAYER_DIM)
 
-    rows = without_repeats(first_document_rows(warehouse.read(DELIVERY_CLEAN)))
+    rows = distinct_first_rows(warehouse.read(DELIVERY_CLEAN))
     fact = warehouse.table(DELIVERY_FACT).replace(facts.key_deliveries(rows, teams, players))
 
     squads = materialize(lookup(players, teams, ["team_id"]), "squads")
@@ -108,8 +118,7 @@ def match_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     matches = first_documents(warehouse.read(MATCH_CLEAN), *facts.HEADER_COLUMNS)
 
     def additions(stored: DataFrame) -> DataFrame:
-        missing = materialize(facts.not_loaded(matches, stored), "missing-matches")
-        summaries = facts.match_summaries(missing, warehouse.read(DELIVERY_CLEAN))
+        summaries = facts.match_summaries(facts.not_loaded(matches, stored), delivery_tallies(warehouse))
         return facts.key_matches(summaries, match_dimensions(warehouse))
 
     return warehouse.table(MATCH_FACT).extend(additions)
@@ -120,9 +129,10 @@ def delivery_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = open_warehouse(spark, folder)
     fact = warehouse.table(DELIVERY_FACT)
     seen = fact.version()
-    deliveries = warehouse.read(DELIVERY_CLEAN)
-    missing = materialize(facts.not_loaded(first_documents(deliveries), delivery_counts(warehouse)), "missing-matches")
-    rows = without_repeats(rows_of_documents(deliveries, missing))
+    loaded, deliveries = in_parallel(
+        spark, lambda: delivery_counts(warehouse), lambda: distinct_first_rows(warehouse.read(DELIVERY_CLEAN))
+    )
+    rows = facts.not_loaded(deliveries, loaded)
     return fact.append(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM)), seen=seen)
 
 

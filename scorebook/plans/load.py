@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.documents import judge_documents, loadable, refused, without_copies
+from scorebook.operators.documents import loadable, refused, screen_documents, without_copies
 from scorebook.operators.flatten import with_info
 from scorebook.operators.joins import missing_from
 from scorebook.schemas import LINEAGE, LOADED_CONTENTS, MATCH, RAW, RAW_LAYER, REJECTS
@@ -19,13 +19,13 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     What has been loaded follows from the raw table itself. A load can therefore be repeated, or run
     beside another one, without doubling anything.
     """
-    judged = judge_documents(files).persist(StorageLevel.DISK_ONLY)
+    screened = screen_documents(files).persist(StorageLevel.DISK_ONLY)
 
     def new_documents(_: DataFrame) -> DataFrame:
-        return without_copies(missing_from(loadable(judged), loaded_contents(warehouse), ["stg_file_hashkey"]))
+        return without_copies(missing_from(loadable(screened), loaded_contents(warehouse), ["stg_file_hashkey"]))
 
     def new_rejects(rejects: DataFrame) -> DataFrame:
-        return missing_from(refused(judged).distinct(), rejects, list(REJECTS.columns))
+        return missing_from(refused(screened).distinct(), rejects, list(REJECTS.columns))
 
     try:
         added, _ = in_parallel(
@@ -34,7 +34,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             lambda: warehouse.table(REJECTS).extend(new_rejects),
         )
     finally:
-        judged.unpersist()
+        screened.unpersist()
     loaded_contents(warehouse)
     warehouse.table(REJECTS).compact()
     return added

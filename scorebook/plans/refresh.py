@@ -57,10 +57,7 @@ def full_refresh(spark: SparkSession, source: str, target: str | None = None) ->
     run_chain(warehouse, [open_landing(spark, source)])
     report = warehouse.table(CONSTRAINT_REPORT).replace(constraint_report(warehouse))
     for finding in report.where(F.col("violations") > 0).collect():
-        log.warning(
-            "%s: %d rows break the %s rule on %s",
-            finding.table_name, finding.violations, finding.rule, finding.column_name,
-        )
+        log.warning("%(table_name)s: %(violations)d rows break the %(rule)s rule on %(column_name)s", finding.asDict())
     return match_overview(warehouse.go_live())
 
 

@@ -2,8 +2,8 @@
 
 Some input cannot be loaded yet: a squad whose team no header has named, a match whose winner is no
 known team, balls whose players are all unknown. It waits in three tables and is tried again with the
-next new rows. A run therefore reads its new rows, the dimensions and tables with one row per match.
-It goes back to old deliveries only for a header that comes after them, from a consumer that was paused.
+next new rows. A run therefore reads its new rows, the dimensions and tables with a row or two per
+match, but never the old deliveries.
 
 Every step adds only what is missing, and the run's progress is published last. A run that stops
 anywhere is finished by the next one. Of two runs that overlap, one fails rather than double a row.
@@ -11,23 +11,22 @@ anywhere is finished by the next one. Of two runs that overlap, one fails rather
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions, facts
-from scorebook.operators.joins import lookup, renamed, union_all
-from scorebook.operators.versions import first_documents, rows_of_documents, without_repeats
+from scorebook.operators.joins import lookup, renamed
+from scorebook.operators.repeats import suspect_matches, without_repeats
+from scorebook.operators.versions import first_documents, rows_of_documents
 from scorebook.plans.dimensions import add_days, add_members
-from scorebook.plans.facts import delivery_counts, match_dimensions
+from scorebook.plans.facts import delivery_counts, delivery_tallies, match_dimensions
 from scorebook.schemas import (
     CLEAN_LAYER,
     DELIVERY_CLEAN,
-    DELIVERY_COUNTS,
     DELIVERY_FACT,
     DIMENSIONS,
-    LINEAGE_COLUMNS,
-    MATCH,
     MATCH_CLEAN,
     MATCH_FACT,
     MATCH_TYPE_DIM,
@@ -35,7 +34,6 @@ from scorebook.schemas import (
     PLAYER_DIM,
     RAW,
     REFEREE_DIM,
-    SIDE_COLUMN_DIGITS,
     STAR_LAYER,
     TEAM_DIM,
     VENUE_DIM,
@@ -44,19 +42,14 @@ from scorebook.schemas import (
 )
 from scorebook.session import in_parallel
 from scorebook.sources.scratch import materialize
+from scorebook.sources.table import Progress
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
 WAITING_SQUADS = TableSpec("waiting_squads", STAR_LAYER, typed("string", "country", "player_name"))
 WAITING_DELIVERIES = TableSpec("waiting_deliveries", STAR_LAYER, DELIVERY_CLEAN.columns)
-WAITING_MATCHES = TableSpec(
-    "waiting_matches",
-    STAR_LAYER,
-    {name: MATCH_CLEAN.columns[name] for name in (MATCH, *facts.HEADER_COLUMNS)}
-    | LINEAGE_COLUMNS
-    | typed("bigint", *SIDE_COLUMN_DIGITS),
-)
+WAITING_MATCHES = TableSpec("waiting_matches", STAR_LAYER, MATCH_CLEAN.columns)
 
 # Deliveries come first: by the time that they are read, so are the headers and squads loaded before them.
 INPUTS = (DELIVERY_CLEAN, PLAYER_CLEAN, MATCH_CLEAN, RAW)
@@ -80,18 +73,19 @@ def update_star(warehouse: Warehouse) -> StarUpdate | None:
     headers = run.new_rows(MATCH_CLEAN)
     officials = dimensions.all_officials(run.new_rows(RAW)).union(dimensions.match_referees(headers)).distinct()
     # What the facts lack doesn't depend on the dimensions, so it is worked out while they are written.
-    summaries, documents, *_ = in_parallel(
+    matches, documents, suspects, *_ = in_parallel(
         warehouse.spark,
         run.missing_matches,
         run.missing_documents,
+        lambda: suspect_matches(run.deliveries),
         run.add_teams_and_players,
         lambda: add_days(warehouse, headers),
         lambda: add_members(warehouse, VENUE_DIM, dimensions.venues(headers)),
         lambda: add_members(warehouse, MATCH_TYPE_DIM, dimensions.match_types(headers)),
         lambda: add_members(warehouse, REFEREE_DIM, officials),
     )
-    update = StarUpdate(run.add_matches(summaries), run.add_deliveries(documents))
-    run.finish(_left_out(summaries, update.matches), _left_out(documents, delivery_counts(warehouse)))
+    update = StarUpdate(run.add_matches(matches), run.add_deliveries(documents, suspects))
+    run.finish(facts.not_loaded(matches, update.matches), facts.not_loaded(documents, delivery_counts(warehouse)))
     for spec in (*DIMENSIONS, MATCH_FACT):
         warehouse.table(spec).compact()
     return update
@@ -117,7 +111,7 @@ def star_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Run:
-    """The steps of one update, which all see the input tables as they were when it began."""
+    """The steps of one update, which share their view of what is new and of what was stored before."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -132,25 +126,21 @@ class _Run:
     def new_rows(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.table(spec).read(self.seen[spec], after=self.done.get(spec.name, -1))
 
-    def open_deliveries(self) -> DataFrame:
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The new and the waiting deliveries."""
         return self.new_rows(DELIVERY_CLEAN).unionByName(self._stored(WAITING_DELIVERIES))
 
     def missing_matches(self) -> DataFrame:
-        """The first header of each new or waiting match that the match fact lacks, with its measures if any."""
-        candidates = union_all([self._stored(WAITING_MATCHES), self.new_rows(MATCH_CLEAN)])
-        # Of two rows for one document, the one that has its measures sorts first.
-        candidates = candidates.withColumn("unmeasured", ~_is_measured())
-        first = first_documents(candidates, "unmeasured", *facts.HEADER_COLUMNS, *SIDE_COLUMN_DIGITS)
-        missing = materialize(facts.not_loaded(first, self._stored(MATCH_FACT)), "missing-matches")
-        unmeasured = missing.where("unmeasured").drop(*SIDE_COLUMN_DIGITS)
-        deliveries = self._stored(DELIVERY_CLEAN) if self._any_came_late(unmeasured) else self.open_deliveries()
-        measured = lookup(unmeasured, facts.side_measures(unmeasured, deliveries), [MATCH], "left")
-        return materialize(measured.unionByName(missing.where(~F.col("unmeasured"))), "summaries")
+        """The first header of each new or waiting match that the match fact lacks."""
+        headers = self.new_rows(MATCH_CLEAN).unionByName(self._stored(WAITING_MATCHES))
+        first = first_documents(headers, *facts.HEADER_COLUMNS)
+        return materialize(facts.not_loaded(first, self._stored(MATCH_FACT)), "missing-matches")
 
     def missing_documents(self) -> DataFrame:
-        """The first document of each new or waiting match that the delivery fact lacks."""
-        missing = facts.not_loaded(first_documents(self.open_deliveries()), delivery_counts(self.warehouse))
-        return materialize(missing, "missing-documents")
+        """The first document of each match that the delivery fact lacks."""
+        missing = facts.not_loaded(delivery_tallies(self.warehouse), delivery_counts(self.warehouse))
+        return materialize(first_documents(missing), "missing-documents")
 
     def add_teams_and_players(self) -> None:
         add_members(self.warehouse, TEAM_DIM, dimensions.teams(self.new_rows(MATCH_CLEAN)))
@@ -160,41 +150,25 @@ class _Run:
         without_team = lookup(names.distinct(), renamed(teams, country="team_name"), ["country"], "left_anti")
         self._replace(WAITING_SQUADS, without_team)
 
-    def add_matches(self, summaries: DataFrame) -> DataFrame:
-        rows = facts.key_matches(summaries.where(_is_measured()), match_dimensions(self.warehouse))
-        return self._append(MATCH_FACT, rows)
+    def add_matches(self, matches: DataFrame) -> DataFrame:
+        summaries = facts.match_summaries(matches, delivery_tallies(self.warehouse))
+        return self._append(MATCH_FACT, facts.key_matches(summaries, match_dimensions(self.warehouse)))
 
-    def add_deliveries(self, documents: DataFrame) -> DataFrame:
-        rows = without_repeats(rows_of_documents(self.open_deliveries(), documents))
+    def add_deliveries(self, documents: DataFrame, suspects: DataFrame) -> DataFrame:
+        rows = without_repeats(rows_of_documents(self.deliveries, documents), suspects)
         teams, players = self.warehouse.read(TEAM_DIM), self.warehouse.read(PLAYER_DIM)
         return self._append(DELIVERY_FACT, facts.key_deliveries(rows, teams, players))
 
     def finish(self, waiting_matches: DataFrame, waiting_documents: DataFrame) -> None:
         """Keep what couldn't be loaded for the next run, and record how far this one has read."""
-        self._replace(WAITING_DELIVERIES, rows_of_documents(self.open_deliveries(), waiting_documents).distinct())
+        self._replace(WAITING_DELIVERIES, rows_of_documents(self.deliveries, waiting_documents).distinct())
         self._replace(WAITING_MATCHES, waiting_matches, self.progress)
 
-    def _any_came_late(self, headers: DataFrame) -> bool:
-        """Whether an earlier run has read the deliveries of a match whose first header is only here now."""
-        if not self.done:
-            return False
-        delivered = renamed(self.warehouse.read(DELIVERY_COUNTS), **{MATCH: "match_id"})
-        unheard_of = lookup(headers.select(MATCH), self._stored(WAITING_MATCHES).select(MATCH), [MATCH], "left_anti")
-        return not lookup(delivered, unheard_of, [MATCH], "left_semi").isEmpty()
-
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.table(spec).read(self.seen[spec])
 
     def _append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self.warehouse.table(spec).append(rows, seen=self.seen[spec])
 
-    def _replace(self, spec: TableSpec, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
+    def _replace(self, spec: TableSpec, rows: DataFrame, progress: Progress | None = None) -> None:
         self.warehouse.table(spec).replace(rows, progress, self.seen[spec])
-
-
-def _left_out(matches: DataFrame, loaded: DataFrame) -> DataFrame:
-    return lookup(matches, renamed(loaded, **{MATCH: "match_id"}), [MATCH], "left_anti")
-
-
-def _is_measured() -> Column:
-    return F.col("bowls_played_by_team_a").isNotNull()

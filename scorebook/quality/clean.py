@@ -114,7 +114,7 @@ def unlisted_players(spark: SparkSession, folder: str) -> DataFrame:
     """People who bat or bowl in a match without being in either of its squads."""
     warehouse = open_warehouse(spark, folder)
     deliveries = warehouse.read(DELIVERY_CLEAN)
-    listed = warehouse.read(PLAYER_CLEAN).select(MATCH, "player_name")
+    listed = warehouse.read(PLAYER_CLEAN).select(MATCH, "player_name").distinct()
     person = [MATCH, "player_name"]
 
     def on_field(rows: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def unlisted_players(spark: SparkSession, folder: str) -> DataFrame:
     # The few unlisted names are found first, so that balls are counted in their matches only.
     names = on_field(deliveries).select(*person).distinct().dropna()
     unlisted = materialize(lookup(names, listed, person, "left_anti"), "unlisted")
-    affected = lookup(deliveries, unlisted.select(MATCH), [MATCH], "left_semi")
+    affected = lookup(deliveries, unlisted.select(MATCH).distinct(), [MATCH], "left_semi")
     balls = lookup(on_field(affected), unlisted, person).distinct().groupBy(*person).agg(F.count("*").alias("balls"))
     with_squads = listed.select(MATCH, F.lit(True).alias("has_squads")).distinct()
     return lookup(balls, with_squads, [MATCH], "left").fillna(False, "has_squads")

@@ -101,10 +101,10 @@ def orphan_counts(warehouse: Warehouse, references: Sequence[Reference]) -> Data
             for parent in dict.fromkeys(reference.parent for reference in references)
         ]
     )
-    judged = lookup(used, keys.distinct().withColumn("found", F.lit(True)), ["parent", "value"], "left")
+    looked_up = lookup(used, keys.distinct().withColumn("found", F.lit(True)), ["parent", "value"], "left")
     is_orphan = F.col("value").isNotNull() & F.col("found").isNull()
     return (
-        _with_every_place(judged, [(table.name, column) for table, column, _ in references])
+        _with_every_place(looked_up, [(table.name, column) for table, column, _ in references])
         .groupBy(*PLACE)
         .agg(
             total("uses").alias("checked_rows"),

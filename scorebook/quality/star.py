@@ -10,7 +10,7 @@ from scorebook.functions.cricket import or_zero, runs_with_extras
 from scorebook.operators import dimensions
 from scorebook.operators.facts import HEADER_COLUMNS, team_tallies
 from scorebook.operators.joins import lookup
-from scorebook.operators.versions import first_document_rows, first_documents, without_repeats
+from scorebook.operators.versions import first_document_rows, first_documents
 from scorebook.quality.constraints import too_wide
 from scorebook.schemas import (
     DELIVERY_CLEAN,
@@ -21,14 +21,16 @@ from scorebook.schemas import (
     MATCH_FACT,
     SIDE_MEASURE_DIGITS,
 )
+from scorebook.sources.scratch import materialize
 from scorebook.sources.table import any_null
 from scorebook.sources.warehouse import open_warehouse
 
 
 def check_numeric_width(spark: SparkSession, folder: str) -> DataFrame:
     """Side totals that need more digits than the match fact declares for them."""
-    rows = without_repeats(first_document_rows(open_warehouse(spark, folder).read(DELIVERY_CLEAN)))
-    tallies = team_tallies(rows).withColumn("total_score", or_zero("runs_off_bat") + or_zero("extra_runs_scored"))
+    all_tallies = materialize(team_tallies(open_warehouse(spark, folder).read(DELIVERY_CLEAN)), "tallies")
+    total_score = or_zero("runs_off_bat") + or_zero("extra_runs_scored")
+    tallies = first_document_rows(all_tallies).withColumn("total_score", total_score)
     digits = {name: width for name, width in SIDE_MEASURE_DIGITS.items() if name in tallies.columns}
     return too_wide(tallies, [MATCH, "team_name"], digits)
 

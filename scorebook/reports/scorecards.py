@@ -15,7 +15,7 @@ from scorebook.functions.cricket import (
 )
 from scorebook.functions.json_values import as_text, parse_as
 from scorebook.operators.balls import BALL, INNINGS, OVER, balls_and_wickets, is_ball, over_by_over
-from scorebook.operators.facts import match_summaries
+from scorebook.operators.facts import match_summaries, team_tallies
 from scorebook.operators.versions import first_document_rows, first_documents
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_CLEAN, MATCH, MATCH_CLEAN, SIDE_COLUMN_DIGITS
 from scorebook.sources.warehouse import open_warehouse
@@ -40,7 +40,7 @@ def match_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The match fact's measures for every match with deliveries, also the ties and others that it leaves out."""
     warehouse = open_warehouse(spark, folder)
     matches = first_documents(warehouse.read(MATCH_CLEAN), "first_team", "second_team", "match_result")
-    totals = match_summaries(matches, warehouse.read(DELIVERY_CLEAN))
+    totals = match_summaries(matches, team_tallies(warehouse.read(DELIVERY_CLEAN)))
     return totals.select(MATCH, "first_team", "second_team", "match_result", *SIDE_COLUMN_DIGITS)
 
 

@@ -115,6 +115,16 @@ DELIVERY_CLEAN = TableSpec(
     plain_name="deliveries",
 )
 
+# What each team of each document has scored, so that the match fact needn't read the deliveries again.
+DELIVERY_TALLIES = TableSpec(
+    "delivery_tallies",
+    CLEAN_LAYER,
+    {MATCH: "bigint", "team_name": "string"}
+    | typed("bigint", "overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored")
+    | typed("bigint", "runs_off_bat", "wicket_lost")
+    | LINEAGE_COLUMNS,
+)
+
 DATE_DIM = TableSpec(
     "date_dim",
     STAR_LAYER,

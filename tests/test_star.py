@@ -148,11 +148,13 @@ def test_of_two_overlapping_updates_one_fails_and_nothing_is_doubled(warehouse,
     append(warehouse, MATCH_CLEAN, [header_row(1)])
     append(warehouse, PLAYER_CLEAN, SQUADS)
     append(warehouse, DELIVERY_CLEAN, [delivery_row(1)])
+    plain_append = Table.append
 
     def overtaken(table, *arguments, **options):
-        monkeypatch.undo()
-        update_star(warehouse)
-        return table.append(*arguments, **options)
+        if table.spec is MATCH_FACT:
+            monkeypatch.undo()
+            update_star(warehouse)
+        return plain_append(table, *arguments, **options)
 
     monkeypatch.setattr(Table, "append", overtaken)
     with pytest.raises(ConcurrentWrite):
