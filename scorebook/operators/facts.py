@@ -85,10 +85,11 @@ def team_tallies(deliveries: DataFrame) -> DataFrame:
 def match_summaries(headers: DataFrame, tallies: DataFrame) -> DataFrame:
     """``headers``, one per match, with both sides' measures from the ``tallies`` of their own document.
 
-    A header whose document has no deliveries drops out.
+    A header whose document has no deliveries drops out. A document that was loaded again, and so has
+    its tallies twice, counts once.
     """
     measures = _measures_of("a", "first_team") | _measures_of("b", "second_team")
-    per_match = rows_of_documents(tallies, headers).groupBy(*headers.columns)
+    per_match = rows_of_documents(tallies, headers).distinct().groupBy(*headers.columns)
     return per_match.agg(*(measures[name].alias(name) for name in SIDE_COLUMN_DIGITS))
 
 

@@ -48,11 +48,8 @@ def match_dimensions(warehouse: Warehouse) -> facts.MatchDimensions:
 
 
 def delivery_tallies(warehouse: Warehouse) -> DataFrame:
-    """Record the team tallies of the clean deliveries' new batches; return those of all.
-
-    A document that has been loaded again gives the same tallies, which count once.
-    """
-    return warehouse.table(DELIVERY_TALLIES).summarize(warehouse.table(DELIVERY_CLEAN), facts.team_tallies).distinct()
+    """Record the team tallies of the clean deliveries' new batches; return those of all."""
+    return warehouse.table(DELIVERY_TALLIES).summarize(warehouse.table(DELIVERY_CLEAN), facts.team_tallies)
 
 
 def delivery_counts(warehouse: Warehouse) -> DataFrame:

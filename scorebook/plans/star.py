@@ -27,6 +27,7 @@ from scorebook.schemas import (
     DELIVERY_CLEAN,
     DELIVERY_FACT,
     DIMENSIONS,
+    MATCH,
     MATCH_CLEAN,
     MATCH_FACT,
     MATCH_TYPE_DIM,
@@ -138,9 +139,10 @@ class _Run:
         return materialize(facts.not_loaded(first, self._stored(MATCH_FACT)), "missing-matches")
 
     def missing_documents(self) -> DataFrame:
-        """The first document of each match that the delivery fact lacks."""
-        missing = facts.not_loaded(delivery_tallies(self.warehouse), delivery_counts(self.warehouse))
-        return materialize(first_documents(missing), "missing-documents")
+        """The first document of each new or waiting match that the delivery fact lacks."""
+        open_matches = self.deliveries.select(MATCH).distinct()
+        first = first_documents(lookup(delivery_tallies(self.warehouse), open_matches, [MATCH], "left_semi"))
+        return materialize(facts.not_loaded(first, delivery_counts(self.warehouse)), "missing-documents")
 
     def add_teams_and_players(self) -> None:
         add_members(self.warehouse, TEAM_DIM, dimensions.teams(self.new_rows(MATCH_CLEAN)))

@@ -12,7 +12,7 @@ from scorebook.sources.folders import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-# The session setting that names the folder of the enclosing :func:`scratch_scope`.
+# The Spark property that names a thread's :func:`scratch_scope`. Parallel steps and streams inherit it.
 _SCOPE = "scorebook.scratch.scope"
 
 
@@ -29,22 +29,24 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in the scratch space."""
-    return f"{spark.conf.get(_SCOPE, None) or _shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    home = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    return f"{home}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the session's scratch tables in a new folder while the block runs, and remove that afterwards.
+    """Keep the scratch tables that the block makes in a new folder, and remove that afterwards.
 
     A job's result may rest on scratch tables, so it must be written or collected inside the block.
     """
-    enclosing = spark.conf.get(_SCOPE, "")
+    context = spark.sparkContext
+    enclosing = context.getLocalProperty(_SCOPE)
     with Folder(spark, _shared_folder(spark)).draft() as own:
-        spark.conf.set(_SCOPE, own.path)
+        context.setLocalProperty(_SCOPE, own.path)
         try:
             yield
         finally:
-            spark.conf.set(_SCOPE, enclosing)
+            context.setLocalProperty(_SCOPE, enclosing)
 
 
 def _shared_folder(spark: SparkSession) -> str:

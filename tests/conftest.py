@@ -18,9 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny stages, which gain nothing from large pages or the optimizing compiler.
+        # The tests run thousands of tiny stages, which need room for their code rather than large memory pages.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

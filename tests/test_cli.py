@@ -1,8 +1,11 @@
 """The command line, from files to answers."""
 
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+
 import pytest
 
 from scorebook import cli
+from scorebook.schemas import MATCH_CLEAN
 from scorebook.sources.scratch import SHARED_FOLDER
 from tests.samples import document, land
 from tests.support import files_below, values
@@ -35,6 +38,25 @@ def test_from_files_to_answers_without_leaving_scratch_tables(spark, command, la
     assert files_below(spark.conf.get(SHARED_FOLDER)) == scratch_before
 
 
+def test_long_running_commands_carry_a_landed_file_into_the_clean_tables(spark, command, landing, warehouse, folder):
+    landing.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(command, "listen", landing, folder, "--watch-every", "1 second"),
+            pool.submit(command, "follow", folder, "match_clean", "--every", "1 second"),
+        ]
+        try:
+            land(landing, "bucket/1.json", document(1))
+            for _ in range(120):
+                if warehouse.table(MATCH_CLEAN).version().last or wait(running, 1, FIRST_COMPLETED).done:
+                    break
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert [future.exception() for future in running] == [None, None]
+    assert values(warehouse.read(MATCH_CLEAN), "match_type_number") == [1]
+
+
 def test_options_are_converted_to_the_types_of_the_job(command, folder):
     command("init", folder)
     assert command("date_dim", folder, "--first", "2024-02-28", "--last", "2024-03-01").count("|2024-") == 3

@@ -111,6 +111,14 @@ def test_delivery_counts_follow_appends_and_replacements(warehouse):
     assert values(facts.delivery_counts(warehouse)) == [(1, 2)]
 
 
+def test_a_document_that_is_loaded_again_in_a_later_batch_counts_once(spark, warehouse, folder):
+    append(warehouse, MATCH_CLEAN, [header_row(1)])
+    for _ in range(2):
+        append(warehouse, DELIVERY_CLEAN, [delivery_row(1), delivery_row(1, 2)])
+        facts.delivery_tallies(warehouse)
+    assert values(facts.match_fact(spark, folder), "bowls_played_by_team_a") == [2]
+
+
 def test_the_backfill_changes_nothing_but_known_placeholders(spark, warehouse, folder, stored_dimensions):
     stored = [match_fact_row(1, referee_id=0), match_fact_row(2, referee_id=0), match_fact_row(3, referee_id=4)]
     before = append(warehouse, MATCH_FACT, stored)
