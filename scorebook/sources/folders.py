@@ -73,12 +73,16 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, content: dict) -> None:
-        """Add a small JSON file to this folder; readers see all of it or nothing."""
+        """Add a small JSON file to this folder."""
+        self.write_file(name, json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file to this folder; readers see all of it or nothing."""
         partial = self / f"{name}.partial"
         system, path = partial._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not partial.rename_to(self / name):

@@ -29,7 +29,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in the scratch space."""
-    home = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    home = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
     return f"{home}/{name}-{uuid.uuid4().hex}"
 
 
@@ -41,7 +41,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """
     context = spark.sparkContext
     enclosing = context.getLocalProperty(_SCOPE)
-    with Folder(spark, _shared_folder(spark)).draft() as own:
+    with Folder(spark, shared_folder(spark)).draft() as own:
         context.setLocalProperty(_SCOPE, own.path)
         try:
             yield
@@ -49,7 +49,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, enclosing)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session on a single machine may leave it unnamed."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir():
         return folder
