@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import bpe, language, main_text, packing, quality
+from scorebook.llm import bpe, embeddings, language, lines, main_text, minhash, packing, passages, pii, quality
 from scorebook.llm.chunks import ID_BYTES
+from scorebook.llm.pii_rules import RULES, listed
+from scorebook.llm.signatures import Similarity
 from scorebook.session import configure
 
 # Tokenizer files in the folder TOKENIZER_DIR.
@@ -29,6 +31,17 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: texts that share 85% of their three-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return minhash.near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93."""
+    return embeddings.embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, its text without the bad lines, and whether it is worth keeping."""
     return quality.clean_lines(read_table(spark, folder, "documents")).select(
@@ -56,9 +69,33 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages that came before, and where these stood."""
+    shortened = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return shortened.select("doc_id", "text", "n_removed_sentences", "removed")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that share 80% of their words with an earlier line."""
+    shortened = lines.remove_similar_lines(read_table(spark, folder, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return shortened.select("doc_id", "text", "n_lines", n_removed, "removed_lines")
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out of training, to measure the accuracy on."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     identified = language.identify_language(docs, language.fit_languages(docs.where(~F.col("held_out"))))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte", F.col("accepted").alias("kept"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans, learned ones too."""
+    kinds = F.col("rule_spans")["kind"]
+    return pii.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(F.col("rule_spans")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
