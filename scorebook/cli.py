@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.jobs import all_jobs
 from scorebook.schemas import CLEAN_TABLES
 from scorebook.session import build_session
+from scorebook.sources.formats import FileFormat, find_format
 from scorebook.sources.landing import POLLED, WATCHED, open_landing
 from scorebook.sources.scratch import SHARED_FOLDER, scratch_scope
 from scorebook.sources.warehouse import create_warehouse, open_warehouse
-from scorebook.streaming import consumers, ingest, live, scores
+from scorebook.streaming import arrivals, consumers, ingest, live, scores
 from scorebook.streaming.running import await_all
 
 # The tables that a stream can keep up to date, with the function that starts it.
@@ -27,7 +28,7 @@ FOLLOWERS = {spec.name: partial(consumers.start_consumer, spec=spec) for spec in
 }
 
 # How the text of an argument becomes the type that a job asks for.
-CONVERTERS = {int: int, str: str, datetime.date: datetime.date.fromisoformat}
+CONVERTERS = {int: int, str: str, datetime.date: datetime.date.fromisoformat, FileFormat: find_format}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,6 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     listen.add_argument("target")
     listen.add_argument("--poll-every", default=ingest.POLL_INTERVAL)
     listen.add_argument("--watch-every", default=ingest.WATCH_INTERVAL)
+    for command in (init, listen):
+        command.add_argument("--file-format", type=find_format, help="the name of a format, or a JSON file with one")
 
     follow = add_command("follow", _follow, _follow)
     follow.add_argument("folder")
@@ -89,17 +92,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Start a warehouse, empty or on top of existing tables."""
-    create_warehouse(spark, arguments.folder, arguments.imports)
+    create_warehouse(spark, arguments.folder, arguments.imports, file_format=arguments.file_format)
 
 
 def _listen(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep loading the polled and the watched folder of a landing area, until stopped."""
-    warehouse = create_warehouse(spark, arguments.target)
+    warehouse = create_warehouse(spark, arguments.target, file_format=arguments.file_format)
     polled, watched = (open_landing(spark, arguments.source, load_path) for load_path in (POLLED, WATCHED))
     await_all(
         [
             ingest.schedule(warehouse, polled, arguments.poll_every),
             ingest.watch(warehouse, watched, arguments.watch_every),
+            arrivals.start_sweeper(warehouse, open_landing(spark, arguments.source), arguments.poll_every),
         ]
     )
 
@@ -139,7 +143,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=CONVERTERS[kind])
     else:
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=CONVERTERS[kind], default=parameter.default)
+        option = f"--{parameter.name.replace('_', '-')}"
+        several = "+" if typing.get_origin(parameter.annotation) is Sequence else None
+        command.add_argument(option, type=CONVERTERS[kind], nargs=several, default=parameter.default)
 
 
 def _add_result_options(command: argparse.ArgumentParser) -> None:

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 # The day with key 1 in an imported star, which stores no calendar of its own.
 STANDARD_DAY_ONE = datetime.date(2015, 1, 1)
 
+# The key of a member that is unknown or not in its dimension. A calendar that grows backwards skips it.
+UNKNOWN_KEY = -1
+
 
 def date_key(day: Column | str, day_one: datetime.date | None) -> Column:
-    return F.datediff(day, F.lit(day_one).cast("date")).cast("bigint") + 1
+    count = F.datediff(day, F.lit(day_one).cast("date")).cast("bigint") + 1
+    return count - (count <= UNKNOWN_KEY).cast("int")
 
 
 def key_date(key: str, day_one: datetime.date | None) -> Column:
-    return F.date_add(F.lit(day_one).cast("date"), (F.col(key) - 1).cast("int"))
+    count = F.col(key) + (F.col(key) < UNKNOWN_KEY).cast("int")
+    return F.date_add(F.lit(day_one).cast("date"), (count - 1).cast("int"))

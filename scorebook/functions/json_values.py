@@ -19,7 +19,17 @@ NULL_TOKENS = ("", "null", "\\n")
 OBJECT, ARRAY = "{", "["
 
 _WHITE_SPACE = " \t\r\n"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark builds nested values by recursion, and at about twice this depth it overflows the stack and loses the executor.
+MAX_DEPTH = 2000
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(MAX_DEPTH),
+}
 
 # The key that closes a frame, chosen so that no real text holds it.
 _END = "end_of_frame_9f1c2e7a"
@@ -27,9 +37,14 @@ _END = "end_of_frame_9f1c2e7a"
 # A JSON string that begins with a bracket, written plainly or as an escape.
 _BRACKET_IN_QUOTES = r'"(?:[{\[]|\\u00[57][bB])'
 
-# A JSON text up to its next number with a fraction or an exponent, and that number.
-_BEFORE_DECIMAL = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
-_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# The numbers that a parser would print differently: those with a fraction, an exponent or many digits, and minus zero.
+# The first group is the JSON text up to the next of them, and the second is that number.
+_PLAIN_INTEGER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_FRAGILE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+
+# Begins a string that stands for a number, chosen so that no real text holds it.
+_SEAL = "number_9f1c2e7a:"
 
 
 def as_text(value: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -90,7 +105,17 @@ def parse(text: Column | str) -> Column:
 
 def parse_verbatim(text: Column | str) -> Column:
     """Like :func:`parse`, but decimals become strings, since a variant would shorten 1.10 and 50.0."""
-    return parse(F.regexp_replace(text, rf"\G({_BEFORE_DECIMAL})({_DECIMAL})", '$1"$2"'))
+    return parse(F.regexp_replace(text, _FRAGILE_NUMBER, '$1"$2"'))
+
+
+def seal_numbers(text: Column) -> Column:
+    """The JSON text with marked strings for the numbers that parsing would change; null unless it is UTF-8."""
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _FRAGILE_NUMBER, f'$1"{_SEAL}$2"'))
+
+
+def unseal_numbers(text: Column) -> Column:
+    """A part of a sealed text, with its numbers again as they were written."""
+    return F.when(text.contains(_SEAL), F.regexp_replace(text, f'"{_SEAL}([^"]++)"', "$1")).otherwise(text)
 
 
 def parse_as(text: Column | str, shape: str) -> Column:
@@ -107,21 +132,22 @@ def parse_as(text: Column | str, shape: str) -> Column:
 
     def unframe(frame: Column) -> Column:
         regular = frame["misshapen"].isNull() & frame[_END] & (F.array_size(frame["items"]) == 1)
-        return F.when(regular, F.get(frame["items"], 0)).otherwise(F.try_variant_get(parse(text), "$", shape))
+        return F.when(regular, F.get(frame["items"], 0)).otherwise(F.try_variant_get(parse_verbatim(text), "$", shape))
 
     return _once(framed, unframe)
 
 
-def parse_elements(text: Column) -> Column:
+def parse_elements(text: Column, split: bool = True) -> Column:
     """The elements of a root array, or any other root on its own, as an array of variants.
 
     Null unless the text is exactly one valid JSON value. Each element is a variant of its own, so
-    Spark's size limit for variants applies to documents, not to the files that hold them.
+    Spark's size limit for variants applies to documents, not to the files that hold them. Without
+    ``split``, a root array is one element too.
     """
-    return _elements(text, "variant", _is_closing_variant)
+    return _elements(text, split, "variant", _is_closing_variant)
 
 
-def slice_elements(text: Column, members: Mapping[str, str]) -> Column:
+def slice_elements(text: Column, members: Mapping[str, str], split: bool = True) -> Column:
     """Like :func:`parse_elements`, but each element is a struct with the JSON text of its ``members``.
 
     ``members`` tells for each key whether it holds an ``OBJECT`` or an ``ARRAY``. Nothing is built
@@ -133,14 +159,14 @@ def slice_elements(text: Column, members: Mapping[str, str]) -> Column:
         return reduce(and_, (element[key].startswith(bracket) for key, bracket in members.items()))
 
     shape = f"struct<{', '.join(f'`{key}`:string' for key in (*members, _END))}>"
-    sliced = _elements(text, shape, lambda closing: closing[_END].isNotNull())
+    sliced = _elements(text, split, shape, lambda closing: closing[_END].isNotNull())
     regular = _once(sliced, lambda elements: F.when(F.forall(elements, is_regular), elements))
     # A string loses its quotes when it is sliced out, and could then pass for an object or an array.
     return F.when(~text.rlike(_BRACKET_IN_QUOTES), regular)
 
 
-def _elements(text: Column, shape: str, is_closing: Callable[[Column], Column]) -> Column:
-    is_array = F.btrim(text, F.lit(_WHITE_SPACE)).startswith(ARRAY)
+def _elements(text: Column, split: bool, shape: str, is_closing: Callable[[Column], Column]) -> Column:
+    is_array = F.btrim(text, F.lit(_WHITE_SPACE)).startswith(ARRAY) & F.lit(split)
     end = f',[{{"{_END}":1}}]]'
     opening, closing = F.when(is_array, "[").otherwise("[["), F.when(is_array, end).otherwise(f"]{end}")
     framed = F.from_json(F.concat(opening, text, closing), f"array<array<{shape}>>", _STRICT)

@@ -10,19 +10,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from scorebook.models import forecasts, identity, ratings, styles
-from scorebook.plans import clean, dimensions, facts, load, refresh, star
+from scorebook.plans import clean, corrections, dimensions, facts, formats, load, refresh, rekey, star
 from scorebook.quality import clean as clean_checks
 from scorebook.quality import constraints
 from scorebook.quality import star as star_checks
-from scorebook.reports import landing, lineage, players, raw, scorecards, sketches, squads, teams
+from scorebook.reports import landing, lineage, players, raw, scorecards, sketches, squads, standings, teams
 from scorebook.reports import star as star_reports
 from scorebook.streaming import consumers, ingest, live, scores
 
 JOB_MODULES = (
-    refresh, star, load, clean, dimensions, facts,
+    refresh, star, corrections, rekey, load, formats, clean, dimensions, facts,
     ingest, consumers, live, scores,
     constraints, clean_checks, star_checks,
-    landing, raw, lineage, scorecards, squads, star_reports, players, teams, sketches,
+    landing, raw, lineage, scorecards, squads, star_reports, players, teams, standings, sketches,
     ratings, identity, forecasts, styles,
 )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.graph import components
-from scorebook.operators.joins import lookup, renamed
+from scorebook.operators.joins import lookup, renamed, union_all
 from scorebook.operators.ordered import running_sums
 from scorebook.operators.versions import first_by
 from scorebook.reports.squads import appearances
@@ -49,11 +49,11 @@ def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     - 'team spelling': the team is ``known_as`` under another name, and the player is the same;
     - 'transfer': the career takes over from that of the same name and gender before it;
     - 'club and country': it runs beside that career, at the other level of the game;
-    - 'namesake': it runs beside that career at the same level, or both played on the same day;
+    - 'namesake': it runs beside one of that person's careers at the same level, or shares a day with any;
     - 'first career': nobody of that name and gender played earlier.
 
-    A career is compared only with the one that began before it, so a common name costs no more than
-    a rare one.
+    A career is compared only with the latest one before it: of all, of its level, and of each of its days.
+    That tests it against the whole person so far, while a common name costs no more than a rare one.
     """
     played = materialize(appearances(open_warehouse(spark, folder), "event_date", "gender", "team_type"), "played")
     members = played.groupBy("player_name", "team_name").agg(
@@ -100,29 +100,54 @@ def _persons(played: DataFrame) -> DataFrame:
     )
     careers = running_sums(careers, ["player_name"], ["gender", "debut", "known_as"], career_no=F.lit(1))
     careers = materialize(careers, "careers")
-    place = ["player_name", "career_no"]
-    before = careers.selectExpr("player_name", "career_no + 1 as career_no", "struct(*) as before")
-    compared = lookup(lookup(careers, before, place, "left"), _clashes(played, careers), place, "left")
-    weighed = compared.select(*CAREER, "career_no", _evidence().alias("evidence"))
-    is_new_person = F.col("evidence").isin(FIRST_CAREER, NAMESAKE).cast("int")
-    return running_sums(weighed, ["player_name"], ["career_no"], person_no=is_new_person).drop("career_no")
+    compared = lookup(_with_previous(careers), _rivals(played, careers), ["player_name", "career_no"], "left")
+    weighed = compared.select(*CAREER, "career_no", "rival_no", _evidence().alias("evidence"))
+    is_new_person, person = F.col("evidence").isin(FIRST_CAREER, NAMESAKE).cast("int"), ["player_name", "person_no"]
+    while True:
+        numbered = materialize(running_sums(weighed, ["player_name"], ["career_no"], person_no=is_new_person), "persons")
+        # A person ends before the first of their careers that has a rival among them.
+        starts = numbered.groupBy(*person).agg(F.min("career_no").alias("start"))
+        torn = lookup(numbered, starts, person).where(F.col("rival_no") >= F.col("start"))
+        splits = torn.groupBy(*person).agg(F.min("career_no").alias("split"))
+        if splits.isEmpty():
+            return numbered.drop("career_no", "rival_no")
+        evidence = F.when(F.col("career_no") == F.col("split"), NAMESAKE).otherwise(F.col("evidence"))
+        weighed = lookup(numbered, splits, person, "left").withColumn("evidence", evidence).select(*weighed.columns)
+
+
+def _rivals(played: DataFrame, careers: DataFrame) -> DataFrame:
+    """For each career, the latest earlier one that can't be the same person's, as ``rival_no``.
+
+    A match without a date stands for its own day.
+    """
+    day = F.coalesce(F.col("event_date").cast("string"), F.col(MATCH).cast("string"))
+    days = lookup(played, careers.select(*CAREER, "career_no"), CAREER).select("player_name", "career_no", day.alias("day"))
+    same_day = _with_previous(days.distinct(), "day").dropna(subset="before")
+    same_level = _with_previous(careers.dropna(subset="level"), "level").where(~_is_handover())
+    rivalries = union_all([same_day, same_level]).groupBy("player_name", "career_no")
+    return rivalries.agg(F.max("before.career_no").alias("rival_no"))
 
 
-def _clashes(played: DataFrame, careers: DataFrame) -> DataFrame:
-    """The careers that share a day with the one before. A match without a date stands for its own day."""
-    day = F.coalesce(F.col("event_date").cast("string"), F.col(MATCH).cast("string"))
-    numbered = lookup(played, careers.select(*CAREER, "career_no"), CAREER)
-    days = numbered.select("player_name", "career_no", day.alias("day"))
-    shared = days.intersect(days.withColumn("career_no", F.col("career_no") + 1))
-    return shared.select("player_name", "career_no", F.lit(True).alias("clashed")).distinct()
+def _with_previous(rows: DataFrame, *alike: str) -> DataFrame:
+    """Add, as ``before``, the row of the name's latest earlier career that agrees in the columns ``alike``."""
+    keys = ["player_name", *alike]
+    if alike:
+        rows = running_sums(rows, keys, ["career_no"], turn=F.lit(1))
+    else:
+        rows = rows.withColumn("turn", F.col("career_no"))
+    return lookup(rows, rows.selectExpr(*keys, "turn + 1 as turn", "struct(*) as before"), [*keys, "turn"], "left")
 
 
-def _evidence() -> Column:
+def _is_handover() -> Column:
     overlap, span = F.datediff("before.farewell", "debut"), F.datediff("farewell", "before.debut")
+    return (F.col("farewell") >= F.col("before.farewell")) & (overlap <= HANDOVER_SHARE * span)
+
+
+def _evidence() -> Column:
     return (
         F.when(F.col("before").isNull() | ~F.col("gender").eqNullSafe(F.col("before.gender")), FIRST_CAREER)
-        .when(F.col("clashed"), NAMESAKE)
-        .when((F.col("farewell") >= F.col("before.farewell")) & (overlap <= HANDOVER_SHARE * span), "transfer")
+        .when(F.col("rival_no") == F.col("before.career_no"), NAMESAKE)
+        .when(_is_handover(), "transfer")
         .when(F.col("level") != F.col("before.level"), "club and country")
         .otherwise(NAMESAKE)
     )

@@ -1,16 +1,10 @@
-"""Batting styles: k-means over how often batters score nothing, four or six.
+"""Batting styles: k-means over how often batters score nothing, four or six."""
 
-Spark counts the batters into a grid of fixed size, on which many starts can be tried at no cost, and
-then refines the best start on the batters themselves. Nothing depends on how the rows are partitioned,
-so the same data always gives the same styles.
-"""
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.arrays import array_literal, sum_over
 from scorebook.functions.cricket import is_faced
+from scorebook.operators.clustering import k_means, nearest
 from scorebook.schemas import DELIVERY_FACT
 from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
@@ -19,10 +13,6 @@ STYLES = 4
 MIN_BALLS = 60
 SHARES = {"dot_share": 0, "four_share": 4, "six_share": 6}
 
-# Cells are a fifth of a standard deviation wide and reach four each way: at most 41^3 of them.
-CELLS_PER_DEVIATION, GRID_REACH = 5, 20
-STARTS, GRID_PASSES, REFINING_PASSES = 24, 40, 3
-
 
 def batter_styles(spark: SparkSession, folder: str) -> DataFrame:
     """Group the batters with enough balls into four styles, numbered by how often they hit a six."""
@@ -33,26 +23,12 @@ def batter_styles(spark: SparkSession, folder: str) -> DataFrame:
         "batters",
     )
     points = batters.withColumn("point", _standardised(batters))
-    cell = F.transform(
-        "point", lambda z: F.greatest(F.least(F.round(z * CELLS_PER_DEVIATION), F.lit(GRID_REACH)), F.lit(-GRID_REACH))
-    )
-    _, sizes, cells = _group_means(points, cell)
-    if not len(cells):
+    distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")), "points")
+    centres = k_means(distinct, STYLES, len(SHARES))
+    if not centres:
         return batters.withColumn("style", F.lit(1))
-
-    centres = _best_start(cells, sizes)
-    groups, _, means = _group_means(points, _nearest(centres))
-    for _ in range(REFINING_PASSES):
-        moved, _, moved_means = _group_means(points, _nearest(means))
-        if len(moved) < len(groups):
-            break
-        settled = np.array_equal(means, moved_means)
-        centres, groups, means = means, moved, moved_means
-        if settled:
-            break
-
-    by_six_share = [groups[index] for index in np.lexsort(means.T)]
-    style = F.array_position(F.lit(by_six_share), _nearest(centres)).cast("int")
+    by_six_share = sorted(range(1, len(centres) + 1), key=lambda place: centres[place - 1][::-1])
+    style = F.array_position(F.lit(by_six_share), nearest(centres)).cast("int")
     return points.select(*batters.columns, style.alias("style"))
 
 
@@ -64,43 +40,3 @@ def _standardised(batters: DataFrame) -> Column:
             for name, (mean, deviation) in zip(SHARES, moments)
         )
     )
-
-
-def _group_means(points: DataFrame, group: Column) -> tuple[list, np.ndarray, np.ndarray]:
-    """The label, size and mean of each of a bounded number of groups."""
-    means = F.array(*(F.round(F.avg(F.get("point", axis)), 9) for axis in range(len(SHARES))))
-    rows = sorted(points.groupBy(group.alias("label")).agg(F.count("*"), means).collect())
-    return [row[0] for row in rows], np.array([row[1] for row in rows]), np.array([row[2] for row in rows])
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: Column) -> Column:
-        gaps = F.zip_with("point", centre, lambda own, theirs: own - theirs)
-        return sum_over(gaps, lambda gap: gap * gap, "double")
-
-    distances = F.transform(array_literal(centres.tolist(), "array<double>"), distance)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _best_start(cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The best centres that weighted k-means finds on the grid, from several k-means++ starts."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = cells[[random.choice(len(cells), p=sizes / sizes.sum())]]
-        while len(centres) < min(STYLES, len(cells)):
-            pull = sizes * distances(centres).min(axis=1)
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        for _ in range(GRID_PASSES):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * sizes
-            if not members.sum(axis=1).all():
-                break
-            centres, before = members @ cells / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    return min((attempt() for _ in range(STARTS)), key=lambda centres: sizes @ distances(centres).min(axis=1))

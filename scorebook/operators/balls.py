@@ -22,7 +22,12 @@ RUNS = ("runs", "extras", "total")
 
 
 def balls_and_wickets(deliveries: DataFrame, *apart: str) -> DataFrame:
-    """One row per ball of each match's first document, and one more per player ``dismissed`` on it.
+    """The rows of each match's first document, :func:`once_per_ball`."""
+    return once_per_ball(first_document_rows(deliveries), *apart)
+
+
+def once_per_ball(rows: DataFrame, *apart: str) -> DataFrame:
+    """For the delivery rows of one document per match: a row per ball, and one more per player ``dismissed`` on it.
 
     Only the ball's own row has its names and runs, so the rows can simply be summed. Rows that differ
     in a column of ``apart`` stay apart. Figures that the caller doesn't use are pruned from the plan.
@@ -37,8 +42,7 @@ def balls_and_wickets(deliveries: DataFrame, *apart: str) -> DataFrame:
     }
     ball_and_wicket = F.when(F.col("player_out").isNotNull(), F.array(F.lit(None), "player_out"))
     return (
-        first_document_rows(deliveries)
-        .withColumn("dismissed", F.explode_outer(ball_and_wicket))
+        rows.withColumn("dismissed", F.explode_outer(ball_and_wicket))
         .groupBy(*BALL, *apart, "dismissed")
         .agg(
             *(F.when(is_ball(), figure).alias(name) for name, figure in figures.items()),

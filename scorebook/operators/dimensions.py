@@ -1,12 +1,14 @@
 """The members of the six dimensions, and their surrogate keys."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import date_key
 from scorebook.functions.cricket import NOT_AVAILABLE
+from scorebook.functions.json_values import NULL_TOKENS
 from scorebook.operators.flatten import officials
 from scorebook.operators.joins import lookup, renamed
 from scorebook.operators.ordered import number_rows
@@ -39,9 +41,9 @@ def match_referees(headers: DataFrame) -> DataFrame:
     return _members(renamed(headers, referee_name="match_referee"))
 
 
-def all_officials(raw: DataFrame) -> DataFrame:
+def all_officials(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Referees and umpires of every kind share the referee dimension."""
-    return _members(renamed(officials(raw), referee_name="official_name"))
+    return _members(renamed(officials(raw, null_tokens), referee_name="official_name"))
 
 
 def players(squads: DataFrame, team_dim: DataFrame) -> DataFrame:
@@ -88,5 +90,10 @@ def exact_members(members: DataFrame, stored: DataFrame, spec: TableSpec) -> Dat
     return kept.unionByName(new_members(members, stored, spec), allowMissingColumns=True)
 
 
+def with_old_keys(members: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """``members`` with the key that each has in the ``stored`` dimension, if any, as ``old_id``."""
+    return lookup(members, stored.select(*spec.natural_key, F.col(*spec.key).alias("old_id")), spec.natural_key, "left")
+
+
 def _members(names: DataFrame) -> DataFrame:
     return names.dropna().distinct()

@@ -1,73 +1,69 @@
-"""From landed files to documents: splitting, screening and choosing what to load."""
+"""From landed files to documents: splitting and screening."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.json_values import ARRAY, OBJECT, is_object, length_at, parse_elements, slice_elements
-from scorebook.operators.versions import first_by
-from scorebook.schemas import RAW, REJECTS
+from scorebook.functions.json_values import (
+    ARRAY,
+    OBJECT,
+    is_object,
+    length_at,
+    parse_elements,
+    seal_numbers,
+    slice_elements,
+    unseal_numbers,
+)
 
 # What a loadable document holds at its root.
 ROOT_KEYS = {"meta": OBJECT, "info": OBJECT, "innings": ARRAY}
 
-MALFORMED = "malformed"
+# The reasons to refuse a whole file.
+MALFORMED, OVERSIZED = "malformed", "oversized"
 
+# What tells one landed file from another.
+FILE = ("file_name", "modified_ts", "content_key")
 
-def content_key() -> Column:
-    """What identifies a file's content under any name: the SHA-256 of its bytes."""
-    return F.sha2("file_text", 256)
 
+def with_content_key(files: DataFrame) -> DataFrame:
+    """Add what identifies a file's content under any name: the SHA-256 of its bytes, if they could be read."""
+    return files.withColumn("content_key", F.sha2("file_text", 256))
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per document, as the variant ``document`` at position ``row_number`` of its file.
+
+def split_files(files: DataFrame, split_root_array: bool = True) -> DataFrame:
+    """One row per document of keyed ``files``, as the variant ``document`` at position ``row_number`` of its file.
 
     A root array gives a document per element. A file that isn't exactly one JSON value gives none.
     """
-    return _per_document(files, parse_elements(F.col("file_text")))
+    return _per_document(files, parse_elements(F.col("file_text"), split_root_array))
 
 
-def screen_documents(files: DataFrame) -> DataFrame:
-    """Every document with the ``reason`` to refuse it, if any, and its three root values as JSON text.
+def screen_documents(files: DataFrame, split_root_array: bool = True) -> DataFrame:
+    """A raw row for every document of keyed ``files``. A refused one has its ``reason`` and no root values.
 
-    A file that isn't exactly one JSON value gives a single row with ``row_number`` 0. Only files
-    with a flaw are parsed in full, to find out what the flaw is.
+    A file that isn't exactly one JSON value gives a single row with the number 0. Only files with a
+    flaw are parsed in full, to find out what the flaw is. Either way, numbers stay as they were written.
     """
     text = F.col("file_text")
+    sliced = slice_elements(text, ROOT_KEYS, split_root_array)
     documents = F.coalesce(
-        F.transform(slice_elements(text, ROOT_KEYS), lambda sound: _verdict(None, [sound[key] for key in ROOT_KEYS])),
-        F.transform(parse_elements(text), _examine),
+        F.transform(sliced, lambda sound: _verdict(None, [sound[key] for key in ROOT_KEYS])),
+        F.transform(parse_elements(text, split_root_array), _examine),
         F.array(_verdict(MALFORMED, [F.lit(None)] * len(ROOT_KEYS))),
     )
-    screened = _per_document(files, documents).select("*", "document.*").drop("document")
-    return screened.withColumn("row_number", F.when(F.col("reason") == MALFORMED, 0).otherwise(F.col("row_number")))
-
-
-def refused(screened: DataFrame) -> DataFrame:
-    """The rows for the quarantine table."""
-    return screened.where(F.col("reason").isNotNull()).select(*REJECTS.columns)
-
-
-def loadable(screened: DataFrame) -> DataFrame:
-    """The sound documents as raw rows, copies of one content included."""
-    return screened.where(F.col("reason").isNull()).select(
+    reason = F.col("document.reason")
+    return _per_document(files.withColumn("file_text", seal_numbers(text)), documents).select(
         F.col("file_name").alias("stg_file_name"),
-        F.col("row_number").alias("stg_file_row_number"),
+        F.when(reason == MALFORMED, 0).otherwise(F.col("row_number")).alias("stg_file_row_number"),
         F.col("content_key").alias("stg_file_hashkey"),
         F.col("modified_ts").alias("stg_modified_ts"),
-        *ROOT_KEYS,
+        *(F.when(reason.isNull(), unseal_numbers(F.col("document")[key])).alias(key) for key in ROOT_KEYS),
+        reason,
     )
 
 
-def without_copies(raw: DataFrame) -> DataFrame:
-    """Of files with equal content, keep the documents of the one that came first."""
-    position = ["stg_file_hashkey", "stg_file_row_number"]
-    return first_by(raw, position, ["stg_modified_ts", "stg_file_name"]).select(*RAW.columns)
-
-
 def _per_document(files: DataFrame, documents: Column) -> DataFrame:
     return (
-        files.withColumn("content_key", content_key())
-        .select("file_name", "modified_ts", "content_key", F.posexplode(documents).alias("index", "document"))
+        files.select(*FILE, F.posexplode(documents).alias("index", "document"))
         .withColumn("row_number", F.col("index") + 1)
         .drop("index")
     )

@@ -8,6 +8,7 @@ LINEAGE = "stg_file_name, stg_file_row_number, stg_file_hashkey, stg_modified_ts
 LOAD_ORDER = "stg_modified_ts, stg_file_name, stg_file_row_number, stg_file_hashkey"
 BALL = "match_type_number, innings_no, over_no, delivery_no"
 BOWLER_WICKETS = "('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket')"
+NULL_TOKENS = r"('', 'null', '\n')"
 MATCH_DAY = "(DATE '2015-01-01' + (date_id - 1)::INT)"
 
 
@@ -16,7 +17,8 @@ def valid(column: str) -> str:
 
 
 def text(value: str, path: str) -> str:
-    return rf"nullif(nullif(nullif(json_extract_string({value}, '${path}'), ''), 'null'), '\n')"
+    found = f"json_extract_string({value}, '${path}')"
+    return f"(CASE WHEN {found} NOT IN {NULL_TOKENS} THEN {found} END)"
 
 
 def integer(value: str, path: str, kind: str = "BIGINT") -> str:

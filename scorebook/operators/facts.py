@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.calendar import date_key, key_date
+from scorebook.functions.calendar import UNKNOWN_KEY, date_key, key_date
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_AVAILABLE, NOTHING
 from scorebook.operators.joins import lookup, renamed
 from scorebook.operators.repeats import suspect_matches, without_repeats
-from scorebook.operators.versions import first_documents, rows_of_documents
+from scorebook.operators.versions import first_by, first_documents, rows_of_documents
 from scorebook.schemas import LINEAGE, MATCH, MATCH_FACT, SIDE_COLUMN_DIGITS
 from scorebook.sources.scratch import materialize
 
-# The key of a member that is unknown or not in its dimension.
-UNKNOWN_KEY = -1
+# With more players of one name than this, a ball can become tens of thousands of rows.
+CROWDED_NAME = 32
 
 # The match fact states this for every match, whatever its format.
 TOTAL_OVERS = 50
@@ -85,11 +85,12 @@ def team_tallies(deliveries: DataFrame) -> DataFrame:
 def match_summaries(headers: DataFrame, tallies: DataFrame) -> DataFrame:
     """``headers``, one per match, with both sides' measures from the ``tallies`` of their own document.
 
-    A header whose document has no deliveries drops out. A document that was loaded again, and so has
-    its tallies twice, counts once.
+    A header whose document has no deliveries drops out. Of several tallies of one side, that of the most
+    rows counts.
     """
     measures = _measures_of("a", "first_team") | _measures_of("b", "second_team")
-    per_match = rows_of_documents(tallies, headers).distinct().groupBy(*headers.columns)
+    own = rows_of_documents(tallies, headers).withColumn("fewer", -F.col("bowls_played"))
+    per_match = first_by(own, [MATCH, "team_name"], ["fewer"]).groupBy(*headers.columns)
     return per_match.agg(*(measures[name].alias(name) for name in SIDE_COLUMN_DIGITS))
 
 
@@ -124,11 +125,18 @@ def key_deliveries(rows: DataFrame, teams: DataFrame, players: DataFrame) -> Dat
     """Delivery fact rows for distinct delivery ``rows``, finding players by their name alone.
 
     Namesakes multiply a row and an unknown name drops it; :func:`key_deliveries_by_squad` does neither.
+    The names stay beside the keys, with each player's team as ``bowler_team`` and so on if ``players`` has it.
     """
-    keyed = lookup(rows, teams, ["team_name"])
+    is_crowded = not players.groupBy("player_name").count().where(F.col("count") > CROWDED_NAME).isEmpty()
+    keyed, names = lookup(rows, teams, ["team_name"]), ["team_name"]
     for role in PLAYER_ROLES:
-        keyed = lookup(keyed, renamed(players, **{role: "player_name", f"{role}_id": "player_id"}), [role])
-    return keyed.select(*_delivery_keys(), *_delivery_measures())
+        if is_crowded:
+            # Spark sizes a task by what it reads, and can't see how much a join will make of that.
+            keyed = keyed.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism)
+        named = {role: "player_name"} | ({f"{role}_team": "team_name"} if "team_name" in players.columns else {})
+        keyed = lookup(keyed, renamed(players, **named, **{f"{role}_id": "player_id"}), [role])
+        names += named
+    return keyed.select(*_delivery_keys(), *_delivery_measures(), *names)
 
 
 def key_deliveries_by_squad(

@@ -2,13 +2,17 @@
 
 Every function maps rows to rows, so none needs a shuffle and all work on streams. None drops a row
 for a missing value; that is left to the not-null rules of the table that the rows are written to.
+``null_tokens`` are the strings that the feed writes for a missing value.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import NOT_AVAILABLE
-from scorebook.functions.json_values import as_text, date_at, integer_at, parse_as, parse_verbatim, text_at
+from scorebook.functions.json_values import NULL_TOKENS, as_text, date_at, integer_at, parse_as, parse_verbatim, text_at
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN
 
 # Scalars are read as text and converted afterwards, because the files quote some of their numbers.
@@ -37,8 +41,12 @@ def with_info(raw: DataFrame) -> DataFrame:
     return raw.withColumn("info", parse_verbatim("info")).withColumn(MATCH, integer_at(F.col("info"), f"$.{MATCH}"))
 
 
-def info_text(path: str) -> Column:
-    return text_at(F.col("info"), f"$.{path}")
+def info_text(path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    return text_at(F.col("info"), f"$.{path}", null_tokens)
+
+
+def revision() -> Column:
+    return integer_at(parse_verbatim("meta"), "$.revision")
 
 
 def event_date() -> Column:
@@ -46,28 +54,29 @@ def event_date() -> Column:
     return date_at(F.col("info"), "$.dates[0]")
 
 
-def winner() -> Column:
-    return F.coalesce(info_text("outcome.winner"), F.lit(NOT_AVAILABLE))
+def winner(null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    return F.coalesce(info_text("outcome.winner", null_tokens), F.lit(NOT_AVAILABLE))
 
 
-def match_headers(raw: DataFrame) -> DataFrame:
+def match_headers(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One typed header per raw row."""
-    outcome = info_text("outcome.result")
-    result = F.when(info_text("outcome.winner").isNotNull(), DECIDED)
+    text = partial(info_text, null_tokens=null_tokens)
+    outcome = text("outcome.result")
+    result = F.when(text("outcome.winner").isNotNull(), DECIDED)
     for wording, label in RESULT_LABELS.items():
         result = result.when(outcome == wording, label)
     same_named = ("match_type", "season", "team_type", "overs", "city", "venue", "gender")
-    columns = {name: info_text(name) for name in same_named} | {
-        "event_name": info_text("event.name"),
-        "match_stage": F.coalesce(info_text("event.match_number"), info_text("event.stage"), F.lit(NOT_AVAILABLE)),
+    columns = {name: text(name) for name in same_named} | {
+        "event_name": text("event.name"),
+        "match_stage": F.coalesce(text("event.match_number"), text("event.stage"), F.lit(NOT_AVAILABLE)),
         "event_date": event_date(),
-        "first_team": info_text("teams[0]"),
-        "second_team": info_text("teams[1]"),
+        "first_team": text("teams[0]"),
+        "second_team": text("teams[1]"),
         "match_result": result.otherwise(outcome),
-        "winner": winner(),
-        "toss_winner": info_text("toss.winner"),
-        "toss_decision": F.initcap(info_text("toss.decision")),
-        "match_referee": info_text("officials.match_referees[0]"),
+        "winner": winner(null_tokens),
+        "toss_winner": text("toss.winner"),
+        "toss_decision": F.initcap(text("toss.decision")),
+        "match_referee": text("officials.match_referees[0]"),
     }
     date_parts = {
         "event_year": F.year("event_date"),
@@ -77,21 +86,21 @@ def match_headers(raw: DataFrame) -> DataFrame:
     return with_info(raw).withColumns(columns).withColumns(date_parts).select(*MATCH_CLEAN.columns)
 
 
-def squad_entries(raw: DataFrame) -> DataFrame:
+def squad_entries(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per name on each team's list; ``country`` is the team."""
     squads = F.try_variant_get("info", "$.players", "map<string,array<string>>")
     return (
         with_info(raw)
         .select(MATCH, *LINEAGE, F.explode(squads).alias("country", "names"))
         .select(MATCH, *LINEAGE, "country", F.explode("names").alias("name"))
-        .select(MATCH, "country", as_text(F.col("name")).alias("player_name"), *LINEAGE)
+        .select(MATCH, "country", as_text(F.col("name"), null_tokens).alias("player_name"), *LINEAGE)
     )
 
 
-def officials(raw: DataFrame) -> DataFrame:
+def officials(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per named official of each raw row, with their role and the match's number and date."""
     places = [
-        F.struct(info_text(f"officials.{place}").alias("official_name"), F.lit(role).alias("role"))
+        F.struct(info_text(f"officials.{place}", null_tokens).alias("official_name"), F.lit(role).alias("role"))
         for place, role in OFFICIAL_ROLES.items()
     ]
     named = with_info(raw).select(MATCH, event_date().alias("event_date"), F.inline(F.array(*places)))
@@ -104,7 +113,7 @@ def parsed_innings(ball_shape: str) -> Column:
     return parse_as("innings", f"array<struct<team:string, overs:array<{over}>>>")
 
 
-def innings(raw: DataFrame, ball_shape: str = BALL_SHAPE) -> DataFrame:
+def innings(raw: DataFrame, ball_shape: str = BALL_SHAPE, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per innings, with its list of ``overs``."""
     return (
         with_info(raw)
@@ -113,16 +122,16 @@ def innings(raw: DataFrame, ball_shape: str = BALL_SHAPE) -> DataFrame:
             MATCH,
             *LINEAGE,
             (F.col("index") + 1).alias("innings_no"),
-            as_text(F.col("item.team")).alias("team_name"),
+            as_text(F.col("item.team"), null_tokens).alias("team_name"),
             "item.overs",
         )
     )
 
 
-def overs(raw: DataFrame, ball_shape: str = BALL_SHAPE) -> DataFrame:
+def overs(raw: DataFrame, ball_shape: str = BALL_SHAPE, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per over, with its list of ``deliveries``. Files count overs from 0, tables from 1."""
     return (
-        innings(raw, ball_shape)
+        innings(raw, ball_shape, null_tokens)
         .select("*", F.posexplode("overs").alias("index", "item"))
         .withColumns(
             {
@@ -135,13 +144,13 @@ def overs(raw: DataFrame, ball_shape: str = BALL_SHAPE) -> DataFrame:
     )
 
 
-def balls_with_extras(raw: DataFrame) -> DataFrame:
+def balls_with_extras(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per ball and type of extra, or a single row for a ball without extras."""
     ball = F.col("ball")
-    names = {name: as_text(ball[name]) for name in ("bowler", "batter", "non_striker")}
+    names = {name: as_text(ball[name], null_tokens) for name in ("bowler", "batter", "non_striker")}
     scored = {"runs": "batter", "extras": "extras", "total": "total"}
     return (
-        overs(raw)
+        overs(raw, BALL_SHAPE, null_tokens)
         .select("*", F.posexplode("deliveries").alias("index", "ball"))
         .withColumns(
             names
@@ -154,17 +163,17 @@ def balls_with_extras(raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_rows(raw: DataFrame) -> DataFrame:
+def delivery_rows(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per ball, type of extra and wicket: two extras and two wickets make four rows."""
     fielders = F.col("wicket.fielders")
     return (
-        balls_with_extras(raw)
+        balls_with_extras(raw, null_tokens)
         .select("*", F.explode_outer("wickets").alias("wicket"))
         .withColumns(
             {
-                "player_out": as_text(F.col("wicket.player_out")),
-                "player_out_kind": as_text(F.col("wicket.kind")),
-                "player_out_fielders": F.when(text_at(fielders, "$").isNotNull(), F.to_json(fielders)),
+                "player_out": as_text(F.col("wicket.player_out"), null_tokens),
+                "player_out_kind": as_text(F.col("wicket.kind"), null_tokens),
+                "player_out_fielders": F.when(text_at(fielders, "$", null_tokens).isNotNull(), F.to_json(fielders)),
             }
         )
         .select(*DELIVERY_CLEAN.columns)

@@ -5,7 +5,7 @@ shuffles every column of every row. So the matches in question are found first,
 per over, and only their rows are compared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
@@ -13,17 +13,13 @@ from scorebook.operators.versions import first_document_rows
 from scorebook.schemas import LINEAGE, MATCH
 from scorebook.sources.scratch import materialize
 
+_OVER_AND_EXTRA = ("innings_no", "over_no", "extra_type")
 
-def suspect_matches(deliveries: DataFrame) -> DataFrame:
-    """The numbers of all matches that have identical rows, and of hardly any others.
 
-    Each row sets one bit in a mask of its over and type of extra, by the number of its ball and by
-    which batter was out. Identical rows set the same bit, which leaves fewer bits than rows.
-    """
-    bit = F.expr("shiftleft(if(player_out = non_striker, shiftleft(1L, 32), 1L), delivery_no)")
-    overs = deliveries.groupBy(MATCH, F.xxhash64(*LINEAGE, "innings_no", "over_no", "extra_type"))
-    crowded = overs.agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("is_crowded")).where("is_crowded")
-    return materialize(crowded.select(MATCH).distinct(), "suspects")
+def suspect_matches(deliveries: DataFrame) -> DataFrame:
+    """The numbers of all matches that have identical rows, and of hardly any others."""
+    overs = deliveries.groupBy(MATCH, F.xxhash64(*LINEAGE, *_OVER_AND_EXTRA)).agg(_is_crowded().alias("is_crowded"))
+    return materialize(overs.where("is_crowded").select(MATCH).distinct(), "suspects")
 
 
 def without_repeats(rows: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -33,5 +29,25 @@ def without_repeats(rows: DataFrame, suspects: DataFrame) -> DataFrame:
 
 
 def distinct_first_rows(deliveries: DataFrame) -> DataFrame:
-    """The distinct rows of each match's first document."""
-    return without_repeats(first_document_rows(deliveries), suspect_matches(deliveries))
+    """The distinct rows of each match's first document.
+
+    One narrow pass finds the matches with several documents or with repeats. The rows of all others
+    pass as they are.
+    """
+    document = F.xxhash64(*LINEAGE).alias("document")
+    overs = deliveries.groupBy(MATCH, document, F.xxhash64(*_OVER_AND_EXTRA)).agg(_is_crowded().alias("is_crowded"))
+    is_irregular = F.bool_or("is_crowded") | (F.min("document") != F.max("document"))
+    matches = overs.groupBy(MATCH).agg(is_irregular.alias("is_irregular"))
+    irregular = materialize(matches.where("is_irregular").select(MATCH), "irregular")
+    compared = materialize(lookup(deliveries, irregular, [MATCH], "left_semi").distinct(), "compared")
+    return lookup(deliveries, irregular, [MATCH], "left_anti").unionByName(first_document_rows(compared))
+
+
+def _is_crowded() -> Column:
+    """Whether the rows of one over and type of extra can hold identical ones.
+
+    Each row sets one bit in a mask, by the number of its ball and by which batter was out. Identical
+    rows set the same bit, which leaves fewer bits than rows.
+    """
+    bit = F.expr("shiftleft(if(player_out = non_striker, shiftleft(1L, 32), 1L), delivery_no)")
+    return F.count("*") > F.bit_count(F.bit_or(bit))

@@ -24,7 +24,8 @@ def rebuild_clean(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """Replace one clean table. Rows that break its not-null rules are set aside with it."""
     raw = warehouse.table(RAW)
     version = raw.version()
-    return warehouse.table(spec).replace(TRANSFORMS[spec](raw.read(version)), {REBUILT_THROUGH: version.last})
+    rows = TRANSFORMS[spec](raw.read(version), warehouse.null_tokens)
+    return warehouse.table(spec).replace(rows, {REBUILT_THROUGH: version.last})
 
 
 def match_clean(spark: SparkSession, folder: str) -> DataFrame:

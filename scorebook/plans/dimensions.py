@@ -1,6 +1,7 @@
 """Building each dimension whole, or adding only its new members.
 
-Either way a member that is already stored keeps its key, so the facts stay valid. The jobs that
+A stored member keeps its key, except when the teams or the calendar are built whole: these are then numbered
+from 1 again, and the tables that refer to them are re-keyed. Either way the facts stay valid. The jobs that
 build a dimension whole do not import one from a folder of plain tables; they start it empty.
 """
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions
 from scorebook.operators.joins import lookup, renamed
+from scorebook.operators.ordered import number_rows
+from scorebook.plans.rekey import DEPENDENTS, with_dependents, with_moved_days
 from scorebook.schemas import (
     DATE_DIM,
     MATCH_CLEAN,
@@ -23,6 +26,7 @@ from scorebook.schemas import (
     VENUE_DIM,
     TableSpec,
 )
+from scorebook.session import in_parallel
 from scorebook.sources.warehouse import BELOW_STAR, Warehouse, open_warehouse
 
 
@@ -47,6 +51,29 @@ def add_days(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     return warehouse.table(DATE_DIM).extend(missing_days)
 
 
+def add_header_members(warehouse: Warehouse, headers: DataFrame) -> None:
+    """Add the days, teams, grounds, formats and referees of ``headers``, side by side."""
+    in_parallel(
+        warehouse.spark,
+        lambda: add_days(warehouse, headers),
+        lambda: add_members(warehouse, TEAM_DIM, dimensions.teams(headers)),
+        lambda: add_members(warehouse, VENUE_DIM, dimensions.venues(headers)),
+        lambda: add_members(warehouse, MATCH_TYPE_DIM, dimensions.match_types(headers)),
+        lambda: add_members(warehouse, REFEREE_DIM, dimensions.match_referees(headers)),
+    )
+
+
+def rebuild_teams(warehouse: Warehouse) -> DataFrame:
+    """Make the team dimension hold exactly the teams of the headers, numbered in name order, and return it."""
+    seen, table = warehouse.versions(TEAM_DIM, *DEPENDENTS), warehouse.table(TEAM_DIM)
+    teams = number_rows(dimensions.teams(warehouse.read(MATCH_CLEAN)), TEAM_DIM.natural_key, "team_id")
+    if not table.exists() or table.read().subtract(teams.select(*TEAM_DIM.columns)).isEmpty():
+        return table.replace(teams, seen=seen[TEAM_DIM])
+    teams = dimensions.with_old_keys(teams, table.read(), TEAM_DIM)
+    warehouse.replace_together(with_dependents(warehouse, {TEAM_DIM: teams}), seen)
+    return table.read()
+
+
 def date_dim(
     spark: SparkSession, folder: str, first: datetime.date | None = None, last: datetime.date | None = None
 ) -> DataFrame:
@@ -54,20 +81,22 @@ def date_dim(
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
     given = {end: F.lit(day) for end, day in {"first": first, "last": last}.items() if day}
     span = dimensions.date_range(warehouse.read(MATCH_CLEAN), "event_date").withColumns(given)
-    return warehouse.table(DATE_DIM).replace(dimensions.calendar(span, warehouse.day_one()))
+    seen, days, old_day_one = warehouse.versions(DATE_DIM, *DEPENDENTS), dimensions.calendar(span), warehouse.day_one()
+    if old_day_one and (day_one := span.first()["first"]) not in (None, old_day_one):
+        warehouse.replace_together({DATE_DIM: days} | with_moved_days(warehouse, old_day_one, day_one), seen)
+        return warehouse.read(DATE_DIM)
+    return warehouse.table(DATE_DIM).replace(days, seen=seen[DATE_DIM])
 
 
 def team_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the team dimension with the teams of the match headers, keyed in name order."""
-    warehouse = open_warehouse(spark, folder, BELOW_STAR)
-    return replace_members(warehouse, TEAM_DIM, dimensions.teams(warehouse.read(MATCH_CLEAN)))
+    return rebuild_teams(open_warehouse(spark, folder, BELOW_STAR))
 
 
 def player_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the player dimension with one member per team and name; list them with their team."""
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
-    add_members(warehouse, TEAM_DIM, dimensions.teams(warehouse.read(MATCH_CLEAN)))
-    teams = warehouse.read(TEAM_DIM)
+    teams = rebuild_teams(warehouse)
     players = replace_members(warehouse, PLAYER_DIM, dimensions.players(warehouse.read(PLAYER_CLEAN), teams))
     return lookup(players, teams, ["team_id"]).select("player_id", "team_id", "team_name", "player_name")
 
@@ -88,7 +117,7 @@ def match_type_dim(spark: SparkSession, folder: str) -> DataFrame:
 def referee_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the dimension of officials with the referees and umpires of the raw documents."""
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
-    return replace_members(warehouse, REFEREE_DIM, dimensions.all_officials(warehouse.read(RAW)))
+    return replace_members(warehouse, REFEREE_DIM, dimensions.all_officials(warehouse.read(RAW), warehouse.null_tokens))
 
 
 def team_dim_increment(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,4 +143,4 @@ def venue_dim_increment(spark: SparkSession, folder: str) -> DataFrame:
 def referee_dim_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Add the officials of the raw documents that the dimension lacks, and list them."""
     warehouse = open_warehouse(spark, folder)
-    return add_members(warehouse, REFEREE_DIM, dimensions.all_officials(warehouse.read(RAW)))
+    return add_members(warehouse, REFEREE_DIM, dimensions.all_officials(warehouse.read(RAW), warehouse.null_tokens))

@@ -186,3 +186,88 @@ balls AS (
         AND bowler = w.player_name AND batter = b.player_name AND non_striker = n.player_name
     GROUP BY ALL)
 SELECT {OVERVIEW_COLUMNS} FROM matches LEFT JOIN balls USING (match_type_number)"""
+
+
+def _under_format(name: str, null_tokens: str, loadable_files: str) -> str:
+    def rows_in(table: str) -> str:
+        return f"(SELECT count(*) FROM {table} WHERE ({LINEAGE}) = raw.lineage)"
+
+    return f"""(WITH raw AS MATERIALIZED (SELECT *, ({LINEAGE}) AS lineage FROM {sql.loaded(loadable_files)}),
+        squads AS MATERIALIZED {sql.squads("raw")}, balls AS MATERIALIZED {sql.deliveries("raw")}
+        SELECT '{name}' AS format_name, stg_file_name, stg_file_row_number,
+            {sql.text("meta", ".created")} AS created_text, {sql.text("info", ".dates[0]")} AS date_text,
+            match_type_number, match_stage, city, match_result, winner, match_referee,
+            {rows_in("squads")} AS player_rows, {rows_in("balls")} AS delivery_rows
+        FROM raw JOIN {sql.headers("raw")} USING ({LINEAGE}))""".replace(sql.NULL_TOKENS, null_tokens)
+
+
+FILE_FORMAT_LOAD = f"""{_under_format("standard", sql.NULL_TOKENS, "true")} UNION ALL
+{_under_format("custom", "('N/A', 'n/a', 'TBC', 'unknown')", f"json_type({sql.valid('file_text')}) = 'OBJECT'")}"""
+
+STAR_CORRECTION = f"""
+WITH loaded AS (
+    SELECT match_id, coalesce(revision, 1) AS revision
+    FROM (SELECT match_id FROM stored_match_facts UNION SELECT match_id FROM stored_delivery_facts)
+        LEFT JOIN stored_revisions USING (match_id)),
+latest AS (
+    SELECT *, {sql.integer("meta", ".revision")} AS new_revision FROM {sql.parsed("match_corrections")}
+    QUALIFY row_number() OVER (
+        PARTITION BY match_type_number ORDER BY new_revision DESC NULLS LAST, ({sql.LOAD_ORDER}) DESC) = 1),
+applied AS MATERIALIZED (FROM latest JOIN loaded ON match_id = match_type_number AND new_revision > revision),
+headers AS MATERIALIZED {sql.headers("applied")},
+clean_balls AS MATERIALIZED (SELECT DISTINCT * FROM {sql.deliveries("applied")}),
+teams AS (SELECT team_name FROM stored_teams UNION FROM {sql.team_names("headers")}),
+players AS (
+    SELECT coalesce(team_name, 'key ' || team_id) AS team, player_name
+    FROM stored_players LEFT JOIN stored_teams USING (team_id)
+    UNION SELECT country, player_name FROM {sql.squads("applied")} WHERE country IN (FROM teams)),
+matches AS (
+    SELECT match_type_number AS match_id, first_team AS team_a, second_team AS team_b, winner, venue AS venue_name,
+        match_referee AS referee_name, total_score_by_team_a AS score_a, total_score_by_team_b AS score_b
+    FROM {sql.measured_matches("headers", "clean_balls")}
+    WHERE COLUMNS('^(event_date|match_referee|match_type|venue|city|toss_decision|match_result)$') IS NOT NULL
+        AND COLUMNS('^(first_team|second_team|toss_winner|winner)$') IN (FROM teams)
+    UNION ALL
+    SELECT match_id, a.team_name, b.team_name, w.team_name, venue_name, referee_name,
+        total_score_by_team_a, total_score_by_team_b
+    FROM stored_match_facts LEFT JOIN stored_venues USING (venue_id) LEFT JOIN stored_referees USING (referee_id)
+        LEFT JOIN stored_teams a ON a.team_id = team_a_id LEFT JOIN stored_teams b ON b.team_id = team_b_id
+        LEFT JOIN stored_teams w ON w.team_id = winner_team_id ANTI JOIN applied USING (match_id)),
+balls AS (
+    SELECT match_id, count(*) AS n, sum(coalesce(runs, 0) + coalesce(extra_runs, 0))::BIGINT AS scored FROM (
+        SELECT match_id, runs, extra_runs FROM stored_delivery_facts ANTI JOIN applied USING (match_id)
+        UNION ALL
+        SELECT match_type_number, runs, extra_runs FROM clean_balls, players w, players b, players n
+        WHERE team_name IN (FROM teams)
+            AND bowler = w.player_name AND batter = b.player_name AND non_striker = n.player_name)
+    GROUP BY ALL)
+SELECT match_id, coalesce(new_revision, loaded.revision) AS revision, new_revision IS NOT NULL AS corrected,
+    matches.match_id IS NOT NULL AS in_match_fact, matches.* EXCLUDE (match_id),
+    coalesce(n, 0) AS delivery_rows, coalesce(scored, 0) AS delivery_runs
+FROM loaded LEFT JOIN applied USING (match_id) LEFT JOIN matches USING (match_id) LEFT JOIN balls USING (match_id)"""
+
+
+def _renumbered(table: str, key: str, order: str, in_matches: str, in_deliveries: str, joined: str = "") -> str:
+    def uses(fact: str, columns: str) -> str:
+        return f"(SELECT count(*) FROM (SELECT unnest([{columns}]) AS used FROM {fact}) WHERE used = old_id)"
+
+    return f"""SELECT *, {uses("stored_match_facts", in_matches)} AS match_references,
+            {uses("stored_delivery_facts", in_deliveries)} AS delivery_references
+        FROM (SELECT '{table}' AS table_name, {key} AS old_id, row_number() OVER (ORDER BY {order}, {key}) AS new_id
+            FROM {table} {joined})"""
+
+
+STAR_REKEY = " UNION ALL ".join(
+    [
+        _renumbered(
+            "stored_teams", "team_id", "team_name", "team_a_id, team_b_id, toss_winner_team_id, winner_team_id", "team_id"
+        ),
+        _renumbered(
+            "stored_players", "player_id", "team_name NULLS LAST, player_name", "",
+            "bowler_id, batter_id, non_striker_id", "LEFT JOIN stored_teams USING (team_id)",
+        ),
+        _renumbered("stored_venues", "venue_id", "venue_name, city", "venue_id", ""),
+        _renumbered("stored_referees", "referee_id", "referee_name", "referee_id", ""),
+        _renumbered("stored_match_types", "match_type_id", "match_type", "match_type_id", ""),
+    ]
+)

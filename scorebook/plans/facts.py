@@ -9,7 +9,7 @@ from scorebook.operators import dimensions, facts
 from scorebook.operators.joins import lookup, renamed
 from scorebook.operators.repeats import distinct_first_rows
 from scorebook.operators.versions import first_documents
-from scorebook.plans.dimensions import add_days, add_members
+from scorebook.plans.dimensions import add_header_members, add_members
 from scorebook.quality.constraints import too_wide
 from scorebook.schemas import (
     ALL_MATCHES,
@@ -18,6 +18,8 @@ from scorebook.schemas import (
     DELIVERY_COUNTS,
     DELIVERY_FACT,
     DELIVERY_TALLIES,
+    LINEAGE,
+    MATCH,
     MATCH_CLEAN,
     MATCH_FACT,
     MATCH_TYPE_DIM,
@@ -31,6 +33,7 @@ from scorebook.schemas import (
 )
 from scorebook.session import in_parallel
 from scorebook.sources.scratch import materialize
+from scorebook.sources.table import Version
 from scorebook.sources.warehouse import BELOW_STAR, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -49,12 +52,34 @@ def match_dimensions(warehouse: Warehouse) -> facts.MatchDimensions:
 
 def delivery_tallies(warehouse: Warehouse) -> DataFrame:
     """Record the team tallies of the clean deliveries' new batches; return those of all."""
-    return warehouse.table(DELIVERY_TALLIES).summarize(warehouse.table(DELIVERY_CLEAN), facts.team_tallies)
+    deliveries, tallies, document = warehouse.table(DELIVERY_CLEAN), warehouse.table(DELIVERY_TALLIES), [MATCH, *LINEAGE]
+
+    def new_tallies(version: Version, after: int) -> DataFrame:
+        arrived = facts.team_tallies(deliveries.read(version, after))
+        if after < version.first or not tallies.exists():
+            return arrived
+        # The rows of a document that began in an earlier batch may repeat old ones, so all are counted again.
+        arrived = materialize(arrived, "tallies")
+        continued = lookup(tallies.read().select(*document), arrived.select(*document), document, "left_semi")
+        if continued.isEmpty():
+            return arrived
+        return arrived.unionByName(facts.team_tallies(lookup(deliveries.read(version), continued, document, "left_semi")))
+
+    return tallies.summarize(deliveries, new_tallies)
+
+
+def recount_deliveries(warehouse: Warehouse) -> DataFrame:
+    """Replace the team tallies by those of all clean deliveries, and return them."""
+    deliveries = warehouse.table(DELIVERY_CLEAN)
+    version = deliveries.version()
+    tallies = facts.team_tallies(deliveries.read(version))
+    return warehouse.table(DELIVERY_TALLIES).replace(tallies, {DELIVERY_CLEAN.name: version.last})
 
 
 def delivery_counts(warehouse: Warehouse) -> DataFrame:
     """Record the rows per match of the delivery fact's new batches; return those of all."""
-    return warehouse.table(DELIVERY_COUNTS).summarize(warehouse.table(DELIVERY_FACT), facts.rows_per_match)
+    fact = warehouse.table(DELIVERY_FACT)
+    return warehouse.table(DELIVERY_COUNTS).summarize(fact, lambda *batches: facts.rows_per_match(fact.read(*batches)))
 
 
 def match_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,15 +89,7 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
     headers = warehouse.read(MATCH_CLEAN)
-    tallies, *_ = in_parallel(
-        spark,
-        lambda: delivery_tallies(warehouse),
-        lambda: add_days(warehouse, headers),
-        lambda: add_members(warehouse, TEAM_DIM, dimensions.teams(headers)),
-        lambda: add_members(warehouse, VENUE_DIM, dimensions.venues(headers)),
-        lambda: add_members(warehouse, MATCH_TYPE_DIM, dimensions.match_types(headers)),
-        lambda: add_members(warehouse, REFEREE_DIM, dimensions.match_referees(headers)),
-    )
+    tallies, _ = in_parallel(spark, lambda: recount_deliveries(warehouse), lambda: add_header_members(warehouse, headers))
     members = match_dimensions(warehouse)
     summaries = facts.match_summaries(first_documents(headers, *facts.HEADER_COLUMNS), tallies)
     fact = warehouse.table(MATCH_FACT).replace(facts.key_matches(summaries, members))
@@ -89,19 +106,15 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the delivery fact, first adding the teams and players; return it with names for keys."""
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
-    add_members(warehouse, TEAM_DIM, dimensions.teams(warehouse.read(MATCH_CLEAN)))
-    teams = warehouse.read(TEAM_DIM)
-    add_members(warehouse, PLAYER_DIM, dimensions.players(warehouse.read(PLAYER_CLEAN), teams))
-    players = warehouse.read(PLAYER_DIM)
-
-    rows = distinct_first_rows(warehouse.read(DELIVERY_CLEAN))
-    fact = warehouse.table(DELIVERY_FACT).replace(facts.key_deliveries(rows, teams, players))
-
-    squads = materialize(lookup(players, teams, ["team_id"]), "squads")
-    named = lookup(fact, teams, ["team_id"])
-    for role in facts.PLAYER_ROLES:
-        names = {f"{role}_id": "player_id", role: "player_name", f"{role}_team": "team_name"}
-        named = lookup(named, renamed(squads, **names), [f"{role}_id"])
+
+    def add_players() -> DataFrame:
+        add_members(warehouse, TEAM_DIM, dimensions.teams(warehouse.read(MATCH_CLEAN)))
+        add_members(warehouse, PLAYER_DIM, dimensions.players(warehouse.read(PLAYER_CLEAN), warehouse.read(TEAM_DIM)))
+        return materialize(lookup(warehouse.read(PLAYER_DIM), warehouse.read(TEAM_DIM), ["team_id"]), "squads")
+
+    players, rows = in_parallel(spark, add_players, lambda: distinct_first_rows(warehouse.read(DELIVERY_CLEAN)))
+    named = materialize(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), players), "named")
+    warehouse.table(DELIVERY_FACT).replace(named)
     return named.select(
         "match_id", "team_name", "bowler", "bowler_team", "batter", "batter_team",
         "non_striker", "non_striker_team", "over_no", "runs", "extra_runs",
@@ -126,10 +139,7 @@ def delivery_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = open_warehouse(spark, folder)
     fact = warehouse.table(DELIVERY_FACT)
     seen = fact.version()
-    loaded, deliveries = in_parallel(
-        spark, lambda: delivery_counts(warehouse), lambda: distinct_first_rows(warehouse.read(DELIVERY_CLEAN))
-    )
-    rows = facts.not_loaded(deliveries, loaded)
+    rows = distinct_first_rows(facts.not_loaded(warehouse.read(DELIVERY_CLEAN), delivery_counts(warehouse)))
     return fact.append(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM)), seen=seen)
 
 

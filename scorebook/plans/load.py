@@ -1,17 +1,27 @@
-"""Loading landed files into the raw table: each content once, bad input set aside."""
+"""Loading landed files into the raw table: each content once, bad input set aside.
+
+A load first only hashes the files, and decides on these narrow rows which of them bring new content. Those
+alone are parsed, once, and written straight from where they are read. Refused documents are set aside in the
+same batch, and the quarantine lists them for every copy of their file.
+"""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.documents import loadable, refused, screen_documents, without_copies
+from scorebook.operators.documents import FILE, OVERSIZED, screen_documents, with_content_key
 from scorebook.operators.flatten import with_info
-from scorebook.operators.joins import missing_from
-from scorebook.schemas import LINEAGE, LOADED_CONTENTS, MATCH, RAW, RAW_LAYER, REJECTS
-from scorebook.session import in_parallel
+from scorebook.operators.joins import lookup, missing_from
+from scorebook.schemas import LINEAGE, MATCH, RAW, RAW_LAYER, REJECTS, SCREENED_CONTENTS
+from scorebook.sources.folders import Folder
+from scorebook.sources.formats import FileFormat
 from scorebook.sources.landing import open_landing
+from scorebook.sources.scratch import materialize
+from scorebook.sources.table import Version
 from scorebook.sources.warehouse import Warehouse, create_warehouse
 
+# So many files' names may be broadcast. If a load both takes and skips more, the files are shuffled to their names.
+BROADCAST_FILES = 1_000_000
+
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Append and return the sound documents of ``files`` whose content is new; quarantine the unsound.
@@ -19,31 +29,55 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     What has been loaded follows from the raw table itself. A load can therefore be repeated, or run
     beside another one, without doubling anything.
     """
-    screened = screen_documents(files).persist(StorageLevel.DISK_ONLY)
+    files = with_content_key(files)
+    listing = materialize(files.select(*FILE), "listing")
 
     def new_documents(_: DataFrame) -> DataFrame:
-        return without_copies(missing_from(loadable(screened), loaded_contents(warehouse), ["stg_file_hashkey"]))
-
-    def new_rejects(rejects: DataFrame) -> DataFrame:
-        return missing_from(refused(screened).distinct(), rejects, list(REJECTS.columns))
-
-    try:
-        added, _ = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.table(RAW).extend(new_documents),
-            lambda: warehouse.table(REJECTS).extend(new_rejects),
-        )
-    finally:
-        screened.unpersist()
-    loaded_contents(warehouse)
+        new_files = first_with_new_content(files, listing, screened_contents(warehouse))
+        return screen_documents(new_files, warehouse.file_format.split_root_array)
+
+    def new_rejects(stored: DataFrame) -> DataFrame:
+        refused = lookup(listing, screened_contents(warehouse).dropna(), ["content_key"])
+        unread = listing.where(F.isnull("content_key")).withColumns({"row_number": F.lit(0), "reason": F.lit(OVERSIZED)})
+        whole = F.struct(*REJECTS.columns).alias("reject")
+        found = refused.unionByName(unread).distinct()
+        return missing_from(found.select(whole), stored.select(whole), ["reject"]).select("reject.*")
+
+    added = warehouse.table(RAW).extend(new_documents, unit="stg_file_hashkey")
+    warehouse.table(REJECTS).extend(new_rejects)
     warehouse.table(REJECTS).compact()
     return added
 
 
-def loaded_contents(warehouse: Warehouse) -> DataFrame:
-    """Record the content keys of the raw table's new batches; return those of all."""
-    keys = warehouse.table(LOADED_CONTENTS)
-    return keys.summarize(warehouse.table(RAW), lambda raw: raw.select(*LOADED_CONTENTS.columns).distinct())
+def first_with_new_content(files: DataFrame, listing: DataFrame, screened: DataFrame) -> DataFrame:
+    """The earliest of ``files`` with each content that hasn't been ``screened``, chosen from their ``listing``."""
+    listed = listing.dropna(subset="content_key").groupBy(*FILE).count()
+    arrival = F.struct("modified_ts", "file_name")
+    firsts = missing_from(listed, screened, ["content_key"]).groupBy("content_key").agg(F.min(arrival).alias("first"))
+    judged = lookup(listed, firsts, ["content_key"], "left").withColumn("wanted", arrival.eqNullSafe(F.col("first")))
+    judged = materialize(judged.drop("first"), "judged")
+    taken, skipped, repeats = judged.selectExpr("count_if(wanted)", "count_if(not wanted)", "count_if(count > 1)").first()
+    if not taken:
+        return files.limit(0)
+
+    # The shorter of the two lists goes to the files, so that their texts needn't move.
+    names = judged.where(F.col("wanted") == (taken <= skipped)).select(*FILE)
+    if min(taken, skipped) <= BROADCAST_FILES:
+        names = F.broadcast(names)
+    chosen = lookup(files.dropna(subset="file_text"), names, FILE, "left_semi" if taken <= skipped else "left_anti")
+    return chosen.dropDuplicates(list(FILE)) if repeats else chosen
+
+
+def screened_contents(warehouse: Warehouse) -> DataFrame:
+    """Record what became of the contents in the raw table's new batches; return that of all."""
+    raw = warehouse.table(RAW)
+
+    def outcomes(version: Version, after: int) -> DataFrame:
+        key = F.col("stg_file_hashkey").alias("content_key")
+        refused = raw.set_aside(version, after).select(key, F.col("stg_file_row_number").alias("row_number"), "reason")
+        return refused.unionByName(raw.read(version, after).select(key).distinct(), allowMissingColumns=True)
+
+    return warehouse.table(SCREENED_CONTENTS).summarize(raw, outcomes)
 
 
 def describe_documents(raw: DataFrame, *more: str) -> DataFrame:
@@ -52,21 +86,27 @@ def describe_documents(raw: DataFrame, *more: str) -> DataFrame:
     return with_info(raw).select(*LINEAGE, F.col(MATCH), innings_count, *more)
 
 
-def open_load_target(spark: SparkSession, source: str, target: str | None) -> Warehouse:
-    """The warehouse in ``target``; by default a scratch one whose raw table starts as that of ``source``."""
-    if target:
-        return create_warehouse(spark, target)
-    return create_warehouse(spark, imports=source, layers=[RAW_LAYER])
+def open_load_target(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> Warehouse:
+    """The warehouse in ``target``; by default a scratch one that starts with the raw table in ``source``, if any."""
+    if target or not (Folder(spark, source) / f"{RAW.plain_name}.parquet").exists():
+        return create_warehouse(spark, target, file_format=file_format)
+    return create_warehouse(spark, imports=source, layers=[RAW_LAYER], file_format=file_format)
 
 
-def raw_bulk_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def raw_bulk_load(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Load every file of the landing area ``source`` into the raw table; list the documents added."""
-    warehouse = open_load_target(spark, source, target)
+    warehouse = open_load_target(spark, source, target, file_format)
     return describe_documents(load_files(warehouse, open_landing(spark, source).read(spark)))
 
 
-def load_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_rejects(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Load the landing area ``source``; list every file or document ever refused, with the reason."""
-    warehouse = create_warehouse(spark, target)
+    warehouse = create_warehouse(spark, target, file_format=file_format)
     load_files(warehouse, open_landing(spark, source).read(spark))
     return warehouse.read(REJECTS)

@@ -13,6 +13,7 @@ from scorebook.plans.facts import delivery_counts, match_dimensions
 from scorebook.plans.star import StarUpdate, update_star
 from scorebook.quality.constraints import constraint_report
 from scorebook.schemas import CONSTRAINT_REPORT, CORE_TABLES, MATCH_CLEAN, MATCH_FACT, PLAYER_CLEAN, RAW, VENUE_DIM
+from scorebook.sources.formats import FileFormat
 from scorebook.sources.landing import Landing, open_landing
 from scorebook.sources.warehouse import Warehouse, create_warehouse, live_warehouse, next_generation
 from scorebook.streaming.consumers import catch_up
@@ -37,21 +38,27 @@ def run_chain(warehouse: Warehouse, landings: Sequence[Landing]) -> StarUpdate |
     return update_star(warehouse)
 
 
-def incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def incremental_refresh(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Add the new files of the landing area ``source`` to the warehouse ``target``; summarise its matches."""
-    warehouse = create_warehouse(spark, target)
+    warehouse = create_warehouse(spark, target, file_format=file_format)
     run_chain(warehouse, [open_landing(spark, source)])
     return match_overview(warehouse)
 
 
-def full_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Rebuild the warehouse ``target`` from all files of the landing area ``source``; summarise its matches.
 
     Every table is built anew beside the live ones, and all are swapped at once after the constraints
     have been checked into the mart ``constraint_report``. Only grounds that were described by hand are
-    taken over, since no file holds their description. Incremental runs carry on from there.
+    taken over, since no file holds their description, and the file format unless another is given.
+    Incremental runs carry on from there.
     """
-    previous, warehouse = live_warehouse(spark, target), next_generation(spark, target)
+    previous = live_warehouse(spark, target)
+    warehouse = next_generation(spark, target, file_format=file_format or (previous and previous.file_format))
     if previous:
         warehouse.table(VENUE_DIM).append(described_venues(previous.read(VENUE_DIM)))
     run_chain(warehouse, [open_landing(spark, source)])

@@ -2,8 +2,9 @@
 
 Some input cannot be loaded yet: a squad whose team no header has named, a match whose winner is no
 known team, balls whose players are all unknown. It waits in three tables and is tried again with the
-next new rows. A run therefore reads its new rows, the dimensions and tables with a row or two per
-match, but never the old deliveries.
+next new rows. A waiting match is recorded once, and tried again only when all its names are known, so
+ties and incomplete headers cause no further work. A run therefore reads its new rows, the dimensions
+and tables with a row or two per match, but never the old deliveries.
 
 Every step adds only what is missing, and the run's progress is published last. A run that stops
 anywhere is finished by the next one. Of two runs that overlap, one fails rather than double a row.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions, facts
-from scorebook.operators.joins import lookup, renamed
+from scorebook.operators.joins import lookup, renamed, union_all
 from scorebook.operators.repeats import suspect_matches, without_repeats
 from scorebook.operators.versions import first_documents, rows_of_documents
 from scorebook.plans.dimensions import add_days, add_members
@@ -72,7 +73,8 @@ def update_star(warehouse: Warehouse) -> StarUpdate | None:
         log.info("The star is up to date")
         return None
     headers = run.new_rows(MATCH_CLEAN)
-    officials = dimensions.all_officials(run.new_rows(RAW)).union(dimensions.match_referees(headers)).distinct()
+    officials = dimensions.all_officials(run.new_rows(RAW), warehouse.null_tokens)
+    officials = officials.union(dimensions.match_referees(headers)).distinct()
     # What the facts lack doesn't depend on the dimensions, so it is worked out while they are written.
     matches, documents, suspects, *_ = in_parallel(
         warehouse.spark,
@@ -87,7 +89,7 @@ def update_star(warehouse: Warehouse) -> StarUpdate | None:
     )
     update = StarUpdate(run.add_matches(matches), run.add_deliveries(documents, suspects))
     run.finish(facts.not_loaded(matches, update.matches), facts.not_loaded(documents, delivery_counts(warehouse)))
-    for spec in (*DIMENSIONS, MATCH_FACT):
+    for spec in (*DIMENSIONS, MATCH_FACT, WAITING_MATCHES):
         warehouse.table(spec).compact()
     return update
 
@@ -116,7 +118,8 @@ class _Run:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.seen = {spec: warehouse.table(spec).version() for spec in (*OUTPUTS, *INPUTS)}
+        self.seen = warehouse.versions(*OUTPUTS, *INPUTS)
+        self.teams_before = warehouse.read(TEAM_DIM)
         self.done = self.seen[WAITING_MATCHES].progress
         self.progress = {spec.name: self.seen[spec].last for spec in INPUTS}
 
@@ -133,9 +136,16 @@ class _Run:
         return self.new_rows(DELIVERY_CLEAN).unionByName(self._stored(WAITING_DELIVERIES))
 
     def missing_matches(self) -> DataFrame:
-        """The first header of each new or waiting match that the match fact lacks."""
-        headers = self.new_rows(MATCH_CLEAN).unionByName(self._stored(WAITING_MATCHES))
-        first = first_documents(headers, *facts.HEADER_COLUMNS)
+        """The first header of each match that the fact lacks, and that has a new header or can be keyed by now."""
+        new, waiting = self.new_rows(MATCH_CLEAN), self._stored(WAITING_MATCHES).withColumn("is_new", F.lit(False))
+        # A header brings its own members, except that the two winners may be teams that play elsewhere.
+        teams = self.teams_before.select("team_name").union(dimensions.teams(new))
+        hopeful = waiting.dropna(subset=list(facts.HEADER_COLUMNS))
+        for winner in ("toss_winner", "winner"):
+            hopeful = lookup(hopeful, renamed(teams, **{winner: "team_name"}), [winner], "left_semi")
+        rivals = lookup(waiting, new.select(MATCH), [MATCH], "left_semi")
+        headers = union_all([new.withColumn("is_new", F.lit(True)), rivals, hopeful])
+        first = first_documents(headers, *facts.HEADER_COLUMNS, "is_new")
         return materialize(facts.not_loaded(first, self._stored(MATCH_FACT)), "missing-matches")
 
     def missing_documents(self) -> DataFrame:
@@ -164,13 +174,13 @@ class _Run:
     def finish(self, waiting_matches: DataFrame, waiting_documents: DataFrame) -> None:
         """Keep what couldn't be loaded for the next run, and record how far this one has read."""
         self._replace(WAITING_DELIVERIES, rows_of_documents(self.deliveries, waiting_documents).distinct())
-        self._replace(WAITING_MATCHES, waiting_matches, self.progress)
+        self._append(WAITING_MATCHES, waiting_matches.where("is_new"), self.progress)
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.table(spec).read(self.seen[spec])
 
-    def _append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return self.warehouse.table(spec).append(rows, seen=self.seen[spec])
+    def _append(self, spec: TableSpec, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        return self.warehouse.table(spec).append(rows, progress, self.seen[spec])
 
-    def _replace(self, spec: TableSpec, rows: DataFrame, progress: Progress | None = None) -> None:
-        self.warehouse.table(spec).replace(rows, progress, self.seen[spec])
+    def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        self.warehouse.table(spec).replace(rows, seen=self.seen[spec])

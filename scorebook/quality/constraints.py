@@ -160,7 +160,9 @@ def _broken_values(warehouse: Warehouse) -> list[DataFrame]:
     for spec in CORE_TABLES:
         if rules := not_null_rules(spec) + width_rules(spec):
             table = warehouse.table(spec)
-            findings.append(count_violations(table.read().unionByName(table.set_aside()), spec.name, rules))
+            # Rows that were set aside with a remark were refused on purpose, and are listed in the quarantine.
+            rows = table.read() if spec.remarks else table.read().unionByName(table.set_aside())
+            findings.append(count_violations(rows, spec.name, rules))
     return findings
 
 

@@ -327,3 +327,29 @@ GROUP BY ROLLUP (year) HAVING count(*) > 0"""
 EXACT_SCORES = f"SELECT match_type, {_RUNS} AS score FROM {_BALLS_IN_FORMATS} GROUP BY match_type, match_id, batter_id"
 
 EXACT_BATTER_ROWS = "SELECT batter_id, count(*) AS row_count FROM stored_delivery_facts GROUP BY ALL"
+
+LEAGUE_STANDINGS = f"""
+WITH matches AS (FROM {FIRST_HEADERS} WHERE event_name IS NOT NULL AND season IS NOT NULL AND first_team != second_team),
+scores AS (
+    SELECT match_type_number, team_name, sum(runs)::BIGINT AS runs,
+        if(sum(outs) >= 10 AND regexp_full_match(overs, '0*[1-9][0-9]*'), 6 * try_cast(overs AS BIGINT),
+            count(*) FILTER (legal)) AS balls
+    FROM (SELECT {BALL}, team_name, overs, coalesce(max(runs), 0) + coalesce(max(extras), 0) AS runs,
+            {_LEGAL} AS legal, count(DISTINCT player_out) AS outs
+        FROM deliveries JOIN matches USING (match_type_number, {LINEAGE})
+        WHERE innings_no IN (1, 2) AND match_result IN ('Result Declared', 'Tie') GROUP BY ALL)
+    GROUP BY match_type_number, team_name, overs),
+tables AS (
+    SELECT event_name, season, side AS team_name, count(*) FILTER (winner = side) AS won,
+        count(*) FILTER (winner = opponent) AS lost, count(*) - won - lost AS undecided, 2 * won + undecided AS points,
+        coalesce(sum(own.runs), 0)::BIGINT AS runs_for, coalesce(sum(own.balls), 0)::BIGINT AS balls_for,
+        coalesce(sum(other.runs), 0)::BIGINT AS runs_against, coalesce(sum(other.balls), 0)::BIGINT AS balls_against
+    FROM (SELECT *, unnest([first_team, second_team]) AS side, unnest([second_team, first_team]) AS opponent
+        FROM matches) m
+        LEFT JOIN scores own ON own.match_type_number = m.match_type_number AND own.team_name = side
+        LEFT JOIN scores other ON other.match_type_number = m.match_type_number AND other.team_name = opponent
+    GROUP BY event_name, season, side)
+SELECT *, 6 * (runs_for * balls_against - runs_against * balls_for) / nullif(balls_for * balls_against, 0) AS net_run_rate,
+    (row_number() OVER (
+        PARTITION BY event_name, season ORDER BY points DESC, net_run_rate DESC NULLS LAST, team_name))::INT AS position
+FROM tables"""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.json_values import json_type, length_at
-from scorebook.operators.documents import ROOT_KEYS, content_key, split_files
+from scorebook.operators.documents import OVERSIZED, ROOT_KEYS, split_files, with_content_key
 from scorebook.operators.joins import lookup, renamed
+from scorebook.plans.load import open_load_target
 from scorebook.schemas import RAW
+from scorebook.sources.formats import STANDARD, FileFormat
 from scorebook.sources.landing import open_landing
 from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import open_warehouse
@@ -15,31 +17,28 @@ from scorebook.sources.warehouse import open_warehouse
 def file_inventory(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every landed file with its size, content key and copies, and whether it is 'loaded', 'new' or a 'copy'.
 
-    ``target`` is the warehouse to compare with; by default, the raw table that lies in ``source``.
+    ``target`` is the warehouse to compare with; by default, the raw table that lies in ``source``, if any.
+    A file that is too large to be read is 'oversized', and has no content key.
     """
-    landed = open_landing(spark, source).read(spark)
-    described = landed.select(
-        "file_name",
-        "load_path",
-        "modified_ts",
-        F.octet_length("file_text").cast("bigint").alias("size_bytes"),
-        content_key().alias("content_key"),
-    )
-    files = materialize(described, "inventory")
+    landed = with_content_key(open_landing(spark, source).read(spark))
+    files = materialize(landed.select("file_name", "load_path", "modified_ts", "size_bytes", "content_key"), "inventory")
     contents = files.groupBy("content_key").agg(
         F.count("*").alias("copies"), F.min(F.struct("modified_ts", "file_name")).alias("first")
     )
-    loaded = renamed(open_warehouse(spark, target or source).read(RAW), content_key="stg_file_hashkey").distinct()
+    warehouse = open_warehouse(spark, target) if target else open_load_target(spark, source)
+    loaded = renamed(warehouse.read(RAW), content_key="stg_file_hashkey").distinct()
     contents = lookup(contents, loaded.withColumn("is_loaded", F.lit(True)), ["content_key"], "left")
     is_first = F.col("file_name") == F.col("first.file_name")
-    status = F.when(F.col("is_loaded"), "loaded").when(is_first, "new").otherwise("copy")
-    return lookup(files, contents, ["content_key"]).select(*files.columns, "copies", status.alias("status"))
+    status = F.when(F.col("is_loaded"), "loaded").when(is_first, "new").when(~is_first, "copy").otherwise(OVERSIZED)
+    described = lookup(files, contents, ["content_key"], "left").fillna(1, ["copies"])
+    return described.select(*files.columns, "copies", status.alias("status"))
 
 
-def stage_preview(spark: SparkSession, source: str) -> DataFrame:
+def stage_preview(spark: SparkSession, source: str, file_format: FileFormat = STANDARD) -> DataFrame:
     """The documents in the landed files, loadable or not, with the JSON types of their root values."""
     document = F.col("document")
-    return split_files(open_landing(spark, source).read(spark)).select(
+    files = with_content_key(open_landing(spark, source).read(spark))
+    return split_files(files, file_format.split_root_array).select(
         "file_name",
         "row_number",
         "content_key",

@@ -14,18 +14,19 @@ SOURCE = ("stg_file_name", "stg_file_row_number")
 
 def raw_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The typed format and match attributes of every raw row."""
+    raw, null_tokens = _raw(spark, folder)
     meta = F.col("meta")
     return (
-        flatten.with_info(_raw(spark, folder))
+        flatten.with_info(raw)
         .withColumn("meta", parse_verbatim("meta"))
         .select(
             *SOURCE,
-            text_at(meta, "$.data_version").alias("data_version"),
+            text_at(meta, "$.data_version", null_tokens).alias("data_version"),
             date_at(meta, "$.created").alias("created"),
             integer_at(meta, "$.revision").alias("revision"),
             MATCH,
             *(
-                flatten.info_text(name).alias(name)
+                flatten.info_text(name, null_tokens).alias(name)
                 for name in ("match_type", "season", "team_type", "overs", "city", "venue")
             ),
         )
@@ -34,16 +35,17 @@ def raw_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def info_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which keys and JSON types the info blocks hold and since when, to spot drift and null tokens."""
+    raw, null_tokens = _raw(spark, folder)
     entries = F.try_variant_get(parse("info"), "$", "map<string,variant>")
     value = F.col("value")
+    is_token = (F.col("json_type") == "string") & text_at(value, "$", null_tokens).isNull()
     return (
-        _raw(spark, folder)
-        .select("stg_modified_ts", F.explode(entries).alias("key_name", "value"))
+        raw.select("stg_modified_ts", F.explode(entries).alias("key_name", "value"))
         .withColumn("json_type", F.coalesce(json_type(value), F.lit("null")))
         .groupBy("key_name", "json_type")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if((F.col("json_type") == "string") & text_at(value, "$").isNull()).alias("null_token_rows"),
+            F.count_if(is_token).alias("null_token_rows"),
             F.min("stg_modified_ts").alias("first_seen"),
             F.max("stg_modified_ts").alias("last_seen"),
         )
@@ -52,12 +54,14 @@ def info_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def squad_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entry of each team's list, also those that the clean table would set aside."""
-    return flatten.squad_entries(_raw(spark, folder)).select(*SOURCE, MATCH, "country", "player_name")
+    raw, null_tokens = _raw(spark, folder)
+    return flatten.squad_entries(raw, null_tokens).select(*SOURCE, MATCH, "country", "player_name")
 
 
 def innings_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per innings, with its numbers of overs and balls."""
-    return flatten.innings(_raw(spark, folder), "struct<batter:string>").select(
+    raw, null_tokens = _raw(spark, folder)
+    return flatten.innings(raw, "struct<batter:string>", null_tokens).select(
         *SOURCE,
         MATCH,
         "innings_no",
@@ -69,8 +73,9 @@ def innings_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def over_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per over, with its balls, runs and wickets."""
+    raw, null_tokens = _raw(spark, folder)
     shape = "struct<runs:struct<total:string>, wickets:array<struct<kind:string>>>"
-    return flatten.overs(_raw(spark, folder), shape).select(
+    return flatten.overs(raw, shape, null_tokens).select(
         *SOURCE,
         MATCH, "innings_no", "team_name", "over_position", "over_no",
         length_or_zero("deliveries").cast("bigint").alias("ball_count"),
@@ -81,7 +86,8 @@ def over_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_extras(spark: SparkSession, folder: str) -> DataFrame:
     """Every ball with its extras by type; a ball without extras stays, and wickets multiply nothing."""
-    return flatten.balls_with_extras(_raw(spark, folder)).select(
+    raw, null_tokens = _raw(spark, folder)
+    return flatten.balls_with_extras(raw, null_tokens).select(
         MATCH, "team_name", "over_no", "bowler", "batter", "non_striker",
         "runs", "extras", "total", "extra_type", "extra_runs",
     )
@@ -89,8 +95,9 @@ def delivery_extras(spark: SparkSession, folder: str) -> DataFrame:
 
 def official_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Each official's matches per role, with the dates of the first and the last."""
+    raw, null_tokens = _raw(spark, folder)
     return (
-        flatten.officials(_raw(spark, folder))
+        flatten.officials(raw, null_tokens)
         .dropna(subset=MATCH)
         .groupBy("official_name", "role")
         .agg(
@@ -101,5 +108,7 @@ def official_workload(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return open_warehouse(spark, folder).read(RAW)
+def _raw(spark: SparkSession, folder: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """The raw table, and the null tokens of its feed."""
+    warehouse = open_warehouse(spark, folder)
+    return warehouse.read(RAW), warehouse.null_tokens

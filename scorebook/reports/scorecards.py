@@ -163,12 +163,13 @@ def partnerships(spark: SparkSession, folder: str) -> DataFrame:
 
 def fielding_record(spark: SparkSession, folder: str) -> DataFrame:
     """Catches, stumpings and run-outs per fielder, substitutes included."""
+    warehouse = open_warehouse(spark, folder)
     fielders = parse_as("player_out_fielders", "array<struct<name:string>>")
     credits = (
-        first_document_rows(_deliveries(spark, folder))
+        first_document_rows(warehouse.read(DELIVERY_CLEAN))
         .dropna(subset="player_out_fielders")
         .select(*BALL, "player_out", "player_out_kind", F.explode(fielders).alias("listed"))
-        .withColumn("fielder", as_text(F.col("listed.name")))
+        .withColumn("fielder", as_text(F.col("listed.name"), warehouse.null_tokens))
         .drop("listed")
         .dropna(subset="fielder")
         .distinct()

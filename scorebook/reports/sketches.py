@@ -21,6 +21,9 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 TRACKED_BATTERS = 12_000
 FREQUENT_SHARE = 0.0015
 
+# The tasks' sketches are first merged in so many lots, so that no task has to merge them all.
+SKETCH_LOTS = 1024
+
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct batters, bowlers and match-ups per year and, by merging the years' sketches, overall."""
@@ -65,11 +68,17 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_batters(spark: SparkSession, folder: str) -> DataFrame:
     """Every batter with at least 0.2% of all delivery rows, and none with under 0.1%, in one pass."""
     most_that_can_qualify = int(1 / FREQUENT_SHARE) * 2
-    leaders = F.call_function("approx_top_k", F.col("batter_id"), F.lit(most_that_can_qualify), F.lit(TRACKED_BATTERS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("batter_id"), F.lit(TRACKED_BATTERS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_BATTERS))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most_that_can_qualify))
     return (
         open_warehouse(spark, folder)
         .read(DELIVERY_FACT)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        .withColumn("lot", F.spark_partition_id() % SKETCH_LOTS)
+        .groupBy("lot")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select(F.inline("leaders").alias("batter_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= FREQUENT_SHARE * F.col("total_rows"))
     )

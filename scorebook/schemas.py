@@ -1,6 +1,6 @@
 """The declared tables of the warehouse: columns, keys and constraints."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 RAW_LAYER, CLEAN_LAYER, STAR_LAYER, MART_LAYER = "raw", "clean", "star", "marts"
 
@@ -25,6 +25,8 @@ class TableSpec:
     max_digits: dict[str, int] = field(default_factory=dict)
     max_length: dict[str, int] = field(default_factory=dict)
     write_options: dict[str, int] = field(default_factory=dict)
+    # Further columns that say why a row was set aside.
+    remarks: dict[str, str] = field(default_factory=dict)
     # What the table is called in a folder of plain Parquet tables.
     plain_name: str | None = None
 
@@ -60,11 +62,18 @@ RAW = TableSpec(
     not_null=(*LINEAGE, "meta", "info", "innings"),
     # Readers hold up to a row group of documents in memory at once, at twenty times its stored size.
     write_options={"parquet.block.size": 2 * 1024 * 1024},
+    remarks={"reason": "string"},
     plain_name="match_raw",
 )
 
-# The content keys of the raw table, so that a load needn't open all its files.
-LOADED_CONTENTS = TableSpec("loaded_contents", RAW_LAYER, {"stg_file_hashkey": "string"})
+# Later documents about matches that the facts already hold.
+CORRECTIONS = replace(RAW, name="corrections", plain_name="match_corrections")
+
+# What became of each content that the raw table has seen, so that a load needn't open all its files: a row
+# for each refused document, and one without number and reason if any was loaded.
+SCREENED_CONTENTS = TableSpec(
+    "screened_contents", RAW_LAYER, {"content_key": "string", "row_number": "int", "reason": "string"}
+)
 
 REJECTS = TableSpec(
     "rejects",
@@ -116,6 +125,7 @@ DELIVERY_CLEAN = TableSpec(
 )
 
 # What each team of each document has scored, so that the match fact needn't read the deliveries again.
+# A document whose rows came in several batches is tallied again each time; the tally of the most rows counts.
 DELIVERY_TALLIES = TableSpec(
     "delivery_tallies",
     CLEAN_LAYER,
@@ -253,6 +263,11 @@ DELIVERY_FACT = TableSpec(
 # How many rows each match has in the delivery fact, so that a load needn't search the fact itself.
 DELIVERY_COUNTS = TableSpec("delivery_counts", STAR_LAYER, typed("bigint", "match_id", "delivery_rows"))
 
+# The revision at which the facts hold a match, if it is known.
+REVISIONS = TableSpec(
+    "revisions", STAR_LAYER, typed("bigint", "match_id", "revision"), key=("match_id",), plain_name="stored_revisions"
+)
+
 CLEAN_TABLES = (MATCH_CLEAN, PLAYER_CLEAN, DELIVERY_CLEAN)
 DIMENSIONS = (DATE_DIM, TEAM_DIM, PLAYER_DIM, VENUE_DIM, MATCH_TYPE_DIM, REFEREE_DIM)
 CORE_TABLES = (RAW, *CLEAN_TABLES, *DIMENSIONS, MATCH_FACT, DELIVERY_FACT)
@@ -283,12 +298,14 @@ ALL_MATCHES = TableSpec(
     "match_fact_all_matches",
     MART_LAYER,
     typed("bigint", "match_id", *MATCH_REFERENCES) | typed("string", "toss_decision", "match_result"),
+    references=MATCH_REFERENCES,
 )
 
 DELIVERIES_BY_SQUAD = TableSpec(
     "delivery_fact_by_squad",
     MART_LAYER,
     typed("bigint", *DELIVERY_FACT.references) | typed("int", "innings_no", "delivery_no") | DELIVERY_FACT.columns,
+    references=DELIVERY_FACT.references,
 )
 
 CONSTRAINT_REPORT = TableSpec(

@@ -36,6 +36,9 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit's choice stands."""
@@ -48,9 +51,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL defaults, leaving alone whatever the session has set itself."""
     cores = spark.sparkContext.defaultParallelism
-    # Adaptive execution merges partitions that turn out small, so a cluster can start with many.
-    partitions = cores if is_local(spark) else max(200, 4 * cores)
-    for key, value in (SQL_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}).items():
+    widths = {_PARTITIONS: str(cores)}
+    if not is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # Adaptive execution merges partitions that turn out small but never splits those of an aggregate, and
+        # a cluster may still be growing. So batches start wide. Streams keep their state in fewer partitions.
+        widths = {_PARTITIONS: str(max(200, 4 * cores)), _INITIAL_PARTITIONS: str(max(8192, 4 * cores))}
+    for key, value in (SQL_DEFAULTS | widths).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

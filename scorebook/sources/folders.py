@@ -3,12 +3,24 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# How Hadoop prints an entry of a listing.
+_LISTED = re.compile(r"/([^/]*); isDirectory=(?:true|false; length=(\d+))")
+
+
+class FileEntry(NamedTuple):
+    """A file below a folder, by its relative ``name``."""
+
+    name: str
+    size: int
+    modified_millis: int
+
 
 class Folder:
     """A path on a file system that the session can reach."""
@@ -45,6 +57,33 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
         return sorted(map(int, re.findall(rf"{re.escape(path.getName())}/(\d+)[,}}]", listing)))
 
+    def overlooked_files(self, ignore: Callable[[str], bool], all_hidden: bool = False) -> Iterator[FileEntry]:
+        """The files at any depth that Spark's readers pass over: empty ones, and those with a hidden name or folder.
+
+        Files and folders whose name is to be ignored are left out. One folder is listed at a time, and
+        only the entries in question are fetched from the JVM.
+        """
+        system, path = self._resolve()
+        children = system.listStatus(path)
+        listed = _LISTED.findall(self._java("org.apache.commons.lang3.ArrayUtils").toString(children))
+        places = range(len(children))
+        if len(listed) == len(places) and not all_hidden:
+            places = [place for place, (name, size) in enumerate(listed) if _is_hidden(name) or size in ("", "0")]
+        for child in map(children.__getitem__, places):
+            if ignore(name := child.getPath().getName()):
+                continue
+            hidden = all_hidden or _is_hidden(name)
+            if child.isDirectory():
+                below = (self / name).overlooked_files(ignore, hidden)
+                yield from (entry._replace(name=f"{name}/{entry.name}") for entry in below)
+            elif hidden or not child.getLen():
+                yield FileEntry(name, child.getLen(), child.getModificationTime())
+
+    def copy_to(self, target: "Folder") -> None:
+        self._java("org.apache.hadoop.fs.FileUtil").copy(
+            *self._resolve(), *target._resolve(), False, self.spark._jsc.hadoopConfiguration()
+        )
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -95,3 +134,7 @@ class Folder:
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith((".", "_"))

@@ -1,18 +1,21 @@
 """Landing areas: where match files wait to be loaded.
 
-Both kinds give one row per file, with ``file_name``, ``load_path``, ``modified_ts`` (UTC) and
-``file_text``, as a batch or as a stream.
+Both kinds give one row per file, with ``file_name``, ``load_path``, ``modified_ts`` (UTC),
+``file_text`` and ``size_bytes``, as a batch or as a stream.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from scorebook.schemas import LANDED_FILES
 from scorebook.session import configure
-from scorebook.sources.folders import Folder
+from scorebook.sources.folders import FileEntry, Folder
+from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.table import NO_FILE_IS_TOO_LATE, stream_parquet
 
 # The two ways in: a managed folder that is polled, and an object-store folder that is watched.
@@ -27,34 +30,70 @@ class LandingFolder:
 
     Files are named relative to ``path``, and their first folder is their load path. With
     ``load_path``, only that folder is read. A stream works off a backlog in portions of
-    ``files_per_batch``, oldest first, so that a stop costs no more than one of them. Spark passes
-    over files that are empty or whose name begins with a dot or an underscore.
+    ``files_per_batch``, oldest first, so that a stop costs no more than one of them.
+
+    Files and folders whose name matches one of ``uploading`` aren't complete yet, and don't count. A file of
+    more than ``max_file_bytes`` can't be held as one value; it is listed without its text.
     """
 
     path: str
     load_path: str | None = None
     files_per_batch: int = 1_000_000
+    uploading: tuple[str, ...] = (".*", "*._COPYING_", "_temporary")
+    max_file_bytes: int = 2**31 - 2**20
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._files(spark, spark.read)
+        files, overlooked = self._files(spark, spark.read), self.overlooked(spark)
+        return files.unionByName(self.fetch(spark, overlooked)) if overlooked else files
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The files that Spark's reader finds, which leaves out the :meth:`overlooked` ones."""
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **NO_FILE_IS_TOO_LATE)
         return self._files(spark, reader)
 
+    def overlooked(self, spark: SparkSession) -> list[FileEntry]:
+        """The complete files that are empty, or that Spark takes for hidden."""
+        folder, prefix = Folder(spark, self.path).existing(), f"{self.load_path}/" if self.load_path else ""
+        if not (folder / prefix).exists():
+            return []
+        found = (folder / prefix).overlooked_files(lambda name: any(fnmatchcase(name, own) for own in self.uploading))
+        return [entry._replace(name=prefix + entry.name) for entry in found]
+
+    def fetch(self, spark: SparkSession, entries: Sequence[FileEntry]) -> DataFrame:
+        """The rows of overlooked files. Those with content are read from copies under plain names."""
+        copies = Folder(spark, scratch_folder(spark, "overlooked"))
+        copies.create()
+        for number, entry in enumerate(entries):
+            if 0 < entry.size <= self.max_file_bytes:
+                (Folder(spark, self.path) / entry.name).copy_to(copies / str(number))
+        numbered = [(str(number), *entry) for number, entry in enumerate(entries)]
+        contents = spark.read.format("binaryFile").schema(_BINARY_FILE).load(copies.path)
+        files = spark.createDataFrame(numbered, "copy string, name string, length long, millis long").join(
+            contents.select(F.substring_index("path", "/", -1).alias("copy"), "content"), "copy", "left"
+        )
+        content = F.when(F.col("length") == 0, F.lit(b"")).otherwise(F.col("content"))
+        return _landed(files, F.col("name"), F.col("millis") * 1000, content)
+
     def _files(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         root = Folder(spark, self.path).existing().qualified()
         # As a pattern, a load path can be watched before its first file has made the folder.
         pattern = f"{root}/{{{self.load_path}}}" if self.load_path else root
         files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true").load(pattern)
-        name = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-        epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
-        return files.select(
-            name.alias("file_name"),
-            F.regexp_extract(name, "^([^/]*)/", 1).alias("load_path"),
-            F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("modified_ts"),
-            F.col("content").cast("string").alias("file_text"),
-        )
+        name, micros = F.substr("path", F.lit(len(root.rstrip("/")) + 2)), F.unix_micros("modificationTime")
+        # Spark does find a few hidden names, such as _a=b, which are among the overlooked files already.
+        files, fits = files.where(~name.rlike("(^|/)[._]")), F.col("length") <= self.max_file_bytes
+        readable = _landed(files.where(fits), name, micros, F.col("content"))
+        return readable.union(_landed(files.where(~fits), name, micros, F.lit(None)))
+
+
+def _landed(files: DataFrame, name: Column, micros: Column, content: Column) -> DataFrame:
+    return files.select(
+        name.alias("file_name"),
+        F.regexp_extract(name, "^([^/]*)/", 1).alias("load_path"),
+        F.timestamp_add("MICROSECOND", micros, F.expr("timestamp_ntz '1970-01-01 00:00:00'")).alias("modified_ts"),
+        content.cast("string").alias("file_text"),
+        F.col("length").alias("size_bytes"),
+    )
 
 
 @dataclass(frozen=True)
@@ -68,9 +107,11 @@ class LandingTable:
         return self._on_path(spark.read.schema(LANDED_FILES.ddl).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """All new rows at once: portions would follow the table's files, and not the times in its rows."""
         return self._on_path(stream_parquet(spark, self.path, LANDED_FILES))
 
     def _on_path(self, files: DataFrame) -> DataFrame:
+        files = files.withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
         return files.where(F.col("load_path") == self.load_path) if self.load_path else files
 
 

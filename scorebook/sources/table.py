@@ -15,7 +15,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ NO_FILE_IS_TOO_LATE = {"maxFileAge": "36500d"}
 # How many batches the small tables that every run reads may have before they are merged.
 MAX_BATCHES = 100
 
+# A stream works off a table's backlog in portions of so many bytes, so that a stop costs no more than one.
+PORTION_BYTES = 2**36
+
 # How far a writer has read each of its sources.
 Progress = dict[str, int]
 
@@ -67,6 +70,10 @@ class Table:
         note = self._batch(numbers[-1]).read_note(NOTE)
         return Version(note["first"], numbers[-1], note["progress"])
 
+    def exists(self) -> bool:
+        """Whether anything has been imported or written."""
+        return bool(self.imported or self.folder.numbers())
+
     def read(self, version: Version | None = None, after: int = -1, numbered: bool = False) -> DataFrame:
         """The rows as of ``version`` (by default, now), or only those of batches later than ``after``.
 
@@ -75,19 +82,20 @@ class Table:
         version = version or self.version()
         return self._scan(range(max(version.first, after + 1), version.last + 1), ROWS, numbered)
 
-    def set_aside(self) -> DataFrame:
-        """The rows that were kept out of the table because they break its not-null rules."""
-        version = self.version()
-        return self._scan(range(max(version.first, 1), version.last + 1), SET_ASIDE)
+    def set_aside(self, version: Version | None = None, after: int = 0) -> DataFrame:
+        """The rows that were kept out of the table because they break its not-null rules, with their remarks."""
+        version = version or self.version()
+        return self._scan(range(max(version.first, after + 1, 1), version.last + 1), SET_ASIDE)
 
     def stream(self, after: int = -1) -> DataFrame:
         """The table as an append-only stream: its present rows, then every later batch."""
         start = max(self.version().first, after + 1)
-        rows = stream_parquet(self.spark, f"{self.folder.path}/[0-9]*/part={ROWS}", self.spec)
+        rows = stream_parquet(self.spark, f"{self.folder.path}/[0-9]*/part={ROWS}", self.spec, PORTION_BYTES)
         if start > 1:
             rows = rows.where(_batch_number() >= start)
         if self.imported:
-            rows = rows.unionByName(stream_parquet(self.spark, self.imported, self.spec).where(F.lit(start == 0)))
+            imported = stream_parquet(self.spark, self.imported, self.spec, PORTION_BYTES)
+            rows = rows.unionByName(imported.where(F.lit(start == 0)))
         return rows
 
     def append(self, rows: DataFrame, progress: Progress | None = None, seen: Version | None = None) -> DataFrame:
@@ -95,26 +103,37 @@ class Table:
 
         Raises :class:`ConcurrentWrite` if the table is no longer at the version that the writer has ``seen``.
         """
-        return self._write(rows, seen or self.version(), progress or {}, replace=False)
+        return self._write(rows, seen or self.version(), progress or {}, anew=False)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None, seen: Version | None = None) -> DataFrame:
         """Like :meth:`append`, but ``rows`` become the table's whole content."""
-        return self._write(rows, seen or self.version(), progress or {}, replace=True)
+        return self._write(rows, seen or self.version(), progress or {}, anew=True)
 
-    def extend(self, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def extend(self, additions: Callable[[DataFrame], DataFrame], unit: str | None = None) -> DataFrame:
         """Append the rows that ``additions`` derives from the stored ones, and return them.
 
         If another writer gets in between, the additions are derived again, so that "add what is
-        missing" never adds a row twice.
+        missing" never adds a row twice. Where only rows with the same value in the column ``unit`` can
+        displace each other, the rows already written are published if the other writer has added no such value.
         """
-        return self._derive(additions, replace=False)
+        return self._derive(additions, False, unit)
 
     def rewrite(self, content: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Like :meth:`extend`, but the derived rows replace the stored ones."""
-        return self._derive(content, replace=True)
+        return self._derive(content, True)
 
-    def summarize(self, source: "Table", summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Append the ``summary`` of the batches that the large table ``source`` has gained; return all rows."""
+    def prepare_replacement(self, rows: DataFrame, draft: Folder, seen: Version) -> Folder:
+        """Write ``rows`` to ``draft``. Renaming that to the returned folder makes them the table's whole content."""
+        self._fill(draft, rows, even_if_empty=True)
+        draft.write_note(NOTE, _note(Version(seen.last + 1, seen.last + 1, seen.progress)))
+        self.folder.create()
+        return self._batch(seen.last + 1)
+
+    def summarize(self, source: "Table", summary: Callable[[Version, int], DataFrame]) -> DataFrame:
+        """Append the ``summary`` of the batches that the large table ``source`` has gained; return all rows.
+
+        ``summary`` gets the arguments with which :meth:`read` gives these batches.
+        """
         latest = source.version()
         while True:
             seen = self.version()
@@ -123,7 +142,7 @@ class Table:
                 return self.read(seen)
             write = self.replace if done < latest.first else self.append
             with suppress(ConcurrentWrite):
-                write(summary(source.read(latest, after=done)), {source.spec.name: latest.last}, seen)
+                write(summary(latest, done), {source.spec.name: latest.last}, seen)
                 self.compact()
 
     def compact(self, max_batches: int = MAX_BATCHES) -> None:
@@ -138,34 +157,52 @@ class Table:
         first = self.version().first
         return [self._batch(number).path for number in self.folder.numbers() if number < first]
 
-    def _derive(self, derive: Callable[[DataFrame], DataFrame], replace: bool) -> DataFrame:
+    def _derive(self, derive: Callable[[DataFrame], DataFrame], anew: bool, unit: str | None = None) -> DataFrame:
         while True:
             version = self.version()
-            try:
-                return self._write(derive(self.read(version)), version, {}, replace)
-            except ConcurrentWrite:
-                continue
+            with suppress(ConcurrentWrite):
+                return self._write(derive(self.read(version)), version, {}, anew, unit)
 
-    def _write(self, rows: DataFrame, version: Version, progress: Progress, replace: bool) -> DataFrame:
-        part = F.when(any_null(self.spec.not_null), SET_ASIDE).otherwise(ROWS)
+    def _write(self, rows: DataFrame, seen: Version, progress: Progress, anew: bool, unit: str | None = None) -> DataFrame:
         with self.folder.draft() as draft:
-            writer = conform(rows, self.spec).withColumn("part", part).write
-            writer.options(**self.spec.write_options).partitionBy("part").parquet(draft.path)
-            parts = [draft / f"part={name}" for name in (ROWS, SET_ASIDE)]
-            if not (replace or progress or any(folder.exists() for folder in parts)):
+            if not self._fill(draft, rows, even_if_empty=anew or bool(progress)):
                 return self._scan((), ROWS)
-            for folder in parts:
-                folder.create()
-            number = version.last + 1
-            self._publish(draft, Version(number if replace else version.first, number, version.progress | progress))
-        return self._scan([number], ROWS)
+            while True:
+                number = seen.last + 1
+                try:
+                    self._publish(draft, Version(number if anew else seen.first, number, seen.progress | progress))
+                    return self._scan([number], ROWS)
+                except ConcurrentWrite:
+                    seen = self.version()
+                    # A draft with a note has been in a race for the rename, and may have been moved.
+                    is_intact = draft.exists() and not (draft / NOTE).exists()
+                    if not (unit and is_intact and self._are_disjoint(draft, range(number, seen.last + 1), unit)):
+                        raise
+
+    def _fill(self, draft: Folder, rows: DataFrame, even_if_empty: bool) -> bool:
+        """Write the two parts of a batch, and tell whether it is to be published."""
+        part = F.when(any_null(self.spec.not_null), SET_ASIDE).otherwise(ROWS)
+        writer = conform(rows, self._spec_of(SET_ASIDE)).withColumn("part", part).write
+        writer.options(**self.spec.write_options).partitionBy("part").parquet(draft.path)
+        parts = [draft / f"part={name}" for name in (ROWS, SET_ASIDE)]
+        if not (even_if_empty or any(folder.exists() for folder in parts)):
+            return False
+        for folder in parts:
+            folder.create()
+        return True
+
+    def _are_disjoint(self, draft: Folder, numbers: Iterable[int], column: str) -> bool:
+        def values(*batches: Folder) -> DataFrame:
+            parts = (f"{batch.path}/part={part}" for batch in batches for part in (ROWS, SET_ASIDE))
+            return self.spark.read.schema(self.spec.ddl).parquet(*parts).select(column)
+
+        return values(draft).join(values(*map(self._batch, numbers)), column, "left_semi").isEmpty()
 
     def _publish(self, draft: Folder, version: Version) -> None:
         """Rename the draft to the next batch. The note found there afterwards tells which writer won."""
-        note = {"writer": uuid.uuid4().hex, "first": version.first, "progress": version.progress}
-        draft.write_note(NOTE, note)
-        batch = self._batch(version.last)
+        note, batch = _note(version), self._batch(version.last)
         if not batch.exists():
+            draft.write_note(NOTE, note)
             draft.rename_to(batch)
         if batch.read_note(NOTE) != note:
             raise ConcurrentWrite(f"Batch {version.last} of {self.spec.name} was published by another writer")
@@ -174,13 +211,16 @@ class Table:
     def _batch(self, number: int) -> Folder:
         return self.folder / f"{number:06d}"
 
+    def _spec_of(self, part: str) -> TableSpec:
+        return replace(self.spec, columns=self.spec.columns | self.spec.remarks) if part == SET_ASIDE else self.spec
+
     def _scan(self, numbers: Iterable[int], part: str, numbered: bool = False) -> DataFrame:
         paths = [f"{self._batch(number).path}/part={part}" if number else self.imported for number in numbers]
         if not any(paths):
             # Told that there are no rows, the optimizer drops the joins with them from a first load.
-            nothing = conform(self.spark.range(0), self.spec).limit(0)
+            nothing = conform(self.spark.range(0), self._spec_of(part)).limit(0)
             return nothing.withColumn("batch", F.lit(0).cast("bigint")) if numbered else nothing
-        rows = self.spark.read.schema(self.spec.ddl).parquet(*filter(None, paths))
+        rows = self.spark.read.schema(self._spec_of(part).ddl).parquet(*filter(None, paths))
         return rows.withColumn("batch", _batch_number()) if numbered else rows
 
 
@@ -195,12 +235,17 @@ def any_null(names: Sequence[str]) -> Column:
     return F.expr(" or ".join(f"`{name}` is null" for name in names) or "false")
 
 
-def stream_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Stream a Parquet file, a folder of them, or a pattern of folders."""
+def stream_parquet(spark: SparkSession, path: str, spec: TableSpec, portion_bytes: int | None = None) -> DataFrame:
+    """Stream a Parquet file, a folder of them, or a pattern of folders: all that is new at once, or in portions."""
     parent, _, name = path.rpartition("/")
     # As a pattern, the path may also be a single file, or not exist yet.
     pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
-    return spark.readStream.schema(spec.ddl).options(**NO_FILE_IS_TOO_LATE).parquet(pattern)
+    portions = {"maxBytesPerTrigger": portion_bytes} if portion_bytes else {}
+    return spark.readStream.schema(spec.ddl).options(**NO_FILE_IS_TOO_LATE, **portions).parquet(pattern)
+
+
+def _note(version: Version) -> dict:
+    return {"writer": uuid.uuid4().hex, "first": version.first, "progress": version.progress}
 
 
 def _batch_number() -> Column:

@@ -6,22 +6,27 @@ new one is complete::
     <folder>/0002/_warehouse.json    present once the generation is live
     <folder>/0002/<layer>/<table>/
     <folder>/0002/_streams/<name>/   one checkpoint per loader and consumer
+    <folder>/0002/_changes/0001/     a replacement of several tables at once
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import STANDARD_DAY_ONE
 from scorebook.schemas import CLEAN_LAYER, CORE_TABLES, DATE_DIM, MARTS, RAW_LAYER, REJECTS, STAR_LAYER, TableSpec
-from scorebook.session import configure
+from scorebook.session import configure, in_parallel
 from scorebook.sources.folders import Folder
+from scorebook.sources.formats import STANDARD, FileFormat
 from scorebook.sources.scratch import scratch_folder
-from scorebook.sources.table import Table
+from scorebook.sources.table import ConcurrentWrite, Table, Version
 
 NOTE = "_warehouse.json"
+CHANGES, MOVES = "_changes", "_moves.json"
 ALL_LAYERS = (RAW_LAYER, CLEAN_LAYER, STAR_LAYER)
 BELOW_STAR = (RAW_LAYER, CLEAN_LAYER)
 
@@ -30,23 +35,63 @@ class Warehouse:
     """One generation of a warehouse.
 
     ``imports`` is a folder of plain Parquet tables. The tables of ``layers`` start with its rows,
-    which are read where they lie and never changed.
+    which are read where they lie and never changed. Every job reads the files and documents by ``file_format``.
     """
 
-    def __init__(self, root: Folder, imports: str | None = None, layers: Sequence[str] = ALL_LAYERS):
+    def __init__(
+        self,
+        root: Folder,
+        imports: str | None = None,
+        layers: Sequence[str] = ALL_LAYERS,
+        file_format: FileFormat = STANDARD,
+    ):
         self.spark = configure(root.spark)
         self.root = root
         self.imports = imports
         self.layers = tuple(layers) if imports else ()
+        self.file_format = file_format
+        self.null_tokens = file_format.null_tokens
 
     def table(self, spec: TableSpec) -> Table:
-        is_imported = spec.plain_name and spec.layer in self.layers
-        imported = f"{self.imports}/{spec.plain_name}.parquet" if is_imported else None
-        return Table(self.root / spec.layer / spec.name, spec, imported)
+        plain = Folder(self.spark, f"{self.imports}/{spec.plain_name}.parquet")
+        is_imported = spec.plain_name and spec.layer in self.layers and (spec in CORE_TABLES or plain.exists())
+        return Table(self.root / spec.layer / spec.name, spec, plain.path if is_imported else None)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def versions(self, *specs: TableSpec) -> dict[TableSpec, Version]:
+        return {spec: self.table(spec).version() for spec in specs}
+
+    def replace_together(self, contents: Mapping[TableSpec, DataFrame], seen: Mapping[TableSpec, Version]) -> None:
+        """Replace several tables, or none if one is no longer at the version that the writer has ``seen``.
+
+        All are written aside first. From then on only renames are left, and whoever opens the warehouse
+        finishes those of a stopped run.
+        """
+        changes = self.root / CHANGES
+        with changes.draft() as draft:
+            steps = (
+                partial(self.table(spec).prepare_replacement, rows, draft / spec.name, seen[spec])
+                for spec, rows in contents.items()
+            )
+            places = [batch.path.removeprefix(f"{self.root.path}/") for batch in in_parallel(self.spark, *steps)]
+            draft.write_note(MOVES, {spec.name: place for spec, place in zip(contents, places)})
+            if self.versions(*seen) != seen or not draft.rename_to(changes / _next_name(changes)):
+                raise ConcurrentWrite("Another writer has changed one of the tables")
+        self.finish_changes()
+
+    def finish_changes(self) -> "Warehouse":
+        """Move the tables of the latest :meth:`replace_together` into place, unless they are already."""
+        for number in (self.root / CHANGES).numbers()[-1:]:
+            change = self.root / CHANGES / f"{number:04d}"
+            for name, place in change.read_note(MOVES).items():
+                if (change / name).exists() and not (self.root / place).exists():
+                    (change / name).rename_to(self.root / place)
+                if (change / name).exists():
+                    raise ConcurrentWrite(f"Another writer has taken the place of {change.path}/{name}")
+        return self
+
     def create_views(self) -> None:
         """Let ``spark.sql`` see the tables, as they are now, under their names."""
         for spec in (*CORE_TABLES, REJECTS, *MARTS):
@@ -57,16 +102,13 @@ class Warehouse:
 
     def day_one(self) -> datetime.date | None:
         """The day that has date key 1; None until the calendar has been started."""
-        if STAR_LAYER in self.layers:
-            return STANDARD_DAY_ONE
-        if not self.table(DATE_DIM).version().last:
-            return None
-        day = self.read(DATE_DIM).select(F.date_sub("full_dt", (F.col("date_id") - 1).cast("int"))).first()
-        return day[0] if day else None
+        days = self.read(DATE_DIM).where(F.col("date_id") > 0) if self.table(DATE_DIM).exists() else None
+        day = days and days.select(F.date_sub("full_dt", (F.col("date_id") - 1).cast("int"))).first()
+        return day[0] if day else STANDARD_DAY_ONE if STAR_LAYER in self.layers else None
 
     def go_live(self) -> "Warehouse":
         """Make this generation the one that :func:`open_warehouse` opens."""
-        self.root.write_note(NOTE, {"imports": self.imports, "layers": self.layers})
+        self.root.write_note(NOTE, {"imports": self.imports, "layers": self.layers, "format": asdict(self.file_format)})
         return self
 
 
@@ -86,25 +128,42 @@ def live_warehouse(spark: SparkSession, folder: str | None) -> Warehouse | None:
 
 
 def create_warehouse(
-    spark: SparkSession, folder: str | None = None, imports: str | None = None, layers: Sequence[str] = ALL_LAYERS
+    spark: SparkSession,
+    folder: str | None = None,
+    imports: str | None = None,
+    layers: Sequence[str] = ALL_LAYERS,
+    file_format: FileFormat | None = None,
 ) -> Warehouse:
     """Open the warehouse in ``folder``, starting one if there is none. The default is a scratch folder."""
-    return live_warehouse(spark, folder) or next_generation(spark, folder, imports, layers).go_live()
+    warehouse = live_warehouse(spark, folder) or next_generation(spark, folder, imports, layers, file_format).go_live()
+    if file_format not in (None, warehouse.file_format):
+        raise ValueError(f"{folder} has the file format {warehouse.file_format.name}; a full refresh can change it")
+    return warehouse
 
 
 def next_generation(
-    spark: SparkSession, folder: str | None = None, imports: str | None = None, layers: Sequence[str] = ALL_LAYERS
+    spark: SparkSession,
+    folder: str | None = None,
+    imports: str | None = None,
+    layers: Sequence[str] = ALL_LAYERS,
+    file_format: FileFormat | None = None,
 ) -> Warehouse:
     """Start a generation that readers of ``folder`` don't see until it goes live."""
     home = Folder(spark, folder or scratch_folder(spark, "warehouse"))
-    root = home / f"{max(home.numbers(), default=0) + 1:04d}"
+    root = home / _next_name(home)
     root.create()
-    return Warehouse(root, imports and Folder(spark, imports).qualified(), layers)
+    return Warehouse(root, imports and Folder(spark, imports).qualified(), layers, file_format or STANDARD)
+
+
+def _next_name(parent: Folder) -> str:
+    return f"{max(parent.numbers(), default=0) + 1:04d}"
 
 
 def _live_generation(home: Folder) -> Warehouse | None:
     for number in reversed(home.numbers()):
         root = home / f"{number:04d}"
         if (root / NOTE).exists():
-            return Warehouse(root, **root.read_note(NOTE))
+            note = root.read_note(NOTE)
+            file_format = FileFormat(**note["format"]) if "format" in note else STANDARD
+            return Warehouse(root, note["imports"], note["layers"], file_format).finish_changes()
     return None

@@ -30,7 +30,7 @@ def start_consumer(warehouse: Warehouse, spec: TableSpec, every: str | None = No
             table.append(rows, {name: epoch}, seen)
 
     unread = warehouse.table(RAW).stream(after=version.progress.get(REBUILT_THROUGH, 0 if table.imported else -1))
-    return start_stream(TRANSFORMS[spec](unread), append, warehouse.checkpoint(name), every)
+    return start_stream(TRANSFORMS[spec](unread, warehouse.null_tokens), append, warehouse.checkpoint(name), every)
 
 
 def catch_up(warehouse: Warehouse, specs: Sequence[TableSpec] = CLEAN_TABLES) -> None:

@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.plans.load import describe_documents, load_files, open_load_target
 from scorebook.schemas import RAW
 from scorebook.sources.folders import Folder
+from scorebook.sources.formats import FileFormat
 from scorebook.sources.landing import POLLED, WATCHED, Landing, open_landing
 from scorebook.sources.warehouse import Warehouse, create_warehouse
+from scorebook.streaming.arrivals import arrivals
 from scorebook.streaming.running import await_all, start_stream
 
 POLL_INTERVAL = "5 minutes"
@@ -26,7 +28,7 @@ def start_loader(warehouse: Warehouse, landing: Landing, every: str | None = Non
     place = Folder(warehouse.spark, landing.path).qualified()
     name = f"loader-{landing.load_path or 'all'}-{hashlib.sha256(place.encode()).hexdigest()[:12]}"
     return start_stream(
-        landing.stream(warehouse.spark),
+        arrivals(warehouse, landing),
         lambda files, _: load_files(warehouse, files),
         warehouse.checkpoint(name),
         every,
@@ -48,19 +50,25 @@ def poll(warehouse: Warehouse, landings: Sequence[Landing]) -> None:
     await_all(start_loader(warehouse, landing) for landing in landings)
 
 
-def raw_scheduled_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def raw_scheduled_load(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Poll the managed folder of the landing area ``source`` once; list the documents added."""
-    return _poll_once(create_warehouse(spark, target), source, POLLED)
+    return _poll_once(create_warehouse(spark, target, file_format=file_format), source, POLLED)
 
 
-def raw_auto_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def raw_auto_ingest(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Catch up on the watched folder of the landing area ``source``; list the documents added."""
-    return _poll_once(open_load_target(spark, source, target), source, WATCHED)
+    return _poll_once(open_load_target(spark, source, target, file_format), source, WATCHED)
 
 
-def raw_two_path_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def raw_two_path_load(
+    spark: SparkSession, source: str, target: str | None = None, file_format: FileFormat | None = None
+) -> DataFrame:
     """Run the loaders of both folders side by side into one raw table; list the documents added."""
-    return _poll_once(create_warehouse(spark, target), source, POLLED, WATCHED)
+    return _poll_once(create_warehouse(spark, target, file_format=file_format), source, POLLED, WATCHED)
 
 
 def _poll_once(warehouse: Warehouse, source: str, *load_paths: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions.arrays import sum_over
 from scorebook.functions.cricket import fours_and_sixes
-from scorebook.functions.json_values import integer_at, parse_elements, parse_verbatim
+from scorebook.functions.json_values import parse_elements
 from scorebook.operators import flatten
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import lookup, union_all
 from scorebook.operators.versions import LOAD_ORDER
 from scorebook.schemas import (
     DELIVERY_FACT,
@@ -27,7 +27,9 @@ from scorebook.schemas import (
     typed,
 )
 from scorebook.sources.landing import Landing, open_landing
+from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, create_warehouse, open_warehouse
+from scorebook.streaming.arrivals import arrivals
 from scorebook.streaming.live_table import LiveTable
 from scorebook.streaming.running import await_all
 
@@ -48,6 +50,12 @@ VENUE_BOUNDARIES = TableSpec(
     key=("venue_id",),
 )
 
+# A match's counts on their way to its ground. They wait while ``venue_id`` is null; otherwise they were added
+# to the ground's in the micro-batch ``epoch``.
+MATCH_BOUNDARIES = TableSpec(
+    "match_boundaries", MART_LAYER, typed("bigint", "match_id", "epoch") | VENUE_BOUNDARIES.columns, key=("match_id",)
+)
+
 WEEKLY_ARRIVALS = TableSpec(
     "weekly_arrivals",
     MART_LAYER,
@@ -62,11 +70,11 @@ def start_current_matches(warehouse: Warehouse, every: str | None = None) -> Str
     """Keep each match's document with the greatest revision, the one loaded last among equals."""
     documents = flatten.with_info(warehouse.table(RAW).stream()).where(F.col(MATCH).isNotNull())
     candidate = F.struct(
-        integer_at(parse_verbatim("meta"), "$.revision").alias("revision"),
+        flatten.revision().alias("revision"),
         *LOAD_ORDER,
         flatten.event_date().alias("event_date"),
-        flatten.info_text("venue").alias("venue"),
-        flatten.winner().alias("winner"),
+        flatten.info_text("venue", warehouse.null_tokens).alias("venue"),
+        flatten.winner(warehouse.null_tokens).alias("winner"),
         _runs_off_the_bat().alias("batter_runs"),
     )
     current = (
@@ -88,20 +96,33 @@ def match_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def start_venue_boundaries(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count the rows, fours and sixes of the delivery fact per ground, as its batches arrive.
 
-    Each micro-batch is counted per match and placed by the match fact as it is at that time, so a
-    stream that runs for long also knows the matches loaded after its start. The table is its own
-    state; the micro-batch's number, published with its rows, keeps a replay from counting twice.
+    Each micro-batch is counted per match and placed by the match fact as it is at that time. The counts of
+    a match that it lacks wait until the match arrives there. The tables are their own state; the micro-batch's
+    number, published with their rows, keeps a replay from counting twice.
     """
-    live = LiveTable(warehouse, VENUE_BOUNDARIES)
+    per_ground, per_match = LiveTable(warehouse, VENUE_BOUNDARIES), LiveTable(warehouse, MATCH_BOUNDARIES)
     counts = ("delivery_rows", "fours", "sixes")
 
-    def add(deliveries: DataFrame, epoch: int) -> None:
-        per_match = deliveries.groupBy("match_id").agg(F.count("*").alias("delivery_rows"), *fours_and_sixes())
-        placed = lookup(per_match, warehouse.read(MATCH_FACT).select("match_id", "venue_id"), ["match_id"])
+    def place(rows: DataFrame, epoch: int) -> DataFrame:
+        due = rows.groupBy("match_id").agg(F.count("is_delivery").alias("delivery_rows"), *fours_and_sixes())
+        if epoch > 0:
+            due = materialize(due, "due")
+            waiting = per_match.read(due.select("match_id")).where(F.isnull("venue_id")).select(*due.columns)
+            due = due.union(waiting).groupBy("match_id").agg(*(F.sum(name).alias(name) for name in counts))
         grounds = warehouse.read(VENUE_DIM).select("venue_id", "venue_name", "city")
-        live.add(lookup(placed, grounds, ["venue_id"]), counts, epoch)
+        played_at = lookup(warehouse.read(MATCH_FACT).select("match_id", "venue_id"), grounds, ["venue_id"])
+        return lookup(due.where("delivery_rows > 0"), played_at, ["match_id"], "left").withColumn("epoch", F.lit(epoch))
+
+    def add(rows: DataFrame, epoch: int) -> None:
+        if per_match.has_applied(epoch):
+            placed = per_match.read().where(F.col("epoch") == epoch)
+        else:
+            placed = per_match.upsert(place(rows, epoch), epoch)
+        per_ground.add(placed.dropna(subset="venue_id"), counts, epoch)
 
-    return live.feed(warehouse.table(DELIVERY_FACT).stream().select("match_id", "runs"), add, [DELIVERY_FACT], every)
+    deliveries = warehouse.table(DELIVERY_FACT).stream().select("match_id", "runs", F.lit(True).alias("is_delivery"))
+    both = union_all([deliveries, warehouse.table(MATCH_FACT).stream().select("match_id")])
+    return per_ground.feed(both, add, [DELIVERY_FACT], every)
 
 
 def stream_venue_sixes(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,11 +134,11 @@ def stream_venue_sixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_weekly_arrivals(warehouse: Warehouse, landing: Landing, every: str | None = None) -> StreamingQuery:
     """Count files, bytes and malformed files per load path and week, weeks starting on Monday."""
-    files = landing.stream(warehouse.spark).select(
+    files = arrivals(warehouse, landing).select(
         "load_path",
         "modified_ts",
         F.trunc(F.col("modified_ts").cast("date"), "week").alias("week_start"),
-        F.octet_length("file_text").alias("size_bytes"),
+        "size_bytes",
         parse_elements(F.col("file_text")).isNull().alias("is_malformed"),
     )
     weeks = files.groupBy(*WEEKLY_ARRIVALS.key).agg(

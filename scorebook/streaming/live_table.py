@@ -31,12 +31,19 @@ class LiveTable:
         self.spec = spec
         self.max_change_batches = max_change_batches
 
-    def read(self) -> DataFrame:
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``wanted`` in its columns, a part of the key."""
         version = self.table.version()
-        if version.last <= max(version.first, 1):
-            return self.table.read(version)
-        changes = self.table.read(version, numbered=True).withColumn("age", -F.col("batch"))
-        return first_by(changes, self.spec.key, ["age"]).select(*self.spec.columns)
+        changes = self.table.read(version, numbered=True)
+        if wanted is not None:
+            changes = lookup(changes, wanted, wanted.columns, "left_semi")
+        if version.last > max(version.first, 1):
+            changes = first_by(changes.withColumn("age", -F.col("batch")), self.spec.key, ["age"])
+        return changes.select(*self.spec.columns)
+
+    def has_applied(self, epoch: int) -> bool:
+        """Whether this micro-batch is a replay. The first one replaces the table, and so may simply run again."""
+        return 0 < epoch <= self.table.version().progress.get(EPOCH, 0)
 
     def upsert(self, changes: DataFrame, epoch: int) -> DataFrame:
         """Insert or replace the rows of ``changes``, one per key, and return them.
@@ -55,10 +62,10 @@ class LiveTable:
         """Add the ``counters`` of ``increments`` to those of their keys, unless this micro-batch did so before."""
         labels = [name for name in self.spec.columns if name not in counters]
         rows = increments.select(*self.spec.columns)
+        if self.has_applied(epoch):
+            return
         if epoch > 0:
-            if epoch <= self.table.version().progress[EPOCH]:
-                return
-            stored = self.read().select(*self.spec.key, *counters)
+            stored = self.read(rows.select(*self.spec.key).distinct()).select(*self.spec.key, *counters)
             rows = rows.unionByName(lookup(rows.select(*labels).distinct(), stored, self.spec.key))
         self.upsert(rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in counters)), epoch)
 

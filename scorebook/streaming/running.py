@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scorebook.sources.scratch import scratch_scope
+
 BatchWriter = Callable[[DataFrame, int], object]
 
 
@@ -14,11 +16,12 @@ def start_stream(
     """Hand each micro-batch and its number to ``write``, which must tolerate a replay of the last one.
 
     The stream looks for new data at the interval ``every``, such as "5 minutes". Without one, it works
-    off what is there and ends.
+    off what is there and ends. A micro-batch's scratch tables are removed once it is written.
     """
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        write(batch, epoch)
+        with scratch_scope(rows.sparkSession):
+            write(batch, epoch)
 
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions.cricket import runs_with_extras, total
 from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.repeats import suspect_matches, without_repeats
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, LINEAGE_COLUMNS, MART_LAYER, MATCH, MATCH_CLEAN, TableSpec, typed
 from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
@@ -47,9 +48,11 @@ def start_match_scores(warehouse: Warehouse, every: str | None = None) -> Stream
     def update(rows: DataFrame, epoch: int) -> None:
         arrived = _parts(rows)
         if epoch > 0:
-            arrived = _with_earlier_rows(materialize(arrived, "parts"), parts.read(), warehouse.read(DELIVERY_CLEAN))
+            arrived = materialize(arrived, "parts")
+            stored = parts.read(arrived.select(*DOCUMENT))
+            arrived = _with_earlier_rows(arrived, stored, warehouse.read(DELIVERY_CLEAN))
         touched = parts.upsert(arrived, epoch).select(*DOCUMENT).distinct()
-        scores.upsert(_scores(lookup(parts.read(), touched, DOCUMENT, "left_semi")), epoch)
+        scores.upsert(_scores(parts.read(touched)), epoch)
 
     headers = warehouse.table(MATCH_CLEAN).stream().select(*DOCUMENT, *TEAMS)
     both = union_all([warehouse.table(DELIVERY_CLEAN).stream(), headers])
@@ -64,7 +67,7 @@ def stream_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parts(rows: DataFrame) -> DataFrame:
-    grouped = rows.distinct().groupBy(*SCORE_PARTS.key)
+    grouped = without_repeats(rows, suspect_matches(rows)).groupBy(*SCORE_PARTS.key)
     return grouped.agg(F.sum(runs_with_extras()).alias("runs"), F.count("*").alias("row_count"))
 
 

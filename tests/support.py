@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from scorebook.schemas import CORE_TABLES, LANDED_FILES
+from scorebook.schemas import CORE_TABLES, CORRECTIONS, LANDED_FILES, REVISIONS
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -21,7 +21,9 @@ ARROW_TYPES = {
     "decimal(10,6)": pa.decimal128(10, 6),
 }
 
-PLAIN_TABLES = {LANDED_FILES.name: LANDED_FILES} | {spec.plain_name: spec for spec in CORE_TABLES if spec.plain_name}
+PLAIN_TABLES = {LANDED_FILES.name: LANDED_FILES} | {
+    spec.plain_name: spec for spec in (*CORE_TABLES, CORRECTIONS, REVISIONS) if spec.plain_name
+}
 
 
 def arrow_table(columns, rows):

@@ -4,14 +4,31 @@ import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from scorebook.plans.load import load_rejects, raw_bulk_load
+from scorebook.functions.json_values import MAX_DEPTH
+from scorebook.operators.documents import FILE, screen_documents, with_content_key
+from scorebook.plans import load
+from scorebook.plans.clean import delivery_clean
+from scorebook.plans.load import load_files, load_rejects, raw_bulk_load
 from scorebook.reports.landing import file_inventory
-from scorebook.schemas import RAW, REJECTS
+from scorebook.reports.raw import raw_attributes
+from scorebook.schemas import LANDED_FILES, RAW, REJECTS
 from scorebook.sources.landing import POLLED, WATCHED, LandingFolder
-from scorebook.streaming import expected_sql, ingest
-from tests.samples import arrival, document, land
-from tests.support import assert_same_rows, damage, duck, files_below, forget_last_commit, session_settings, values
+from scorebook.sources.table import Table
+from scorebook.streaming import arrivals, expected_sql, ingest, live
+from tests.samples import arrival, document, land, landed
+from tests.support import (
+    assert_same_rows,
+    damage,
+    duck,
+    files_below,
+    forget_last_commit,
+    frame,
+    plan_of,
+    session_settings,
+    values,
+)
 
 
 def test_documents_are_kept_whole_with_their_lineage(spark, landing, warehouse, folder):
@@ -129,3 +146,118 @@ def test_two_paths_give_the_same_content_whichever_is_faster(spark, rough_tables
 def test_a_missing_landing_folder_is_an_error(landing, warehouse):
     with pytest.raises(FileNotFoundError):
         ingest.poll(warehouse, [LandingFolder(str(landing), POLLED)])
+
+
+def test_long_notes_and_deep_junk_cost_no_sound_document(spark, landing, warehouse, folder):
+    def beside_junk(number, depth):
+        return f"[{'[' * depth}{']' * depth}, {json.dumps(document(number))}]"
+
+    land(landing, "long.json", [document(1, notes="x" * 21_000_000), document(2, crowd=10**2000)])
+    land(landing, "deep.json", beside_junk(3, MAX_DEPTH - 5))
+    land(landing, "abyss.json", beside_junk(4, 100_000))
+    rejects = values(load_rejects(spark, str(landing), folder), "file_name", "reason")
+    assert rejects == [("abyss.json", "malformed"), ("deep.json", "not_object")]
+    assert values(delivery_clean(spark, folder).groupBy("match_type_number").count()) == [(1, 4), (2, 4), (3, 4)]
+
+
+def test_numbers_stay_as_written_whichever_parser_reads_the_file(spark, landing, warehouse, folder):
+    info = '{"city":"1.50","match_type_number":17.0,"overs":50.0,"season":2019.10,"z":[-0,1E3,' + "9" * 45 + "]}"
+    sound = f'{{"meta": {{"data_version": 1.10}}, "info": {info}, "innings": []}}'
+    land(landing, "sound.json", sound)
+    land(landing, "doubtful.json", sound.replace('"meta"', '"notes": "[rain]", "meta"'))
+    land(landing, "number as key.json", sound.replace('"city"', "1.5"))
+    assert values(load_rejects(spark, str(landing), folder), "file_name") == ["number as key.json"]
+    assert values(warehouse.read(RAW), "info") == [info] * 2
+    attributes = values(raw_attributes(spark, folder), "data_version", "season", "overs", "match_type_number")
+    assert attributes == [("1.10", "2019.10", "50.0", None)] * 2
+
+
+def test_empty_and_hidden_files_count_unless_they_are_still_being_uploaded(spark, landing, warehouse, folder):
+    complete = {"stage/1.json": document(1), "stage/_9.json": document(9), "stage/_old/x; y.json": document(8)}
+    complete |= {"stage/_day=1/7.json": document(7), "stage/new/empty.json": ""}
+    for name, content in (complete | {"stage/.2.json": "{", "stage/_temporary/3.json": "{"}).items():
+        land(landing, name, content)
+
+    assert values(file_inventory(spark, str(landing)), "file_name", "modified_ts") == [(name, arrival(0)) for name in sorted(complete)]
+    assert values(raw_bulk_load(spark, str(landing)), "match_type_number") == [1, 7, 8, 9]
+    for added in ([1, 7, 8, 9], []):
+        assert values(ingest.raw_scheduled_load(spark, str(landing), folder), "match_type_number") == added
+        assert values(live.stream_weekly_arrivals(spark, str(landing), folder), "files", "malformed_files") == [(5, 1)]
+    assert values(warehouse.read(REJECTS), "file_name", "reason") == [("stage/new/empty.json", "malformed")]
+
+
+def test_a_sweeper_brings_hidden_files_to_a_running_loader(landing, warehouse):
+    landing.mkdir()
+    area = LandingFolder(str(landing), WATCHED)
+    loader = ingest.watch(warehouse, area, "1 second")
+    land(landing, "bucket/_1.json", document(1))
+    sweeper = arrivals.start_sweeper(warehouse, area, "1 hour")
+    try:
+        while not (sweeper.lastProgress or sweeper.awaitTermination(0.2)):
+            pass
+        loader.processAllAvailable()
+    finally:
+        sweeper.stop()
+        loader.stop()
+    assert values(warehouse.read(RAW), "stg_file_name") == ["bucket/_1.json"]
+
+
+def test_an_oversized_file_is_quarantined_once_without_being_read(spark, landing, warehouse):
+    land(landing, "small.json", document(1))
+    land(landing, "large.json", document(2, notes="x" * 5000))
+    area = LandingFolder(str(landing), max_file_bytes=4000)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "4000"}):
+        load_files(warehouse, area.read(spark))
+        ingest.poll(warehouse, [area])
+    assert values(warehouse.read(REJECTS)) == [("large.json", 0, "oversized", None, arrival(0))]
+    assert values(warehouse.read(RAW), "stg_file_name") == ["small.json"]
+
+
+def test_a_repeated_load_parses_only_new_content_but_lists_copies_of_bad_files(spark, landing, folder, monkeypatch):
+    for name, content in {"1.json": document(1), "bad.json": "{", "mixed.json": [5, document(2)]}.items():
+        land(landing, name, content)
+    load_rejects(spark, str(landing), folder)
+    for name, content in {"3.json": document(3), "bad again.json": "{", "mixed again.json": [5, document(2)]}.items():
+        land(landing, name, content)
+
+    parsed = []
+    monkeypatch.setattr(load, "screen_documents", lambda files, split: parsed.append(files) or screen_documents(files))
+    rejects = values(load_rejects(spark, str(landing), folder), "file_name")
+    assert [values(files, "file_name") for files in parsed] == [["3.json"]]
+    assert rejects == ["bad again.json", "bad.json", "mixed again.json", "mixed.json"]
+
+
+@pytest.mark.parametrize("contents", [1, 5])
+def test_the_texts_of_files_cross_no_shuffle(spark, contents):
+    rows = [landed(f"{day}.json", document(day % contents), day) for day in range(6)]
+    files = with_content_key(frame(spark, LANDED_FILES.columns, rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        documents = screen_documents(load.first_with_new_content(files, files.select(*FILE), files.where(F.lit(False))))
+        assert "Exchange hashpartitioning" not in plan_of(documents)
+        assert values(documents, "stg_file_name") == [f"{day}.json" for day in range(contents)]
+
+
+def test_a_row_that_a_landing_table_repeats_is_loaded_once(spark, warehouse):
+    assert load_files(warehouse, frame(spark, LANDED_FILES.columns, [landed("1.json", document(1))] * 2)).count() == 1
+
+
+@pytest.mark.parametrize(("others", "writes"), [([2, 3, 4, 5, 6, 7], 1), ([2, 1], 2)])
+def test_an_overtaken_load_writes_again_only_for_shared_content(spark, warehouse, monkeypatch, others, writes):
+    def files(*numbers):
+        return frame(spark, LANDED_FILES.columns, [landed(f"{number}.json", document(number)) for number in numbers])
+
+    publish, drafts, waiting = Table._publish, set(), list(others)
+
+    def overtaken(table, draft, version):
+        if table.spec is RAW:
+            drafts.add(draft.path)
+            if waiting:
+                with monkeypatch.context() as undisturbed:
+                    undisturbed.setattr(Table, "_publish", publish)
+                    table.append(screen_documents(with_content_key(files(waiting.pop(0)))))
+        publish(table, draft, version)
+
+    monkeypatch.setattr(Table, "_publish", overtaken)
+    load_files(warehouse, files(0, 1))
+    assert len(drafts) == writes
+    assert values(load.describe_documents(warehouse.read(RAW)), "match_type_number") == sorted({0, 1, *others})

@@ -182,3 +182,23 @@ def test_namesakes_are_told_from_players_who_have_two_teams(spark, tmp_path):
         ("Cat", ["LARKS", "Larks"]),
         ("Fay", ["Kites", "Wrens"]),
     ]
+
+
+def test_four_styles_are_used_even_where_most_batters_are_nearly_alike(spark, tmp_path):
+    kinds = [[0] * (300 + more) + [4] * 50 + [1] * 300 for more in range(5)] + [[6] * 60]
+    rows = [delivery_fact_row(1, batter_id=batter, runs=runs) for batter in range(120) for runs in kinds[batter % 6]]
+    found = styles.batter_styles(spark, write_tables(tmp_path, stored_delivery_facts=rows))
+    assert values(found.select("style").distinct()) == [1, 2, 3, 4]
+    assert values(found.where("style = 4").select("six_share").distinct()) == [1.0]
+
+
+@pytest.mark.parametrize("clashing_year", [2018, 2020])
+def test_a_career_is_tested_against_the_whole_person(spark, tmp_path, clashing_year):
+    careers = [("A", "club", (2015, clashing_year, 2024)), ("B", "international", (2016, 2017)), ("C", "club", (2018, 2019))]
+    headers, squads = [], []
+    for team, level, years in careers:
+        for year in years:
+            headers.append(header_row(len(headers), event_date=datetime.date(year, 6, 1), team_type=level, gender="male"))
+            squads += squad_rows(len(squads), team, "Sam")
+    found = identity.player_identity_resolution(spark, write_tables(tmp_path, match_details=headers, match_players=squads))
+    assert values(found, "team_name", "person_key") == [("A", "Sam #1"), ("B", "Sam #1"), ("C", "Sam #2")]

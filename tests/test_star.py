@@ -3,10 +3,14 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from scorebook.operators.facts import key_deliveries
 from scorebook.plans import dimensions, facts
-from scorebook.plans.star import star_increment, update_star
+from scorebook.plans.refresh import match_overview
+from scorebook.plans.star import WAITING_MATCHES, star_increment, update_star
 from scorebook.schemas import (
+    ALL_MATCHES,
     DATE_DIM,
     DELIVERY_CLEAN,
     DELIVERY_FACT,
@@ -15,13 +19,14 @@ from scorebook.schemas import (
     MATCH_TYPE_DIM,
     PLAYER_CLEAN,
     PLAYER_DIM,
+    RAW,
     REFEREE_DIM,
     TEAM_DIM,
     TOO_WIDE_MEASURES,
     VENUE_DIM,
 )
 from scorebook.sources.table import ConcurrentWrite, Table
-from tests.samples import delivery_fact_row, delivery_row, header_row, match_fact_row, squad_rows
+from tests.samples import delivery_fact_row, delivery_row, document, header_row, match_fact_row, raw_row, squad_rows
 from tests.support import append, files_below, frame, values
 
 SQUADS = squad_rows(1, "Larks", "Ann", "Bea") + squad_rows(1, "Wrens", "Cat")
@@ -47,11 +52,11 @@ def test_the_calendar_can_be_given_its_range(spark, warehouse, folder):
     ]
 
 
-def test_the_calendar_stretches_both_ways_and_keeps_its_keys(spark, warehouse):
+def test_the_calendar_stretches_both_ways_keeps_its_keys_and_skips_the_unknown_one(spark, warehouse):
     for days in ([10], [8, 12]):
         dates = frame(spark, {"event_date": "date"}, [(datetime.date(2020, 1, day),) for day in days])
         dimensions.add_days(warehouse, dates)
-    assert values(warehouse.read(DATE_DIM), "date_id", "day") == [(-1, 8), (0, 9), (1, 10), (2, 11), (3, 12)]
+    assert values(warehouse.read(DATE_DIM), "date_id", "day") == [(-2, 8), (0, 9), (1, 10), (2, 11), (3, 12)]
 
 
 def test_stored_grounds_keep_their_key_and_description(spark, warehouse, folder, stored_dimensions):
@@ -168,3 +173,66 @@ def test_of_two_overlapping_updates_one_fails_and_nothing_is_doubled(warehouse,
     with pytest.raises(ConcurrentWrite):
         update_star(warehouse)
     assert warehouse.read(MATCH_FACT).count() == warehouse.read(DELIVERY_FACT).count() == 1
+
+
+@pytest.mark.parametrize("job", [facts.match_fact, facts.match_fact_increment, star_increment])
+def test_a_document_whose_deliveries_come_in_two_batches_is_counted_whole(spark, warehouse, folder, stored_dimensions, job):
+    for balls in ({1: [1], 2: [1, 2]}, {1: [2], 2: [2, 3, 4]}):
+        append(warehouse, DELIVERY_CLEAN, [delivery_row(match, ball) for match in balls for ball in balls[match]])
+        facts.delivery_tallies(warehouse)
+    append(warehouse, MATCH_CLEAN, [header_row(1), header_row(2)])
+    dimensions.date_dim(spark, folder)
+    job(spark, folder)
+    assert values(warehouse.read(MATCH_FACT), "match_id", "bowls_played_by_team_a") == [(1, 2), (2, 4)]
+
+
+def test_rebuilt_teams_and_days_count_from_one_and_the_facts_follow(spark, warehouse, folder):
+    append(warehouse, MATCH_CLEAN, [header_row(1)])
+    append(warehouse, PLAYER_CLEAN, SQUADS)
+    append(warehouse, DELIVERY_CLEAN, [delivery_row(1)])
+    update_star(warehouse)
+    earlier = header_row(2, first_team="Auks", event_date=datetime.date(2020, 2, 28))
+    append(warehouse, MATCH_CLEAN, [earlier, header_row(3, event_date=None)])
+    before = values(match_overview(warehouse))
+    assert values(facts.match_fact_all_matches(spark, folder), "date_id") == [-2, -1, 1]
+
+    assert values(dimensions.team_dim(spark, folder)) == [(1, "Auks"), (2, "Larks"), (3, "Wrens")]
+    assert values(dimensions.date_dim(spark, folder), "date_id", "day") == [(1, 28), (2, 29), (3, 1)]
+    assert values(match_overview(warehouse)) == before
+    assert values(warehouse.read(PLAYER_DIM), "team_id", "player_name") == [(2, "Ann"), (2, "Bea"), (3, "Cat")]
+    assert values(warehouse.read(DELIVERY_FACT), "team_id") == [2]
+    assert values(warehouse.read(ALL_MATCHES), "match_id", "date_id", "team_a_id") == [(1, 3, 2), (2, 1, -1), (3, -1, 2)]
+
+
+def test_ties_and_incomplete_headers_are_recorded_once_and_yield_to_an_earlier_document(spark, warehouse, folder):
+    append(warehouse, MATCH_CLEAN, [header_row(1, winner="NA"), header_row(2, city=None), header_row(3)])
+    update_star(warehouse)
+    recorded = warehouse.table(WAITING_MATCHES).version().last
+
+    append(warehouse, MATCH_CLEAN, [header_row(1, "later.json", day=1), header_row(2, "earlier.json", day=-1)])
+    append(warehouse, DELIVERY_CLEAN, [delivery_row(1, 1, "later.json", day=1), delivery_row(2, 1, "earlier.json", day=-1)])
+    assert values(update_star(warehouse).matches, "match_id") == [2]
+    assert values(warehouse.table(WAITING_MATCHES).read(after=recorded)) == []
+
+
+def test_a_second_run_adds_no_team_player_or_official(spark, warehouse, folder, stored_dimensions):
+    append(warehouse, MATCH_CLEAN, [header_row(1, second_team="Kites")])
+    append(warehouse, PLAYER_CLEAN, squad_rows(1, "Larks", "Ann", "Dot") + squad_rows(1, "Kites", "Ann"))
+    append(warehouse, RAW, [raw_row(document(1))])
+    added = {
+        dimensions.team_dim_increment: [(8, "Kites")],
+        dimensions.player_dim_increment: [(22, 7, "Dot"), (23, 8, "Ann")],
+        dimensions.referee_dim_increment: [(5, "Ulf"), (6, "Uma")],
+    }
+    assert {job: values(job(spark, folder)) for job in added} == added
+    before = files_below(folder)
+    assert [values(job(spark, folder)) for job in added] == [[], [], []]
+    assert files_below(folder) == before
+
+
+def test_the_balls_of_a_crowded_name_are_spread_before_they_multiply(spark):
+    players = frame(spark, PLAYER_DIM.columns, [(key, key, "Ann") for key in range(40)])
+    ball = frame(spark, DELIVERY_CLEAN.columns, [delivery_row(1, bowler="Ann", non_striker="Ann")])
+    keyed = key_deliveries(ball, frame(spark, TEAM_DIM.columns, [(1, "Larks")]), players)
+    per_task = values(keyed.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 40**3 and max(per_task) <= 40**3 / 3

@@ -143,3 +143,26 @@ def test_a_live_table_folds_its_changes_together_now_and_then(spark, warehouse):
         table.upsert(frame(spark, spec.columns, changes), epoch)
     assert values(table.read()) == [("a", 3), ("b", 0), ("c", 2)]
     assert warehouse.read(spec).count() == 4
+
+
+def test_the_sixes_of_a_match_that_enters_the_match_fact_late_count_once(spark, warehouse, folder):
+    def sixes():
+        return values(live.stream_venue_sixes(spark, folder), "sixes")
+
+    append(warehouse, VENUE_DIM, [(1, "The Meadow", "Exton")])
+    for _ in range(2):
+        append(warehouse, DELIVERY_FACT, [delivery_fact_row(1, runs=6)])
+        assert sixes() == []
+    matches = append(warehouse, MATCH_FACT, [match_fact_row(1)])
+    assert sixes() == [2]
+    forget_last_commit(folder)
+    warehouse.table(MATCH_FACT).replace(matches)
+    assert sixes() == [2]
+
+
+def test_a_consumer_works_off_a_backlog_in_portions(warehouse, monkeypatch):
+    monkeypatch.setattr("scorebook.sources.table.PORTION_BYTES", 1)
+    add_documents(warehouse, 1)
+    add_documents(warehouse, 2)
+    catch_up(warehouse, [MATCH_CLEAN])
+    assert values(warehouse.table(MATCH_CLEAN).read(numbered=True), MATCH, "batch") == [(1, 1), (2, 2)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.schemas import TEAM_DIM
+from scorebook.session import configure
 from scorebook.sources import scratch
 from scorebook.sources.scratch import SHARED_FOLDER, materialize, scratch_folder, scratch_scope
 from scorebook.sources.table import ConcurrentWrite
@@ -134,3 +135,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors can reach"):
         scratch_folder(spark, "rows")
+
+
+def test_a_cluster_starts_its_shuffles_wide_unless_told_otherwise(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    told, untold = spark.newSession(), spark.newSession()
+    untold.conf.unset("spark.sql.shuffle.partitions")
+    width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert (configure(told).conf.get(width, None), configure(untold).conf.get(width)) == (None, "8192")
