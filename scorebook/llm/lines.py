@@ -13,18 +13,21 @@ whether a line has any partner, and the members of a large family are settled ag
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.documents import DOCUMENT, texts, with_findings
-from scorebook.llm.expressions import let, words
+from scorebook.llm.expressions import let
 from scorebook.llm.runtime import stored
 from scorebook.operators.joins import lookup
+from scorebook.operators.ordered import number_rows
 
-# Tokens are counted in so many slots, which bounds the table that goes to every task at one byte each.
+# Tokens are counted in so many slots. Their table goes to every task, and at 1 MB it fits a processor's cache.
 # Tokens that share a slot seem more common than they are. That costs candidates, never matches.
-RARITY_SLOTS = 2**20
+RARITY_SLOTS = 2**17
 
 # Lines meet only within a band of sizes, each this many times as wide as the one before.
 _BAND_RATIO = 1.5
@@ -32,10 +35,12 @@ _BAND_RATIO = 1.5
 # The bitmap has 64 bits, and is doubled from each of these bands on, which begin at 87 and 195 tokens.
 _WIDER_FROM = (11, 13)
 
+# Room for every slot in the aggregate's quick map, which is twice as fast as the one that it overflows into.
+_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_SLOTS.bit_length() - 1)}
+
 _SET = ["tag", "check"]
 _PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
 _BITMAP = ["bits_0", "bits_1", "bits_2", "bits_3"]
-_FILTERED_ON = ["size", "rest", *_BITMAP]
 
 
 def remove_similar_lines(
@@ -53,18 +58,18 @@ def remove_similar_lines(
     """
     jaccard, documents = _Jaccard.at_least(threshold), texts(docs, id_col, text_col)
     lines = stored(_summaries(documents, jaccard), "lines")
-    sets = stored(lines.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("lines")), "sets")
-    copies = lookup(lines, sets.where(F.col("lines") > 1), _SET).where(F.col("place") > F.col("first"))
-
-    suspects = _with_any_partner(_prefix_entries(lines.drop("place").distinct(), jaccard), jaccard)
-    suspects = stored(lookup(suspects, sets.select("tag", F.col("first").alias("place")), ["tag"]), "suspects")
-    tokens = stored(_tokens_at(suspects.select("place.*"), documents), "tokens")
-
-    earliest = suspects.groupBy("key").agg(F.min(F.struct("place", *_FILTERED_ON)).alias("entry"))
-    settled = stored(_matched(suspects, earliest.select("key", "entry.*"), tokens, jaccard), "settled")
-    others = _matched(lookup(suspects, settled, ["place"], "left_anti"), suspects, tokens, jaccard)
-
-    removed = copies.select("place").union(settled).union(others).select("place.*")
+    entries = _prefix_entries(lines.drop("place").distinct(), jaccard)
+    suspects = stored(_meet(entries, entries, jaccard, _one("tag") != _other("tag"), "left_semi"), "suspects")
+
+    # From here on, only the sets that occur twice or have a likely partner matter.
+    tags = lines.select("tag", F.lit(False).alias("suspected")).union(suspects.select("tag", F.lit(True)))
+    notable = tags.groupBy("tag").agg(F.count("*").alias("uses"), F.bool_or("suspected").alias("suspected"))
+    notable = stored(lookup(lines.select(*_SET, "place"), notable.where(F.col("uses") > 1), ["tag"]), "notable")
+    firsts = notable.groupBy(*_SET, "suspected").agg(F.min("place").alias("first"))
+    copies = lookup(notable, firsts.drop("suspected"), _SET).where(F.col("place") > F.col("first"))
+    similar = _later_matches(suspects, firsts.where("suspected").select("tag", "first.*"), documents, jaccard)
+
+    removed = copies.select("place.*").union(similar)
     findings = removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("finding"))
     return with_findings(docs, id_col, text_col, stored(findings, "removed"), lambda gone: _without(text_col, gone))
 
@@ -93,25 +98,31 @@ class _Jaccard:
         """Whether two sets with these ``sizes`` together match if they have ``overlap`` tokens in common."""
         return overlap.cast("long") * (self.shared + self.of) >= sizes.cast("long") * self.shared
 
+    def holds(self, sets: Column) -> Column:
+        """Whether the two arrays of distinct tokens in ``sets`` match."""
+        return self.suffices(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]))
+
     def may_match(self) -> Column:
-        """The length, positional and bitmap filters on two prefix entries, the second named ``other_``."""
-        sizes = F.col("size") + F.col("other_size")
-        different = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP)
-        return self.suffices(F.least("rest", "other_rest"), sizes) & self.suffices(sizes - different, 2 * sizes)
+        """The length, positional and bitmap filters on two prefix entries, ``one`` and ``other``."""
+        sizes = _one("size") + _other("size")
+        different = sum(F.bit_count(_one(word).bitwiseXOR(_other(word))) for word in _BITMAP)
+        return self.suffices(F.least(_one("rest"), _other("rest")), sizes) & self.suffices(sizes - different, 2 * sizes)
 
 
-def _tokens(text: Column) -> Column:
-    return words(F.lower(text))
+def _plain(text: Column) -> Column:
+    """In lower case, with a space for all white space within lines. Splitting at one character needs no matcher."""
+    is_unusual = reduce(or_, (text.contains(blank) for blank in "\t\v\f\r"))
+    return F.lower(F.when(is_unusual, F.regexp_replace(text, r"[\t\x0b\f\r]", " ")).otherwise(text))
 
 
 def _commonness(documents: DataFrame) -> Column:
-    """An array with the logarithm of the number of tokens in each slot, counted over all documents."""
-    tokens = documents.select(F.explode(_tokens(F.col("text"))).alias("token"))
-    slots = tokens.select(_slot(F.xxhash64("token")).alias("slot"))
+    """For each slot, the logarithm of its number of tokens in all documents, in the top byte of a long."""
+    lines = documents.select(F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
+    slots = lines.select(F.explode(F.split("line", " ")).alias("token")).select(_slot(F.xxhash64("token")).alias("slot"))
     counts = slots.union(documents.sparkSession.range(RARITY_SLOTS)).groupBy("slot").count()
     in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + F.floor(2 * F.log2("count"))))
-    table = counts.agg(F.transform(in_order, lambda entry: (entry % 128).cast("byte")).alias("commonness"))
-    return stored(table, "commonness").scalar()
+    table = counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry % 128, 56)).alias("commonness"))
+    return stored(table, "commonness", _COUNTING).scalar()
 
 
 def _slot(token_hash: Column) -> Column:
@@ -121,38 +132,39 @@ def _slot(token_hash: Column) -> Column:
 def _summaries(documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """For each line with tokens: its ``place``, a digest of its set, its ``size``, ``prefix`` and parities."""
 
-    def ranked(token_hash: Column) -> Column:
-        commonness = F.col("commonness")[_slot(token_hash)].cast("long")
-        return F.shiftleft(commonness, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
+    def rank(token_hash: Column, commonness: Column) -> Column:
+        # Told that there is no null, Spark sorts the numbers in place instead of boxing them.
+        return F.coalesce(commonness[_slot(token_hash)], F.lit(0)).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
 
     def parity(*required_bits: int) -> Column:
         def flip(bits: Column, token: Column) -> Column:
             one = F.lit(1).cast("long")
             for bit in required_bits:
-                one = one.bitwiseAND(F.shiftright(token, bit))
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
+                one = one.bitwiseAND(F.shiftright(token, bit) if bit else token)
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(token)))
 
         return F.aggregate("ordered", F.lit(0).cast("long"), flip)
 
-    hashes = F.array_distinct(F.transform(_tokens(F.col("text")), lambda token: F.xxhash64(token)))
-    size = F.size("ordered")
-    last_band = _band(jaccard.longer_line(size, size))
-    wide, widest = (last_band >= band for band in _WIDER_FROM)
-    parities = [parity(), F.when(wide, parity(6)), F.when(widest, parity(7)), F.when(widest, parity(6, 7))]
+    table, size = _commonness(documents), F.size("ordered")
+    hashes = F.transform(F.split("text", " "), lambda token: F.xxhash64(token))
+    ranks = F.transform(hashes, lambda token_hash: rank(token_hash, F.col("commonness")))
+    # Whatever feeds a lambda is interpreted, so sorting and thinning out come last.
+    ordered = F.array_remove(F.array_distinct(F.sort_array(ranks)), rank(F.xxhash64(F.lit("")), table))
+    wide, widest = (_band(jaccard.longer_line(size, size)) >= band for band in _WIDER_FROM)
+    parities = [parity(), F.when(wide, parity(0)), F.when(widest, parity(1)), F.when(widest, parity(0, 1))]
+    prefix = F.transform(F.slice("ordered", 1, jaccard.prefix_length(size)), lambda token: F.hash(token))
     return (
-        documents.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        documents.select(*DOCUMENT, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "text"))
         # A lambda can't hold a subquery, so the table gets a name, which the optimizer then folds away.
-        .withColumn("commonness", _commonness(documents))
-        .select(F.struct(*DOCUMENT, "line").alias("place"), F.sort_array(F.transform(hashes, ranked)).alias("ordered"))
-        # The generator keeps the filter from being pushed down, where it would order the tokens again.
-        .select("place", F.explode(F.array("ordered")).alias("ordered"))
-        .where(size > 0)
+        .withColumn("commonness", table)
+        .select(F.struct(*DOCUMENT, "line").alias("place"), ordered.alias("ordered"), "text")
+        .where(F.ltrim("text") != "")
         .select(
             "place",
             F.xxhash64("ordered").alias("tag"),
             F.hash("ordered").alias("check"),
             size.alias("size"),
-            F.transform(F.slice("ordered", 1, jaccard.prefix_length(size)), lambda token: F.hash(token)).alias("prefix"),
+            prefix.alias("prefix"),
             *(bits.alias(name) for name, bits in zip(_PARITIES, parities)),
         )
     )
@@ -166,7 +178,8 @@ def _prefix_entries(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
         for name, first in zip(_PARITIES, (0, *_WIDER_FROM, _WIDER_FROM[-1]))
     )
     # The parities of four disjoint shares of the tokens. In a narrower band, they are folded into fewer words.
-    bitmap = [whole.bitwiseXOR(odd).bitwiseXOR(upper).bitwiseXOR(both), odd.bitwiseXOR(both), upper.bitwiseXOR(both), both]
+    only_odd, only_upper = odd.bitwiseXOR(both), upper.bitwiseXOR(both)
+    bitmap = [whole.bitwiseXOR(odd).bitwiseXOR(only_upper), only_odd, only_upper, both]
     return (
         sets.select("tag", "size", *_PARITIES, F.posexplode("prefix").alias("position", "token"))
         .withColumn("rest", size - F.col("position"))
@@ -183,34 +196,44 @@ def _band(size: Column) -> Column:
     return F.floor(F.log(size) / math.log(_BAND_RATIO))
 
 
-def _with_any_partner(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The entries that pass the filters with that of another set. Both sides read one shuffle."""
-    meets = (F.col("key") == F.col("other_key")) & jaccard.may_match() & (F.col("tag") != F.col("other_tag"))
-    return entries.join(_as_other(entries).hint("merge"), meets, "left_semi")
+def _meet(some: DataFrame, others: DataFrame, jaccard: _Jaccard, also: Column, how: str = "inner") -> DataFrame:
+    """Join the prefix entries that share a token and pass the filters. Equal sides read one shuffle."""
+    condition = (_one("key") == _other("key")) & jaccard.may_match() & also
+    return some.alias("one").join(others.alias("other").hint("merge"), condition, how)
 
 
-def _tokens_at(places: DataFrame, documents: DataFrame) -> DataFrame:
-    """The distinct ``tokens`` of the line at each ``place``."""
-    wanted = places.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
-    picked = let(
-        F.split("text", "\n"),
-        lambda every: F.transform("lines", lambda line: F.struct(line.alias("line"), every[line].alias("content"))),
-    )
-    return (
-        lookup(documents, wanted, DOCUMENT)
-        .select(*DOCUMENT, F.inline(picked))
-        .distinct()
-        .select(F.struct(*DOCUMENT, "line").alias("place"), F.array_distinct(_tokens(F.col("content"))).alias("tokens"))
-    )
+def _later_matches(suspects: DataFrame, firsts: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The places of those first lines of the suspected sets that match an earlier one."""
+    numbered = number_rows(stored(firsts, "firsts"), [*DOCUMENT, "line"], "later")
+    entries = stored(lookup(suspects, numbered.select("tag", "later"), ["tag"]).drop("tag"), "entries")
+    contents = stored(_contents(numbered, documents), "contents")
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        complete = lookup(lookup(pairs, contents, ["later"]), contents.toDF("earlier", "other_content"), ["earlier"])
+        both = F.array(*(F.array_distinct(_tokens(F.col(name))) for name in ("content", "other_content")))
+        return complete.where(let(both, jaccard.holds)).select("later").distinct()
 
-def _matched(later: DataFrame, earlier: DataFrame, tokens: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The places of the ``later`` entries' lines that match the line of an entry of ``earlier`` before them."""
-    meets = (F.col("key") == F.col("other_key")) & jaccard.may_match() & (F.col("place") > F.col("other_place"))
-    pairs = later.join(_as_other(earlier), meets).select("place", "other_place").distinct()
-    complete = lookup(lookup(pairs, tokens, ["place"]), _as_other(tokens), ["other_place"])
-    overlap, sizes = F.size(F.array_intersect("tokens", "other_tokens")), F.size("tokens") + F.size("other_tokens")
-    return complete.where(jaccard.suffices(overlap, sizes)).select("place").distinct()
+    earliest = lookup(entries, entries.groupBy("key").agg(F.min("later").alias("earlier")), ["key"])
+    likeliest = earliest.groupBy("later").agg(F.min("earlier").alias("earlier")).where("earlier < later")
+    settled = stored(verified(likeliest), "settled")
+    pairs = _meet(lookup(entries, settled, ["later"], "left_anti"), entries, jaccard, _one("later") > _other("later"))
+    matched = settled.union(verified(pairs.select(_one("later"), _other("later").alias("earlier")).distinct()))
+    return lookup(numbered, matched, ["later"], "left_semi").select(*DOCUMENT, "line")
+
+
+def _contents(numbered: DataFrame, documents: DataFrame) -> DataFrame:
+    """The text of each numbered line, as ``later`` and ``content``."""
+
+    def pick(lines: Column) -> Column:
+        return F.transform("wanted", lambda own: F.struct(own["later"], lines[own["line"]]))
+
+    wanted = numbered.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line", "later")).alias("wanted"))
+    picked = F.inline(let(F.split("text", "\n"), pick)).alias("later", "content")
+    return lookup(documents, wanted, DOCUMENT).select(picked).distinct()
+
+
+def _tokens(line: Column) -> Column:
+    return F.array_remove(F.split(_plain(line), " "), "")
 
 
 def _without(text_col: str, removed: Column) -> Column:
@@ -226,8 +249,12 @@ def _without(text_col: str, removed: Column) -> Column:
     return let(F.split(text_col, "\n"), fields)
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+def _one(name: str) -> Column:
+    return F.col(f"one.{name}")
+
+
+def _other(name: str) -> Column:
+    return F.col(f"other.{name}")
 
 
 def _div(dividend: Column, divisor: int) -> Column:

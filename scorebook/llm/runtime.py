@@ -4,6 +4,7 @@ import io
 import uuid
 import weakref
 import zipfile
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +34,21 @@ def equip_workers(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` as a table in the shared folder. The shuffle files that made it are released at once."""
-    settings = configure(rows.sparkSession).conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+def stored(rows: DataFrame, name: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """``rows`` as a table in the shared folder, computed under ``settings``.
+
+    The shuffle files that made it are released at once.
+    """
+    session = configure(rows.sparkSession).conf
+    wanted = {_SHUFFLE_CLEANUP: "true", **(settings or {})}
+    before = {key: session.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            session.set(key, value)
         return materialize(rows, name)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            session.set(key, value)
 
 
 def _source_archive() -> bytes:
