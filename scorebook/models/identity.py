@@ -104,7 +104,8 @@ def _persons(played: DataFrame) -> DataFrame:
     weighed = compared.select(*CAREER, "career_no", "rival_no", _evidence().alias("evidence"))
     is_new_person, person = F.col("evidence").isin(FIRST_CAREER, NAMESAKE).cast("int"), ["player_name", "person_no"]
     while True:
-        numbered = materialize(running_sums(weighed, ["player_name"], ["career_no"], person_no=is_new_person), "persons")
+        numbered = running_sums(weighed, ["player_name"], ["career_no"], person_no=is_new_person)
+        numbered = materialize(numbered, "persons")
         # A person ends before the first of their careers that has a rival among them.
         starts = numbered.groupBy(*person).agg(F.min("career_no").alias("start"))
         torn = lookup(numbered, starts, person).where(F.col("rival_no") >= F.col("start"))
@@ -121,7 +122,8 @@ def _rivals(played: DataFrame, careers: DataFrame) -> DataFrame:
     A match without a date stands for its own day.
     """
     day = F.coalesce(F.col("event_date").cast("string"), F.col(MATCH).cast("string"))
-    days = lookup(played, careers.select(*CAREER, "career_no"), CAREER).select("player_name", "career_no", day.alias("day"))
+    numbered = lookup(played, careers.select(*CAREER, "career_no"), CAREER)
+    days = numbered.select("player_name", "career_no", day.alias("day"))
     same_day = _with_previous(days.distinct(), "day").dropna(subset="before")
     same_level = _with_previous(careers.dropna(subset="level"), "level").where(~_is_handover())
     rivalries = union_all([same_day, same_level]).groupBy("player_name", "career_no")

@@ -67,8 +67,9 @@ def _group_means(points: DataFrame, centres: dict[int, Centres], dimensions: int
 def _assigned(points: DataFrame, centres: dict[int, Centres]) -> DataFrame:
     """Every point once per ``start``, with its squared ``distances`` from that start's centres, and the least."""
     starts = [{"start": start, "centres": own} for start, own in centres.items()]
+    per_start = F.inline(array_literal(starts, "struct<start:int,centres:array<array<double>>>"))
     return (
-        points.select("point", "weight", F.inline(array_literal(starts, "struct<start:int,centres:array<array<double>>>")))
+        points.select("point", "weight", per_start)
         .withColumn("distances", _distances(F.col("centres")))
         .withColumn("distance", F.array_min("distances"))
     )

@@ -69,7 +69,8 @@ def star_correction(spark: SparkSession, folder: str, documents: str = CORRECTIO
 def loaded_revisions(warehouse: Warehouse) -> DataFrame:
     """The ``revision`` of every ``match_id`` that either fact holds."""
     loaded = warehouse.read(MATCH_FACT).select("match_id").union(delivery_counts(warehouse).select("match_id"))
-    return lookup(loaded.distinct(), warehouse.read(REVISIONS), ["match_id"], "left").fillna(FIRST_REVISION, ["revision"])
+    recorded = lookup(loaded.distinct(), warehouse.read(REVISIONS), ["match_id"], "left")
+    return recorded.fillna(FIRST_REVISION, ["revision"])
 
 
 def apply_corrections(warehouse: Warehouse, documents: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -86,11 +87,11 @@ def apply_corrections(warehouse: Warehouse, documents: DataFrame, loaded: DataFr
     revisions = applied.select(*REVISIONS.columns)
     if not applied.isEmpty():
         chosen = materialize(lookup(documents, applied.select(*LINEAGE), LINEAGE, "left_semi").distinct(), "chosen")
-        added = _fact_rows(warehouse, chosen) | {REVISIONS: revisions}
-        others = {spec: lookup(warehouse.read(spec), applied.select("match_id"), ["match_id"], "left_anti") for spec in added}
-        warehouse.replace_together(
-            {spec: others[spec].unionByName(rows.select(*spec.columns)) for spec, rows in added.items()}, seen
-        )
+        contents = {}
+        for spec, corrected in (_fact_rows(warehouse, chosen) | {REVISIONS: revisions}).items():
+            others = lookup(warehouse.read(spec), applied.select("match_id"), ["match_id"], "left_anti")
+            contents[spec] = others.unionByName(corrected.select(*spec.columns))
+        warehouse.replace_together(contents, seen)
         delivery_counts(warehouse)
     return revisions
 

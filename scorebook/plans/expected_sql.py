@@ -260,7 +260,8 @@ def _renumbered(table: str, key: str, order: str, in_matches: str, in_deliveries
 STAR_REKEY = " UNION ALL ".join(
     [
         _renumbered(
-            "stored_teams", "team_id", "team_name", "team_a_id, team_b_id, toss_winner_team_id, winner_team_id", "team_id"
+            "stored_teams", "team_id", "team_name",
+            "team_a_id, team_b_id, toss_winner_team_id, winner_team_id", "team_id",
         ),
         _renumbered(
             "stored_players", "player_id", "team_name NULLS LAST, player_name", "",

@@ -52,7 +52,8 @@ def match_dimensions(warehouse: Warehouse) -> facts.MatchDimensions:
 
 def delivery_tallies(warehouse: Warehouse) -> DataFrame:
     """Record the team tallies of the clean deliveries' new batches; return those of all."""
-    deliveries, tallies, document = warehouse.table(DELIVERY_CLEAN), warehouse.table(DELIVERY_TALLIES), [MATCH, *LINEAGE]
+    deliveries, tallies = warehouse.table(DELIVERY_CLEAN), warehouse.table(DELIVERY_TALLIES)
+    document = [MATCH, *LINEAGE]
 
     def new_tallies(version: Version, after: int) -> DataFrame:
         arrived = facts.team_tallies(deliveries.read(version, after))
@@ -63,7 +64,8 @@ def delivery_tallies(warehouse: Warehouse) -> DataFrame:
         continued = lookup(tallies.read().select(*document), arrived.select(*document), document, "left_semi")
         if continued.isEmpty():
             return arrived
-        return arrived.unionByName(facts.team_tallies(lookup(deliveries.read(version), continued, document, "left_semi")))
+        all_rows = lookup(deliveries.read(version), continued, document, "left_semi")
+        return arrived.unionByName(facts.team_tallies(all_rows))
 
     return tallies.summarize(deliveries, new_tallies)
 
@@ -89,7 +91,9 @@ def match_fact(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, folder, BELOW_STAR)
     headers = warehouse.read(MATCH_CLEAN)
-    tallies, _ = in_parallel(spark, lambda: recount_deliveries(warehouse), lambda: add_header_members(warehouse, headers))
+    tallies, _ = in_parallel(
+        spark, lambda: recount_deliveries(warehouse), lambda: add_header_members(warehouse, headers)
+    )
     members = match_dimensions(warehouse)
     summaries = facts.match_summaries(first_documents(headers, *facts.HEADER_COLUMNS), tallies)
     fact = warehouse.table(MATCH_FACT).replace(facts.key_matches(summaries, members))

@@ -38,7 +38,7 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     def new_rejects(stored: DataFrame) -> DataFrame:
         refused = lookup(listing, screened_contents(warehouse).dropna(), ["content_key"])
-        unread = listing.where(F.isnull("content_key")).withColumns({"row_number": F.lit(0), "reason": F.lit(OVERSIZED)})
+        unread = listing.where("content_key is null").withColumns({"row_number": F.lit(0), "reason": F.lit(OVERSIZED)})
         whole = F.struct(*REJECTS.columns).alias("reject")
         found = refused.unionByName(unread).distinct()
         return missing_from(found.select(whole), stored.select(whole), ["reject"]).select("reject.*")
@@ -56,7 +56,8 @@ def first_with_new_content(files: DataFrame, listing: DataFrame, screened: DataF
     firsts = missing_from(listed, screened, ["content_key"]).groupBy("content_key").agg(F.min(arrival).alias("first"))
     judged = lookup(listed, firsts, ["content_key"], "left").withColumn("wanted", arrival.eqNullSafe(F.col("first")))
     judged = materialize(judged.drop("first"), "judged")
-    taken, skipped, repeats = judged.selectExpr("count_if(wanted)", "count_if(not wanted)", "count_if(count > 1)").first()
+    counts = judged.selectExpr("count_if(wanted)", "count_if(not wanted)", "count_if(count > 1)")
+    taken, skipped, repeats = counts.first()
     if not taken:
         return files.limit(0)
 

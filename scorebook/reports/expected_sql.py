@@ -329,7 +329,8 @@ EXACT_SCORES = f"SELECT match_type, {_RUNS} AS score FROM {_BALLS_IN_FORMATS} GR
 EXACT_BATTER_ROWS = "SELECT batter_id, count(*) AS row_count FROM stored_delivery_facts GROUP BY ALL"
 
 LEAGUE_STANDINGS = f"""
-WITH matches AS (FROM {FIRST_HEADERS} WHERE event_name IS NOT NULL AND season IS NOT NULL AND first_team != second_team),
+WITH matches AS (
+    FROM {FIRST_HEADERS} WHERE event_name IS NOT NULL AND season IS NOT NULL AND first_team != second_team),
 scores AS (
     SELECT match_type_number, team_name, sum(runs)::BIGINT AS runs,
         if(sum(outs) >= 10 AND regexp_full_match(overs, '0*[1-9][0-9]*'), 6 * try_cast(overs AS BIGINT),
@@ -349,7 +350,8 @@ tables AS (
         LEFT JOIN scores own ON own.match_type_number = m.match_type_number AND own.team_name = side
         LEFT JOIN scores other ON other.match_type_number = m.match_type_number AND other.team_name = opponent
     GROUP BY event_name, season, side)
-SELECT *, 6 * (runs_for * balls_against - runs_against * balls_for) / nullif(balls_for * balls_against, 0) AS net_run_rate,
+SELECT *,
+    6 * (runs_for * balls_against - runs_against * balls_for) / nullif(balls_for * balls_against, 0) AS net_run_rate,
     (row_number() OVER (
         PARTITION BY event_name, season ORDER BY points DESC, net_run_rate DESC NULLS LAST, team_name))::INT AS position
 FROM tables"""

@@ -21,7 +21,7 @@ def file_inventory(spark: SparkSession, source: str, target: str | None = None)
     A file that is too large to be read is 'oversized', and has no content key.
     """
     landed = with_content_key(open_landing(spark, source).read(spark))
-    files = materialize(landed.select("file_name", "load_path", "modified_ts", "size_bytes", "content_key"), "inventory")
+    files = materialize(landed.select("file_name", "load_path", "modified_ts", "size_bytes", "content_key"), "files")
     contents = files.groupBy("content_key").agg(
         F.count("*").alias("copies"), F.min(F.struct("modified_ts", "file_name")).alias("first")
     )

@@ -60,7 +60,7 @@ def league_standings(spark: SparkSession, folder: str) -> DataFrame:
 def _side_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The runs of both sides of each match that counts for the run rate, and the balls that they are charged."""
     rated = matches.where(F.col("match_result").isin(DECIDED, RESULT_LABELS["tie"]))
-    rows = rows_of_documents(deliveries.where(F.col("innings_no").isin(1, 2)), rated.select(MATCH, *LINEAGE, *SIDES, "overs"))
+    rows = rows_of_documents(deliveries.where("innings_no in (1, 2)"), rated.select(MATCH, *LINEAGE, *SIDES, "overs"))
     quota = F.try_multiply(F.col("overs").try_cast("bigint"), F.lit(BALLS_PER_OVER))
     balls = F.when((F.count("dismissed") >= ALL_OUT) & (quota > 0), quota).otherwise(F.count_if("is_legal"))
     innings = once_per_ball(rows, "team_name", *SIDES, "overs").groupBy(MATCH, "team_name", *SIDES, "overs")

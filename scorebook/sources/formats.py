@@ -9,7 +9,7 @@ from scorebook.functions.json_values import NULL_TOKENS
 
 @dataclass(frozen=True)
 class FileFormat:
-    """``null_tokens`` are the whole strings that mean "no value". ``split_root_array`` makes each element a document."""
+    """The whole strings that mean "no value", and whether each element of a root array is a document."""
 
     name: str
     null_tokens: tuple[str, ...] = NULL_TOKENS

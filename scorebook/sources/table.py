@@ -163,7 +163,9 @@ class Table:
             with suppress(ConcurrentWrite):
                 return self._write(derive(self.read(version)), version, {}, anew, unit)
 
-    def _write(self, rows: DataFrame, seen: Version, progress: Progress, anew: bool, unit: str | None = None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, seen: Version, progress: Progress, anew: bool, unit: str | None = None
+    ) -> DataFrame:
         with self.folder.draft() as draft:
             if not self._fill(draft, rows, even_if_empty=anew or bool(progress)):
                 return self._scan((), ROWS)

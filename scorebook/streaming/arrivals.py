@@ -36,7 +36,8 @@ def sweep(warehouse: Warehouse, landing: Landing) -> None:
 
     def new_files(stored: DataFrame) -> DataFrame:
         known = {name for name, in _of_landing(stored, landing).select("file_name").collect()}
-        files = landing.fetch(spark, [entry for entry in overlooked if entry.name not in known])
+        unknown = [entry for entry in overlooked if entry.name not in known]
+        files = landing.fetch(spark, unknown) if unknown else stored.limit(0)
         return files.withColumn("landing", F.lit(Folder(spark, landing.path).qualified()))
 
     if overlooked:

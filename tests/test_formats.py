@@ -26,13 +26,17 @@ def test_each_format_has_its_own_tokens_and_its_own_view_of_arrays(spark, landin
         ("standard", 1, "N/A", None, 2, 2),
         ("standard", 2, "Exton", "2020-03-01", 4, 4),
     ]
-    assert values(open_warehouse(spark, f"{folder}/custom").read(REJECTS), "file_name", "reason") == [("2.json", "not_object")]
+    actual = values(open_warehouse(spark, f"{folder}/custom").read(REJECTS), "file_name", "reason")
+    assert actual == [("2.json", "not_object")]
 
 
 def test_a_warehouse_remembers_the_format_that_it_was_started_with(spark, landing, folder, tmp_path):
     (tmp_path / "feed.json").write_text(json.dumps({"name": "dashes", "null_tokens": ["-"]}))
     cli.run(spark, cli.build_parser().parse_args(["init", folder, "--file-format", str(tmp_path / "feed.json")]))
-    land(landing, "1.json", document(1, season="-", team_type="", officials={"match_referees": ["Rae"], "umpires": ["-"]}))
+    land(
+        landing, "1.json",
+        document(1, season="-", team_type="", officials={"match_referees": ["Rae"], "umpires": ["-"]}),
+    )
 
     full_refresh(spark, str(landing), folder)
     warehouse = open_warehouse(spark, folder)

@@ -178,7 +178,8 @@ def test_empty_and_hidden_files_count_unless_they_are_still_being_uploaded(spark
     for name, content in (complete | {"stage/.2.json": "{", "stage/_temporary/3.json": "{"}).items():
         land(landing, name, content)
 
-    assert values(file_inventory(spark, str(landing)), "file_name", "modified_ts") == [(name, arrival(0)) for name in sorted(complete)]
+    actual = values(file_inventory(spark, str(landing)), "file_name", "modified_ts")
+    assert actual == [(name, arrival(0)) for name in sorted(complete)]
     assert values(raw_bulk_load(spark, str(landing)), "match_type_number") == [1, 7, 8, 9]
     for added in ([1, 7, 8, 9], []):
         assert values(ingest.raw_scheduled_load(spark, str(landing), folder), "match_type_number") == added

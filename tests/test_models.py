@@ -194,11 +194,17 @@ def test_four_styles_are_used_even_where_most_batters_are_nearly_alike(spark, tm
 
 @pytest.mark.parametrize("clashing_year", [2018, 2020])
 def test_a_career_is_tested_against_the_whole_person(spark, tmp_path, clashing_year):
-    careers = [("A", "club", (2015, clashing_year, 2024)), ("B", "international", (2016, 2017)), ("C", "club", (2018, 2019))]
+    careers = [
+        ("A", "club", (2015, clashing_year, 2024)), ("B", "international", (2016, 2017)), ("C", "club", (2018, 2019))
+    ]
     headers, squads = [], []
     for team, level, years in careers:
         for year in years:
-            headers.append(header_row(len(headers), event_date=datetime.date(year, 6, 1), team_type=level, gender="male"))
+            headers.append(
+                header_row(len(headers), event_date=datetime.date(year, 6, 1), team_type=level, gender="male")
+            )
             squads += squad_rows(len(squads), team, "Sam")
-    found = identity.player_identity_resolution(spark, write_tables(tmp_path, match_details=headers, match_players=squads))
+    found = identity.player_identity_resolution(
+        spark, write_tables(tmp_path, match_details=headers, match_players=squads)
+    )
     assert values(found, "team_name", "person_key") == [("A", "Sam #1"), ("B", "Sam #1"), ("C", "Sam #2")]

@@ -52,81 +52,116 @@ def scored(spark, tmp_path_factory):
     )
     reply = [ball(2, "Cat", "Ann", "Dot"), ball(0, "Cat", "Ann", "Dot", {"legbyes": 1})]
     wrens = innings("Wrens", [*reply, ball(0, "Dot", "Ann", "Cat", wickets=[out("Dot", "bowled")])])
-    common = {"players": {"Larks": ["Ann", "Bea", "Eve"], "Wrens": ["Cat", "Dot"]}, "event": {"name": "Cup"}, "season": 2020}
+    common = {
+        "players": {"Larks": ["Ann", "Bea", "Eve"], "Wrens": ["Cat", "Dot"]}, "event": {"name": "Cup"}, "season": 2020
+    }
     again = {"dates": [str(SECOND_DAY)], "toss": {"winner": "Wrens", "decision": "bat"}}
     landing, folder = tmp_path_factory.mktemp("landing"), str(tmp_path_factory.mktemp("warehouse"))
     land(landing, "1.json", document(1, played=[larks, wrens], **common))
-    land(landing, "2.json", document(2, played=[innings("Larks", [ball(6, extras={"noballs": 1})])], **common, **again), 1)
+    land(
+        landing, "2.json", document(2, played=[innings("Larks", [ball(6, extras={"noballs": 1})])], **common, **again),
+        1,
+    )
     full_refresh(spark, str(landing), folder)
     return folder
 
 
 # Each job with the columns to look at (all, if none are named) and its rows.
 SCORED = {
-    "batter_runs": ("", [(1, "Larks", "Ann", 10), (1, "Larks", "Bea", 2), (1, "Wrens", "Cat", 2), (1, "Wrens", "Dot", 0),
-                         (2, "Larks", "Ann", 6)]),
+    "batter_runs": ("", [
+        (1, "Larks", "Ann", 10), (1, "Larks", "Bea", 2), (1, "Wrens", "Cat", 2), (1, "Wrens", "Dot", 0),
+        (2, "Larks", "Ann", 6),
+    ]),
     "team_totals": ("", [(1, "Larks", 16), (1, "Wrens", 3), (2, "Larks", 7)]),
-    "match_score_exact": ("", [(1, "Larks", 12, 10, 11, 4, 15, 1, 1, 3), (1, "Wrens", 3, 3, 2, 1, 3, 0, 0, 1),
-                               (2, "Larks", 1, 0, 6, 1, 7, 0, 1, 0)]),
-    "match_innings_totals": ("bowls_played_by_team_a extra_bowls_played_by_team_a total_score_by_team_a",
-                             [(1, 1, 7), (14, 7, 16)]),
+    "match_score_exact": ("", [
+        (1, "Larks", 12, 10, 11, 4, 15, 1, 1, 3), (1, "Wrens", 3, 3, 2, 1, 3, 0, 0, 1),
+        (2, "Larks", 1, 0, 6, 1, 7, 0, 1, 0),
+    ]),
+    "match_innings_totals": ("bowls_played_by_team_a extra_bowls_played_by_team_a total_score_by_team_a", [
+        (1, 1, 7), (14, 7, 16),
+    ]),
     "ball_by_ball": ("ball_no total wides noballs byes wickets is_legal", [
         (1, 2, 0, 0, 0, 0, True), (1, 4, 0, 0, 0, 0, True), (1, 7, 0, 1, 0, 0, False), (2, 1, 0, 0, 0, 0, True),
         (2, 1, 1, 0, 0, 0, False), (3, 0, 0, 0, 0, 1, True), (3, 3, 0, 1, 2, 0, False), (4, 6, 0, 0, 0, 0, True),
-        (5, 0, 0, 0, 0, 1, True), *((number, 0, 0, 0, 0, 0, True) for number in range(6, 12)), (12, 1, 0, 0, 0, 2, True),
+        (5, 0, 0, 0, 0, 1, True), *((number, 0, 0, 0, 0, 0, True) for number in range(6, 12)),
+        (12, 1, 0, 0, 0, 2, True),
     ]),
     "batting_scorecard": ("", [
-        (1, 1, "Ann", 10, 4, 1, 1, "caught"), (1, 1, "Bea", 1, 7, 0, 0, "retired hurt"), (1, 1, "Eve", 0, 0, 0, 0, "run out"),
-        (1, 2, "Cat", 2, 2, 0, 0, "not out"), (1, 2, "Dot", 0, 1, 0, 0, "bowled"),
+        (1, 1, "Ann", 10, 4, 1, 1, "caught"), (1, 1, "Bea", 1, 7, 0, 0, "retired hurt"),
+        (1, 1, "Eve", 0, 0, 0, 0, "run out"), (1, 2, "Cat", 2, 2, 0, 0, "not out"), (1, 2, "Dot", 0, 1, 0, 0, "bowled"),
         (2, 1, "Ann", 6, 1, 0, 1, "not out"), (2, 1, "Bea", 0, 0, 0, 0, "not out"),
     ]),
-    "bowling_scorecard": ("", [(1, 1, "Cat", 4, 0, 13, 1), (1, 1, "Dot", 6, 1, 0, 0), (1, 2, "Ann", 3, 0, 2, 1),
-                               (2, 1, "Cat", 0, 0, 7, 0)]),
-    "innings_progress": ("", [(1, 1, 1, 14, 1, 14, 1, 3, 28.0), (1, 1, 2, 0, 0, 14, 1, 9, 84 / 9),
-                              (1, 1, 3, 1, 2, 15, 3, 10, 9.0), (1, 2, 1, 3, 1, 3, 1, 3, 6.0), (2, 1, 1, 7, 0, 7, 0, 0, None)]),
-    "partnerships": ("", [(1, 1, 1, "Ann", "Bea", 5, 14, 14, False), (1, 1, 2, "Bea", "Eve", 7, 1, 15, False),
-                          (1, 2, 1, "Cat", "Dot", 3, 3, 3, False), (2, 1, 1, "Ann", "Bea", 1, 7, 7, True)]),
+    "bowling_scorecard": ("", [
+        (1, 1, "Cat", 4, 0, 13, 1), (1, 1, "Dot", 6, 1, 0, 0), (1, 2, "Ann", 3, 0, 2, 1), (2, 1, "Cat", 0, 0, 7, 0),
+    ]),
+    "innings_progress": ("", [
+        (1, 1, 1, 14, 1, 14, 1, 3, 28.0), (1, 1, 2, 0, 0, 14, 1, 9, 84 / 9), (1, 1, 3, 1, 2, 15, 3, 10, 9.0),
+        (1, 2, 1, 3, 1, 3, 1, 3, 6.0), (2, 1, 1, 7, 0, 7, 0, 0, None),
+    ]),
+    "partnerships": ("", [
+        (1, 1, 1, "Ann", "Bea", 5, 14, 14, False), (1, 1, 2, "Bea", "Eve", 7, 1, 15, False),
+        (1, 2, 1, "Cat", "Dot", 3, 3, 3, False), (2, 1, 1, "Ann", "Bea", 1, 7, 7, True),
+    ]),
     "fielding_record": ("", [("Cat", 0, 0, 1, 1), ("Dot", 1, 0, 1, 2)]),
-    "league_standings": ("", [("Cup", "2020", "Larks", 2, 0, 0, 4, 22, 10, 3, 3, pytest.approx(7.2), 1),
-                              ("Cup", "2020", "Wrens", 0, 2, 0, 0, 3, 3, 22, 10, pytest.approx(-7.2), 2)]),
+    "league_standings": ("", [
+        ("Cup", "2020", "Larks", 2, 0, 0, 4, 22, 10, 3, 3, pytest.approx(7.2), 1),
+        ("Cup", "2020", "Wrens", 0, 2, 0, 0, 3, 3, 22, 10, pytest.approx(-7.2), 2),
+    ]),
     # The delivery fact has two rows for the ball with two extras, and two for the ball with two wickets.
     "batting_career": ("", [
         (ANN, "Ann", 2, 16, 6, 1, 2, 1, 16.0, 1600 / 6), (BEA, "Bea", 2, 2, 8, 0, 0, 0, None, 25.0),
         (EVE, "Eve", 1, 0, 0, 0, 0, 1, 0.0, None), (CAT, "Cat", 1, 2, 2, 0, 0, 0, None, 100.0),
         (DOT, "Dot", 1, 0, 1, 0, 0, 1, 0.0, 0.0),
     ]),
-    "bowling_career": ("", [(ANN, "Ann", 1, 3, 2, 1, 4.0, 1, 1, 2), (CAT, "Cat", 2, 6, 21, 1, 21.0, 1, 1, 14),
-                            (DOT, "Dot", 1, 6, 0, 0, 0.0, 1, 0, 0)]),
-    "batter_bowler_matchups": ("", [(ANN, CAT, 2, 6, 16, 3, 1, 1600 / 6), (BEA, CAT, 1, 2, 2, 0, 0, 100.0),
-                                    (BEA, DOT, 1, 6, 0, 0, 0, 0.0), (CAT, ANN, 1, 2, 2, 0, 0, 100.0),
-                                    (DOT, ANN, 1, 1, 0, 0, 1, 0.0)]),
-    "batter_form": ("", [(ANN, 1, 1, 1, 10, 10, 10.0, None), (ANN, 2, 11, 2, 6, 16, 8.0, 10), (BEA, 1, 1, 1, 2, 2, 2.0, None),
-                         (CAT, 1, 1, 1, 2, 2, 2.0, None), (DOT, 1, 1, 1, 0, 0, 0.0, None)]),
-    "top_scorers_by_year": ("place player_name runs matches", [(1, "Ann", 16, 2), (2, "Bea", 2, 1), (3, "Cat", 2, 1),
-                                                               (4, "Dot", 0, 1)]),
+    "bowling_career": ("", [
+        (ANN, "Ann", 1, 3, 2, 1, 4.0, 1, 1, 2), (CAT, "Cat", 2, 6, 21, 1, 21.0, 1, 1, 14),
+        (DOT, "Dot", 1, 6, 0, 0, 0.0, 1, 0, 0),
+    ]),
+    "batter_bowler_matchups": ("", [
+        (ANN, CAT, 2, 6, 16, 3, 1, 1600 / 6), (BEA, CAT, 1, 2, 2, 0, 0, 100.0), (BEA, DOT, 1, 6, 0, 0, 0, 0.0),
+        (CAT, ANN, 1, 2, 2, 0, 0, 100.0), (DOT, ANN, 1, 1, 0, 0, 1, 0.0),
+    ]),
+    "batter_form": ("", [
+        (ANN, 1, 1, 1, 10, 10, 10.0, None), (ANN, 2, 11, 2, 6, 16, 8.0, 10), (BEA, 1, 1, 1, 2, 2, 2.0, None),
+        (CAT, 1, 1, 1, 2, 2, 2.0, None), (DOT, 1, 1, 1, 0, 0, 0.0, None),
+    ]),
+    "top_scorers_by_year": ("place player_name runs matches", [
+        (1, "Ann", 16, 2), (2, "Bea", 2, 1), (3, "Cat", 2, 1), (4, "Dot", 0, 1),
+    ]),
     "team_year_record": ("", [(LARKS, 2020, 2, 2, 0, 23, 3, 2), (WRENS, 2020, 2, 0, 2, 3, 23, 0)]),
     "head_to_head": ("", [(LARKS, WRENS, "Larks", "Wrens", 2, 2, 0, 2, LARKS)]),
     "toss_effect": ("", [(1, "The Meadow", "Exton", "T20", "Bat", 2, 1, 0.5, 13.0)]),
-    "over_run_rates": ("", [("T20", 1, 3, 24, 6, 3, 2, 8.0), ("T20", 2, 1, 0, 0, 0, 0, 0.0), ("T20", 3, 1, 2, 0, 0, 2, 2.0)]),
+    "over_run_rates": ("", [
+        ("T20", 1, 3, 24, 6, 3, 2, 8.0), ("T20", 2, 1, 0, 0, 0, 0, 0.0), ("T20", 3, 1, 2, 0, 0, 2, 2.0),
+    ]),
     "dismissal_cube": ("dismissals matches", [(1, 1)] * 16 + [(4, 1)] * 4),
     "venue_sixes": ("", [("The Meadow", 2)]),
     "dashboard_extract": ("event_date fielding_team bowler", [
         *[(FIRST_DAY, "Larks", "Ann")] * 3, *[(FIRST_DAY, "Wrens", "Cat")] * 8, *[(FIRST_DAY, "Wrens", "Dot")] * 6,
         (SECOND_DAY, "Wrens", "Cat"),
     ]),
-    "teammate_pairs": ("", [("Larks", "Ann", "Bea", 2, 2), ("Larks", "Ann", "Eve", 2, 2), ("Larks", "Bea", "Eve", 2, 2),
-                            ("Wrens", "Cat", "Dot", 2, 0)]),
+    "teammate_pairs": ("", [
+        ("Larks", "Ann", "Bea", 2, 2), ("Larks", "Ann", "Eve", 2, 2), ("Larks", "Bea", "Eve", 2, 2),
+        ("Wrens", "Cat", "Dot", 2, 0),
+    ]),
     "player_team_spells": ("spell_no first_date last_date appearances", [(1, FIRST_DAY, SECOND_DAY, 2)] * 5),
-    "official_workload": ("official_name role matches", [("Rae", "referee", 2), ("Ulf", "umpire", 2), ("Uma", "umpire", 2)]),
+    "official_workload": ("official_name role matches", [
+        ("Rae", "referee", 2), ("Ulf", "umpire", 2), ("Uma", "umpire", 2),
+    ]),
     "innings_listing": ("team_name over_count ball_count", [("Larks", 1, 1), ("Larks", 3, 12), ("Wrens", 1, 3)]),
-    "over_listing": ("over_no ball_count total_runs wicket_count", [(1, 1, 7, 0), (1, 3, 3, 1), (1, 5, 14, 1), (2, 6, 0, 0),
-                                                                    (3, 1, 1, 2)]),
-    "delivery_extras": ("extra_type extra_runs", [*[(None, None)] * 12, ("byes", 2), ("legbyes", 1), *[("noballs", 1)] * 2,
-                                                  ("wides", 1)]),
+    "over_listing": ("over_no ball_count total_runs wicket_count", [
+        (1, 1, 7, 0), (1, 3, 3, 1), (1, 5, 14, 1), (2, 6, 0, 0), (3, 1, 1, 2),
+    ]),
+    "delivery_extras": ("extra_type extra_runs", [
+        *[(None, None)] * 12, ("byes", 2), ("legbyes", 1), *[("noballs", 1)] * 2, ("wides", 1),
+    ]),
     "squad_listing": ("player_name", sorted(["Ann", "Bea", "Cat", "Dot", "Eve"] * 2)),
-    "clean_lineage": ("stg_file_name header_rows player_rows delivery_rows", [("1.json", 1, 5, 17), ("2.json", 1, 5, 1)]),
-    "layer_summary": ("table_name row_count documents", [("deliveries", 18, 2), ("match_details", 2, 2),
-                                                         ("match_players", 10, 2), ("match_raw", 2, 2)]),
+    "clean_lineage": ("stg_file_name header_rows player_rows delivery_rows", [
+        ("1.json", 1, 5, 17), ("2.json", 1, 5, 1),
+    ]),
+    "layer_summary": ("table_name row_count documents", [
+        ("deliveries", 18, 2), ("match_details", 2, 2), ("match_players", 10, 2), ("match_raw", 2, 2),
+    ]),
     "fact_reconciliation": ("", []),
     "check_ball_totals": ("", []),
 }
@@ -139,7 +174,12 @@ def flawed(tmp_path_factory):
         tmp_path_factory.mktemp("flawed"),
         match_files=[landed("stage/a.json", [document(1) | {"info": None}, 5]), landed("stage/b.json", "{")],
         match_raw=[
-            raw_row({"meta": {}, "info": {"city": "", "players": {"Larks": ["Ann", None]}}, "innings": [innings("", [ball()])]})
+            raw_row(
+                {
+                    "meta": {}, "info": {"city": "", "players": {"Larks": ["Ann", None]}},
+                    "innings": [innings("", [ball()])],
+                }
+            )
         ],
         match_details=[
             header_row(1),
@@ -147,7 +187,9 @@ def flawed(tmp_path_factory):
             header_row(2, winner="NA", city=None),
             header_row(None),
         ],
-        match_players=[*squad_rows(1, "Larks", "Ann", "Bea"), *squad_rows(8, "Wrens", "Ann"), *squad_rows(8, "Kites", "Kim")],
+        match_players=[
+            *squad_rows(1, "Larks", "Ann", "Bea"), *squad_rows(8, "Wrens", "Ann"), *squad_rows(8, "Kites", "Kim")
+        ],
         deliveries=[
             delivery_row(1, 1, runs=None),
             delivery_row(1, 2, runs=1000),
@@ -165,8 +207,9 @@ def flawed(tmp_path_factory):
 
 
 FLAWS = {
-    "check_ball_totals": ("delivery_no finding typed_extras", [(1, "missing_runs", 0), (2, "total_differs", 0),
-                                                               (3, "extras_differ", 1)]),
+    "check_ball_totals": ("delivery_no finding typed_extras", [
+        (1, "missing_runs", 0), (2, "total_differs", 0), (3, "extras_differ", 1),
+    ]),
     "check_match_key": ("", [(None, 1, 1, 1, arrival(0), arrival(0)), (1, 2, 2, 2, arrival(0), arrival(2))]),
     "check_clean_references": ("", [("deliveries", 9, 1, "9.json"), ("match_players", 8, 2, "8.json")]),
     "check_not_null": ("column_name checked_rows null_rows", [
@@ -181,13 +224,20 @@ FLAWS = {
     ]),
     "unlisted_players": ("", [(1, "Cat", 3, True), (9, "Ann", 1, False)]),
     "match_fact_exclusions": ("", [(2, "no_deliveries", 3)]),
-    "fact_reconciliation": ("", [(1, "no_delivery_rows", 0, None, 0, None), (2, "rows_differ", 2, 1, 0, 1),
-                                 (3, "runs_differ", 1, 1, 5, 1), (4, "no_match_row", None, 2, None, 2)]),
-    "venue_name_variants": ("", [("The Meadow", "the meadow", "The Meadow", 2),
-                                 ("the meadow, Exton", "the meadow", "The Meadow", 1)]),
+    "fact_reconciliation": ("", [
+        (1, "no_delivery_rows", 0, None, 0, None), (2, "rows_differ", 2, 1, 0, 1), (3, "runs_differ", 1, 1, 5, 1),
+        (4, "no_match_row", None, 2, None, 2),
+    ]),
+    "venue_name_variants": ("", [
+        ("The Meadow", "the meadow", "The Meadow", 2), ("the meadow, Exton", "the meadow", "The Meadow", 1),
+    ]),
     "team_networks": ("", [("Kites", "Kites", 1, 0), ("Larks", "Larks", 2, 1), ("Wrens", "Larks", 2, 1)]),
-    "info_key_profile": ("key_name json_type row_count null_token_rows", [("city", "string", 1, 1), ("players", "object", 1, 0)]),
-    "stage_preview": ("row_number meta_type info_type innings_count", [(1, "object", "null", 2), (2, "missing", "missing", None)]),
+    "info_key_profile": ("key_name json_type row_count null_token_rows", [
+        ("city", "string", 1, 1), ("players", "object", 1, 0),
+    ]),
+    "stage_preview": ("row_number meta_type info_type innings_count", [
+        (1, "object", "null", 2), (2, "missing", "missing", None),
+    ]),
 }
 
 
@@ -206,9 +256,13 @@ def test_each_check_finds_its_flaw(spark, flawed, name):
 def test_standings_charge_a_side_that_is_all_out_and_compare_rates_exactly(spark, tmp_path):
     def tie(number, *sides):
         teams = {"first_team": sides[0][0], "second_team": sides[1][0]}
-        headers.append(header_row(number, event_name="Cup", season="1", overs="5", winner="NA", match_result="Tie", **teams))
+        headers.append(
+            header_row(number, event_name="Cup", season="1", overs="5", winner="NA", match_result="Tie", **teams)
+        )
         for team, runs in sides:
-            balls.extend(delivery_row(number, n, team_name=team, runs=runs * (n == 0), player_out="Ann") for n in range(10))
+            balls.extend(
+                delivery_row(number, n, team_name=team, runs=runs * (n == 0), player_out="Ann") for n in range(10)
+            )
             balls.append(delivery_row(number, team_name=team, innings_no=3, runs=99))
 
     # Both leaders are ahead by three runs in thirty balls, though in floating point 0.3 - 0.2 is less than 0.2 - 0.1.

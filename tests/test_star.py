@@ -176,7 +176,9 @@ def test_of_two_overlapping_updates_one_fails_and_nothing_is_doubled(warehouse,
 
 
 @pytest.mark.parametrize("job", [facts.match_fact, facts.match_fact_increment, star_increment])
-def test_a_document_whose_deliveries_come_in_two_batches_is_counted_whole(spark, warehouse, folder, stored_dimensions, job):
+def test_a_document_whose_deliveries_come_in_two_batches_is_counted_whole(
+    spark, warehouse, folder, stored_dimensions, job
+):
     for balls in ({1: [1], 2: [1, 2]}, {1: [2], 2: [2, 3, 4]}):
         append(warehouse, DELIVERY_CLEAN, [delivery_row(match, ball) for match in balls for ball in balls[match]])
         facts.delivery_tallies(warehouse)
@@ -201,7 +203,8 @@ def test_rebuilt_teams_and_days_count_from_one_and_the_facts_follow(spark, wareh
     assert values(match_overview(warehouse)) == before
     assert values(warehouse.read(PLAYER_DIM), "team_id", "player_name") == [(2, "Ann"), (2, "Bea"), (3, "Cat")]
     assert values(warehouse.read(DELIVERY_FACT), "team_id") == [2]
-    assert values(warehouse.read(ALL_MATCHES), "match_id", "date_id", "team_a_id") == [(1, 3, 2), (2, 1, -1), (3, -1, 2)]
+    actual = values(warehouse.read(ALL_MATCHES), "match_id", "date_id", "team_a_id")
+    assert actual == [(1, 3, 2), (2, 1, -1), (3, -1, 2)]
 
 
 def test_ties_and_incomplete_headers_are_recorded_once_and_yield_to_an_earlier_document(spark, warehouse, folder):
@@ -210,7 +213,9 @@ def test_ties_and_incomplete_headers_are_recorded_once_and_yield_to_an_earlier_d
     recorded = warehouse.table(WAITING_MATCHES).version().last
 
     append(warehouse, MATCH_CLEAN, [header_row(1, "later.json", day=1), header_row(2, "earlier.json", day=-1)])
-    append(warehouse, DELIVERY_CLEAN, [delivery_row(1, 1, "later.json", day=1), delivery_row(2, 1, "earlier.json", day=-1)])
+    append(
+        warehouse, DELIVERY_CLEAN, [delivery_row(1, 1, "later.json", day=1), delivery_row(2, 1, "earlier.json", day=-1)]
+    )
     assert values(update_star(warehouse).matches, "match_id") == [2]
     assert values(warehouse.table(WAITING_MATCHES).read(after=recorded)) == []
 

@@ -18,7 +18,6 @@ from scorebook.schemas import (
 )
 from scorebook.sources.folders import Folder
 from scorebook.sources.table import ConcurrentWrite
-from scorebook.sources.warehouse import open_warehouse
 from tests.samples import delivery_fact_row, document, match_fact_row, raw_row
 from tests.support import append, files_below, values
 
