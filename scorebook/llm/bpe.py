@@ -173,7 +173,8 @@ class Codec:
         ):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
-        steps = load_tokenizer(json.dumps(described | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_tokens = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        steps = load_tokenizer(json.dumps(described | without_tokens))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in added}

@@ -68,7 +68,8 @@ def linked(left: CoverTree, right: CoverTree, threshold: float) -> np.ndarray:
         points = (one["children"] == 0) & (other["children"] == 0)
 
         links[one["start"][within], other["start"][within]] = True
-        for (top, bottom, *_), (first, last, *_) in zip(one[within & ~points].tolist(), other[within & ~points].tolist()):
+        whole = within & ~points
+        for (top, bottom, *_), (first, last, *_) in zip(one[whole].tolist(), other[whole].tolist()):
             links[top:bottom, first:last] = True
         for row, column in zip(one["start"][points & ~within], other["start"][points & ~within]):
             links[row, column] = _cosine(left.vectors[row], right.vectors[column]) >= threshold

@@ -97,9 +97,8 @@ def _comparable(vectors: DataFrame, id_col: str, vector_col: str, label_col: str
 def _trees(rows: DataFrame, block_vectors: int) -> DataFrame:
     """A row per distinct vector with its ``place`` in its block's tree. The root's row also holds the tree."""
     equip_workers(rows.sparkSession)
-    orthant = F.aggregate(
-        F.slice("vector", 1, _ORTHANT_AXES), F.lit(0).cast("long"), lambda code, value: 2 * code + (value > 0).cast("int")
-    )
+    leading = F.slice("vector", 1, _ORTHANT_AXES)
+    orthant = F.aggregate(leading, F.lit(0).cast("long"), lambda code, value: 2 * code + (value > 0).cast("int"))
     distinct = (
         rows.where(F.col("space").isNotNull())
         .groupBy("space", *_DIGEST, "vector")

@@ -10,8 +10,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Kinds of HTML elements.
 _BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """
+    address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
+    """.split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset("audio button canvas datalist label object select svg template video".split())
@@ -26,10 +28,12 @@ _CLOSES |= {"tr": ("td", "th", "tr")}
 
 # Words in a class, id or role that name what surrounds an article, and whole names of the article's own element.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """
+    ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply responses share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    """.split()
 )
 _STATE_WORDS = frozenset("and category closed enabled has no open tag with without".split())
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[-_]*(?:body|content|text)")
@@ -83,7 +87,7 @@ class _Element(NamedTuple):
 
 def split_blocks(source: str) -> list[Block]:
     """The blocks of a page in their order, in time linear in its length."""
-    source = _OVERLONG_REFERENCE.sub("�", source.removeprefix("﻿"))
+    source = _OVERLONG_REFERENCE.sub("\ufffd", source.removeprefix("\ufeff"))
     page, position = _Page(), 0
     while markup := _MARKUP.search(source, position):
         if markup.start() > position:
@@ -164,7 +168,7 @@ class _Page:
 
 
 def _child(parent: _Element, name: str, attributes: str, place: int) -> _Element:
-    hidden, names = parent.hidden or name in _INVISIBLE, []
+    hidden, names, values = parent.hidden or name in _INVISIBLE, [], {}
     if attributes and name not in ("html", "body"):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         hidden = hidden or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -177,7 +181,7 @@ def _child(parent: _Element, name: str, attributes: str, place: int) -> _Element
 
     region = parent.region
     is_header = name == "header" or any(own.lower().endswith("header") for own in names)
-    if name == "main":
+    if name == "main" or values.get("role") == "main":
         region = max(region, Region.MAIN)
     elif is_furniture or region is Region.FURNITURE or (is_header and region < Region.MAIN):
         region = Region.FURNITURE

@@ -137,7 +137,8 @@ def _verdicts(model: LanguageModel, texts: pa.Array, min_score: float) -> pa.Str
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     """Each language's first distinct texts in hash order, up to the one that completes its share of the bytes."""
     drawn = labelled.withColumns({"draw": F.xxhash64("text") / 2.0**64 + 0.5, "bytes": F.octet_length("text")})
-    totals = stored(drawn.groupBy("lang").agg(F.sum("bytes").alias("total"), F.min("draw").alias("lowest")), "languages")
+    totals = drawn.groupBy("lang").agg(F.sum("bytes").alias("total"), F.min("draw").alias("lowest"))
+    totals = stored(totals, "languages")
     share = sample_bytes / max(totals.count(), 1)
     # Only about twice the share is shuffled, and sorted by one task per language.
     likely = lookup(drawn, totals, ["lang"]).where(F.col("draw") <= F.greatest("lowest", 2 * share / F.col("total")))

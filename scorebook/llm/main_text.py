@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,6 +82,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", rules: BlockRule
 def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
     blocks = split_blocks(source)
     article = _article_region(blocks, rules)
+    if article < Region.ARTICLE:
+        blocks = _around_headline(blocks, article, rules)
     labels = inherit_labels(blocks, [first_label(block, article, rules) for block in blocks], article)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
@@ -105,9 +108,13 @@ def first_label(block: Block, article: Region, rules: BlockRules) -> Label:
 def inherit_labels(blocks: list[Block], labels: list[Label], article: Region) -> list[Label]:
     """Decide every open block by the decided blocks before and after it."""
     marked = article > Region.UNMARKED
-    if not marked and Label.GOOD not in labels and Label.NEAR_GOOD in labels:
-        # A brief article has no long block, so its longest one stands in.
-        hopeful = [place for place, label in enumerate(labels) if label is Label.NEAR_GOOD]
+    hopeful = [
+        place
+        for place, label in enumerate(labels)
+        if label is Label.NEAR_GOOD or (label is Label.SHORT and blocks[place].tag == "h1")
+    ]
+    if not marked and Label.GOOD not in labels and hopeful:
+        # A brief article has no long block, so its longest one, or else its headline, stands in.
         longest = max(hopeful, key=lambda place: len(blocks[place].text))
         labels = [*labels[:longest], Label.GOOD, *labels[longest + 1 :]]
 
@@ -130,7 +137,7 @@ def inherit_labels(blocks: list[Block], labels: list[Label], article: Region) ->
         elif label is Label.NEAR_GOOD or enclosed or introduces:
             is_good = good_tags and (enclosed or introduces or closest >= block.depth - 2)
         else:
-            is_good = block.tag in good_tags and closest >= block.depth - 1
+            is_good = good_tags and block.tag in ("p", *good_tags) and closest >= block.depth - 1
         return Label.GOOD if is_good else Label.BAD
 
     return list(map(inherited, blocks, labels, before, after))
@@ -148,12 +155,31 @@ def _nearest_decided(steps: Iterable[tuple[Block, Label | None, int]]) -> Iterat
 
 def _article_region(blocks: list[Block], rules: BlockRules) -> Region:
     """The narrowest marked region that can be taken for the article."""
-
-    def plain_length(region: Region) -> int:
-        return sum(len(block.text) - block.link_length for block in blocks if block.region >= region)
-
     for region in (Region.ARTICLE, Region.MAIN):
-        has_headline = any(block.tag == "h1" and not block.link_length and block.region >= region for block in blocks)
-        if has_headline or plain_length(region) > rules.min_article_share * plain_length(Region.UNMARKED):
+        inside = [block for block in blocks if block.region >= region]
+        if any(map(_is_headline, inside)) or _is_much_of(inside, blocks, rules):
             return region
     return Region.UNMARKED
+
+
+def _around_headline(blocks: list[Block], article: Region, rules: BlockRules) -> list[Block]:
+    """The blocks of the element that begins with the headline and goes on with paragraphs; all, if there is none."""
+    for start, headline in enumerate(blocks[:-1]):
+        if _is_headline(headline) and headline.region >= article:
+            depth = blocks[start + 1].shared_depth
+            own = [headline, *takewhile(lambda block: block.shared_depth >= depth, blocks[start + 1 :])]
+            if headline.shared_depth < depth and len(own) > 2 and _is_much_of(own, blocks, rules):
+                return own
+            break
+    return blocks
+
+
+def _is_headline(block: Block) -> bool:
+    return block.tag == "h1" and not block.link_length
+
+
+def _is_much_of(part: list[Block], page: list[Block], rules: BlockRules) -> bool:
+    def plain_length(blocks: list[Block]) -> int:
+        return sum(len(block.text) - block.link_length for block in blocks if block.region >= Region.UNMARKED)
+
+    return plain_length(part) > rules.min_article_share * plain_length(page)

@@ -79,7 +79,8 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
         "nodes",
     )
     grouped = _with_component(nodes, _connect(nodes, documents, similarity))
-    leaders = grouped.groupBy("component").agg(F.min(F.struct(*DOCUMENT)).alias("leader"), F.sum("copies").alias("rows"))
+    first = F.min(F.struct(*DOCUMENT))
+    leaders = grouped.groupBy("component").agg(first.alias("leader"), F.sum("copies").alias("rows"))
     led = lookup(grouped, leaders.where(F.col("rows") > 1), ["component"]).select("digest", "leader")
     return lookup(signed, led, ["digest"], "left").select(
         *DOCUMENT, "n_shingles", F.coalesce("leader", F.struct(*DOCUMENT)).alias("leader")

@@ -10,6 +10,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -89,9 +90,8 @@ def remove_repeated_passages(
         .agg(F.collect_set(F.sequence("since", F.col("until") - 1)).alias("runs"))
         .select(*DOCUMENT, F.sort_array(F.array_distinct(F.flatten("runs"))).alias("finding"))
     )
-    return with_findings(
-        docs, id_col, text_col, stored(repeats, "repeats"), lambda found: cut_sentences(F.make_valid_utf8(text_col), found)
-    )
+    shorten = partial(cut_sentences, F.make_valid_utf8(text_col))
+    return with_findings(docs, id_col, text_col, stored(repeats, "repeats"), shorten)
 
 
 def sentence_borders(text: str) -> list[int]:

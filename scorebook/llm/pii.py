@@ -2,14 +2,14 @@
 
 Every token that looks like an identifier is a mention. Its patterns are the words around it, such as
 ``write to _``, and for a long one its shape. Mentions that a rule confirms are the seeds. On the graph of
-patterns and mentions, each round then scores
+patterns and mentions, each iteration then scores
 
 - a pattern by the confidence of the distinct entities that fill it, against the number of times that an
   ordinary word fills it anywhere in the corpus;
 - a mention by the trusted patterns that it fills, as independent witnesses.
 
-New entities bring new patterns into the next round (after Agichtein and Gravano, "Snowball", 2000). Since
-entities are counted once each, copies of a document lend no trust.
+New entities bring new patterns into the next iteration (after Agichtein and Gravano, "Snowball", 2000).
+Since entities are counted once each, copies of a document lend no trust.
 """
 
 from dataclasses import dataclass
@@ -39,12 +39,12 @@ _CONTEXT_WORD = r"\p{L}++|[:=]"
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted. ``cues`` are trusted from the start, and ``rounds`` limits the drift from the seeds."""
+    """When a pattern is trusted. ``cues`` are so from the start; ``iterations`` limits the drift from the seeds."""
 
     min_confidence: float = 0.8
     min_entities: int = 4
     min_shape_length: int = 12
-    rounds: int = 5
+    iterations: int = 5
     cues: tuple[str, ...] = ("password = _", "password : _", "secret = _", "token = _")
 
 
@@ -96,7 +96,7 @@ def learn_entities(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Learned:
-    """Run the rounds over all documents, until one finds no new entity or all are used."""
+    """Iterate over the graph of all documents, until no new entity is found or the iterations are used up."""
     documents = texts(docs, id_col, text_col)
     mentions = stored(_mentions(documents, settings), "mentions")
     graph = stored(_graph(mentions, documents, settings), "graph")
@@ -105,11 +105,13 @@ def learn_entities(
         certain = certain.union(seeds.select("value").dropna())
     entities = stored(certain.distinct().withColumn("confidence", F.lit(1.0)), "entities")
     known = entities.count()
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         witnessed = lookup(graph, _trusted(graph, entities, settings), ["pattern"])
         found = witnessed.groupBy("value").agg(F.round(1 - F.product(1 - F.col("confidence")), 9))
-        entities = stored(entities.union(found).groupBy("value").agg(F.max("confidence").alias("confidence")), "entities")
-        if known == (known := entities.count()):
+        best = entities.union(found).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        entities = stored(best, "entities")
+        known, known_before = entities.count(), known
+        if known == known_before:
             break
     return Learned(_trusted(graph, entities, settings), entities, mentions)
 
@@ -142,7 +144,7 @@ def _graph(mentions: DataFrame, documents: DataFrame, settings: Bootstrap) -> Da
     """
     edges = stored(mentions.select("value", F.explode("patterns").alias("pattern")).distinct(), "edges")
     hopeful = (F.col("count") >= settings.min_entities) | F.col("pattern").isin(*settings.cues)
-    keys = stored(edges.groupBy("pattern").count().where(hopeful).select(F.xxhash64("pattern").alias("key")), "patterns")
+    keys = stored(edges.groupBy("pattern").count().where(hopeful).select(F.xxhash64("pattern").alias("key")), "keys")
     wanted = F.broadcast(keys) if keys.count() <= BROADCAST_PATTERNS else keys
     ordinary = lookup(_ordinary_contexts(documents), wanted, ["key"], "left_semi").groupBy("key").count()
     counted = lookup(keys, ordinary, ["key"], "left").select("key", F.coalesce("count", F.lit(0)).alias("ordinary"))
@@ -180,7 +182,7 @@ def _trusted(graph: DataFrame, entities: DataFrame, settings: Bootstrap) -> Data
         F.when(F.col("entities") >= settings.min_entities, earned),
         F.when(F.col("pattern").isin(*settings.cues), settings.min_confidence),
     )
-    return scored.select("pattern", confidence.alias("confidence")).where(F.col("confidence") >= settings.min_confidence)
+    return scored.where(confidence >= settings.min_confidence).select("pattern", confidence.alias("confidence"))
 
 
 def _context_words(gap: Column) -> Column:

@@ -80,7 +80,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``[EMAIL]``. Spans that overlap share the first one's mask."""
+    """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans share the first mask."""
 
     def rebuilt(known: Column) -> Column:
         letters, in_order, covered = known["letters"], known["in_order"], known["covered"]
@@ -106,4 +106,5 @@ def masked(text: Column, spans: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")

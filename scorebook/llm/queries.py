@@ -87,7 +87,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     identified = language.identify_language(docs, language.fit_languages(docs.where(~F.col("held_out"))))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte", F.col("accepted").alias("kept"))
+    kept = F.col("accepted").alias("kept")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte", kept)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

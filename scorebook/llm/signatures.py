@@ -34,7 +34,7 @@ class Similarity:
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1 and self.shingle_words > 0):
-            raise ValueError("The threshold and the miss probability must lie between 0 and 1, and shingles have words.")
+            raise ValueError("Threshold and miss probability must lie between 0 and 1, and shingles must have words.")
 
     @cached_property
     def bands(self) -> int:

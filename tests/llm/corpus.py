@@ -18,8 +18,8 @@ WORKING_NAMES = (
 )
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", "\t\r\x0b\x0c", "one", "two words", "1234 5678", "\x00\x1c\x85 ", "ΟΔΥΣΣΕΥΣ İstanbul ǅ ß",
-    "é à ́ 日本語のテキスト。次の文 😀👨‍👩‍👧", "it's  I'LL 'tis '' ²³ ½ ١٢٣", " a　 b  c",
+    None, "", " ", "\n\n", "\t\r\x0b\x0c", "one", "two words", "1234 5678", "\x00\x1c\x85\xa0", "ΟΔΥΣΣΕΥΣ İstanbul ǅ ß",
+    "é à \u0301 日本語のテキスト。次の文 😀👨\u200d👩\u200d👧", "it's  I'LL 'tis '' ²³ ½ ١٢٣", " a\u3000 b  c",
 ]
 
 

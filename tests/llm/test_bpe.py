@@ -32,7 +32,9 @@ def merge_plainly(word: str, merges: list[tuple[str, str]]) -> list[str]:
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=25), st.text("abc", min_size=1, max_size=30))
+@given(
+    st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=25), st.text("abc", min_size=1, max_size=30)
+)
 def test_backtracking_equals_merging_in_any_vocabulary(picks, word):
     tokens, merges = list("abc"), []
     for left, right in picks:
@@ -50,7 +52,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name):
     codec = bpe.Codec(library.to_str())
 
     @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("  \n'sé  ")), max_size=5))
+    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("  \n'sé\xa0\u2028")), max_size=5))
     def check(texts):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         encoded = codec.encode(pa.array(texts, pa.string()))
@@ -76,7 +78,7 @@ def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark):
     half_a_character = library_tokenizer(queries.BYTE_TOKENIZER).token_to_id("Ã")
     rows = [(None,), (pack_ids([0, 4_000_000_000, 0]),), (pack_ids([half_a_character]),)]
     decoded = bpe.decode(frame(spark, rows, pa.schema({"ids": pa.binary()})).coalesce(1), queries.BYTE_TOKENIZER)
-    assert tuples(decoded, "decoded") == in_order([("",), ("!!",), ("�",)])
+    assert tuples(decoded, "decoded") == in_order([("",), ("!!",), ("\ufffd",)])
 
 
 def test_no_documents_and_no_shuffle(spark):

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from scorebook.llm import cover_tree, queries
+from scorebook.llm import cover_tree, embeddings, queries
 from scorebook.llm.embeddings import embedding_groups, embedding_pairs
 from tests.llm.corpus import cluttered, frame, in_order, least_reachable, tuples
 
@@ -66,14 +66,19 @@ def test_groups_and_pairs_across_many_blocks(spark):
     assert tuples(embedding_groups(frame(spark, rows, VECTORS), 0.93, block_vectors=25)) == group_plainly(rows, 0.93)
 
     distinct = np.unique(vectors, axis=0)
-    pairs = embedding_pairs(frame(spark, [(n, v.tolist(), 0) for n, v in enumerate(distinct)], VECTORS), 0.93, block_vectors=40)
+    pairs = embedding_pairs(
+        frame(spark, [(n, v.tolist(), 0) for n, v in enumerate(distinct)], VECTORS), 0.93, block_vectors=40
+    )
     assert sorted(map(sorted, pairs.collect())) == np.argwhere(np.triu(cosines(distinct, distinct) >= 0.93, 1)).tolist()
 
 
 def test_odd_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
-    rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [1.0, 0.0, 0.0], 1), (None, [-1.0, 0.0], 1)]
+    rows += [
+        (30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [1.0, 0.0, 0.0], 1),
+        (None, [-1.0, 0.0], 1),
+    ]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [5.0, -0.0], 1), (None, [1.0, 0.1], 1)]
     groups = embedding_groups(cluttered(frame(spark, rows, VECTORS), "vector", "id", "kept"), 0.93)
@@ -87,3 +92,18 @@ def test_no_vectors(spark):
 def test_the_groups_of_a_table(spark, data_dir):
     rows = [tuple(row.values()) for row in pq.read_table(data_dir / "sf0.001/embeddings.parquet").to_pylist()]
     assert tuples(queries.embedding_near_dedup(spark, str(data_dir / "sf0.001"))) == group_plainly(rows, 0.93)
+
+
+def test_trees_of_distant_clusters_never_meet(spark, monkeypatch):
+    meetings = spark.sparkContext.accumulator(0)
+
+    def counting(*traversed):
+        meetings.add(1)
+        return embeddings._tallies(*traversed)
+
+    monkeypatch.setattr(embeddings, "_tallies", counting)
+    corners = np.repeat([[1, 1, 1], [1, -1, -1], [-1, 1, -1], [-1, -1, 1]], 20, axis=0)
+    vectors = corners + np.random.default_rng(14).normal(0, 0.01, corners.shape)
+    rows = frame(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)], VECTORS)
+    assert embedding_groups(rows, 0.93, block_vectors=10).where("kept and n_links = 19").count() == 4
+    assert meetings.value == 4 * 3

@@ -58,7 +58,9 @@ def test_code_lengths_are_those_of_a_plain_coder_across_windows(spark, monkeypat
 
 def test_odd_long_and_repeated_rows(spark):
     model = language.fit_languages(cluttered(frame(spark, LESSONS, LABELLED), "draw", "total"))
-    rows = [(1, None), (2, ""), (3, "12 ?"), (None, "the cats"), (5, "die katze " * 500_000), (6, "кошка"), (6, "кошка")]
+    rows = [
+        (1, None), (2, ""), (3, "12 ?"), (None, "the cats"), (5, "die katze " * 500_000), (6, "кошка"), (6, "кошка")
+    ]
     found = language.identify_language(cluttered(frame(spark, rows), "score"), model)
     assert tuples(found, "doc_id", "accepted") == [(n, n == 5) for n in (1, 2, 3, 5, 6, 6)] + [(None, True)]
     assert tuples(found.where("doc_id < 6"), "doc_id", "lang_pred", "score") == [
@@ -68,7 +70,8 @@ def test_odd_long_and_repeated_rows(spark):
 
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     twins = frame(spark, [(1, "same words", "yy"), (2, "same words", "xx")], LABELLED)
-    assert tuples(language.identify_language(twins, language.fit_languages(twins)), "lang_pred", "score") == [("xx", 0.5)] * 2
+    actual = tuples(language.identify_language(twins, language.fit_languages(twins)), "lang_pred", "score")
+    assert actual == [("xx", 0.5)] * 2
 
 
 def test_without_labels_nothing_is_named_and_nothing_with_letters_is_rejected(spark):

@@ -41,7 +41,9 @@ def test_families_around_the_threshold_at_every_length(spark, threshold):
 
 def test_odd_long_and_repeated_rows(spark):
     long = [f"token{n}" for n in range(40_000)]
-    unchanged = [*enumerate(ODD_TEXTS, 100), (1, "a b c d e"), (1, "a b c d e"), (1, "other words"), (5, " ".join(long))]
+    unchanged = [
+        *enumerate(ODD_TEXTS, 100), (1, "a b c d e"), (1, "a b c d e"), (1, "other words"), (5, " ".join(long))
+    ]
     changed = [
         (2, "first\n\nE\td  C b\n\nlast", "first\n\n\nlast"),
         (None, "first", ""),
@@ -50,7 +52,8 @@ def test_odd_long_and_repeated_rows(spark):
     ]
     result = remove_similar_lines(cluttered(frame(spark, unchanged + changed), "n_lines", "commonness"))
     assert tuples(result, "doc_id", "text") == in_order(unchanged + [(doc_id, text) for doc_id, _, text in changed])
-    assert tuples(result.where("doc_id in (2, 100)"), "n_lines", "removed_lines", "line") == [(0, [], "clutter"), (5, [2], "clutter")]
+    actual = tuples(result.where("doc_id in (2, 100)"), "n_lines", "removed_lines", "line")
+    assert actual == [(0, [], "clutter"), (5, [2], "clutter")]
 
 
 def test_no_documents(spark):

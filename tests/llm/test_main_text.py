@@ -31,7 +31,8 @@ LAYOUTS = {
         <aside>{COMMENT}</aside><footer>All ours</footer>""",
     "named": f"""<div class="cookieBar">{COMMENT}</div><div class="layout has-sidebar"><div class="post-content">
         {ARTICLE}<div class="ad">{COMMENT}</div></div><div id="sidebar">{COMMENT}</div></div>""",
-    "bare": f"<div>The Gazette</div><div>{MENU}</div><div>{ARTICLE}</div>{KEYWORDS}<div>Page 1</div><div>© The Gazette</div>",
+    "flat": f"<div>The Gazette</div>{MENU}{ARTICLE}{KEYWORDS}<div>Page 1</div><div>© The Gazette</div>",
+    "nameless": f"<div>{COMMENT}</div><div>{MENU}</div><div>{ARTICLE}</div><div><div>{COMMENT}{COMMENT}</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Weather: wet</table><p>We use cookies. {SECOND}",
     "within a form": f"<form><div>{MENU}</div><article>{ARTICLE}</article><p>Search</p><button>Go</button></form>",
     "comments under a heading": f"<div>{ARTICLE}</div><div><h3>2 comments</h3>{COMMENT}{COMMENT}</div>",
@@ -47,6 +48,7 @@ def test_only_the_article_is_kept(layout):
 def test_a_short_block_takes_the_label_of_its_neighbours():
     assert main_text(f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>") == f"{FIRST}\nShort.\n{SECOND}"
     assert main_text(f"<p>{FIRST}</p>{MENU}<p>Short.</p>{MENU}") == FIRST
+    assert main_text(f"{MENU}<div><h1>Rain</h1><p>No play.</p></div><div>Page 1</div>") == "Rain\nNo play."
 
 
 def test_references_white_space_and_inline_markup():
@@ -56,7 +58,11 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"'&; a", "<p>", "</p>", "<!--", "<li>", "<td>", "</div>", "<script", "<article>", "&#"])))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/=\"'&; a", "<p>", "</p>", "<!--", "<li>", "<td>", "</div>", "<script", "<article>", "&#"])
+    )
+)
 def test_broken_markup_gives_trimmed_lines(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
@@ -68,7 +74,7 @@ def test_odd_long_and_repeated_rows(spark):
         (3, f"<nav>{MENU}</nav>", ""),
         (4, f"<p>{FIRST}" * 20_000, "\n".join([FIRST] * 20_000)),
         (5, "<div><b>" * 50_000 + FIRST + "</i>" * 50_000 + '<a b="' * 50_000, FIRST),
-        (6, "<article>&#" + "9" * 9000, "�"),
+        (6, "<article>&#" + "9" * 9000, "\ufffd"),
         (None, ARTICLE, EXPECTED),
         (None, ARTICLE, EXPECTED),
     ]

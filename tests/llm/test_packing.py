@@ -42,7 +42,10 @@ def fillings(places: list[tuple[int, int, int]]) -> list[int]:
 def test_the_plan_equals_placing_one_piece_at_a_time(case):
     capacity, lengths = case
     places = [
-        (step.first_sequence + turn // step.per_sequence, step.filled + turn % step.per_sequence * step.length, step.length)
+        (
+            step.first_sequence + turn // step.per_sequence, step.filled + turn % step.per_sequence * step.length,
+            step.length,
+        )
         for step in packing.best_fit(Counter(lengths), capacity)
         for turn in range(step.pieces)
     ]
@@ -51,7 +54,9 @@ def test_the_plan_equals_placing_one_piece_at_a_time(case):
 
 def test_the_plan_stays_small_for_a_trillion_pieces():
     chance = random.Random(1)
-    assert len(list(packing.best_fit({length: chance.randrange(10**9, 2 * 10**9) for length in range(1, 1025)}, 1024))) < 10_000
+    assert len(
+        list(packing.best_fit({length: chance.randrange(10**9, 2 * 10**9) for length in range(1, 1025)}, 1024))
+    ) < 10_000
 
 
 def test_every_token_of_the_vocabulary_is_tokenized_as_by_the_library(spark):
@@ -63,7 +68,9 @@ def test_every_token_of_the_vocabulary_is_tokenized_as_by_the_library(spark):
 
 
 def test_odd_long_and_repeated_documents_can_be_read_back_from_their_sequences(spark):
-    texts = [*ODD_TEXTS, "a  <|endoftext|>", " a" * 15, " a" * 16, " a" * 31, " ".join(made_up_words(random.Random(2), 5000))]
+    texts = [
+        *ODD_TEXTS, "a  <|endoftext|>", " a" * 15, " a" * 16, " a" * 31, " ".join(made_up_words(random.Random(2), 5000))
+    ]
     rows = [*enumerate(texts), (None, "no id"), (5, "one"), (5, "another text of the same id")]
     docs = cluttered(frame(spark, rows), "ids", "piece", "length").coalesce(1)
     pieces = packing.cut_pieces(packing.tokenize(docs, queries.BYTE_TOKENIZER, 2), 16)
@@ -80,7 +87,8 @@ def test_odd_long_and_repeated_documents_can_be_read_back_from_their_sequences(s
         for row in placed.collect()
     ]
     assert in_order(read_back) == in_order(expected)
-    assert fillings(tuples(placed, "sequence_id", "offset", "length")) == one_at_a_time([len(e[3]) // 4 for e in expected], 16)
+    actual = fillings(tuples(placed, "sequence_id", "offset", "length"))
+    assert actual == one_at_a_time([len(e[3]) // 4 for e in expected], 16)
 
 
 def test_no_documents(spark):

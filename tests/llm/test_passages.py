@@ -41,7 +41,9 @@ def test_every_sentence_of_a_repeated_run_goes(spark):
     stock = [" ".join(made_up_words(chance, chance.choice([1, 2, 5, 9, 30]))) + "." for _ in range(60)]
     docs = [sum((stock[chance.randrange(60) :][: chance.randrange(7)] for _ in range(5)), []) for _ in range(50)]
     result = remove_repeated_passages(frame(spark, enumerate(map(" ".join, docs))).repartition(5))
-    expected = [(n, " ".join(kept), len(docs[n]) - len(kept)) for n, kept in enumerate(remove_plainly(docs, SpanSize()))]
+    expected = [
+        (n, " ".join(kept), len(docs[n]) - len(kept)) for n, kept in enumerate(remove_plainly(docs, SpanSize()))
+    ]
     assert tuples(result, "doc_id", "text", "n_removed_sentences") == in_order(expected)
 
 

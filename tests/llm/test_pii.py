@@ -43,7 +43,9 @@ def find_plainly(text: str | None) -> str:
 
 def test_the_rules_match_as_plain_expressions_do(spark):
     chance = random.Random(12)
-    parts = [*"@.-+ _(a1é😀\n", "a@b.c", "1.2.3", ".255", ".256", ".0000007", "9" * 25, "4111 1111-1111 1111", "+49 (30) 1234"]
+    parts = [
+        *"@.-+ _(a1é😀\n", "a@b.c", "1.2.3", ".255", ".256", ".0000007", "9" * 25, "4111 1111-1111 1111", "+49 (30) 1234"
+    ]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000))]
     found = frame(spark, enumerate(texts)).select("doc_id", listed(rule_spans(F.col("text"))))
     assert tuples(found) == in_order(enumerate(map(find_plainly, texts)))
@@ -70,13 +72,15 @@ def test_patterns_lead_from_the_seeds_to_unseen_identifiers(spark):
     found = pii.find_personal_data(docs, seeds=seeds).where(F.col("doc_id") < len(probes))
     assert dict(tuples(found, "text", "masked_text")) == probes
 
-    after_one_round = {row.value for row in pii.learn_entities(docs, pii.Bootstrap(rounds=1)).entities.collect()}
-    assert "bea_1984" in after_one_round and "zed_2001" not in after_one_round
+    first_found = {row.value for row in pii.learn_entities(docs, pii.Bootstrap(iterations=1)).entities.collect()}
+    assert "bea_1984" in first_found and "zed_2001" not in first_found
 
 
 def test_odd_long_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(pii, "BROADCAST_PATTERNS", -1)
-    cases = [(n, text, text) for n, text in enumerate([*ODD_TEXTS, "7" * 300_000, "a." * 200_000 + "@", "12 " * 100_000])]
+    cases = [
+        (n, text, text) for n, text in enumerate([*ODD_TEXTS, "7" * 300_000, "a." * 200_000 + "@", "12 " * 100_000])
+    ]
     cases += [
         (None, "😀 a@b.example, 10.0.0.1", "😀 [EMAIL], [IP]"),
         (None, "😀 a@b.example, 10.0.0.1", "😀 [EMAIL], [IP]"),

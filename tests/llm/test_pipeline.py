@@ -36,7 +36,9 @@ def rows():
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, rows):
     docs, kept = frame(spark, rows, DOCUMENTS), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, cluttered(docs, "accepted", "spans", "removed_lines"), "unused").write.parquet(str(tmp_path / name))
+        stage(
+            spark, cluttered(docs, "accepted", "spans", "removed_lines"), "unused"
+        ).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.dtypes == frame(spark, [], DOCUMENTS).dtypes
         kept[name] = [doc_id for doc_id, in tuples(docs, "doc_id")]

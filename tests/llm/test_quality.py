@@ -45,9 +45,12 @@ def test_each_line_is_charged_to_its_rule(spark):
 
 def test_a_document_is_judged_by_what_it_loses(spark):
     menus = "\n".join(f"Page {n} | Section {n} | Archive {n}" for n in range(9))
-    docs = frame(spark, [(1, f"Home | News | Contact\n{PROSE}\n\nWe use cookies."), (2, f"{menus}\n{PROSE}"), (3, "Short.")])
+    docs = frame(
+        spark, [(1, f"Home | News | Contact\n{PROSE}\n\nWe use cookies."), (2, f"{menus}\n{PROSE}"), (3, "Short.")]
+    )
     cleaned = quality.clean_lines(docs)
-    assert tuples(cleaned, "doc_id", "clean_text", "n_navigation_lines", "n_boilerplate_lines", "base_failed", "kept") == [
+    columns = "doc_id", "clean_text", "n_navigation_lines", "n_boilerplate_lines", "base_failed", "kept"
+    assert tuples(cleaned, *columns) == [
         (1, PROSE + "\n", 1, 1, False, True),
         (2, PROSE, 9, 0, False, False),
         (3, "Short.", 0, 0, True, False),
