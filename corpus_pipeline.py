@@ -5,6 +5,8 @@ All but the last return the columns of ``documents``, with ``n_chars`` counted a
 other columns are left out. No documents give no rows. Null ids and sources pass through.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from scorebook.llm.pii import find_personal_data
 from scorebook.llm.queries import packing_manifest, read_table
 from scorebook.llm.runtime import stored
 from scorebook.llm.signatures import Similarity
+from scorebook.session import build_session
+from scorebook.sources.scratch import scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -78,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(*COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the place of every piece, as Parquet")
+    arguments = parser.parse_args()
+    with build_session() as spark, scratch_scope(spark):
+        run(spark, arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -25,9 +25,8 @@ from scorebook.llm.runtime import stored
 from scorebook.operators.joins import lookup
 from scorebook.operators.ordered import number_rows
 
-# Tokens are counted in so many slots. Their table goes to every task, and at 1 MB it fits a processor's cache.
-# Tokens that share a slot seem more common than they are. That costs candidates, never matches.
-RARITY_SLOTS = 2**17
+# Tokens are counted in 2^17 slots by default. Their table goes to every task, and at 1 MB it fits a processor's cache.
+RARITY_BITS, MAX_RARITY_BITS = 17, 23
 
 # Lines meet only within a band of sizes, each this many times as wide as the one before.
 _BAND_RATIO = 1.5
@@ -35,8 +34,8 @@ _BAND_RATIO = 1.5
 # The bitmap has 64 bits, and is doubled from each of these bands on, which begin at 87 and 195 tokens.
 _WIDER_FROM = (11, 13)
 
-# Room for every slot in the aggregate's quick map, which is twice as fast as the one that it overflows into.
-_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_SLOTS.bit_length() - 1)}
+# The size of an aggregate's quick map, which is twice as fast as the one that it overflows into.
+_QUICK_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 _SET = ["tag", "check"]
 _PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
@@ -44,7 +43,11 @@ _BITMAP = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rarity_bits: int = RARITY_BITS,
 ) -> DataFrame:
     """Remove every line whose tokens have a Jaccard similarity of at least ``threshold`` with an earlier line's.
 
@@ -52,12 +55,17 @@ def remove_similar_lines(
     smaller id, or further up in the same text, whether or not it stays itself. The result has the shortened
     text, ``n_lines`` of the old one, and the ``removed_lines``, numbered from 0.
 
+    Tokens are counted in ``2 ** rarity_bits`` slots, and those that share a slot seem more common than they
+    are. That costs comparisons, never matches; a large corpus gains from more slots.
+
     Lines without tokens stay, and so do null and empty texts; a null text has no lines. Null ids come last.
     Rows with the same id and text are one document, and get equal results. Other columns pass through,
     except those named like the results.
     """
+    if not 10 <= rarity_bits <= MAX_RARITY_BITS:
+        raise ValueError(f"The rarity table must have between 10 and {MAX_RARITY_BITS} bits.")
     jaccard, documents = _Jaccard.at_least(threshold), texts(docs, id_col, text_col)
-    lines = stored(_summaries(documents, jaccard), "lines")
+    lines = stored(_summaries(documents, jaccard, rarity_bits), "lines")
     entries = _prefix_entries(lines.drop("place").distinct(), jaccard)
     suspects = stored(_meet(entries, entries, jaccard, _one("tag") != _other("tag"), "left_semi"), "suspects")
 
@@ -115,26 +123,28 @@ def _plain(text: Column) -> Column:
     return F.lower(F.when(is_unusual, F.regexp_replace(text, r"[\t\x0b\f\r]", " ")).otherwise(text))
 
 
-def _commonness(documents: DataFrame) -> Column:
+def _commonness(documents: DataFrame, bits: int) -> Column:
     """For each slot, the logarithm of its number of tokens in all documents, in the top byte of a long."""
     lines = documents.select(F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
-    slots = lines.select(F.explode(F.split("line", " ")).alias("token")).select(_slot(F.xxhash64("token")).alias("slot"))
-    counts = slots.union(documents.sparkSession.range(RARITY_SLOTS)).groupBy("slot").count()
+    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
+    slots = tokens.select(_slot(F.xxhash64("token"), bits).alias("slot"))
+    counts = slots.union(documents.sparkSession.range(2**bits)).groupBy("slot").count()
     in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + F.floor(2 * F.log2("count"))))
     table = counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry % 128, 56)).alias("commonness"))
-    return stored(table, "commonness", _COUNTING).scalar()
+    return stored(table, "commonness", {_QUICK_MAP_BITS: str(min(bits, 20))}).scalar()
 
 
-def _slot(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(RARITY_SLOTS - 1)
+def _slot(token_hash: Column, bits: int) -> Column:
+    return token_hash.bitwiseAND(2**bits - 1)
 
 
-def _summaries(documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _summaries(documents: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
     """For each line with tokens: its ``place``, a digest of its set, its ``size``, ``prefix`` and parities."""
 
     def rank(token_hash: Column, commonness: Column) -> Column:
         # Told that there is no null, Spark sorts the numbers in place instead of boxing them.
-        return F.coalesce(commonness[_slot(token_hash)], F.lit(0)).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
+        top_byte = F.coalesce(commonness[_slot(token_hash, rarity_bits)], F.lit(0))
+        return top_byte.bitwiseOR(F.shiftrightunsigned(token_hash, 8))
 
     def parity(*required_bits: int) -> Column:
         def flip(bits: Column, token: Column) -> Column:
@@ -145,7 +155,7 @@ def _summaries(documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
         return F.aggregate("ordered", F.lit(0).cast("long"), flip)
 
-    table, size = _commonness(documents), F.size("ordered")
+    table, size = _commonness(documents, rarity_bits), F.size("ordered")
     hashes = F.transform(F.split("text", " "), lambda token: F.xxhash64(token))
     ranks = F.transform(hashes, lambda token_hash: rank(token_hash, F.col("commonness")))
     # Whatever feeds a lambda is interpreted, so sorting and thinning out come last.
