@@ -28,6 +28,13 @@ from scorebook.operators.ordered import number_rows
 # Tokens are counted in 2^17 slots by default. Their table goes to every task, and at 1 MB it fits a processor's cache.
 RARITY_BITS, MAX_RARITY_BITS = 17, 23
 
+# A join key is crowded if it has about so many entries. That shows in a sample in which it would have eight.
+CROWD = 50_000
+_SIGHTINGS = 8
+
+# The most crowded keys are broadcast. Any further ones are joined like the rest.
+_CROWDED_KEYS = 1_000_000
+
 # Lines meet only within a band of sizes, each this many times as wide as the one before.
 _BAND_RATIO = 1.5
 
@@ -66,8 +73,7 @@ def remove_similar_lines(
         raise ValueError(f"The rarity table must have between 10 and {MAX_RARITY_BITS} bits.")
     jaccard, documents = _Jaccard.at_least(threshold), texts(docs, id_col, text_col)
     lines = stored(_summaries(documents, jaccard, rarity_bits), "lines")
-    entries = _prefix_entries(lines.drop("place").distinct(), jaccard)
-    suspects = stored(_meet(entries, entries, jaccard, _one("tag") != _other("tag"), "left_semi"), "suspects")
+    suspects = stored(_suspects(lines.drop("place").distinct(), jaccard), "suspects")
 
     # From here on, only the sets that occur twice or have a likely partner matter.
     tags = lines.select("tag", F.lit(False).alias("suspected")).union(suspects.select("tag", F.lit(True)))
@@ -212,6 +218,22 @@ def _meet(some: DataFrame, others: DataFrame, jaccard: _Jaccard, also: Column, h
     return some.alias("one").join(others.alias("other").hint("merge"), condition, how)
 
 
+def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The prefix entries that may have a partner in another set.
+
+    A semi join holds all entries of a key in one task. Those of crowded keys are therefore suspected outright,
+    and meet in the later joins, which Spark can split on both sides.
+    """
+    sample = _prefix_entries(sets.where(F.col("tag") % max(CROWD // _SIGHTINGS, 1) == 0), jaccard)
+    crowded = stored(sample.groupBy("key").count().where(F.col("count") >= _SIGHTINGS), "crowded")
+    entries, different = _prefix_entries(sets, jaccard), _one("tag") != _other("tag")
+    if crowded.isEmpty():
+        return _meet(entries, entries, jaccard, different, "left_semi")
+    crowded = F.broadcast(crowded.orderBy(F.desc("count"), "key").limit(_CROWDED_KEYS).select("key"))
+    calm = lookup(entries, crowded, ["key"], "left_anti")
+    return _meet(calm, calm, jaccard, different, "left_semi").union(lookup(entries, crowded, ["key"], "left_semi"))
+
+
 def _later_matches(suspects: DataFrame, firsts: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The places of those first lines of the suspected sets that match an earlier one."""
     numbered = number_rows(stored(firsts, "firsts"), [*DOCUMENT, "line"], "later")

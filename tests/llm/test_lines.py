@@ -39,6 +39,16 @@ def test_families_around_the_threshold_at_every_length(spark, threshold):
     assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, threshold)
 
 
+def test_a_crowded_family_takes_another_way_to_the_same_result(spark, monkeypatch, scratch_tables):
+    monkeypatch.setattr("scorebook.llm.lines.CROWD", 16)
+    chance = random.Random(15)
+    original = made_up_words(chance, 30, 9000)
+    rows = [(n, " ".join(edited(chance, original, chance.choice([1, 2, 9, 99])))) for n in range(600)]
+    result = remove_similar_lines(frame(spark, rows))
+    assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
+    assert [table.isEmpty() for name, _, table in scratch_tables if name == "crowded"] == [False]
+
+
 def test_odd_long_and_repeated_rows(spark):
     long = [f"token{n}" for n in range(40_000)]
     unchanged = [
