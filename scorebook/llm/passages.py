@@ -1,9 +1,10 @@
 """Remove passages that have occurred before, by joining sliding spans of sentences across the corpus.
 
 A span is a run of consecutive sentences that is just long enough not to repeat by chance. One starts and
-one ends at every sentence, so the spans inside a repeated passage cover all its whole sentences. Only
-hashes and positions are joined. The first occurrence of a span is found by an aggregate, which is combined
-before the shuffle, so a passage may be in any share of the documents.
+one ends at every sentence, so the spans inside a repeated passage cover all its whole sentences. A passage
+that was pasted into the middle of a sentence may have too few of those, so the first and the last words of a
+long span are spans too. Only hashes and positions are joined. The first occurrence of a span is found by an
+aggregate, which is combined before the shuffle, so a passage may be in any share of the documents.
 """
 
 import re
@@ -11,7 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,41 +25,52 @@ from scorebook.llm.runtime import equip_workers, stored
 from scorebook.operators.joins import lookup
 
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*+""")
+_WORD = re.compile(r"\S+")
 
 _DIGEST = np.dtype([("hash", "<i8"), ("check", "<i4"), ("unused", "<i4")])
 _STRETCH = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_OUTCOME = pa.struct({"text": pa.string(), "n_removed_sentences": pa.int64(), "removed": pa.list_(_STRETCH)})
+_OUTCOME = pa.struct({"text": pa.string(), "n_removed_words": pa.int64(), "removed": pa.list_(_STRETCH)})
 
 
 @dataclass(frozen=True)
 class SpanSize:
-    """A span has at least ``sentences`` sentences and ``chars`` characters, or ``ample_chars`` in fewer sentences."""
+    """A span has at least ``sentences`` sentences and ``chars`` characters, or ``ample_chars`` in fewer sentences.
+
+    Its ``edge_words`` are a span of their own, so a passage of twice as many words is found if a sentence ends in it.
+    """
 
     sentences: int = 3
     chars: int = 100
     ample_chars: int = 120
-
-    def spans(self, ends: list[int]) -> set[tuple[int, int]]:
-        """The shortest span from and up to each border, where ``ends`` has the length of the text before each."""
-        found, last = set(), len(ends) - 1
-        for border, length in enumerate(ends):
-            until = max(border + self.sentences, bisect_left(ends, length + self.chars, border))
-            if (until := min(until, bisect_left(ends, length + self.ample_chars, border))) <= last:
-                found.add((border, until))
-            since = min(border - self.sentences, bisect_right(ends, length - self.chars, 0, border) - 1)
-            if (since := max(since, bisect_right(ends, length - self.ample_chars, 0, border) - 1)) >= 0:
-                found.add((since, border))
+    edge_words: int = 25
+
+    def spans(self, sentences: list[list[str]]) -> set[tuple[int, int]]:
+        """The shortest span from and up to each border between ``sentences``, as positions among their words."""
+        chars = list(accumulate((len(" ".join(words)) for words in sentences), initial=0))
+        words = list(accumulate(map(len, sentences), initial=0))
+        found, last = set(), len(sentences)
+        for border, (length, here) in enumerate(zip(chars, words)):
+            until = max(border + self.sentences, bisect_left(chars, length + self.chars, border))
+            if (until := min(until, bisect_left(chars, length + self.ample_chars, border))) <= last:
+                found.add((here, words[until]))
+            if here + self.edge_words <= words[min(until, last)]:
+                found.add((here, here + self.edge_words))
+            since = min(border - self.sentences, bisect_right(chars, length - self.chars, 0, border) - 1)
+            if (since := max(since, bisect_right(chars, length - self.ample_chars, 0, border) - 1)) >= 0:
+                found.add((words[since], here))
+            if here - self.edge_words >= words[max(since, 0)]:
+                found.add((here - self.edge_words, here))
         return found
 
 
 def remove_repeated_passages(
     docs: DataFrame, size: SpanSize = SpanSize(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Remove from each text the sentences that lie in a span which has occurred before.
+    """Remove from each text what lies in a span of sentences which has occurred before.
 
     Before means in a document with a smaller id, or earlier in the same text. A sentence ends at a line
     break or at a full stop, question or exclamation mark before white space; spans are equal if they differ
-    only in white space. The result has the shortened text, ``n_removed_sentences``, and the ``removed``
+    only in white space. The result has the shortened text, ``n_removed_words``, and the ``removed``
     stretches as ``start`` and ``end`` in code points of the old text.
 
     Null and empty texts, and those shorter than a span, stay as they are. Null ids come last. Rows with the
@@ -70,7 +82,7 @@ def remove_repeated_passages(
     def hash_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_hashed_spans(batch, size) for batch in batches)
 
-    @F.arrow_udf(f"`{text_col}` string, n_removed_sentences long, removed array<struct<start: long, end: long>>")
+    @F.arrow_udf(f"`{text_col}` string, n_removed_words long, removed array<struct<start: long, end: long>>")
     def cut_sentences(old: pa.Array, repeats: pa.Array) -> pa.Array:
         outcome = pa.array(map(_without, old.to_pylist(), repeats.to_pylist()), _OUTCOME)
         return pa.StructArray.from_arrays(outcome.flatten(), [text_col, *_OUTCOME.names[1:]])
@@ -79,7 +91,7 @@ def remove_repeated_passages(
     spans = stored(
         readable.mapInArrow(hash_spans, "doc long, version long, since int, until int, hash long, check int"), "spans"
     )
-    repeated = spans.groupBy("hash").count().where(F.col("count") > 1)
+    repeated = stored(spans.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "repeated")
     occurrences = stored(lookup(spans, repeated, ["hash"], "left_semi"), "occurrences")
     place = F.struct(*DOCUMENT, "since")
     firsts = occurrences.groupBy("hash", "check").agg(F.min(place).alias("first"))
@@ -87,8 +99,7 @@ def remove_repeated_passages(
         lookup(occurrences, firsts, ["hash", "check"])
         .where(place > F.col("first"))
         .groupBy(*DOCUMENT)
-        .agg(F.collect_set(F.sequence("since", F.col("until") - 1)).alias("runs"))
-        .select(*DOCUMENT, F.sort_array(F.array_distinct(F.flatten("runs"))).alias("finding"))
+        .agg(F.sort_array(F.collect_set(F.col("since") * 2**32 + F.col("until"))).alias("finding"))
     )
     shorten = partial(cut_sentences, F.make_valid_utf8(text_col))
     return with_findings(docs, id_col, text_col, stored(repeats, "repeats"), shorten)
@@ -104,26 +115,33 @@ def sentence_borders(text: str) -> list[int]:
 def _hashed_spans(batch: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     counts, extents, digests = [], [], []
     for text in batch["text"].to_pylist():
-        borders = sentence_borders(text or "")
-        sentences = [" ".join(text[start:end].split()) for start, end in zip(borders, borders[1:])]
-        spans = size.spans(list(accumulate(map(len, sentences), initial=0)))
+        sentences = [text[start:end].split() for start, end in pairwise(sentence_borders(text or ""))]
+        words, spans = list(chain.from_iterable(sentences)), sorted(size.spans(sentences))
         counts.append(len(spans))
         extents += spans
-        digests += [xxhash.xxh3_128_digest(" ".join(sentences[since:until]).encode()) for since, until in spans]
+        digests += [xxhash.xxh3_128_digest(" ".join(words[since:until]).encode()) for since, until in spans]
     since, until = np.array(extents, np.int32).reshape(-1, 2).T
     digest = np.frombuffer(b"".join(digests), _DIGEST)
     owners = {name: np.repeat(batch[name].to_numpy(), counts) for name in DOCUMENT}
     return pa.record_batch(owners | {"since": since, "until": until, "hash": digest["hash"], "check": digest["check"]})
 
 
-def _without(text: str | None, sentences: list[int] | None) -> tuple:
-    """The text without the ``sentences``, given in order; their number; and the stretches that they took."""
-    if not sentences:
+def _without(text: str | None, spans: list[int] | None) -> tuple:
+    """The text without the words of the ``spans``; their number; and the stretches that they took.
+
+    The spans come in order, each as one number with its start in the upper half.
+    """
+    if not spans:
         return text, 0, []
-    borders, stretches = sentence_borders(text), []
-    for sentence in sentences:
-        start = stretches.pop()[0] if stretches and stretches[-1][1] == borders[sentence] else borders[sentence]
-        stretches.append((start, borders[sentence + 1]))
+    runs = []
+    for since, until in (divmod(span, 2**32) for span in spans):
+        if runs and since <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], until)
+        else:
+            runs.append([since, until])
+    starts = [word.start() for sentence in pairwise(sentence_borders(text)) for word in _WORD.finditer(text, *sentence)]
+    starts.append(len(text))
+    stretches = [(starts[since], starts[until]) for since, until in runs]
     parts, position = [], 0
     for start, end in stretches:
         before = text[position:start]
@@ -133,4 +151,5 @@ def _without(text: str | None, sentences: list[int] | None) -> tuple:
         parts.append(before)
         position = end
     kept = "".join(parts)
-    return kept + text[position:] if position < len(text) else kept.rstrip(), len(sentences), stretches
+    kept = kept + text[position:] if position < len(text) else kept.rstrip()
+    return kept, sum(until - since for since, until in runs), stretches

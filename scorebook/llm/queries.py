@@ -72,7 +72,7 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages that came before, and where these stood."""
     shortened = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
-    return shortened.select("doc_id", "text", "n_removed_sentences", "removed")
+    return shortened.select("doc_id", "text", "n_removed_words", "removed")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,11 +40,25 @@ def test_every_sentence_of_a_repeated_run_goes(spark):
     chance = random.Random(10)
     stock = [" ".join(made_up_words(chance, chance.choice([1, 2, 5, 9, 30]))) + "." for _ in range(60)]
     docs = [sum((stock[chance.randrange(60) :][: chance.randrange(7)] for _ in range(5)), []) for _ in range(50)]
-    result = remove_repeated_passages(frame(spark, enumerate(map(" ".join, docs))).repartition(5))
-    expected = [
-        (n, " ".join(kept), len(docs[n]) - len(kept)) for n, kept in enumerate(remove_plainly(docs, SpanSize()))
-    ]
-    assert tuples(result, "doc_id", "text", "n_removed_sentences") == in_order(expected)
+    size = SpanSize(edge_words=1000)
+    result = remove_repeated_passages(frame(spark, enumerate(map(" ".join, docs))).repartition(5), size)
+    left = map(" ".join, remove_plainly(docs, size))
+    expected = [(n, text, len(" ".join(docs[n]).split()) - len(text.split())) for n, text in enumerate(left)]
+    assert tuples(result, "doc_id", "text", "n_removed_words") == in_order(expected)
+
+
+def test_fifty_words_pasted_into_a_sentence_are_found_wherever_their_only_stop_is(spark):
+    def pasted(stop: int, host: str) -> str:
+        passage = [f"p{stop}w{place}" + "." * (place == stop) for place in range(50)]
+        return " ".join([f"{host}{stop}", *passage, f"{host}{stop}."])
+
+    rows = [(100 * copy + stop, pasted(stop, host)) for stop in range(50) for copy, host in enumerate("ab")]
+    for row in remove_repeated_passages(frame(spark, rows)).collect():
+        stop = row.doc_id % 100
+        if row.doc_id < 100:
+            assert row.text == pasted(stop, "a")
+        else:
+            assert row.n_removed_words >= 25 and row.text.startswith(f"b{stop} ") and row.text.endswith(f" b{stop}.")
 
 
 def test_odd_long_and_repeated_rows(spark):
