@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
-from scorebook.operators.versions import first_document_rows
+from scorebook.operators.versions import LOAD_ORDER, rows_of_documents
 from scorebook.schemas import LINEAGE, MATCH
 from scorebook.sources.scratch import materialize
 
@@ -34,13 +34,13 @@ def distinct_first_rows(deliveries: DataFrame) -> DataFrame:
     One narrow pass finds the matches with several documents or with repeats. The rows of all others
     pass as they are.
     """
-    document = F.xxhash64(*LINEAGE).alias("document")
-    overs = deliveries.groupBy(MATCH, document, F.xxhash64(*_OVER_AND_EXTRA)).agg(_is_crowded().alias("is_crowded"))
-    is_irregular = F.bool_or("is_crowded") | (F.min("document") != F.max("document"))
-    matches = overs.groupBy(MATCH).agg(is_irregular.alias("is_irregular"))
-    irregular = materialize(matches.where("is_irregular").select(MATCH), "irregular")
-    compared = materialize(lookup(deliveries, irregular, [MATCH], "left_semi").distinct(), "compared")
-    return lookup(deliveries, irregular, [MATCH], "left_anti").unionByName(first_document_rows(compared))
+    overs = deliveries.groupBy(MATCH, *LINEAGE, F.xxhash64(*_OVER_AND_EXTRA)).agg(_is_crowded().alias("is_crowded"))
+    document = F.struct(*LOAD_ORDER)
+    is_irregular = F.bool_or("is_crowded") | (F.min(document) != F.max(document))
+    matches = overs.groupBy(MATCH).agg(F.min(document).alias("first"), is_irregular.alias("is_irregular"))
+    irregular = materialize(matches.where("is_irregular").select(MATCH, "first.*"), "irregular")
+    compared = rows_of_documents(deliveries, irregular).distinct()
+    return lookup(deliveries, irregular.select(MATCH), [MATCH], "left_anti").unionByName(compared)
 
 
 def _is_crowded() -> Column:

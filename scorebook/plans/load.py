@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.documents import FILE, OVERSIZED, screen_documents, with_content_key
 from scorebook.operators.flatten import with_info
-from scorebook.operators.joins import lookup, missing_from
+from scorebook.operators.joins import lookup, missing_from, renamed, union_all
+from scorebook.operators.versions import first_by
 from scorebook.schemas import LINEAGE, MATCH, RAW, RAW_LAYER, REJECTS, SCREENED_CONTENTS
+from scorebook.session import in_parallel
 from scorebook.sources.folders import Folder
 from scorebook.sources.formats import FileFormat
 from scorebook.sources.landing import open_landing
 from scorebook.sources.scratch import materialize
-from scorebook.sources.table import Version
+from scorebook.sources.table import Table, Version
 from scorebook.sources.warehouse import Warehouse, create_warehouse
 
 # So many files' names may be broadcast. If a load both takes and skips more, the files are shuffled to their names.
@@ -29,43 +31,44 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     What has been loaded follows from the raw table itself. A load can therefore be repeated, or run
     beside another one, without doubling anything.
     """
-    files = with_content_key(files)
-    listing = materialize(files.select(*FILE), "listing")
+    files, raw, rejects = with_content_key(files), warehouse.table(RAW), warehouse.table(REJECTS)
+    before = raw.version().last
+    listing, screened = in_parallel(
+        warehouse.spark, lambda: materialize(files.select(*FILE), "listing"), lambda: screened_contents(warehouse)
+    )
 
     def new_documents(_: DataFrame) -> DataFrame:
-        new_files = first_with_new_content(files, listing, screened_contents(warehouse))
-        return screen_documents(new_files, warehouse.file_format.split_root_array)
+        known = screened if raw.version().last == before else screened_contents(warehouse)
+        return screen_documents(first_with_new_content(files, listing, known), warehouse.file_format.split_root_array)
 
     def new_rejects(stored: DataFrame) -> DataFrame:
-        refused = lookup(listing, screened_contents(warehouse).dropna(), ["content_key"])
+        refused = lookup(listing, screened.dropna().unionByName(_refusals(raw, raw.version(), before)), ["content_key"])
         unread = listing.where("content_key is null").withColumns({"row_number": F.lit(0), "reason": F.lit(OVERSIZED)})
         whole = F.struct(*REJECTS.columns).alias("reject")
         found = refused.unionByName(unread).distinct()
         return missing_from(found.select(whole), stored.select(whole), ["reject"]).select("reject.*")
 
-    added = warehouse.table(RAW).extend(new_documents, unit="stg_file_hashkey")
-    warehouse.table(REJECTS).extend(new_rejects)
-    warehouse.table(REJECTS).compact()
+    added = raw.extend(new_documents, unit="stg_file_hashkey")
+    in_parallel(warehouse.spark, lambda: rejects.extend(new_rejects), lambda: screened_contents(warehouse))
+    rejects.compact()
     return added
 
 
 def first_with_new_content(files: DataFrame, listing: DataFrame, screened: DataFrame) -> DataFrame:
     """The earliest of ``files`` with each content that hasn't been ``screened``, chosen from their ``listing``."""
-    listed = listing.dropna(subset="content_key").groupBy(*FILE).count()
-    arrival = F.struct("modified_ts", "file_name")
-    firsts = missing_from(listed, screened, ["content_key"]).groupBy("content_key").agg(F.min(arrival).alias("first"))
-    judged = lookup(listed, firsts, ["content_key"], "left").withColumn("wanted", arrival.eqNullSafe(F.col("first")))
-    judged = materialize(judged.drop("first"), "judged")
-    counts = judged.selectExpr("count_if(wanted)", "count_if(not wanted)", "count_if(count > 1)")
-    taken, skipped, repeats = counts.first()
-    if not taken:
+    files, listing = files.dropna(subset="file_text"), listing.dropna(subset="content_key")
+    new = missing_from(listing, screened, ["content_key"]).groupBy(*FILE).count()
+    taken = materialize(first_by(new, ["content_key"], ["modified_ts", "file_name"]), "taken")
+    count, repeats = taken.selectExpr("count(*)", "count_if(count > 1)").first()
+    if not count:
         return files.limit(0)
 
-    # The shorter of the two lists goes to the files, so that their texts needn't move.
-    names = judged.where(F.col("wanted") == (taken <= skipped)).select(*FILE)
-    if min(taken, skipped) <= BROADCAST_FILES:
-        names = F.broadcast(names)
-    chosen = lookup(files.dropna(subset="file_text"), names, FILE, "left_semi" if taken <= skipped else "left_anti")
+    # A short list of names goes to the files, so that their texts needn't move.
+    names, how = taken.select(*FILE), "left_semi"
+    if count > BROADCAST_FILES:
+        names, how = materialize(lookup(listing, names, FILE, "left_anti"), "skipped"), "left_anti"
+        count = names.count()
+    chosen = lookup(files, F.broadcast(names) if count <= BROADCAST_FILES else names, FILE, how)
     return chosen.dropDuplicates(list(FILE)) if repeats else chosen
 
 
@@ -74,13 +77,17 @@ def screened_contents(warehouse: Warehouse) -> DataFrame:
     raw = warehouse.table(RAW)
 
     def outcomes(version: Version, after: int) -> DataFrame:
-        key = F.col("stg_file_hashkey").alias("content_key")
-        refused = raw.set_aside(version, after).select(key, F.col("stg_file_row_number").alias("row_number"), "reason")
-        return refused.unionByName(raw.read(version, after).select(key).distinct(), allowMissingColumns=True)
+        loaded = renamed(raw.read(version, after), content_key="stg_file_hashkey").distinct()
+        return union_all([_refusals(raw, version, after), loaded])
 
     return warehouse.table(SCREENED_CONTENTS).summarize(raw, outcomes)
 
 
+def _refusals(raw: Table, version: Version, after: int) -> DataFrame:
+    refused = raw.set_aside(version, after)
+    return renamed(refused, content_key="stg_file_hashkey", row_number="stg_file_row_number", reason="reason")
+
+
 def describe_documents(raw: DataFrame, *more: str) -> DataFrame:
     """A receipt for raw rows: their lineage, match number and number of innings."""
     innings_count = F.json_array_length("innings").alias("innings_count")

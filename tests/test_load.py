@@ -229,7 +229,8 @@ def test_a_repeated_load_parses_only_new_content_but_lists_copies_of_bad_files(s
 
 
 @pytest.mark.parametrize("contents", [1, 5])
-def test_the_texts_of_files_cross_no_shuffle(spark, contents):
+def test_the_texts_of_files_cross_no_shuffle(spark, monkeypatch, contents):
+    monkeypatch.setattr(load, "BROADCAST_FILES", 2)
     rows = [landed(f"{day}.json", document(day % contents), day) for day in range(6)]
     files = with_content_key(frame(spark, LANDED_FILES.columns, rows))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
