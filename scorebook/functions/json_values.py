@@ -43,6 +43,9 @@ _PLAIN_INTEGER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _FRAGILE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 
+# Finds every such number within an object or array, and is twice as fast as it doesn't skip strings.
+_MAYBE_FRAGILE = r"[:,\[]\s*+(?:-0|-?\d{1,18}+[\d.eE])"
+
 # Begins a string that stands for a number, chosen so that no real text holds it.
 _SEAL = "number_9f1c2e7a:"
 
@@ -110,7 +113,8 @@ def parse_verbatim(text: Column | str) -> Column:
 
 def seal_numbers(text: Column) -> Column:
     """The JSON text with marked strings for the numbers that parsing would change; null unless it is UTF-8."""
-    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _FRAGILE_NUMBER, f'$1"{_SEAL}$2"'))
+    sealed = F.regexp_replace(text, _FRAGILE_NUMBER, f'$1"{_SEAL}$2"')
+    return F.when(F.is_valid_utf8(text), F.when(text.rlike(_MAYBE_FRAGILE), sealed).otherwise(text))
 
 
 def unseal_numbers(text: Column) -> Column:
