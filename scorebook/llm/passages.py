@@ -3,8 +3,11 @@
 A span is a run of consecutive sentences that is just long enough not to repeat by chance. One starts and
 one ends at every sentence, so the spans inside a repeated passage cover all its whole sentences. A passage
 that was pasted into the middle of a sentence may have too few of those, so the first and the last words of a
-long span are spans too. Only hashes and positions are joined. The first occurrence of a span is found by an
-aggregate, which is combined before the shuffle, so a passage may be in any share of the documents.
+long span are spans too. A very long sentence has further ones, which start at words chosen by their content
+(Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+
+Only hashes and positions are joined. The first occurrence of a span is found by an aggregate, which is combined
+before the shuffle, so a passage may be in any share of the documents.
 """
 
 import re
@@ -36,7 +39,7 @@ _OUTCOME = pa.struct({"text": pa.string(), "n_removed_words": pa.int64(), "remov
 class SpanSize:
     """A span has at least ``sentences`` sentences and ``chars`` characters, or ``ample_chars`` in fewer sentences.
 
-    Its ``edge_words`` are a span of their own, so a passage of twice as many words is found if a sentence ends in it.
+    Its ``edge_words`` are a span of their own, so a passage of twice as many words is found wherever it stands.
     """
 
     sentences: int = 3
@@ -62,6 +65,19 @@ class SpanSize:
                 found.add((here - self.edge_words, here))
         return found
 
+    def inner_spans(self, sentences: list[list[str]]) -> set[tuple[int, int]]:
+        """Spans of ``edge_words`` inside long sentences, as positions among the words of all ``sentences``.
+
+        Every run of twice as many words holds one, at a place that depends on nothing outside the run.
+        """
+        found, width = set(), self.edge_words
+        for here, words in zip(accumulate(map(len, sentences), initial=0), sentences):
+            if runs := range(len(words) - 2 * width + 1):
+                hashes = [xxhash.xxh32_intdigest(word.encode()) for word in words]
+                starts = {here + hashes.index(min(hashes[first : first + width + 1]), first) for first in runs}
+                found.update((start, start + width) for start in starts)
+        return found
+
 
 def remove_repeated_passages(
     docs: DataFrame, size: SpanSize = SpanSize(), id_col: str = "doc_id", text_col: str = "text"
@@ -71,7 +87,8 @@ def remove_repeated_passages(
     Before means in a document with a smaller id, or earlier in the same text. A sentence ends at a line
     break or at a full stop, question or exclamation mark before white space; spans are equal if they differ
     only in white space. The result has the shortened text, ``n_removed_words``, and the ``removed``
-    stretches as ``start`` and ``end`` in code points of the old text.
+    stretches as ``start`` and ``end`` in code points of the old text. Where a passage begins or ends in the
+    middle of a sentence, some of its words at that end may stay.
 
     Null and empty texts, and those shorter than a span, stay as they are. Null ids come last. Rows with the
     same id and text are one document, and get equal results. Other columns pass through, except those named
@@ -116,7 +133,7 @@ def _hashed_spans(batch: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     counts, extents, digests = [], [], []
     for text in batch["text"].to_pylist():
         sentences = [text[start:end].split() for start, end in pairwise(sentence_borders(text or ""))]
-        words, spans = list(chain.from_iterable(sentences)), sorted(size.spans(sentences))
+        words, spans = list(chain.from_iterable(sentences)), sorted(size.spans(sentences) | size.inner_spans(sentences))
         counts.append(len(spans))
         extents += spans
         digests += [xxhash.xxh3_128_digest(" ".join(words[since:until]).encode()) for since, until in spans]

@@ -61,6 +61,25 @@ def test_fifty_words_pasted_into_a_sentence_are_found_wherever_their_only_stop_i
             assert row.n_removed_words >= 25 and row.text.startswith(f"b{stop} ") and row.text.endswith(f" b{stop}.")
 
 
+def test_a_passage_without_any_stop_goes_but_for_its_ends(spark):
+    chance, rows, lengths = random.Random(12), [], [50, 51, 64, 120, 3000] * 6
+
+    def pasted(passage: list[str], host: str) -> str:
+        before, after = ([f"{host}{side}{n}" for n in range(chance.randrange(30, 90))] for side in "<>")
+        return " ".join(before + passage + after)
+
+    for n, length in enumerate(lengths):
+        passage = made_up_words(chance, length, vocabulary=40)
+        rows += [(n, pasted(passage, f"a{n}")), (100 + n, pasted(passage, f"b{n}"))]
+    old = dict(rows)
+    for row in remove_repeated_passages(frame(spark, rows).repartition(3)).collect():
+        if row.doc_id < 100:
+            assert row.text == old[row.doc_id]
+        else:
+            assert row.n_removed_words >= max(25, lengths[row.doc_id - 100] - 50)
+            assert row.text.count("b") == old[row.doc_id].count("b")
+
+
 def test_odd_long_and_repeated_rows(spark):
     respaced = PASSAGE.replace(". ", ".\n").replace(" the ", "  the ")
     unchanged = [*enumerate(ODD_TEXTS * 2, 100), (1, PASSAGE), (1, PASSAGE)]
