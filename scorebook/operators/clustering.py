@@ -23,8 +23,11 @@ def k_means(points: DataFrame, k: int, dimensions: int, starts: int = 6) -> Cent
         visited.update(moving.items())
         for start, (cost, means) in _group_means(points, moving, dimensions).items():
             if (start, means) in visited:
-                settled.append((cost, moving.pop(start)))
+                centres = moving.pop(start)
+                settled.append((cost, centres if len(centres) == len(means) else means))
             else:
+                # With fewer than k points, each is drawn again beside its rounded mean, and only the means recur.
+                visited.add((start, means))
                 moving[start] = means
     return min(settled, default=(0, ()))[1]
 
