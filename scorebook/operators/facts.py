@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import UNKNOWN_KEY, date_key, key_date
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_AVAILABLE, NOTHING
-from scorebook.operators.joins import lookup, renamed
+from scorebook.operators.joins import hashed, lookup, renamed
 from scorebook.operators.repeats import suspect_matches, without_repeats
 from scorebook.operators.versions import first_by, first_documents, rows_of_documents
 from scorebook.schemas import LINEAGE, MATCH, MATCH_FACT, SIDE_COLUMN_DIGITS
@@ -44,6 +44,8 @@ TEAM_ROLES = {
 }
 PLAYER_ROLES = ("bowler", "batter", "non_striker")
 
+_LINE_UP = ("first_team", "second_team")
+
 
 @dataclass(frozen=True)
 class MatchDimensions:
@@ -142,17 +144,20 @@ def key_deliveries(rows: DataFrame, teams: DataFrame, players: DataFrame) -> Dat
 def key_deliveries_by_squad(
     deliveries: DataFrame, headers: DataFrame, teams: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Exactly one keyed row per distinct delivery row, finding each player within their own team."""
-    line_ups = headers.select(MATCH, *LINEAGE, "first_team", "second_team").distinct()
+    """Exactly one keyed row per distinct delivery row, finding each player within their own team.
+
+    Names are looked up once per match and side. The balls meet their keys in a single shuffle, however large
+    the dimensions are.
+    """
+    line_ups = headers.select(MATCH, *LINEAGE, *_LINE_UP).distinct()
     documents = materialize(lookup(first_documents(deliveries), line_ups, [MATCH, *LINEAGE], "left"), "documents")
-    fielding = F.expr("case team_name when first_team then second_team when second_team then first_team end")
-    rows = without_repeats(rows_of_documents(deliveries, documents), suspect_matches(deliveries))
-    squads = lookup(players, teams, ["team_id"])
-    keyed = lookup(rows.withColumn("fielding_team", fielding), teams, ["team_name"], "left")
+    sides = _side_keys(deliveries, documents.drop(*LINEAGE), teams, players).withColumnRenamed("team_name", "side")
+    sides = materialize(lookup(sides, documents.drop(*_LINE_UP).distinct(), [MATCH]), "sides")
+    rows = without_repeats(deliveries, suspect_matches(deliveries))
+    keyed = rows_of_documents(rows, hashed(sides)).where(F.col("team_name").eqNullSafe(F.col("side")))
     for role in PLAYER_ROLES:
-        side = "fielding_team" if role == "bowler" else "team_name"
-        members = renamed(squads, **{side: "team_name", role: "player_name", f"{role}_id": "player_id"})
-        keyed = lookup(keyed, members, [side, role], "left")
+        squad = F.col("bowlers" if role == "bowler" else "batters")
+        keyed = keyed.withColumn(f"{role}_id", F.explode_outer(squad[F.col(role)]))
     keyed = keyed.fillna(UNKNOWN_KEY, ["team_id", *(f"{role}_id" for role in PLAYER_ROLES)])
     return keyed.select(*_delivery_keys(), "innings_no", "delivery_no", *_delivery_measures())
 
@@ -169,6 +174,28 @@ def referee_corrections(fact: DataFrame, headers: DataFrame, referees: DataFrame
     )
 
 
+def _side_keys(deliveries: DataFrame, line_ups: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Per match and batting team: its key, and maps from the names of its ``batters`` and ``bowlers`` to theirs."""
+    member = ["squad", "player_name"]
+    squads = lookup(players, renamed(teams, team_id="team_id", squad="team_name"), ["team_id"])
+    members = squads.groupBy(*member).agg(F.collect_list("player_id").alias("player_ids"))
+    roles = "stack(3, true, bowler, false, batter, false, non_striker) as (bowls, player_name)"
+    names = lookup(deliveries.selectExpr(MATCH, "team_name", roles).distinct(), hashed(line_ups), [MATCH])
+    fielding = F.expr("case team_name when first_team then second_team when second_team then first_team end")
+    names = names.withColumn("squad", F.when(F.col("bowls"), fielding).otherwise(F.col("team_name")))
+
+    def keys_of(chosen: Column) -> Column:
+        known = F.when(chosen & F.col("player_ids").isNotNull(), F.struct("player_name", "player_ids"))
+        return F.map_from_entries(F.collect_list(known))
+
+    sides = (
+        lookup(names, hashed(members), member, "left")
+        .groupBy(MATCH, "team_name", *_LINE_UP)
+        .agg(keys_of(~F.col("bowls")).alias("batters"), keys_of(F.col("bowls")).alias("bowlers"))
+    )
+    return lookup(sides.drop(*_LINE_UP), teams, ["team_name"], "left")
+
+
 def _measures_of(side: str, team: str) -> dict[str, Column]:
     def own(tally: str) -> Column:
         return F.when(F.col("team_name") == F.col(team), F.col(tally)).otherwise(0)

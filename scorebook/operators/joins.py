@@ -27,6 +27,14 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(rekeyed, F.expr(f"{same_keys} and ({also})"), how).drop(*(f"_other_{key}" for key in keys))
 
 
+def hashed(other: DataFrame) -> DataFrame:
+    """Mark the smaller side of a :func:`lookup`, with few rows per key, to be hashed one partition at a time.
+
+    The larger side then streams past it unsorted, and neither side is collected for a broadcast.
+    """
+    return other.hint("shuffle_hash")
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur nowhere in ``stored``.
 
