@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import BALLS_PER_OVER, total
 from scorebook.operators.balls import once_per_ball
 from scorebook.operators.flatten import DECIDED, RESULT_LABELS
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import hashed, lookup
 from scorebook.operators.ordered import running_sums
 from scorebook.operators.versions import first_documents, rows_of_documents
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN
@@ -60,7 +60,8 @@ def league_standings(spark: SparkSession, folder: str) -> DataFrame:
 def _side_scores(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The runs of both sides of each match that counts for the run rate, and the balls that they are charged."""
     rated = matches.where(F.col("match_result").isin(DECIDED, RESULT_LABELS["tie"]))
-    rows = rows_of_documents(deliveries.where("innings_no in (1, 2)"), rated.select(MATCH, *LINEAGE, *SIDES, "overs"))
+    documents = hashed(rated.select(MATCH, *LINEAGE, *SIDES, "overs"))
+    rows = rows_of_documents(deliveries.where("innings_no in (1, 2)"), documents)
     quota = F.try_multiply(F.col("overs").try_cast("bigint"), F.lit(BALLS_PER_OVER))
     balls = F.when((F.count("dismissed") >= ALL_OUT) & (quota > 0), quota).otherwise(F.count_if("is_legal"))
     innings = once_per_ball(rows, "team_name", *SIDES, "overs").groupBy(MATCH, "team_name", *SIDES, "overs")

@@ -26,8 +26,10 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Sound and set-aside rows go to two open files, so a table write needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Match data compresses about twentyfold, so a task takes less of it, and small files are split too.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # A delivery of 300 bytes takes 5 in a file and 20 in a shuffle, and tasks are sized by the latter two.
+    # These sizes give a task under a million rows. Small files are split too.
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.files.openCostInBytes": "256k",
     # Stream state never expires here, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

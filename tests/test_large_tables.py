@@ -1,9 +1,12 @@
 """How jobs move their rows once the tables are too large to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.operators import facts
+from scorebook.reports import standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
+from scorebook.session import configure
 from tests.samples import delivery_row, header_row
 from tests.support import frame, inputs_of, session_settings, values
 
@@ -44,3 +47,22 @@ def test_balls_get_their_squad_keys_without_a_shuffle_per_role(spark, no_broadca
     keyed = facts.key_deliveries_by_squad(frame(spark, DELIVERY_CLEAN.columns, balls), headers, teams, players)
     assert shuffles_of_balls_by_player(keyed) == []
     assert values(keyed, *KEYS) == [(-1, -1, -1, -1), (1, -1, 11, -1), (1, 21, 11, 12), (1, 22, 11, -1)]
+
+
+def sorts_of_whole_deliveries(rows):
+    return [step for step, columns in inputs_of(rows, "Sort") if {"over_no", "stg_file_hashkey"} <= set(columns)]
+
+
+def test_standings_sort_no_deliveries(spark, no_broadcasts, rough_tables, monkeypatch):
+    monkeypatch.setattr(standings, "running_sums", lambda rows, *_, **sums: rows.withColumns(sums))
+    assert sorts_of_whole_deliveries(standings.league_standings(spark, rough_tables)) == []
+
+
+def test_a_task_gets_under_a_million_rows_however_few_the_cores(spark, tmp_path):
+    session, path = configure(spark.newSession()), str(tmp_path / "rows")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.range(3_000_000, numPartitions=24).select(F.xxhash64("id").alias("key")).write.parquet(path)
+    scanned = session.read.parquet(path)
+    for rows in (scanned, scanned.repartition("key")):
+        assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) < 1_000_000
