@@ -3,7 +3,7 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import UNKNOWN_KEY, date_key, key_date
@@ -17,6 +17,9 @@ from scorebook.sources.scratch import materialize
 # With more players of one name than this, a ball can become tens of thousands of rows.
 CROWDED_NAME = 32
 
+# A match's names are searched one by one for each ball. With more of them than this, a join is quicker.
+CROWDED_MATCH = 256
+
 # The match fact states this for every match, whatever its format.
 TOTAL_OVERS = 50
 
@@ -123,22 +126,30 @@ def name_matches(fact: DataFrame, dimensions: MatchDimensions) -> DataFrame:
     return named
 
 
-def key_deliveries(rows: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+def key_deliveries(
+    rows: DataFrame, teams: DataFrame, players: DataFrame, chosen_from: DataFrame | None = None
+) -> DataFrame:
     """Delivery fact rows for distinct delivery ``rows``, finding players by their name alone.
 
     Namesakes multiply a row and an unknown name drops it; :func:`key_deliveries_by_squad` does neither.
     The names stay beside the keys, with each player's team as ``bowler_team`` and so on if ``players`` has it.
+
+    Names are looked up once per match, so that the balls meet all their players in a single shuffle. They are
+    read from the deliveries that the rows were ``chosen_from``, if given, which spares choosing the rows twice.
     """
-    is_crowded = not players.groupBy("player_name").count().where(F.col("count") > CROWDED_NAME).isEmpty()
-    keyed, names = lookup(rows, teams, ["team_name"]), ["team_name"]
+    details = {"id": "player_id"} | ({"team": "team_name"} if "team_name" in players.columns else {})
+    players = renamed(players, player_name="player_name", **details)
+    rosters = materialize(_rosters(rows if chosen_from is None else chosen_from, players), "rosters")
+    rows = lookup(rows, teams, ["team_name"])
+    keyed = lookup(rows, hashed(rosters), [MATCH])
     for role in PLAYER_ROLES:
-        if is_crowded:
-            # Spark sizes a task by what it reads, and can't see how much a join will make of that.
-            keyed = keyed.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism)
-        named = {role: "player_name"} | ({f"{role}_team": "team_name"} if "team_name" in players.columns else {})
-        keyed = lookup(keyed, renamed(players, **named, **{f"{role}_id": "player_id"}), [role])
-        names += named
-    return keyed.select(*_delivery_keys(), *_delivery_measures(), *names)
+        keyed = keyed.select("*", F.inline(F.col("roster")[F.col(role)]).alias(*(f"{role}_{name}" for name in details)))
+    crowded = rosters.where("roster is null").select(MATCH)
+    if not crowded.isEmpty():
+        rest = lookup(rows, materialize(crowded, "crowded"), [MATCH], "left_semi").union(rows.where(F.isnull(MATCH)))
+        keyed = keyed.drop("roster").unionByName(_joined_by_role(rest, players))
+    names = [name for role in PLAYER_ROLES for name in (role, f"{role}_team") if name in keyed.columns]
+    return keyed.select(*_delivery_keys(), *_delivery_measures(), "team_name", *names)
 
 
 def key_deliveries_by_squad(
@@ -174,6 +185,40 @@ def referee_corrections(fact: DataFrame, headers: DataFrame, referees: DataFrame
     )
 
 
+def _rosters(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """Per match, the ``roster``: a map from each known name in its rows to the ``players`` of that name.
+
+    It is null if the match is crowded, has a crowded name, or has no number to be found by.
+    """
+    details = F.struct(*players.drop("player_name").columns)
+    by_name = (
+        _at_most(players, "player_name", CROWDED_NAME + 1)
+        .groupBy("player_name")
+        .agg(F.when(F.count("*") <= CROWDED_NAME, F.collect_list(details)).alias("namesakes"))
+    )
+    names = rows.select(MATCH, F.explode(F.array(*PLAYER_ROLES)).alias("player_name")).distinct()
+    known = _at_most(lookup(names, hashed(by_name), ["player_name"]), MATCH, CROWDED_MATCH + 1)
+    is_whole = F.col(MATCH).isNotNull() & (F.count("*") <= CROWDED_MATCH) & (F.count("*") == F.count("namesakes"))
+    roster = F.map_from_entries(F.collect_list(F.struct("player_name", "namesakes")))
+    return known.groupBy(MATCH).agg(F.when(is_whole, roster).alias("roster"))
+
+
+def _at_most(names: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to ``size`` rows per key: enough to tell that a key is crowded without gathering its rows in one task."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("player_name"))
+    return names.withColumn("place", place).where(F.col("place") <= size).drop("place")
+
+
+def _joined_by_role(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The rows with the details of their three ``players``, for any number of names and namesakes."""
+    for role in PLAYER_ROLES:
+        details = {f"{role}_{name}": name for name in players.drop("player_name").columns}
+        # Spark sizes a task by what it reads, and can't see how much a join will make of that.
+        spread = rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism)
+        rows = lookup(spread, renamed(players, **{role: "player_name"}, **details), [role])
+    return rows
+
+
 def _side_keys(deliveries: DataFrame, line_ups: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Per match and batting team: its key, and maps from the names of its ``batters`` and ``bowlers`` to theirs."""
     member = ["squad", "player_name"]

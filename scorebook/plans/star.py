@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators import dimensions, facts
-from scorebook.operators.joins import lookup, renamed, union_all
+from scorebook.operators.joins import hashed, lookup, renamed, union_all
 from scorebook.operators.repeats import suspect_matches, without_repeats
 from scorebook.operators.versions import first_documents, rows_of_documents
 from scorebook.plans.dimensions import add_days, add_members
@@ -167,12 +167,14 @@ class _Run:
         return self._append(MATCH_FACT, facts.key_matches(summaries, match_dimensions(self.warehouse)))
 
     def add_deliveries(self, documents: DataFrame, suspects: DataFrame) -> DataFrame:
-        rows = without_repeats(rows_of_documents(self.deliveries, documents), suspects)
+        rows = rows_of_documents(without_repeats(self.deliveries, suspects), hashed(documents))
         teams, players = self.warehouse.read(TEAM_DIM), self.warehouse.read(PLAYER_DIM)
-        return self._append(DELIVERY_FACT, facts.key_deliveries(rows, teams, players))
+        return self._append(DELIVERY_FACT, facts.key_deliveries(rows, teams, players, chosen_from=self.deliveries))
 
     def finish(self, waiting_matches: DataFrame, waiting_documents: DataFrame) -> None:
         """Keep what couldn't be loaded for the next run, and record how far this one has read."""
+        # Only once they are written can Spark see how few they are, and leave the deliveries unshuffled.
+        waiting_documents = materialize(waiting_documents, "waiting-documents")
         self._replace(WAITING_DELIVERIES, rows_of_documents(self.deliveries, waiting_documents).distinct())
         self._append(WAITING_MATCHES, waiting_matches.where("is_new"), self.progress)
 

@@ -66,3 +66,21 @@ def test_a_task_gets_under_a_million_rows_however_few_the_cores(spark, tmp_path)
     scanned = session.read.parquet(path)
     for rows in (scanned, scanned.repartition("key")):
         assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) < 1_000_000
+
+
+def test_balls_meet_their_namesakes_without_a_shuffle_per_role(spark, no_broadcasts, teams, players):
+    balls = frame(spark, DELIVERY_CLEAN.columns, [delivery_row(1), delivery_row(1, 2, bowler="Dot")])
+    keyed = facts.key_deliveries(balls, teams, players)
+    assert shuffles_of_balls_by_player(keyed) == []
+    assert values(keyed, *KEYS) == [(1, 21, 11, 12), (1, 21, 22, 12)]
+
+
+def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
+    many, namesakes = range(1000, 1010 + facts.CROWDED_MATCH), range(100, 110 + facts.CROWDED_NAME)
+    more = [(key, 2, f"Bowler {key}") for key in many] + [(key, key, "Eve") for key in namesakes]
+    balls = [delivery_row(None), delivery_row(1), delivery_row(2), delivery_row(2, 2, bowler="Eve")]
+    balls += [delivery_row(3, key, bowler=f"Bowler {key}") for key in many]
+    everyone = players.union(frame(spark, PLAYER_DIM.columns, more))
+    keyed = facts.key_deliveries(frame(spark, DELIVERY_CLEAN.columns, balls), teams, everyone)
+    bowled = [(None, 21), (1, 21), (2, 21), *((2, key) for key in namesakes), *((3, key) for key in many)]
+    assert values(keyed, "match_id", "bowler_id", "batter_id") == [(*ball, key) for ball in bowled for key in (11, 22)]
