@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import hashed, lookup
 from scorebook.schemas import LINEAGE, MATCH
 
 LOAD_ORDER = ("stg_modified_ts", "stg_file_name", "stg_file_row_number", "stg_file_hashkey")
@@ -30,7 +30,8 @@ def first_documents(rows: DataFrame, *columns: str) -> DataFrame:
 def first_document_rows(rows: DataFrame) -> DataFrame:
     """The rows of each match's first document in ``rows``; repeated rows stay.
 
-    Only the few matches with several documents take part in the join.
+    Only the few matches with several documents take part in the join. The rows pass it unsorted, and come out
+    partitioned by match, so figures per ball, over or innings need no further shuffle.
     """
     contested = (
         rows.select(MATCH, *LINEAGE)
@@ -39,7 +40,7 @@ def first_document_rows(rows: DataFrame) -> DataFrame:
         .agg(F.min(_load_position()).alias("first"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
     )
-    return lookup(rows, contested, [MATCH], "left_anti", f"not {_comes_from('first')}")
+    return lookup(rows, hashed(contested), [MATCH], "left_anti", f"not {_comes_from('first')}")
 
 
 def rows_of_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.operators import facts
+from scorebook.quality.clean import check_ball_totals
 from scorebook.reports import standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
 from scorebook.session import configure
@@ -84,3 +85,13 @@ def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
     keyed = facts.key_deliveries(frame(spark, DELIVERY_CLEAN.columns, balls), teams, everyone)
     bowled = [(None, 21), (1, 21), (2, 21), *((2, key) for key in namesakes), *((3, key) for key in many)]
     assert values(keyed, "match_id", "bowler_id", "batter_id") == [(*ball, key) for ball in bowled for key in (11, 22)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        check_ball_totals,
+    ],
+)
+def test_first_documents_are_chosen_without_sorting_the_deliveries(spark, no_broadcasts, rough_tables, job):
+    assert sorts_of_whole_deliveries(job(spark, rough_tables)) == []
