@@ -13,7 +13,7 @@ from scorebook.models.linear import LinearModel
 from scorebook.operators.balls import over_by_over
 from scorebook.operators.joins import lookup
 from scorebook.operators.versions import first_document_rows, first_documents
-from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN
+from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN
 from scorebook.sources.scratch import materialize
 from scorebook.sources.warehouse import Warehouse, open_warehouse
 
@@ -66,7 +66,8 @@ def chase_cases(warehouse: Warehouse) -> DataFrame:
         .withColumn("target", F.sum(F.when(first, F.col("over_runs"))).over(Window.partitionBy(MATCH)) + 1)
         .where(second & F.col("target").isNotNull())
     )
-    batting_second = first_document_rows(deliveries).where(second).select(MATCH, "team_name").distinct()
+    innings = deliveries.select(MATCH, *LINEAGE, "innings_no", "team_name").distinct()
+    batting_second = first_document_rows(innings).where(second)
     chasers = batting_second.groupBy(MATCH).agg(F.max("team_name").alias("chaser"))
     decided = lookup(_limited_overs_matches(warehouse).where(F.col("winner") != NOT_AVAILABLE), chasers, [MATCH])
     return (

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.models import forecasts
 from scorebook.operators import facts
 from scorebook.quality.clean import check_ball_totals
 from scorebook.reports import standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
 from scorebook.session import configure
+from scorebook.sources.warehouse import open_warehouse
 from tests.samples import delivery_row, header_row
 from tests.support import frame, inputs_of, session_settings, values
 
@@ -95,3 +97,9 @@ def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
 )
 def test_first_documents_are_chosen_without_sorting_the_deliveries(spark, no_broadcasts, rough_tables, job):
     assert sorts_of_whole_deliveries(job(spark, rough_tables)) == []
+
+
+def test_chases_are_found_without_sorting_the_deliveries(spark, no_broadcasts, rough_tables):
+    sorts = inputs_of(forecasts.chase_cases(open_warehouse(spark, rough_tables)), "Sort")
+    with_lineage = [columns for _, columns in sorts if "stg_file_hashkey" in columns]
+    assert [columns for columns in with_lineage if "team_name" in columns or "over_no" in columns] == []
