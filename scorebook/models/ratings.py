@@ -90,6 +90,7 @@ def batter_bowler_ratings(spark: SparkSession, folder: str) -> DataFrame:
         error=F.abs(slope) / PRIOR_BALLS,
         # Half of the mean stands for the lowest rating, so that the tolerance holds for low ones too.
         tolerance=max(TOLERANCE * abs(mean) / 2, 1e-9),
+        sums_use_own=False,
     )
     solved = solve(edges, ["bats", "player_id"], ["opponent_bats", "opponent_id"], equations)
     role = F.when(F.col("bats"), "batter").otherwise("bowler")

@@ -2,11 +2,13 @@
 
 Ratings have this form: a team is as strong as its results are against the strength of its opponents.
 A pass joins the current values to the edges and sums per node, so values and edges stay distributed.
+Both lie in matching buckets, so that a pass moves only what the edges contribute to those sums.
 Repeating such passes converges slowly; Anderson acceleration (Walker and Ni, 2011) starts each pass
 from the best mix of the last few instead, for which only a handful of inner products leave the cluster.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorebook.functions.arrays import array_literal
-from scorebook.operators.joins import lookup, renamed
-from scorebook.sources.scratch import materialize
+from scorebook.operators.joins import hashed, lookup, renamed
+from scorebook.sources.scratch import materialize, materialize_buckets
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,9 @@ log = logging.getLogger(__name__)
 MEMORY = 10
 MAX_PASSES = 500
 
+# There is a bucket per core if that gives each about so many edges. Larger buckets sum more before the shuffle.
+MIN_BUCKET_EDGES, MAX_BUCKET_EDGES = 100_000, 4_000_000
+
 
 @dataclass(frozen=True)
 class Equations:
@@ -32,7 +37,8 @@ class Equations:
     ``sums`` are aggregates over a node's edges. The rest are expressions of those sums and ``own``:
     ``step`` moves the value towards the solution, ``weight`` is how much evidence the node has, and
     the greatest ``error`` of any node bounds how far every value is from the solution. The solution
-    is reached when that bound is within ``tolerance``.
+    is reached when that bound is within ``tolerance``. Unless the ``sums_use_own``, they are taken
+    where the edges lie.
     """
 
     sums: dict[str, Column]
@@ -40,6 +46,7 @@ class Equations:
     weight: Column
     error: Column
     tolerance: float
+    sums_use_own: bool = True
 
 
 def solve(edges: DataFrame, node: Sequence[str], other: Sequence[str], equations: Equations) -> DataFrame:
@@ -58,26 +65,38 @@ def solve(edges: DataFrame, node: Sequence[str], other: Sequence[str], equations
     measures = (F.max(equations.error).alias("error"), F.array(*inner_products).alias("products"))
 
     edges = materialize(edges, "edges")
+    buckets = _bucket_count(edges)
+    edges = materialize_buckets(edges.repartition(buckets, *other), "edges", buckets, other)
+
+    def summed(valued_edges: DataFrame) -> DataFrame:
+        return valued_edges.groupBy(*node).agg(*sums).repartition(buckets, *node)
+
     zero, no_history = F.lit(0.0), F.array().cast("array<double>")
-    nodes = edges.withColumns({"own": zero, "theirs": zero}).groupBy(*node).agg(*sums)
+    nodes = summed(edges.withColumns({"own": zero, "theirs": zero}))
     nodes = nodes.withColumns({"own": zero, "steps": no_history, "targets": no_history})
     products = np.zeros((0, 0))
 
     for passes in range(1, MAX_PASSES + 1):
         measured = Observation()
-        state = materialize(nodes.withColumns(history).observe(measured, *measures), "values")
+        state = materialize_buckets(nodes.withColumns(history).observe(measured, *measures), "values", buckets, node)
         error = measured.get["error"] or 0.0
         log.debug("Pass %d is within %g of the solution", passes, error)
         if error <= equations.tolerance:
             return state.select(*node, "own", *equations.sums)
         products = _remember(products, measured.get["products"])
         values = _mixed(state.select(*node, *history), _best_mix(products))
-        with_theirs = lookup(edges, renamed(values, **dict(zip(other, node)), theirs="own"), other)
-        with_both = lookup(with_theirs, values.select(*node, "own"), node)
-        nodes = lookup(with_both.groupBy(*node).agg(*sums), values, node)
+        valued = edges.join(hashed(renamed(values, **dict(zip(other, node)), theirs="own")), list(other))
+        if equations.sums_use_own:
+            valued = lookup(valued, values.select(*node, "own"), node)
+        nodes = values.join(hashed(summed(valued)), list(node))
     raise RuntimeError(f"No solution within {equations.tolerance} after {MAX_PASSES} passes")
 
 
+def _bucket_count(edges: DataFrame) -> int:
+    size, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, size // MIN_BUCKET_EDGES), math.ceil(size / MAX_BUCKET_EDGES), 1)
+
+
 def _remember(products: np.ndarray, latest: list[float]) -> np.ndarray:
     """The inner products of the remembered steps, latest first.
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,21 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_buckets(rows: DataFrame, name: str, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize`, but two results with as many ``buckets`` join on their ``keys`` without a shuffle.
+
+    The rows should be partitioned that way already, or every task writes a file for every bucket. Spark knows
+    buckets only from its catalog, so the table is listed there until it has been opened.
+    """
+    spark, table = rows.sparkSession, f"scorebook_scratch_{uuid.uuid4().hex}"
+    path = Folder(spark, scratch_folder(spark, name)).qualified()
+    try:
+        rows.write.bucketBy(buckets, *keys).saveAsTable(table, format="parquet", path=path)
+        return spark.table(table).select(*rows.columns)
+    finally:
+        spark.sql(f"drop table if exists {table}")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh path in the scratch space."""
     home = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)

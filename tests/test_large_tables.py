@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.models import forecasts
-from scorebook.operators import facts
+from scorebook.models import forecasts, ratings
+from scorebook.operators import equilibrium, facts
 from scorebook.quality.clean import check_ball_totals
 from scorebook.reports import standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
 from scorebook.session import configure
+from scorebook.sources.scratch import materialize_buckets
 from scorebook.sources.warehouse import open_warehouse
-from tests.samples import delivery_row, header_row
-from tests.support import frame, inputs_of, session_settings, values
+from tests.samples import delivery_fact_row, delivery_row, header_row
+from tests.support import frame, inputs_of, session_settings, values, write_tables
 
 KEYS = ("team_id", "bowler_id", "batter_id", "non_striker_id")
 
@@ -103,3 +104,20 @@ def test_chases_are_found_without_sorting_the_deliveries(spark, no_broadcasts, r
     sorts = inputs_of(forecasts.chase_cases(open_warehouse(spark, rough_tables)), "Sort")
     with_lineage = [columns for _, columns in sorts if "stg_file_hashkey" in columns]
     assert [columns for columns in with_lineage if "team_name" in columns or "over_no" in columns] == []
+
+
+def test_a_pass_of_the_player_ratings_moves_neither_edges_nor_history(spark, no_broadcasts, tmp_path, monkeypatch):
+    balls = [delivery_fact_row(1, batter_id=n % 3, bowler_id=n % 2, runs=n % 6) for n in range(60)]
+    tables, moved = write_tables(tmp_path, stored_delivery_facts=balls), set()
+
+    def watched(rows, name, *layout):
+        if name == "values":
+            moved.update(*(columns for _, columns in inputs_of(rows, "Exchange")))
+        return materialize_buckets(rows, name, *layout)
+
+    monkeypatch.setattr(equilibrium, "materialize_buckets", watched)
+    monkeypatch.setattr(equilibrium, "MAX_BUCKET_EDGES", 4)
+    rated = [row[-1] for row in values(ratings.batter_bowler_ratings(spark, tables))]
+    assert rated == pytest.approx([2.5 - 20 / 70, 2.5, 2.5 + 20 / 70, 2.5 - 15 / 80, 2.5 + 15 / 80], abs=0.005)
+    assert "player_id" in moved and not moved & {"opponent_id", "steps", "targets"}
+    assert spark.catalog.listTables(pattern="scorebook_scratch_*") == []
