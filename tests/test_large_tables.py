@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.models import forecasts, ratings
 from scorebook.operators import equilibrium, facts
 from scorebook.quality.clean import check_ball_totals
-from scorebook.reports import standings
+from scorebook.reports import scorecards, standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
 from scorebook.session import configure
 from scorebook.sources.scratch import materialize_buckets
@@ -94,6 +94,7 @@ def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
     "job",
     [
         check_ball_totals,
+        scorecards.innings_progress,
     ],
 )
 def test_first_documents_are_chosen_without_sorting_the_deliveries(spark, no_broadcasts, rough_tables, job):
