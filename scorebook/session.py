@@ -41,6 +41,12 @@ SQL_DEFAULTS = {
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Settings that go with shuffles that start with thousands of partitions.
+_WIDE_START = {
+    # A union that hands on its sides' partitioning keeps small partitions from being merged, so each becomes a task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit's choice stands."""
@@ -57,7 +63,7 @@ def configure(spark: SparkSession) -> SparkSession:
     if not is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
         # Adaptive execution merges partitions that turn out small but never splits those of an aggregate, and
         # a cluster may still be growing. So batches start wide. Streams keep their state in fewer partitions.
-        widths = {_PARTITIONS: str(max(200, 4 * cores)), _INITIAL_PARTITIONS: str(max(8192, 4 * cores))}
+        widths = {_PARTITIONS: str(max(200, 4 * cores)), _INITIAL_PARTITIONS: str(max(8192, 4 * cores))} | _WIDE_START
     for key, value in (SQL_DEFAULTS | widths).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

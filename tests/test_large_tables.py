@@ -23,6 +23,16 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """A session with the settings that the library chooses on a cluster."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.sparkContext, "master", "yarn")
+        return configure(session)
+
+
 @pytest.fixture
 def teams(spark):
     return frame(spark, TEAM_DIM.columns, [(1, "Larks"), (2, "Wrens")])
@@ -122,3 +132,11 @@ def test_a_pass_of_the_player_ratings_moves_neither_edges_nor_history(spark, no_
     assert rated == pytest.approx([2.5 - 20 / 70, 2.5, 2.5 + 20 / 70, 2.5 - 15 / 80, 2.5 + 15 / 80], abs=0.005)
     assert "player_id" in moved and not moved & {"opponent_id", "steps", "targets"}
     assert spark.catalog.listTables(pattern="scorebook_scratch_*") == []
+
+
+def test_members_from_two_sources_take_few_tasks_on_a_cluster(cluster):
+    officials, referees = (
+        cluster.range(size, numPartitions=1).selectExpr("sha2(string(id), 256) as name").distinct()
+        for size in (80_000, 100)
+    )
+    assert officials.union(referees).distinct().rdd.getNumPartitions() < 100
