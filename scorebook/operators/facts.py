@@ -94,7 +94,7 @@ def match_summaries(headers: DataFrame, tallies: DataFrame) -> DataFrame:
     rows counts.
     """
     measures = _measures_of("a", "first_team") | _measures_of("b", "second_team")
-    own = rows_of_documents(tallies, headers).withColumn("fewer", -F.col("bowls_played"))
+    own = rows_of_documents(tallies, hashed(headers)).withColumn("fewer", -F.col("bowls_played"))
     per_match = first_by(own, [MATCH, "team_name"], ["fewer"]).groupBy(*headers.columns)
     return per_match.agg(*(measures[name].alias(name) for name in SIDE_COLUMN_DIGITS))
 

@@ -140,3 +140,11 @@ def test_members_from_two_sources_take_few_tasks_on_a_cluster(cluster):
         for size in (80_000, 100)
     )
     assert officials.union(referees).distinct().rdd.getNumPartitions() < 100
+
+
+def test_match_headers_are_not_collected_for_a_broadcast(spark, tmp_path):
+    tables = write_tables(tmp_path, match_details=[header_row(1)], deliveries=[delivery_row(1), delivery_row(1, 2)])
+    warehouse = open_warehouse(spark, tables)
+    summaries = facts.match_summaries(warehouse.read(MATCH_CLEAN), facts.team_tallies(warehouse.read(DELIVERY_CLEAN)))
+    assert [columns for _, columns in inputs_of(summaries, "BroadcastExchange") if len(columns) > 1] == []
+    assert values(summaries, MATCH, "bowls_played_by_team_a") == [(1, 2)]
