@@ -45,6 +45,8 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _WIDE_START = {
     # A union that hands on its sides' partitioning keeps small partitions from being merged, so each becomes a task.
     "spark.sql.unionOutputPartitioning": "false",
+    # To choose the bounds of a sort's ranges, Spark collects keys for each partition: by default 2.5 million in all.
+    "spark.sql.execution.rangeExchange.sampleSizePerPartition": "3",
 }
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.models import forecasts, ratings
-from scorebook.operators import equilibrium, facts
+from scorebook.operators import equilibrium, facts, ordered
 from scorebook.quality.clean import check_ball_totals
 from scorebook.reports import scorecards, standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
@@ -149,3 +149,15 @@ def test_match_headers_are_not_collected_for_a_broadcast(spark, tmp_path):
     summaries = facts.match_summaries(warehouse.read(MATCH_CLEAN), facts.team_tallies(warehouse.read(DELIVERY_CLEAN)))
     assert [columns for _, columns in inputs_of(summaries, "BroadcastExchange") if len(columns) > 1] == []
     assert values(summaries, MATCH, "bowls_played_by_team_a") == [(1, 2)]
+
+
+def keys_collected_for_a_sort(session):
+    """The most that Spark collects; it takes three times its sample size in case partitions are uneven."""
+    per_partition = int(session.conf.get("spark.sql.execution.rangeExchange.sampleSizePerPartition"))
+    return 3 * per_partition * int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+
+
+def test_members_are_numbered_from_few_collected_keys_on_a_cluster(cluster):
+    numbered = ordered.number_rows(cluster.range(100_000, numPartitions=2), ["id"], "number")
+    assert keys_collected_for_a_sort(cluster) < 100_000
+    assert numbered.where("number = id + 1").count() == 100_000
