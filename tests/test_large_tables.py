@@ -108,6 +108,7 @@ def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
         scorecards.match_score_exact,
         scorecards.batting_scorecard,
         scorecards.bowling_scorecard,
+        scorecards.partnerships,
     ],
 )
 def test_first_documents_are_chosen_without_sorting_the_deliveries(spark, no_broadcasts, rough_tables, job):
