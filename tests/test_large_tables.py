@@ -164,3 +164,9 @@ def test_members_are_numbered_from_few_collected_keys_on_a_cluster(cluster):
     numbered = ordered.number_rows(cluster.range(100_000, numPartitions=2), ["id"], "number")
     assert keys_collected_for_a_sort(cluster) < 100_000
     assert numbered.where("number = id + 1").count() == 100_000
+
+
+def test_batter_runs_are_ordered_from_few_collected_keys_on_a_cluster(cluster, rough_tables):
+    rows = [tuple(row[:3]) for row in scorecards.batter_runs(cluster, rough_tables).collect()]
+    assert keys_collected_for_a_sort(cluster) < 100_000
+    assert rows and rows == sorted(rows)
