@@ -170,3 +170,7 @@ def test_batter_runs_are_ordered_from_few_collected_keys_on_a_cluster(cluster, r
     rows = [tuple(row[:3]) for row in scorecards.batter_runs(cluster, rough_tables).collect()]
     assert keys_collected_for_a_sort(cluster) < 100_000
     assert rows and rows == sorted(rows)
+
+
+def test_halfway_scores_are_found_without_sorting_the_deliveries(spark, no_broadcasts, rough_tables):
+    assert sorts_of_whole_deliveries(forecasts.halfway_cases(open_warehouse(spark, rough_tables))) == []
