@@ -140,7 +140,7 @@ def test_a_pass_of_the_player_ratings_moves_neither_edges_nor_history(spark, no_
 
 def test_members_from_two_sources_take_few_tasks_on_a_cluster(cluster):
     officials, referees = (
-        cluster.range(size, numPartitions=1).selectExpr("sha2(string(id), 256) as name").distinct()
+        cluster.range(size, numPartitions=2).selectExpr("sha2(string(id), 256) as name").distinct()
         for size in (80_000, 100)
     )
     assert officials.union(referees).distinct().rdd.getNumPartitions() < 100
