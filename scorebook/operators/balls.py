@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import EXTRA_TYPES, is_bowled_again, is_bowler_wicket, is_extra, total
-from scorebook.operators.versions import first_document_rows
+from scorebook.operators.versions import first_deliveries
 from scorebook.schemas import MATCH
 
 INNINGS = (MATCH, "innings_no")
@@ -23,7 +23,7 @@ RUNS = ("runs", "extras", "total")
 
 def balls_and_wickets(deliveries: DataFrame, *apart: str) -> DataFrame:
     """The rows of each match's first document, :func:`once_per_ball`."""
-    return once_per_ball(first_document_rows(deliveries), *apart)
+    return once_per_ball(first_deliveries(deliveries), *apart)
 
 
 def once_per_ball(rows: DataFrame, *apart: str) -> DataFrame:

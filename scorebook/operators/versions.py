@@ -1,5 +1,6 @@
 """Choosing one document per match where copies and corrections give several."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,19 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import hashed, lookup
 from scorebook.schemas import LINEAGE, MATCH
+from scorebook.sources.scratch import materialize
 
 LOAD_ORDER = ("stg_modified_ts", "stg_file_name", "stg_file_row_number", "stg_file_hashkey")
 
+# How many delivery rows a task gets, if it keeps a figure for each ball in memory.
+TASK_ROWS = 250_000
+
+# A match with more rows than this has been loaded many times, and loses its repeats before it goes to one task.
+CROWDED_MATCH_ROWS = 10_000
+
+# The first documents of at most so many matches are broadcast, at about 200 bytes each.
+BROADCAST_MATCHES = 100_000
+
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending ``order``.
@@ -43,6 +54,33 @@ def first_document_rows(rows: DataFrame) -> DataFrame:
     return lookup(rows, hashed(contested), [MATCH], "left_anti", f"not {_comes_from('first')}")
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The rows of each match's first document, partitioned by match into tasks of about ``TASK_ROWS`` rows.
+
+    Spark sizes tasks by compressed bytes and by the session's settings, which say little about the memory that
+    their balls take. So the rows are counted, and a larger table gets more tasks rather than larger ones.
+    Repeated rows may stay or go.
+    """
+    matches = materialize(
+        deliveries.groupBy(MATCH, *LINEAGE)
+        .count()
+        .groupBy(MATCH)
+        .agg(F.min(_load_position()).alias("first"), F.count("*").alias("documents"), F.sum("count").alias("rows")),
+        "matches",
+    )
+    is_contested, is_crowded = F.col("documents") > 1, F.col("rows") > CROWDED_MATCH_ROWS
+    size, n_contested, n_crowded = matches.agg(F.sum("rows"), F.count_if(is_contested), F.count_if(is_crowded)).first()
+
+    contested = matches.where(is_contested).select(MATCH, "first")
+    contested = F.broadcast(contested) if n_contested <= BROADCAST_MATCHES else hashed(contested)
+    rows = lookup(deliveries, contested, [MATCH], "left_anti", f"not {_comes_from('first')}")
+    if n_crowded:
+        crowded = materialize(matches.where(is_crowded).select(MATCH), "crowded")
+        rows = lookup(rows, crowded, [MATCH], "left_anti").union(lookup(rows, crowded, [MATCH], "left_semi").distinct())
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil((size or 0) / TASK_ROWS)), MATCH)
+
+
 def rows_of_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The rows that come from one of ``documents``, at most one per match, with its further columns."""
     wanted = documents.withColumn("wanted", _load_position()).drop(*LINEAGE)
