@@ -16,7 +16,7 @@ from scorebook.functions.cricket import (
 from scorebook.functions.json_values import as_text, parse_as
 from scorebook.operators.balls import BALL, INNINGS, OVER, balls_and_wickets, is_ball, over_by_over
 from scorebook.operators.facts import match_summaries, team_tallies
-from scorebook.operators.versions import first_document_rows, first_documents
+from scorebook.operators.versions import first_deliveries, first_document_rows, first_documents
 from scorebook.schemas import BALL_BY_BALL, DELIVERY_CLEAN, MATCH, MATCH_CLEAN, SIDE_COLUMN_DIGITS
 from scorebook.sources.warehouse import open_warehouse
 
@@ -89,7 +89,7 @@ def batting_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
     is_batter = F.col("role") == "batter"
     per_ball = (
-        first_document_rows(_deliveries(spark, folder))
+        first_deliveries(_deliveries(spark, folder))
         .select(*INNINGS, "runs", "extra_type", F.inline(mentions))
         .dropna(subset="player_name")
         .groupBy(*INNINGS, "player_name", "role", "at.over_no", "at.delivery_no", "kind")
