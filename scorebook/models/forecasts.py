@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.cricket import NOT_AVAILABLE, total
 from scorebook.models.linear import LinearModel
 from scorebook.operators.balls import over_by_over
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import hashed, lookup
 from scorebook.operators.versions import first_document_rows, first_documents
 from scorebook.schemas import DELIVERY_CLEAN, LINEAGE, MATCH, MATCH_CLEAN
 from scorebook.sources.scratch import materialize
@@ -108,7 +108,7 @@ def halfway_cases(warehouse: Warehouse) -> DataFrame:
         return total(F.when(F.col("over_no") <= F.col("halfway"), F.col(name)))
 
     return (
-        lookup(overs, matches, [MATCH])
+        lookup(overs, hashed(matches), [MATCH])
         .groupBy(MATCH, "event_date", "overs", "halfway")
         .agg(
             by_halfway("over_runs").alias("halfway_score"),

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.models import forecasts
 from scorebook.operators import versions
 from scorebook.reports import expected_sql, scorecards
 from scorebook.schemas import DELIVERY_CLEAN, MATCH
+from scorebook.sources.warehouse import open_warehouse
 from tests.samples import delivery_row, header_row
 from tests.support import assert_same_rows, duck, frame, inputs_of, session_settings, values, write_tables
 
@@ -60,3 +62,11 @@ def test_a_match_loaded_many_times_loses_its_repeats_and_nothing_else(spark, mon
     first = versions.first_deliveries(frame(spark, DELIVERY_CLEAN.columns, rows))
     assert any("first" in columns for _, columns in inputs_of(first, "BroadcastExchange")) == bool(broadcast_matches)
     assert values(first, MATCH, "delivery_no") == [(None, 1), (None, 3), (1, 1), (1, 2), (2, 1)]
+
+
+def test_halfway_scores_come_from_small_tasks_that_sort_no_overs(spark, tables):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cases = forecasts.halfway_cases(open_warehouse(spark, tables))
+        assert [columns for _, columns in inputs_of(cases, "Sort") if "over_no" in columns] == []
+        assert most_matches_in_a_task(cases) <= 6
+        assert values(cases, MATCH, "halfway_score", "wickets", "final_score") == [(n, 2, 1, 6) for n in MATCHES]
