@@ -11,18 +11,21 @@ whether a line has any partner, and the members of a large family are settled ag
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from operator import or_
+from itertools import pairwise
+from operator import add, or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.documents import DOCUMENT, texts, with_findings
+from scorebook.llm.documents import DOCUMENT, texts, with_fields, with_findings
 from scorebook.llm.expressions import let
 from scorebook.llm.runtime import stored
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import hashed, lookup, union_all
 from scorebook.operators.ordered import number_rows
 
 # Tokens are counted in 2^17 slots by default. Their table goes to every task, and at 1 MB it fits a processor's cache.
@@ -35,15 +38,24 @@ _SIGHTINGS = 8
 # The most crowded keys are broadcast. Any further ones are joined like the rest.
 _CROWDED_KEYS = 1_000_000
 
+# The documents with lines to verify are marked in at most 2^18 words of 64 bits, which are broadcast.
+_SIEVE_BITS = 18
+
 # Lines meet only within a band of sizes, each this many times as wide as the one before.
 _BAND_RATIO = 1.5
 
-# The bitmap has 64 bits, and is doubled from each of these bands on, which begin at 87 and 195 tokens.
-_WIDER_FROM = (11, 13)
+# The first and last band in which the bitmap has so many words of 64 bits. The wider ones begin at 87 and 195 tokens.
+_BANDS = {1: (0, 10), 2: (11, 12), 4: (13, 63)}
+
+# The hashes that part the tokens into four even shares, one for each word of the widest bitmap.
+_FENCES = (-(2**62), 0, 2**62)
 
 # The size of an aggregate's quick map, which is twice as fast as the one that it overflows into.
 _QUICK_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
+# Hashes hardly repeat, so Parquet would build dictionaries of them only to give them up.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 _SET = ["tag", "check"]
 _PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
 _BITMAP = ["bits_0", "bits_1", "bits_2", "bits_3"]
@@ -72,20 +84,27 @@ def remove_similar_lines(
     if not 10 <= rarity_bits <= MAX_RARITY_BITS:
         raise ValueError(f"The rarity table must have between 10 and {MAX_RARITY_BITS} bits.")
     jaccard, documents = _Jaccard.at_least(threshold), texts(docs, id_col, text_col)
-    lines = stored(_summaries(documents, jaccard, rarity_bits), "lines")
-    suspects = stored(_suspects(lines.drop("place").distinct(), jaccard), "suspects")
+    # Tokens are first counted and then ordered. Reading their hashes again costs far less than splitting the texts.
+    tokenized = _token_hashes(documents).persist(StorageLevel.DISK_ONLY)
+    try:
+        lines = stored(_summaries(tokenized, jaccard, rarity_bits), "lines", _NO_DICTIONARIES)
+    finally:
+        tokenized.unpersist(blocking=True)
+    suspects = _suspects(lines.drop("place").distinct(), jaccard)
 
     # From here on, only the sets that occur twice or have a likely partner matter.
     tags = lines.select("tag", F.lit(False).alias("suspected")).union(suspects.select("tag", F.lit(True)))
     notable = tags.groupBy("tag").agg(F.count("*").alias("uses"), F.bool_or("suspected").alias("suspected"))
-    notable = stored(lookup(lines.select(*_SET, "place"), notable.where(F.col("uses") > 1), ["tag"]), "notable")
-    firsts = notable.groupBy(*_SET, "suspected").agg(F.min("place").alias("first"))
-    copies = lookup(notable, firsts.drop("suspected"), _SET).where(F.col("place") > F.col("first"))
+    notable = lookup(lines.select(*_SET, "place"), hashed(notable.where(F.col("uses") > 1)), ["tag"])
+    notable = stored(notable.drop("uses"), "notable", _NO_DICTIONARIES)
+    firsts = stored(notable.groupBy(*_SET, "suspected").agg(F.min("place").alias("first")), "firsts", _NO_DICTIONARIES)
+    copies = lookup(notable, hashed(firsts.drop("suspected")), _SET).where(F.col("place") > F.col("first"))
     similar = _later_matches(suspects, firsts.where("suspected").select("tag", "first.*"), documents, jaccard)
 
     removed = copies.select("place.*").union(similar)
     findings = removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("finding"))
-    return with_findings(docs, id_col, text_col, stored(findings, "removed"), lambda gone: _without(text_col, gone))
+    findings = hashed(stored(findings, "removed"))
+    return with_findings(docs, id_col, text_col, findings, lambda gone: _without(text_col, gone))
 
 
 @dataclass(frozen=True)
@@ -112,97 +131,108 @@ class _Jaccard:
         """Whether two sets with these ``sizes`` together match if they have ``overlap`` tokens in common."""
         return overlap.cast("long") * (self.shared + self.of) >= sizes.cast("long") * self.shared
 
-    def holds(self, sets: Column) -> Column:
-        """Whether the two arrays of distinct tokens in ``sets`` match."""
-        return self.suffices(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]))
+    def holds(self, one: Column, other: Column) -> Column:
+        """Whether two sets match, each given by its ``size`` and its distinct ``tokens`` with spaces between them."""
+        unshared = F.array_except(F.split(one["tokens"], " "), F.split(other["tokens"], " "))
+        return self.suffices(one["size"] - F.size(unshared), one["size"] + other["size"])
 
-    def may_match(self) -> Column:
+    def may_match(self, words: Sequence[str]) -> Column:
         """The length, positional and bitmap filters on two prefix entries, ``one`` and ``other``."""
-        sizes = _one("size") + _other("size")
-        different = sum(F.bit_count(_one(word).bitwiseXOR(_other(word))) for word in _BITMAP)
-        return self.suffices(F.least(_one("rest"), _other("rest")), sizes) & self.suffices(sizes - different, 2 * sizes)
+        extents = _one("extent"), _other("extent")
+        sizes = add(*(F.shiftright(extent, 32) for extent in extents))
+        rest = F.least(*(extent.bitwiseAND(2**32 - 1) for extent in extents))
+        different = sum(F.bit_count(_one(word).bitwiseXOR(_other(word))) for word in words)
+        return self.suffices(sizes - different, 2 * sizes) & self.suffices(rest, sizes)
 
 
 def _plain(text: Column) -> Column:
     """In lower case, with a space for all white space within lines. Splitting at one character needs no matcher."""
-    is_unusual = reduce(or_, (text.contains(blank) for blank in "\t\v\f\r"))
+    # Bytes are searched faster than strings.
+    is_unusual = reduce(or_, (F.contains(text.cast("binary"), F.lit(blank.encode())) for blank in "\t\v\f\r"))
     return F.lower(F.when(is_unusual, F.regexp_replace(text, r"[\t\x0b\f\r]", " ")).otherwise(text))
 
 
-def _commonness(documents: DataFrame, bits: int) -> Column:
-    """For each slot, the logarithm of its number of tokens in all documents, in the top byte of a long."""
-    lines = documents.select(F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
-    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
-    slots = tokens.select(_slot(F.xxhash64("token"), bits).alias("slot"))
-    counts = slots.union(documents.sparkSession.range(2**bits)).groupBy("slot").count()
-    in_order = F.sort_array(F.collect_list(F.col("slot") * 128 + F.floor(2 * F.log2("count"))))
-    table = counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry % 128, 56)).alias("commonness"))
+def _token_hashes(documents: DataFrame) -> DataFrame:
+    """For each line with tokens: its ``place``, and the hashes of its distinct ``tokens``."""
+    hashes = F.transform(F.split("text", " "), lambda token: F.xxhash64(token))
+    tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return (
+        documents.select(*DOCUMENT, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "text"))
+        .where(F.ltrim("text") != "")
+        .select(F.struct(*DOCUMENT, "line").alias("place"), tokens.alias("tokens"))
+    )
+
+
+def _commonness(tokenized: DataFrame, bits: int) -> Column:
+    """For each slot, the bits to flip in its hashes so that their top byte is the logarithm of its number of uses."""
+    slots = tokenized.select(F.explode("tokens").alias("token")).select(_slot(F.col("token"), bits).alias("slot"))
+    counts = slots.union(tokenized.sparkSession.range(2**bits)).groupBy("slot").count()
+    flips = F.floor(2 * F.log2("count")).bitwiseXOR(F.shiftright("slot", bits - 8))
+    in_order = F.sort_array(F.collect_list(F.col("slot") * 256 + flips))
+    table = counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry, 56)).alias("commonness"))
     return stored(table, "commonness", {_QUICK_MAP_BITS: str(min(bits, 20))}).scalar()
 
 
 def _slot(token_hash: Column, bits: int) -> Column:
-    return token_hash.bitwiseAND(2**bits - 1)
+    return F.shiftrightunsigned(token_hash, 64 - bits)
 
 
-def _summaries(documents: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
+def _summaries(tokenized: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> DataFrame:
     """For each line with tokens: its ``place``, a digest of its set, its ``size``, ``prefix`` and parities."""
 
-    def rank(token_hash: Column, commonness: Column) -> Column:
+    def rank(token_hash: Column) -> Column:
         # Told that there is no null, Spark sorts the numbers in place instead of boxing them.
-        top_byte = F.coalesce(commonness[_slot(token_hash, rarity_bits)], F.lit(0))
-        return top_byte.bitwiseOR(F.shiftrightunsigned(token_hash, 8))
-
-    def parity(*required_bits: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            one = F.lit(1).cast("long")
-            for bit in required_bits:
-                one = one.bitwiseAND(F.shiftright(token, bit) if bit else token)
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(token)))
+        return token_hash.bitwiseXOR(F.coalesce(F.col("commonness")[_slot(token_hash, rarity_bits)], F.lit(0)))
 
-        return F.aggregate("ordered", F.lit(0).cast("long"), flip)
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
 
-    table, size = _commonness(documents, rarity_bits), F.size("ordered")
-    hashes = F.transform(F.split("text", " "), lambda token: F.xxhash64(token))
-    ranks = F.transform(hashes, lambda token_hash: rank(token_hash, F.col("commonness")))
-    # Whatever feeds a lambda is interpreted, so sorting and thinning out come last.
-    ordered = F.array_remove(F.array_distinct(F.sort_array(ranks)), rank(F.xxhash64(F.lit("")), table))
-    wide, widest = (_band(jaccard.longer_line(size, size)) >= band for band in _WIDER_FROM)
-    parities = [parity(), F.when(wide, parity(0)), F.when(widest, parity(1)), F.when(widest, parity(0, 1))]
-    prefix = F.transform(F.slice("ordered", 1, jaccard.prefix_length(size)), lambda token: F.hash(token))
-    return (
-        documents.select(*DOCUMENT, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "text"))
+    # Sorting puts the tokens between their fences. In a line that needs only one word, all stay in the first share.
+    size, fenced = F.size("tokens"), F.concat("tokens", F.array(*map(F.lit, _FENCES)))
+    is_wide = _band(jaccard.longer_line(size, size)) > max(_BANDS[1])
+    ordered = (
         # A lambda can't hold a subquery, so the table gets a name, which the optimizer then folds away.
-        .withColumn("commonness", table)
-        .select(F.struct(*DOCUMENT, "line").alias("place"), ordered.alias("ordered"), "text")
-        .where(F.ltrim("text") != "")
-        .select(
+        tokenized.withColumn("commonness", _commonness(tokenized, rarity_bits)).select(
             "place",
-            F.xxhash64("ordered").alias("tag"),
-            F.hash("ordered").alias("check"),
             size.alias("size"),
-            prefix.alias("prefix"),
-            *(bits.alias(name) for name, bits in zip(_PARITIES, parities)),
+            F.sort_array(F.transform("tokens", rank)).alias("ordered"),
+            F.when(is_wide, F.sort_array(fenced)).otherwise(fenced).alias("fenced"),
         )
     )
+    ends = [F.lit(0), *(F.array_position("fenced", fence) for fence in _FENCES), F.size("fenced") + 1]
+    shares = (F.slice("fenced", before + 1, after - before - 1) for before, after in pairwise(ends))
+    # Whatever feeds a lambda is interpreted, so the arrays are cut in a step of their own.
+    pieces = F.struct(
+        F.xxhash64("ordered").alias("tag"),
+        F.hash("ordered").alias("check"),
+        F.slice("ordered", 1, jaccard.prefix_length(F.col("size"))).alias("prefix"),
+        *(share.alias(name) for name, share in zip(_PARITIES, shares)),
+    )
+    return with_fields(ordered, pieces).select(
+        *("place", *_SET, "size"),
+        F.transform("prefix", lambda token: F.hash(token)).alias("prefix"),
+        *(F.aggregate(name, F.lit(0).cast("long"), flip).alias(name) for name in _PARITIES),
+    )
 
 
-def _prefix_entries(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """A row for each prefix token in each band in which the longer line of a matching pair can lie."""
-    size, rest, band = F.col("size"), F.col("rest"), F.col("band")
-    whole, odd, upper, both = (
-        F.when(band >= first, F.col(name)).otherwise(0)
-        for name, first in zip(_PARITIES, (0, *_WIDER_FROM, _WIDER_FROM[-1]))
-    )
-    # The parities of four disjoint shares of the tokens. In a narrower band, they are folded into fewer words.
-    only_odd, only_upper = odd.bitwiseXOR(both), upper.bitwiseXOR(both)
-    bitmap = [whole.bitwiseXOR(odd).bitwiseXOR(only_upper), only_odd, only_upper, both]
+def _prefix_entries(sets: DataFrame, jaccard: _Jaccard, words: int) -> DataFrame:
+    """A row for each prefix token in each band with so many ``words`` in which the longer line of a pair can lie.
+
+    Its ``extent`` packs the size of the set and the number of tokens from this one on, as every column takes 8 bytes.
+    """
+    size, rest, (lowest, highest) = F.col("size"), F.col("rest"), _BANDS[words]
+    # The parities are those of four disjoint shares of the tokens. A narrower band folds them into fewer words.
+    bitmap = [reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, _PARITIES[word::words])) for word in range(words)]
     return (
-        sets.select("tag", "size", *_PARITIES, F.posexplode("prefix").alias("position", "token"))
+        sets.where((_band(size) <= highest) & (_band(jaccard.longer_line(size, size)) >= lowest))
+        .select("tag", "size", *_PARITIES, F.posexplode("prefix").alias("position", "token"))
         .withColumn("rest", size - F.col("position"))
         .withColumn("band", F.explode(F.sequence(_band(size), _band(jaccard.longer_line(size, rest)))))
+        .where(F.col("band").between(lowest, highest))
         .select(
-            (band * 2**32 + F.col("token")).alias("key"),
-            *("tag", "size", "rest"),
+            (F.col("band") * 2**32 + F.col("token")).alias("key"),
+            "tag",
+            (size * 2**32 + rest).alias("extent"),
             *(bits.alias(name) for name, bits in zip(_BITMAP, bitmap)),
         )
     )
@@ -214,38 +244,46 @@ def _band(size: Column) -> Column:
 
 def _meet(some: DataFrame, others: DataFrame, jaccard: _Jaccard, also: Column, how: str = "inner") -> DataFrame:
     """Join the prefix entries that share a token and pass the filters. Equal sides read one shuffle."""
-    condition = (_one("key") == _other("key")) & jaccard.may_match() & also
+    words = [name for name in _BITMAP if name in some.columns]
+    condition = (_one("key") == _other("key")) & jaccard.may_match(words) & also
     return some.alias("one").join(others.alias("other").hint("merge"), condition, how)
 
 
 def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The prefix entries that may have a partner in another set.
 
+    Each width of bitmap has a join of its own, so that the entries of short lines carry no empty words.
+
     A semi join holds all entries of a key in one task. Those of crowded keys are therefore suspected outright,
     and meet in the later joins, which Spark can split on both sides.
     """
-    sample = _prefix_entries(sets.where(F.col("tag") % max(CROWD // _SIGHTINGS, 1) == 0), jaccard)
-    crowded = stored(sample.groupBy("key").count().where(F.col("count") >= _SIGHTINGS), "crowded")
-    entries, different = _prefix_entries(sets, jaccard), _one("tag") != _other("tag")
-    if crowded.isEmpty():
-        return _meet(entries, entries, jaccard, different, "left_semi")
+    sample = stored(sets.where(F.col("tag") % max(CROWD // _SIGHTINGS, 1) == 0), "sample")
+    sightings = union_all([_prefix_entries(sample, jaccard, words) for words in _BANDS]).groupBy("key").count()
+    crowded = stored(sightings.where(F.col("count") >= _SIGHTINGS), "crowded")
+    is_calm, different = crowded.isEmpty(), _one("tag") != _other("tag")
     crowded = F.broadcast(crowded.orderBy(F.desc("count"), "key").limit(_CROWDED_KEYS).select("key"))
-    calm = lookup(entries, crowded, ["key"], "left_anti")
-    return _meet(calm, calm, jaccard, different, "left_semi").union(lookup(entries, crowded, ["key"], "left_semi"))
+
+    def among(entries: DataFrame) -> DataFrame:
+        if is_calm:
+            return _meet(entries, entries, jaccard, different, "left_semi")
+        calm = lookup(entries, crowded, ["key"], "left_anti")
+        return _meet(calm, calm, jaccard, different, "left_semi").union(lookup(entries, crowded, ["key"], "left_semi"))
+
+    suspects = [stored(among(_prefix_entries(sets, jaccard, words)), "suspects") for words in _BANDS]
+    return union_all(suspects).fillna(0, _BITMAP)
 
 
 def _later_matches(suspects: DataFrame, firsts: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The places of those first lines of the suspected sets that match an earlier one."""
-    numbered = number_rows(stored(firsts, "firsts"), [*DOCUMENT, "line"], "later")
-    entries = stored(lookup(suspects, numbered.select("tag", "later"), ["tag"]).drop("tag"), "entries")
+    numbered = number_rows(firsts, [*DOCUMENT, "line"], "later")
+    entries = stored(lookup(suspects, hashed(numbered.select("tag", "later")), ["tag"]).drop("tag"), "entries")
     contents = stored(_contents(numbered, documents), "contents")
 
     def verified(pairs: DataFrame) -> DataFrame:
         complete = lookup(lookup(pairs, contents, ["later"]), contents.toDF("earlier", "other_content"), ["earlier"])
-        both = F.array(*(F.array_distinct(_tokens(F.col(name))) for name in ("content", "other_content")))
-        return complete.where(let(both, jaccard.holds)).select("later").distinct()
+        return complete.where(jaccard.holds(F.col("content"), F.col("other_content"))).select("later").distinct()
 
-    earliest = lookup(entries, entries.groupBy("key").agg(F.min("later").alias("earlier")), ["key"])
+    earliest = lookup(entries, hashed(entries.groupBy("key").agg(F.min("later").alias("earlier"))), ["key"])
     likeliest = earliest.groupBy("later").agg(F.min("earlier").alias("earlier")).where("earlier < later")
     settled = stored(verified(likeliest), "settled")
     pairs = _meet(lookup(entries, settled, ["later"], "left_anti"), entries, jaccard, _one("later") > _other("later"))
@@ -254,14 +292,27 @@ def _later_matches(suspects: DataFrame, firsts: DataFrame, documents: DataFrame,
 
 
 def _contents(numbered: DataFrame, documents: DataFrame) -> DataFrame:
-    """The text of each numbered line, as ``later`` and ``content``."""
+    """Each numbered line as ``later`` and ``content``, which has the ``size`` and the ``tokens`` of its set."""
 
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda own: F.struct(own["later"], lines[own["line"]]))
 
     wanted = numbered.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line", "later")).alias("wanted"))
-    picked = F.inline(let(F.split("text", "\n"), pick)).alias("later", "content")
-    return lookup(documents, wanted, DOCUMENT).select(picked).distinct()
+    picked = F.inline(let(F.split("text", "\n"), pick)).alias("later", "text")
+    lines = lookup(_sifted(documents, numbered), hashed(wanted), DOCUMENT).select(picked).distinct()
+    sets = lines.select("later", F.array_distinct(_tokens(F.col("text"))).alias("set"))
+    content = F.struct(F.size("set").alias("size"), F.concat_ws(" ", "set").alias("tokens"))
+    return sets.select("later", content.alias("content"))
+
+
+def _sifted(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``wanted`` documents and few others, found without a shuffle of the texts.
+
+    Each wanted version sets a bit in a table of bounded size. The fuller that is, the more other documents pass.
+    """
+    word, bit = _slot(F.col("version"), _SIEVE_BITS), "shiftleft(1L, hash(version))"
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr(bit)).alias("bits"))
+    return lookup(documents.withColumn("word", word), F.broadcast(sieve), ["word"], "left_semi", f"(bits & {bit}) != 0")
 
 
 def _tokens(line: Column) -> Column:

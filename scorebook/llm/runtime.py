@@ -41,14 +41,17 @@ def stored(rows: DataFrame, name: str, settings: Mapping[str, str] | None = None
     """
     session = configure(rows.sparkSession).conf
     wanted = {_SHUFFLE_CLEANUP: "true", **(settings or {})}
-    before = {key: session.get(key) for key in wanted}
+    before = {key: session.get(key, None) for key in wanted}
     try:
         for key, value in wanted.items():
             session.set(key, value)
         return materialize(rows, name)
     finally:
         for key, value in before.items():
-            session.set(key, value)
+            if value is None:
+                session.unset(key)
+            else:
+                session.set(key, value)
 
 
 def _source_archive() -> bytes:

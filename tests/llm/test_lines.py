@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from scorebook.llm import queries
-from scorebook.llm.lines import remove_similar_lines
+from scorebook.llm.lines import _sifted, remove_similar_lines
 from tests.llm.corpus import ODD_TEXTS, cluttered, edited, frame, in_order, made_up_words, physical_plan, tuples
 
 
@@ -77,3 +77,23 @@ def test_a_table_without_python_or_a_copy_of_the_rarity_table_per_line(spark, da
     assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
     for plan in (physical_plan(result), *(plan for name, plan, _ in scratch_tables if name != "commonness")):
         assert not any(part in plan for part in ("Python", "Arrow", "Cartesian", "NestedLoop", "AS commonness"))
+
+
+def test_texts_are_split_once_and_short_lines_are_joined_on_narrow_rows(spark, scratch_tables):
+    rows = [(1, "a b c d e\nf g"), (2, "a b c d\nh"), (3, "i j")]
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    result = remove_similar_lines(frame(spark, rows))
+    assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
+    plans = {name: plan for name, plan, _ in scratch_tables}
+    assert "InMemoryTableScan" in plans["commonness"] and "InMemoryTableScan" in plans["lines"]
+    assert [len(table.columns) for name, _, table in scratch_tables if name == "suspects"] == [4, 5, 7]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
+@pytest.mark.parametrize(("bits", "most"), [(18, 210), (1, 2000)])
+def test_the_sieve_keeps_every_wanted_document_however_full_it_is(spark, monkeypatch, bits, most):
+    monkeypatch.setattr("scorebook.llm.lines._SIEVE_BITS", bits)
+    documents = spark.range(2000).selectExpr("id as doc", "xxhash64(id) as version")
+    passed = [row.doc for row in _sifted(documents, documents.where("doc < 200")).collect()]
+    assert sorted(passed)[:200] == list(range(200)) and len(passed) < most
