@@ -7,11 +7,12 @@ out nearly all the rest: two sets differ in at least as many tokens as their bit
 is verified on the tokens themselves. No filter loses a match.
 
 A line needs only one earlier match to go. Equal sets are therefore joined as one, the large join only asks
-whether a line has any partner, and the members of a large family are settled against its first line.
+whether a line has any partner, and the members of a large family are settled against its first line. Those
+that are unlike the first line search their family until they find a match, and no pairs are listed for that.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -38,6 +39,12 @@ _SIGHTINGS = 8
 # The most crowded keys are broadcast. Any further ones are joined like the rest.
 _CROWDED_KEYS = 1_000_000
 
+# A key stands for a family if it has so many more lines than the longest of them has prefix tokens.
+_FEW_LINES = 16
+
+# A family is searched in blocks of about so many tokens, of which a task holds one at a time.
+BLOCK_TOKENS = 1_000_000
+
 # The documents with lines to verify are marked in at most 2^18 words of 64 bits, which are broadcast.
 _SIEVE_BITS = 18
 
@@ -285,12 +292,52 @@ def _later_matches(suspects: DataFrame, firsts: DataFrame, documents: DataFrame,
 
     earliest = lookup(entries, hashed(entries.groupBy("key").agg(F.min("later").alias("earlier"))), ["key"])
     likeliest = earliest.groupBy("later").agg(F.min("earlier").alias("earlier")).where("earlier < later")
+    likeliest = stored(likeliest, "likeliest")
     settled = stored(verified(likeliest), "settled")
-    pairs = _meet(lookup(entries, settled, ["later"], "left_anti"), entries, jaccard, _one("later") > _other("later"))
-    matched = settled.union(verified(pairs.select(_one("later"), _other("later").alias("earlier")).distinct()))
+    unsettled = lookup(likeliest, settled, ["later"], "left_anti").select("later")
+
+    entries = stored(_around(unsettled, entries, jaccard), "unsettled")
+    few = entries.where("blocks = 0")
+    pairs = _meet(few.where("is_open"), few, jaccard, _one("later") > _other("later"))
+    paired = verified(pairs.select(_one("later"), _other("later").alias("earlier")).distinct())
+    matched = union_all([settled, paired, *_family_matches(entries, contents, jaccard)])
     return lookup(numbered, matched, ["later"], "left_semi").select(*DOCUMENT, "line")
 
 
+def _around(unsettled: DataFrame, entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The entries of the ``unsettled`` lines, marked ``is_open``, and the earlier ones of the same keys.
+
+    ``blocks`` says into how many a key's family is cut. It is 0 for a key with so few lines that listing their pairs
+    takes less than sending a line's tokens along with each of its entries.
+    """
+    marked = lookup(entries, hashed(unsettled.withColumn("open", F.col("later"))), ["later"], "left")
+    members, longest = F.count("*"), F.shiftright(F.max("extent"), 32)
+    is_family = members > _FEW_LINES + jaccard.prefix_length(longest)
+    blocks = F.when(is_family, F.ceil(members * longest / BLOCK_TOKENS)).otherwise(0)
+    keys = marked.groupBy("key").agg(F.max("open").alias("last_open"), blocks.alias("blocks")).dropna()
+    near = lookup(marked, hashed(keys), ["key"], also="later <= last_open")
+    return near.withColumn("is_open", F.col("open").isNotNull()).drop("open", "last_open")
+
+
+def _family_matches(entries: DataFrame, contents: DataFrame, jaccard: _Jaccard) -> Iterator[DataFrame]:
+    """The open lines that match an earlier one of their family, in one table for each pass.
+
+    The tokens are compared inside a semi join, which leaves a line at its first match. The first pass searches one
+    block of each family. Only the lines that are still open go on, to seven times as many blocks as they have seen.
+    """
+    members = entries.withColumn("block", F.pmod(F.xxhash64("key", "later"), F.nullifzero("blocks")))
+    seeking, seen = entries.where("is_open and blocks > 0"), 0
+    is_match = (_one("later") > _other("later")) & jaccard.holds(_one("content"), _other("content"))
+    while not seeking.isEmpty():
+        reach = max(8 * seen, 1)
+        some = lookup(seeking, contents, ["later"])
+        some = some.withColumn("block", F.explode(F.sequence(F.lit(seen), F.least("blocks", F.lit(reach)) - 1)))
+        others = lookup(members.where(F.col("block").between(seen, reach - 1)), contents, ["later"])
+        found = _meet(some, others, jaccard, (_one("block") == _other("block")) & is_match, "left_semi")
+        yield (found := stored(found.select("later").distinct(), "found"))
+        seeking, seen = lookup(seeking.where(F.col("blocks") > reach), found, ["later"], "left_anti"), reach
+
+
 def _contents(numbered: DataFrame, documents: DataFrame) -> DataFrame:
     """Each numbered line as ``later`` and ``content``, which has the ``size`` and the ``tokens`` of its set."""
 

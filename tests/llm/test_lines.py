@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from scorebook.llm import queries
-from scorebook.llm.lines import _sifted, remove_similar_lines
+from scorebook.llm.lines import _meet, _sifted, remove_similar_lines
 from tests.llm.corpus import ODD_TEXTS, cluttered, edited, frame, in_order, made_up_words, physical_plan, tuples
 
 
@@ -97,3 +97,36 @@ def test_the_sieve_keeps_every_wanted_document_however_full_it_is(spark, monkeyp
     documents = spark.range(2000).selectExpr("id as doc", "xxhash64(id) as version")
     passed = [row.doc for row in _sifted(documents, documents.where("doc < 200")).collect()]
     assert sorted(passed)[:200] == list(range(200)) and len(passed) < most
+
+
+def family_unlike_its_first_line(members: int) -> list[tuple]:
+    """Made-up lines that match each other. The first has their rarest tokens, but matches only the last line."""
+    core, other = [f"core{n}" for n in range(40)], [f"other{n}" for n in range(20)]
+    lines = [core + other[:10], *(core + [f"own{n}"] for n in range(members)), core + other[:5]]
+    lines += [other] * (4 * members)
+    return [(number, " ".join(line)) for number, line in enumerate(lines)]
+
+
+def test_a_large_family_is_searched_without_listing_its_pairs(spark, monkeypatch):
+    joins, rows = [], family_unlike_its_first_line(300)
+
+    def recording(*sides):
+        joins.append(_meet(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr("scorebook.llm.lines._meet", recording)
+    result = remove_similar_lines(frame(spark, rows))
+    assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
+    assert max(join.count() for join in joins) < 20 * 300
+
+
+def test_a_family_of_many_blocks_loses_no_line_with_a_single_match(spark, monkeypatch, scratch_tables):
+    monkeypatch.setattr("scorebook.llm.lines.BLOCK_TOKENS", 200)
+    chance, lines = random.Random(19), []
+    original = made_up_words(chance, 50, 9000)
+    for _ in range(150):
+        lines += [stray := edited(chance, original, chance.choice([2, 12, 16])), edited(chance, stray, 8)]
+    rows = [(number, " ".join(line)) for number, line in enumerate(lines)]
+    result = remove_similar_lines(frame(spark, rows))
+    assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
+    assert any([not table.isEmpty() for name, _, table in scratch_tables if name == "found"][1:])
