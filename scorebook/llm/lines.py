@@ -45,7 +45,7 @@ _FEW_LINES = 16
 # A family is searched in blocks of about so many tokens, of which a task holds one at a time.
 BLOCK_TOKENS = 1_000_000
 
-# The documents with lines to verify are marked in at most 2^18 words of 64 bits, which are broadcast.
+# Wanted documents or sets are marked in at most 2^18 words of 64 bits, which are broadcast.
 _SIEVE_BITS = 18
 
 # Lines meet only within a band of sizes, each this many times as wide as the one before.
@@ -97,16 +97,13 @@ def remove_similar_lines(
         lines = stored(_summaries(tokenized, jaccard, rarity_bits), "lines", _NO_DICTIONARIES)
     finally:
         tokenized.unpersist(blocking=True)
-    suspects = _suspects(lines.drop("place").distinct(), jaccard)
+    sets, copies = _sets_and_copies(lines)
+    suspects = _suspects(sets.drop("place"), jaccard)
 
-    # From here on, only the sets that occur twice or have a likely partner matter.
-    tags = lines.select("tag", F.lit(False).alias("suspected")).union(suspects.select("tag", F.lit(True)))
-    notable = tags.groupBy("tag").agg(F.count("*").alias("uses"), F.bool_or("suspected").alias("suspected"))
-    notable = lookup(lines.select(*_SET, "place"), hashed(notable.where(F.col("uses") > 1)), ["tag"])
-    notable = stored(notable.drop("uses"), "notable", _NO_DICTIONARIES)
-    firsts = stored(notable.groupBy(*_SET, "suspected").agg(F.min("place").alias("first")), "firsts", _NO_DICTIONARIES)
-    copies = lookup(notable, hashed(firsts.drop("suspected")), _SET).where(F.col("place") > F.col("first"))
-    similar = _later_matches(suspects, firsts.where("suspected").select("tag", "first.*"), documents, jaccard)
+    # From here on, only the sets that have a likely partner matter.
+    tags = stored(suspects.select("tag").distinct(), "tags", _NO_DICTIONARIES)
+    firsts = lookup(_sifted(sets.select("tag", "place.*"), tags, "tag"), hashed(tags), ["tag"])
+    similar = _later_matches(suspects, stored(firsts, "firsts", _NO_DICTIONARIES), documents, jaccard)
 
     removed = copies.select("place.*").union(similar)
     findings = removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("finding"))
@@ -222,6 +219,20 @@ def _summaries(tokenized: DataFrame, jaccard: _Jaccard, rarity_bits: int) -> Dat
     )
 
 
+def _sets_and_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first line of every set, and the ``place`` of all other lines.
+
+    Most sets occur once. Counting the tags shows that, and their lines then pass without a shuffle.
+    """
+    repeated = lines.groupBy("tag").count().where(F.col("count") > 1)
+    sieve = stored(_sieve(repeated, "tag"), "sieve", _NO_DICTIONARIES)
+    single, compared = (_sift(lines, sieve, "tag", how) for how in ("left_anti", "left_semi"))
+    first = F.min(F.struct("place", "size", "prefix", *_PARITIES)).alias("first")
+    originals = stored(compared.groupBy(*_SET).agg(first).select(*_SET, "first.*"), "originals", _NO_DICTIONARIES)
+    places = hashed(originals.select(*_SET, F.col("place").alias("first")))
+    return single.unionByName(originals), lookup(compared, places, _SET, also="place > first").select("place")
+
+
 def _prefix_entries(sets: DataFrame, jaccard: _Jaccard, words: int) -> DataFrame:
     """A row for each prefix token in each band with so many ``words`` in which the longer line of a pair can lie.
 
@@ -352,14 +363,25 @@ def _contents(numbered: DataFrame, documents: DataFrame) -> DataFrame:
     return sets.select("later", content.alias("content"))
 
 
-def _sifted(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``wanted`` documents and few others, found without a shuffle of the texts.
+def _sifted(rows: DataFrame, wanted: DataFrame, digest: str = "version") -> DataFrame:
+    """All rows with the ``digest`` of a ``wanted`` one and few others, found without a shuffle of the rows."""
+    return _sift(rows, _sieve(wanted, digest), digest, "left_semi")
 
-    Each wanted version sets a bit in a table of bounded size. The fuller that is, the more other documents pass.
-    """
-    word, bit = _slot(F.col("version"), _SIEVE_BITS), "shiftleft(1L, hash(version))"
-    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr(bit)).alias("bits"))
-    return lookup(documents.withColumn("word", word), F.broadcast(sieve), ["word"], "left_semi", f"(bits & {bit}) != 0")
+
+def _sieve(wanted: DataFrame, digest: str) -> DataFrame:
+    """A table of bounded size in which each wanted ``digest`` sets a bit. The fuller it is, the more others pass."""
+    word = _slot(F.col(digest), _SIEVE_BITS).alias("word")
+    return wanted.groupBy(word).agg(F.bit_or(F.expr(_sieve_bit(digest))).alias("bits"))
+
+
+def _sift(rows: DataFrame, sieve: DataFrame, digest: str, how: str) -> DataFrame:
+    """A semi or anti join of ``rows`` with the bits that are set in ``sieve``."""
+    placed = rows.withColumn("word", _slot(F.col(digest), _SIEVE_BITS))
+    return lookup(placed, F.broadcast(sieve), ["word"], how, f"(bits & {_sieve_bit(digest)}) != 0").drop("word")
+
+
+def _sieve_bit(digest: str) -> str:
+    return f"shiftleft(1L, hash({digest}))"
 
 
 def _tokens(line: Column) -> Column:

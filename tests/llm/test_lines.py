@@ -130,3 +130,13 @@ def test_a_family_of_many_blocks_loses_no_line_with_a_single_match(spark, monkey
     result = remove_similar_lines(frame(spark, rows))
     assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
     assert any([not table.isEmpty() for name, _, table in scratch_tables if name == "found"][1:])
+
+
+@pytest.mark.parametrize(("bits", "most"), [(18, 45), (1, 540)])
+def test_only_sets_that_may_repeat_are_grouped(spark, monkeypatch, scratch_tables, bits, most):
+    monkeypatch.setattr("scorebook.llm.lines._SIEVE_BITS", bits)
+    rows = [(n, f"a{n} b{n} c{n} d{n}\nfooter{n % 40}") for n in range(500)] + [(500, "d7 c7 b7 a7 more")]
+    result = remove_similar_lines(frame(spark, rows))
+    assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
+    (grouped,) = [table.count() for name, _, table in scratch_tables if name == "originals"]
+    assert 40 <= grouped < most
