@@ -170,7 +170,9 @@ def _token_hashes(documents: DataFrame) -> DataFrame:
 def _commonness(tokenized: DataFrame, bits: int) -> Column:
     """For each slot, the bits to flip in its hashes so that their top byte is the logarithm of its number of uses."""
     slots = tokenized.select(F.explode("tokens").alias("token")).select(_slot(F.col("token"), bits).alias("slot"))
-    counts = slots.union(tokenized.sparkSession.range(2**bits)).groupBy("slot").count()
+    # Unused slots are added after the count. A union before it would make Spark copy a row for every token.
+    every_slot = tokenized.sparkSession.range(2**bits).withColumn("count", F.lit(1))
+    counts = slots.groupBy("slot").count().union(every_slot).groupBy("slot").agg(F.sum("count").alias("count"))
     flips = F.floor(2 * F.log2("count")).bitwiseXOR(F.shiftright("slot", bits - 8))
     in_order = F.sort_array(F.collect_list(F.col("slot") * 256 + flips))
     table = counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry, 56)).alias("commonness"))
@@ -241,12 +243,15 @@ def _prefix_entries(sets: DataFrame, jaccard: _Jaccard, words: int) -> DataFrame
     size, rest, (lowest, highest) = F.col("size"), F.col("rest"), _BANDS[words]
     # The parities are those of four disjoint shares of the tokens. A narrower band folds them into fewer words.
     bitmap = [reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, _PARITIES[word::words])) for word in range(words)]
+    # Logarithms and powers are slow, so the bands and their least sizes are found before a set becomes many rows.
+    low, high = F.greatest(_band(size), F.lit(lowest)), F.least(_band(jaccard.longer_line(size, size)), F.lit(highest))
     return (
-        sets.where((_band(size) <= highest) & (_band(jaccard.longer_line(size, size)) >= lowest))
-        .select("tag", "size", *_PARITIES, F.posexplode("prefix").alias("position", "token"))
+        sets.where(low <= high)
+        .withColumn("band", F.explode(F.sequence(low, high)))
+        .withColumn("least", F.ceil(F.pow(F.lit(_BAND_RATIO), "band")))
+        .select("tag", "size", "band", "least", *_PARITIES, F.posexplode("prefix").alias("position", "token"))
         .withColumn("rest", size - F.col("position"))
-        .withColumn("band", F.explode(F.sequence(_band(size), _band(jaccard.longer_line(size, rest)))))
-        .where(F.col("band").between(lowest, highest))
+        .where(jaccard.longer_line(size, rest) >= F.col("least"))
         .select(
             (F.col("band") * 2**32 + F.col("token")).alias("key"),
             "tag",
@@ -287,57 +292,61 @@ def _suspects(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
         calm = lookup(entries, crowded, ["key"], "left_anti")
         return _meet(calm, calm, jaccard, different, "left_semi").union(lookup(entries, crowded, ["key"], "left_semi"))
 
-    suspects = [stored(among(_prefix_entries(sets, jaccard, words)), "suspects") for words in _BANDS]
+    suspects = [stored(among(_prefix_entries(sets, jaccard, words)), "suspects", _NO_DICTIONARIES) for words in _BANDS]
     return union_all(suspects).fillna(0, _BITMAP)
 
 
 def _later_matches(suspects: DataFrame, firsts: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The places of those first lines of the suspected sets that match an earlier one."""
     numbered = number_rows(firsts, [*DOCUMENT, "line"], "later")
-    entries = stored(lookup(suspects, hashed(numbered.select("tag", "later")), ["tag"]).drop("tag"), "entries")
-    contents = stored(_contents(numbered, documents), "contents")
+    entries = lookup(suspects, hashed(numbered.select("tag", "later")), ["tag"]).drop("tag")
+    entries = stored(_with_first_lines(stored(entries, "entries", _NO_DICTIONARIES), jaccard), "led", _NO_DICTIONARIES)
+    contents = stored(_contents(numbered, documents), "contents", _NO_DICTIONARIES)
 
     def verified(pairs: DataFrame) -> DataFrame:
         complete = lookup(lookup(pairs, contents, ["later"]), contents.toDF("earlier", "other_content"), ["earlier"])
-        return complete.where(jaccard.holds(F.col("content"), F.col("other_content"))).select("later").distinct()
+        return complete.where(jaccard.holds(F.col("content"), F.col("other_content"))).select("later")
 
-    earliest = lookup(entries, hashed(entries.groupBy("key").agg(F.min("later").alias("earlier"))), ["key"])
-    likeliest = earliest.groupBy("later").agg(F.min("earlier").alias("earlier")).where("earlier < later")
-    likeliest = stored(likeliest, "likeliest")
+    likeliest = entries.where("is_like_first").groupBy("later").agg(F.min("first").alias("earlier"))
     settled = stored(verified(likeliest), "settled")
-    unsettled = lookup(likeliest, settled, ["later"], "left_anti").select("later")
+    unsettled = lookup(entries.where("later > first"), hashed(settled), ["later"], "left_anti")
+    unsettled = stored(unsettled, "unsettled", _NO_DICTIONARIES)
 
-    entries = stored(_around(unsettled, entries, jaccard), "unsettled")
-    few = entries.where("blocks = 0")
-    pairs = _meet(few.where("is_open"), few, jaccard, _one("later") > _other("later"))
+    pairs = _meet(unsettled.where("blocks = 0"), entries.where("blocks = 0"), jaccard, _one("later") > _other("later"))
     paired = verified(pairs.select(_one("later"), _other("later").alias("earlier")).distinct())
-    matched = union_all([settled, paired, *_family_matches(entries, contents, jaccard)])
+    matched = union_all([settled, paired, *_family_matches(unsettled, entries, contents, jaccard)])
     return lookup(numbered, matched, ["later"], "left_semi").select(*DOCUMENT, "line")
 
 
-def _around(unsettled: DataFrame, entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The entries of the ``unsettled`` lines, marked ``is_open``, and the earlier ones of the same keys.
+def _with_first_lines(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The entries with the ``first`` line of their key. A later one ``is_like_first`` if the two pass the filters.
 
     ``blocks`` says into how many a key's family is cut. It is 0 for a key with so few lines that listing their pairs
     takes less than sending a line's tokens along with each of its entries.
     """
-    marked = lookup(entries, hashed(unsettled.withColumn("open", F.col("later"))), ["later"], "left")
     members, longest = F.count("*"), F.shiftright(F.max("extent"), 32)
     is_family = members > _FEW_LINES + jaccard.prefix_length(longest)
     blocks = F.when(is_family, F.ceil(members * longest / BLOCK_TOKENS)).otherwise(0)
-    keys = marked.groupBy("key").agg(F.max("open").alias("last_open"), blocks.alias("blocks")).dropna()
-    near = lookup(marked, hashed(keys), ["key"], also="later <= last_open")
-    return near.withColumn("is_open", F.col("open").isNotNull()).drop("open", "last_open")
+    outline = ["extent", *_BITMAP]
+    of_first = F.struct(*(F.min_by(name, "later").alias(name) for name in outline))
+    keys = entries.groupBy("key").agg(F.min("later").alias("first"), of_first.alias("other"), blocks.alias("blocks"))
+    led = lookup(entries, hashed(keys), ["key"]).withColumn("one", F.struct(*outline))
+    is_like_first = (F.col("later") > F.col("first")) & jaccard.may_match(_BITMAP)
+    return led.withColumn("is_like_first", is_like_first).drop("one", "other")
 
 
-def _family_matches(entries: DataFrame, contents: DataFrame, jaccard: _Jaccard) -> Iterator[DataFrame]:
-    """The open lines that match an earlier one of their family, in one table for each pass.
+def _family_matches(
+    unsettled: DataFrame, entries: DataFrame, contents: DataFrame, jaccard: _Jaccard
+) -> Iterator[DataFrame]:
+    """The lines of the ``unsettled`` entries that match an earlier one of their family, in one table for each pass.
 
     The tokens are compared inside a semi join, which leaves a line at its first match. The first pass searches one
     block of each family. Only the lines that are still open go on, to seven times as many blocks as they have seen.
     """
-    members = entries.withColumn("block", F.pmod(F.xxhash64("key", "later"), F.nullifzero("blocks")))
-    seeking, seen = entries.where("is_open and blocks > 0"), 0
+    seeking, seen = unsettled.where("blocks > 0"), 0
+    searched = hashed(seeking.groupBy("key").agg(F.max("later").alias("last_open")))
+    members = lookup(entries.where("blocks > 0"), searched, ["key"], "left_semi", "later < last_open")
+    members = members.withColumn("block", F.pmod(F.xxhash64("key", "later"), F.nullifzero("blocks")))
     is_match = (_one("later") > _other("later")) & jaccard.holds(_one("content"), _other("content"))
     while not seeking.isEmpty():
         reach = max(8 * seen, 1)

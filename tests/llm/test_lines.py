@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from scorebook.llm import queries
-from scorebook.llm.lines import _meet, _sifted, remove_similar_lines
+from scorebook.llm.lines import _commonness, _meet, _sifted, remove_similar_lines
 from tests.llm.corpus import ODD_TEXTS, cluttered, edited, frame, in_order, made_up_words, physical_plan, tuples
 
 
@@ -140,3 +140,21 @@ def test_only_sets_that_may_repeat_are_grouped(spark, monkeypatch, scratch_table
     assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
     (grouped,) = [table.count() for name, _, table in scratch_tables if name == "originals"]
     assert 40 <= grouped < most
+
+
+def test_an_unlike_line_with_the_same_rare_token_costs_no_second_search(spark, scratch_tables):
+    chance, common, lines = random.Random(23), [f"common{n}" for n in range(200)], []
+    for n in range(200):
+        original = [f"shared{n // 2}", f"own{n}", *chance.sample(common, 18)]
+        lines += [original, [*original, f"added{n}"]]
+    rows = [(number, " ".join(line)) for number, line in enumerate(lines)]
+    result = remove_similar_lines(frame(spark, rows))
+    assert tuples(result, "doc_id", "text", "removed_lines") == remove_plainly(rows, "0.8")
+    assert [table.count() for name, _, table in scratch_tables if name == "settled"] == [200]
+
+
+def test_tokens_are_counted_before_the_unused_slots_are_added(spark, scratch_tables):
+    _commonness(spark.range(7).selectExpr("array(id) as tokens"), 10)
+    ((_, plan, table),) = scratch_tables
+    assert plan.index("Union") < plan.index("partial_count")
+    assert [(flips >> 56 & 255) ^ slot >> 2 for slot, flips in enumerate(table.first().commonness)] == [6] + [0] * 1023
