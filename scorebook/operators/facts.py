delivery_fact: shuffle each ball once, without its texts

Symptom: delivery_fact shuffled 249 MB to key 35 MB of input, and once more per ball when the teams were too many to broadcast.
Evidence: By stage, 108 MB were balls carrying their names, 53 MB a summary per over carrying the lineage, and 43 MB whole rows of matches with several documents, deduplicated twice.
Fix: Balls and summaries cross shuffles with short codes for names and lineage; a match whose codes clash takes the exact joins. Teams are looked up per match like players, and only matches that may hold repeats are deduplicated, once. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1735 -> 1596 s, shuffle 6.84 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 186 -> 159 MB; at 6 GB of input CPU 8476 -> 6863 s, shuffle 44.16 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 11.34 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 199 -> 168 MB; with hot keys, at 1 GB of input CPU 4360 -> 3803 s, shuffle 7.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.32 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 151 -> 159 MB.

@@ -1,6 +1,7 @@
 """The rows of the two facts: measures from the clean deliveries, keys from the dimensions."""
 
 import datetime
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import UNKNOWN_KEY, date_key, key_date
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_AVAILABLE, NOTHING
-from scorebook.operators.joins import hashed, lookup, renamed
+from scorebook.operators.joins import hashed, lookup, renamed, union_all
 from scorebook.operators.repeats import suspect_matches, without_repeats
 from scorebook.operators.versions import first_by, first_documents, rows_of_documents
 from scorebook.schemas import LINEAGE, MATCH, MATCH_FACT, SIDE_COLUMN_DIGITS
@@ -48,6 +49,7 @@ TEAM_ROLES = {
 PLAYER_ROLES = ("bowler", "batter", "non_striker")
 
 _LINE_UP = ("first_team", "second_team")
+_BALL_NAMES = ("team_name", *PLAYER_ROLES)
 
 
 @dataclass(frozen=True)
@@ -134,20 +136,18 @@ def key_deliveries(
     Namesakes multiply a row and an unknown name drops it; :func:`key_deliveries_by_squad` does neither.
     The names stay beside the keys, with each player's team as ``bowler_team`` and so on if ``players`` has it.
 
-    Names are looked up once per match, so that the balls meet all their players in a single shuffle. They are
-    read from the deliveries that the rows were ``chosen_from``, if given, which spares choosing the rows twice.
+    Names are looked up once per match, so that the balls meet their team and players in a single shuffle, which
+    they cross with short codes for names. The names are read from the deliveries that the rows were
+    ``chosen_from``, if given, which spares choosing the rows twice.
     """
     details = {"id": "player_id"} | ({"team": "team_name"} if "team_name" in players.columns else {})
     players = renamed(players, player_name="player_name", **details)
-    rosters = materialize(_rosters(rows if chosen_from is None else chosen_from, players), "rosters")
-    rows = lookup(rows, teams, ["team_name"])
-    keyed = lookup(rows, hashed(rosters), [MATCH])
-    for role in PLAYER_ROLES:
-        keyed = keyed.select("*", F.inline(F.col("roster")[F.col(role)]).alias(*(f"{role}_{name}" for name in details)))
+    rosters = materialize(_rosters(rows if chosen_from is None else chosen_from, teams, players), "rosters")
+    keyed = _joined_by_roster(rows, rosters, details)
     crowded = rosters.where("roster is null").select(MATCH)
     if not crowded.isEmpty():
         rest = lookup(rows, materialize(crowded, "crowded"), [MATCH], "left_semi").union(rows.where(F.isnull(MATCH)))
-        keyed = keyed.drop("roster").unionByName(_joined_by_role(rest, players))
+        keyed = keyed.unionByName(_joined_by_role(lookup(rest, teams, ["team_name"]), players))
     names = [name for role in PLAYER_ROLES for name in (role, f"{role}_team") if name in keyed.columns]
     return keyed.select(*_delivery_keys(), *_delivery_measures(), "team_name", *names)
 
@@ -185,30 +185,56 @@ def referee_corrections(fact: DataFrame, headers: DataFrame, referees: DataFrame
     )
 
 
-def _rosters(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """Per match, the ``roster``: a map from each known name in its rows to the ``players`` of that name.
+def _rosters(rows: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Per match, the ``roster``: a map from the code of each name in its rows to the name, its teams and its players.
 
-    It is null if the match is crowded, has a crowded name, or has no number to be found by.
+    It is null if the match is crowded, has a crowded name or two names with one code, or has no number to be found by.
     """
     details = F.struct(*players.drop("player_name").columns)
+    members = [
+        teams.select(F.col("team_name").alias("name"), F.struct("team_id").alias("team")),
+        players.select(F.col("player_name").alias("name"), details.alias("player")),
+    ]
     by_name = (
-        _at_most(players, "player_name", CROWDED_NAME + 1)
-        .groupBy("player_name")
-        .agg(F.when(F.count("*") <= CROWDED_NAME, F.collect_list(details)).alias("namesakes"))
+        _at_most(union_all(members), "name", CROWDED_NAME + 1)
+        .groupBy("name")
+        .agg(*(F.when(F.count(kind) > 0, F.collect_list(kind)).alias(f"{kind}s") for kind in ("team", "player")))
     )
-    names = rows.select(MATCH, F.explode(F.array(*PLAYER_ROLES)).alias("player_name")).distinct()
-    known = _at_most(lookup(names, hashed(by_name), ["player_name"]), MATCH, CROWDED_MATCH + 1)
-    is_whole = F.col(MATCH).isNotNull() & (F.count("*") <= CROWDED_MATCH) & (F.count("*") == F.count("namesakes"))
-    roster = F.map_from_entries(F.collect_list(F.struct("player_name", "namesakes")))
-    return known.groupBy(MATCH).agg(F.when(is_whole, roster).alias("roster"))
+    names = rows.select(MATCH, F.explode(F.array(*_BALL_NAMES)).alias("name")).distinct()
+    # Unknown names stay, since they too may have the code of a known one.
+    found = _at_most(lookup(names, hashed(by_name), ["name"], "left"), MATCH, CROWDED_MATCH + 1)
+    namesakes = F.zeroifnull(F.array_size("teams")) + F.zeroifnull(F.array_size("players"))
+    is_whole = (
+        F.col(MATCH).isNotNull()
+        & (F.count("*") <= CROWDED_MATCH)
+        & (F.max(namesakes) <= CROWDED_NAME)
+        & (F.count("*") == F.size(F.collect_set(_name_code("name"))))
+    )
+    roster = F.map_from_entries(F.collect_list(F.struct(_name_code("name"), F.struct("name", "teams", "players"))))
+    return found.groupBy(MATCH).agg(F.when(is_whole, roster).alias("roster"))
+
+
+def _name_code(column: str) -> Column:
+    return F.hash(column)
 
 
 def _at_most(names: DataFrame, key: str, size: int) -> DataFrame:
     """Up to ``size`` rows per key: enough to tell that a key is crowded without gathering its rows in one task."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy("player_name"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("name"))
     return names.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
+def _joined_by_roster(rows: DataFrame, rosters: DataFrame, details: Iterable[str]) -> DataFrame:
+    """The rows of the matches that have a roster, with their team's key and the ``details`` of their three players."""
+    coded = rows.withColumns({column: _name_code(column) for column in _BALL_NAMES})
+    entries = {column: F.col("roster")[F.col(column)] for column in _BALL_NAMES}
+    keyed = lookup(coded, hashed(rosters), [MATCH]).withColumns(entries).drop("roster")
+    keyed = keyed.select("*", F.inline("team_name.teams"))
+    for role in PLAYER_ROLES:
+        keyed = keyed.select("*", F.inline(f"{role}.players").alias(*(f"{role}_{name}" for name in details)))
+    return keyed.withColumns({column: F.col(column)["name"] for column in _BALL_NAMES})
+
+
 def _joined_by_role(rows: DataFrame, players: DataFrame) -> DataFrame:
     """The rows with the details of their three ``players``, for any number of names and namesakes."""
     for role in PLAYER_ROLES:

@@ -2,24 +2,22 @@
 
 Rows repeat where a file was loaded twice, which is rare, while a plain ``distinct`` hashes and
 shuffles every column of every row. So the matches in question are found first, from a few numbers
-per over, and only their rows are compared.
+per innings, and only their rows are compared.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import lookup, union_all
 from scorebook.operators.versions import LOAD_ORDER, rows_of_documents
 from scorebook.schemas import LINEAGE, MATCH
 from scorebook.sources.scratch import materialize
-
-_OVER_AND_EXTRA = ("innings_no", "over_no", "extra_type")
+from scorebook.sources.table import any_null
 
 
 def suspect_matches(deliveries: DataFrame) -> DataFrame:
     """The numbers of all matches that have identical rows, and of hardly any others."""
-    overs = deliveries.groupBy(MATCH, F.xxhash64(*LINEAGE, *_OVER_AND_EXTRA)).agg(_is_crowded().alias("is_crowded"))
-    return materialize(overs.where("is_crowded").select(MATCH).distinct(), "suspects")
+    return materialize(_suspects(deliveries).distinct(), "suspects")
 
 
 def without_repeats(rows: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -31,23 +29,60 @@ def without_repeats(rows: DataFrame, suspects: DataFrame) -> DataFrame:
 def distinct_first_rows(deliveries: DataFrame) -> DataFrame:
     """The distinct rows of each match's first document.
 
-    One narrow pass finds the matches with several documents or with repeats. The rows of all others
-    pass as they are.
+    Only the rows of doubtful matches are compared. Elsewhere a row's document is told by a short code, so that
+    the lineage crosses no shuffle, however many matches have several documents.
+    """
+    irregular = materialize(_irregular_matches(deliveries), "irregular")
+    # Written apart, each of the two is joined according to its own size.
+    doubtful = materialize(irregular.where("is_doubtful").select(MATCH, *LINEAGE), "doubtful")
+    first_codes = materialize(irregular.select(MATCH, _document_code().alias("first_code")), "first-codes")
+    compared = rows_of_documents(deliveries, doubtful).distinct()
+    rows = lookup(deliveries, doubtful.select(MATCH), [MATCH], "left_anti").unionByName(compared)
+    coded = lookup(rows.withColumn("code", _document_code()), first_codes, [MATCH], "left")
+    return coded.where("first_code is null or code = first_code").drop("code", "first_code")
+
+
+def _irregular_matches(deliveries: DataFrame) -> DataFrame:
+    """The first document of each match that has several, or that may have repeats.
+
+    A match ``is_doubtful`` if it may have repeats, or if codes can't stand for the lineage of its documents.
+    """
+    documents = deliveries.select(MATCH, *LINEAGE).distinct()
+    signs = [
+        documents.select(MATCH, F.struct(*LOAD_ORDER).alias("document"), _document_code().alias("code")),
+        _suspects(deliveries).withColumn("suspicion", F.lit(True)),
+    ]
+    matches = union_all(signs).groupBy(MATCH).agg(
+        F.min("document").alias("first"),
+        F.count("document").alias("documents"),
+        F.count_distinct("code").alias("codes"),
+        (F.count("suspicion") > 0).alias("is_suspect"),
+    )
+    irregular = matches.where("documents > 1 or is_suspect").select("*", "first.*")
+    is_doubtful = F.col("is_suspect") | (F.col("codes") < F.col("documents")) | any_null(LINEAGE)
+    return irregular.select(MATCH, *LINEAGE, is_doubtful.alias("is_doubtful"))
+
+
+def _document_code() -> Column:
+    return F.hash(*LINEAGE)
+
+
+def _suspects(deliveries: DataFrame) -> DataFrame:
+    """A match's number for each group of its rows that can hold identical ones.
+
+    A group has the balls of an innings that have the same place in their over. Where a ball has several rows, these
+    go to different groups: by the type of an extra that is only a part of its extras, and by which batter was out.
     """
-    overs = deliveries.groupBy(MATCH, *LINEAGE, F.xxhash64(*_OVER_AND_EXTRA)).agg(_is_crowded().alias("is_crowded"))
-    document = F.struct(*LOAD_ORDER)
-    is_irregular = F.bool_or("is_crowded") | (F.min(document) != F.max(document))
-    matches = overs.groupBy(MATCH).agg(F.min(document).alias("first"), is_irregular.alias("is_irregular"))
-    irregular = materialize(matches.where("is_irregular").select(MATCH, "first.*"), "irregular")
-    compared = rows_of_documents(deliveries, irregular).distinct()
-    return lookup(deliveries, irregular.select(MATCH), [MATCH], "left_anti").unionByName(compared)
+    shared_extra = F.expr("if(extra_runs = extras, null, extra_type)")
+    non_striker_out = F.expr("(player_out = non_striker) is true")
+    place = ("innings_no", F.expr("over_no div 64"), "delivery_no")
+    groups = deliveries.groupBy(MATCH, F.xxhash64(*LINEAGE, *place, shared_extra, non_striker_out))
+    return groups.agg(_is_crowded().alias("is_crowded")).where("is_crowded").select(MATCH)
 
 
 def _is_crowded() -> Column:
-    """Whether the rows of one over and type of extra can hold identical ones.
+    """Whether the rows of a group, from up to 64 overs, can hold identical ones.
 
-    Each row sets one bit in a mask, by the number of its ball and by which batter was out. Identical
-    rows set the same bit, which leaves fewer bits than rows.
+    Each row sets the bit of its over in a mask. Identical rows set the same bit, which leaves fewer bits than rows.
     """
-    bit = F.expr("shiftleft(if(player_out = non_striker, shiftleft(1L, 32), 1L), delivery_no)")
-    return F.count("*") > F.bit_count(F.bit_or(bit))
+    return F.count("*") > F.bit_count(F.bit_or(F.expr("shiftleft(1L, coalesce(over_no, 0))")))

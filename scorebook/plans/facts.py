@@ -116,8 +116,9 @@ def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
         add_members(warehouse, PLAYER_DIM, dimensions.players(warehouse.read(PLAYER_CLEAN), warehouse.read(TEAM_DIM)))
         return materialize(lookup(warehouse.read(PLAYER_DIM), warehouse.read(TEAM_DIM), ["team_id"]), "squads")
 
-    players, rows = in_parallel(spark, add_players, lambda: distinct_first_rows(warehouse.read(DELIVERY_CLEAN)))
-    named = materialize(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), players), "named")
+    deliveries = warehouse.read(DELIVERY_CLEAN)
+    players, rows = in_parallel(spark, add_players, lambda: distinct_first_rows(deliveries))
+    named = materialize(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), players, chosen_from=deliveries), "named")
     warehouse.table(DELIVERY_FACT).replace(named)
     return named.select(
         "match_id", "team_name", "bowler", "bowler_team", "batter", "batter_team",

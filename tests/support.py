@@ -99,17 +99,22 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def inputs_of(rows, kind):
-    """Every planned step of a ``kind``, such as 'Sort': its description, and the columns that go into it."""
+def steps_of(rows, kind):
+    """Every planned step of a ``kind``, such as 'Sort'."""
     found, steps = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
     while steps:
         step = steps.pop()
         steps += [step.children().apply(number) for number in range(step.children().size())]
         if step.nodeName() == kind:
-            found.append((step.simpleString(100), list(step.child().schema().fieldNames())))
+            found.append(step)
     return found
 
 
+def inputs_of(rows, kind):
+    """Every planned step of a ``kind``, such as 'Sort': its description, and the columns that go into it."""
+    return [(step.simpleString(100), list(step.child().schema().fieldNames())) for step in steps_of(rows, kind)]
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.models import forecasts, ratings
 from scorebook.operators import equilibrium, facts, ordered
+from scorebook.operators.repeats import distinct_first_rows
 from scorebook.quality.clean import check_ball_totals
 from scorebook.reports import scorecards, standings
 from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
@@ -12,7 +13,7 @@ from scorebook.session import configure
 from scorebook.sources.scratch import materialize_buckets
 from scorebook.sources.warehouse import open_warehouse
 from tests.samples import delivery_fact_row, delivery_row, header_row
-from tests.support import frame, inputs_of, session_settings, values, write_tables
+from tests.support import frame, inputs_of, plan_of, session_settings, steps_of, values, write_tables
 
 KEYS = ("team_id", "bowler_id", "batter_id", "non_striker_id")
 
@@ -89,6 +90,48 @@ def test_balls_meet_their_namesakes_without_a_shuffle_per_role(spark, no_broadca
     assert values(keyed, *KEYS) == [(1, 21, 11, 12), (1, 21, 22, 12)]
 
 
+def texts_shuffled_with_balls(rows):
+    """The text columns of every shuffle that moves balls."""
+    schemas = [step.schema() for step in steps_of(rows, "Exchange") if "runs" in step.schema().fieldNames()]
+    return [{field.name() for field in each.fields() if field.dataType().typeName() == "string"} for each in schemas]
+
+
+def test_balls_are_keyed_in_one_shuffle_without_their_names(spark, no_broadcasts, teams, players):
+    keyed = facts.key_deliveries(frame(spark, DELIVERY_CLEAN.columns, [delivery_row(1, batter="Bea")]), teams, players)
+    assert texts_shuffled_with_balls(keyed) == [{"extra_type", "player_out", "player_out_kind"}]
+    assert values(keyed, *KEYS, "team_name", *facts.PLAYER_ROLES) == [(1, 21, 12, 12, "Larks", "Cat", "Bea", "Bea")]
+
+
+def test_a_later_document_makes_no_ball_cross_a_shuffle_whole(spark):
+    balls = [delivery_row(number, name=f"{day}.json", day=day) for number in range(20) for day in (0, 1)]
+    rows = distinct_first_rows(frame(spark, DELIVERY_CLEAN.columns, balls))
+    assert [row.stg_file_name for row in rows.collect()] == ["0.json"] * 20
+    final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert "hashpartitioning" not in final_plan
+
+
+def test_names_with_one_code_are_told_apart(spark, teams, players):
+    names = spark.range(300_000).selectExpr("concat('Player ', md5(string(id))) as name")
+    by_code = names.groupBy(facts._name_code("name")).agg(F.collect_list("name").alias("names"))
+    one, other = by_code.where("size(names) = 2").first().names
+    balls = frame(spark, DELIVERY_CLEAN.columns, [delivery_row(1, bowler=name, batter="Bea") for name in (one, other)])
+    for bowlers in ([(31, 2, one)], [(31, 2, one), (32, 2, other)]):
+        keyed = facts.key_deliveries(balls, teams, players.union(frame(spark, PLAYER_DIM.columns, bowlers)))
+        assert values(keyed, "bowler_id", "bowler") == [(key, name) for key, _, name in bowlers]
+
+
+def test_teams_and_players_are_found_in_their_own_dimension(spark, teams, players):
+    balls = [delivery_row(1, team_name=name, batter="Bea") for name in ("Larks", "Larks", "Wrens", "Cat", "", None)]
+    balls += [delivery_row(2, batter="Bea", non_striker=name) for name in ("Larks", "Wrens", "", None)]
+    keyed = facts.key_deliveries(
+        frame(spark, DELIVERY_CLEAN.columns, balls),
+        teams.union(frame(spark, TEAM_DIM.columns, [(3, "Wrens"), (4, None)])),
+        players.union(frame(spark, PLAYER_DIM.columns, [(31, 1, "Larks"), (32, 1, None)])),
+    )
+    expected = [(1, 1, 12), (1, 1, 12), (1, 2, 12), (1, 3, 12), (2, 1, 31)]
+    assert values(keyed, "match_id", "team_id", "non_striker_id") == expected
+
+
 def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
     many, namesakes = range(1000, 1010 + facts.CROWDED_MATCH), range(100, 110 + facts.CROWDED_NAME)
     more = [(key, 2, f"Bowler {key}") for key in many] + [(key, key, "Eve") for key in namesakes]

@@ -2,7 +2,11 @@
 
 import random
 
-from scorebook.operators.repeats import suspect_matches, without_repeats
+import pytest
+from pyspark.sql import functions as F
+
+from scorebook.operators import repeats
+from scorebook.operators.repeats import distinct_first_rows, suspect_matches, without_repeats
 from scorebook.schemas import DELIVERY_CLEAN
 from tests.samples import delivery_row
 from tests.support import frame, values
@@ -33,3 +37,25 @@ def test_no_repeat_is_missed_whatever_the_rows_hold(spark):
     ]
     deliveries = frame(spark, DELIVERY_CLEAN.columns, rows + rows[:150])
     assert values(without_repeats(deliveries, suspect_matches(deliveries))) == values(deliveries.distinct())
+
+
+def test_no_repeat_is_missed_whatever_its_over(spark):
+    overs = [None, -(2**31), -64, -1, 0, 1, 63, 64, 65, 2**31 - 1]
+    rows = [delivery_row(number, over_no=over) for number, over in enumerate(overs)]
+    long_innings = [delivery_row(99, ball, over_no=over) for over in range(1, 200) for ball in range(1, 8)]
+    deliveries = frame(spark, DELIVERY_CLEAN.columns, rows + rows + long_innings)
+    assert values(suspect_matches(deliveries)) == list(range(len(overs)))
+
+
+@pytest.mark.parametrize("codes_clash", [False, True])
+def test_only_the_first_document_stays_and_each_of_its_rows_once(spark, monkeypatch, codes_clash):
+    if codes_clash:
+        monkeypatch.setattr(repeats, "_document_code", lambda: F.lit(0))
+    unnumbered, untraced = [delivery_row(None)] * 2, delivery_row(5, stg_file_name=None)
+    kept = [delivery_row(1), delivery_row(2), delivery_row(3), delivery_row(4, non_striker=None), *unnumbered, untraced]
+    later = [delivery_row(2, 2, "later.json", day=1), delivery_row(4, name="later.json", day=1)]
+    # Among several documents, one without a whole lineage can't be told to be the first.
+    unclear = [delivery_row(6, stg_file_name=None), delivery_row(6, 2, day=1)]
+    deliveries = frame(spark, DELIVERY_CLEAN.columns, later + kept + kept[2:4] + unclear)
+    assert values(distinct_first_rows(deliveries)) == values(frame(spark, DELIVERY_CLEAN.columns, kept))
+    assert values(distinct_first_rows(deliveries.limit(0))) == []
