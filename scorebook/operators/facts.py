delivery_fact_increment: skip loaded matches once per match

Symptom: delivery_fact_increment shuffled 213 MB for 48 MB of input.
Evidence: It shared the wide shuffles of delivery_fact, chose its rows twice, and joined the deliveries to the loaded matches in each of five scans. Once those matches are too many to broadcast, each of these joins shuffles every ball.
Fix: Rows are chosen once, and loaded matches are dropped from the per-match rosters, so their balls fall out in the one shuffle that keys them. They are dropped at the scan only if the loaded or the missing match numbers are within the session's broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 1026 s, shuffle 5.94 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.37 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 164 -> 159 MB; at 6 GB of input CPU 5488 -> 3859 s, shuffle 38.59 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 8.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 216 -> 175 MB; with hot keys, at 1 GB of input CPU 1263 -> 1233 s, shuffle 6.75 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.29 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 125 -> 159 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.calendar import UNKNOWN_KEY, date_key, key_date
 from scorebook.functions.cricket import BALLS_PER_OVER, NOT_AVAILABLE, NOTHING
-from scorebook.operators.joins import hashed, lookup, renamed, union_all
+from scorebook.operators.joins import fits_broadcast, hashed, lookup, renamed, union_all
 from scorebook.operators.repeats import suspect_matches, without_repeats
 from scorebook.operators.versions import first_by, first_documents, rows_of_documents
 from scorebook.schemas import LINEAGE, MATCH, MATCH_FACT, SIDE_COLUMN_DIGITS
@@ -68,6 +68,20 @@ def not_loaded(rows: DataFrame, fact: DataFrame) -> DataFrame:
     return lookup(rows, renamed(fact, **{MATCH: "match_id"}), [MATCH], "left_anti")
 
 
+def possibly_new(deliveries: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The deliveries without those of the ``loaded`` matches, unless it takes a shuffle to drop these.
+
+    Every pass over the result would repeat that shuffle. So if both the loaded and the missing matches are many,
+    all rows stay, and :func:`key_deliveries` drops the loaded ones in the shuffle that it needs anyway.
+    """
+    if fits_broadcast(loaded.select("match_id")):
+        return not_loaded(deliveries, loaded)
+    missing = materialize(renamed(not_loaded(deliveries.select(MATCH).distinct(), loaded), match_id=MATCH), "missing")
+    if fits_broadcast(missing):
+        return deliveries.join(missing, F.col(MATCH).eqNullSafe(F.col("match_id")), "left_semi")
+    return deliveries
+
+
 def rows_per_match(delivery_fact: DataFrame) -> DataFrame:
     return delivery_fact.groupBy("match_id").agg(F.count("*").alias("delivery_rows"))
 
@@ -129,7 +143,11 @@ def name_matches(fact: DataFrame, dimensions: MatchDimensions) -> DataFrame:
 
 
 def key_deliveries(
-    rows: DataFrame, teams: DataFrame, players: DataFrame, chosen_from: DataFrame | None = None
+    rows: DataFrame,
+    teams: DataFrame,
+    players: DataFrame,
+    chosen_from: DataFrame | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """Delivery fact rows for distinct delivery ``rows``, finding players by their name alone.
 
@@ -138,11 +156,13 @@ def key_deliveries(
 
     Names are looked up once per match, so that the balls meet their team and players in a single shuffle, which
     they cross with short codes for names. The names are read from the deliveries that the rows were
-    ``chosen_from``, if given, which spares choosing the rows twice.
+    ``chosen_from``, if given, which spares choosing the rows twice. Matches with a ``match_id`` in ``loaded`` are
+    left out.
     """
     details = {"id": "player_id"} | ({"team": "team_name"} if "team_name" in players.columns else {})
     players = renamed(players, player_name="player_name", **details)
-    rosters = materialize(_rosters(rows if chosen_from is None else chosen_from, teams, players), "rosters")
+    rosters = _rosters(rows if chosen_from is None else chosen_from, teams, players)
+    rosters = materialize(rosters if loaded is None else not_loaded(rosters, loaded), "rosters")
     keyed = _joined_by_roster(rows, rosters, details)
     crowded = rosters.where("roster is null").select(MATCH)
     if not crowded.isEmpty():

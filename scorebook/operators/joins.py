@@ -35,6 +35,12 @@ def hashed(other: DataFrame) -> DataFrame:
     return other.hint("shuffle_hash")
 
 
+def fits_broadcast(other: DataFrame) -> bool:
+    """Whether Spark would by itself broadcast this stored table, going by its size and the session's limit."""
+    limit = other.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur nowhere in ``stored``.
 

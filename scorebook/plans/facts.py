@@ -144,8 +144,11 @@ def delivery_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = open_warehouse(spark, folder)
     fact = warehouse.table(DELIVERY_FACT)
     seen = fact.version()
-    rows = distinct_first_rows(facts.not_loaded(warehouse.read(DELIVERY_CLEAN), delivery_counts(warehouse)))
-    return fact.append(facts.key_deliveries(rows, warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM)), seen=seen)
+    loaded = delivery_counts(warehouse)
+    deliveries = facts.possibly_new(warehouse.read(DELIVERY_CLEAN), loaded)
+    teams, players = warehouse.read(TEAM_DIM), warehouse.read(PLAYER_DIM)
+    keyed = facts.key_deliveries(distinct_first_rows(deliveries), teams, players, chosen_from=deliveries, loaded=loaded)
+    return fact.append(keyed, seen=seen)
 
 
 def match_fact_referee_backfill(spark: SparkSession, folder: str) -> DataFrame:

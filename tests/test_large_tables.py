@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from scorebook.models import forecasts, ratings
 from scorebook.operators import equilibrium, facts, ordered
 from scorebook.operators.repeats import distinct_first_rows
+from scorebook.plans.facts import delivery_fact_increment
 from scorebook.quality.clean import check_ball_totals
 from scorebook.reports import scorecards, standings
-from scorebook.schemas import DELIVERY_CLEAN, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
+from scorebook.schemas import DELIVERY_CLEAN, DELIVERY_FACT, MATCH, MATCH_CLEAN, PLAYER_DIM, TEAM_DIM
 from scorebook.session import configure
-from scorebook.sources.scratch import materialize_buckets
+from scorebook.sources.scratch import materialize, materialize_buckets
+from scorebook.sources.table import Table
 from scorebook.sources.warehouse import open_warehouse
 from tests.samples import delivery_fact_row, delivery_row, header_row
 from tests.support import frame, inputs_of, plan_of, session_settings, steps_of, values, write_tables
@@ -143,6 +145,43 @@ def test_crowded_and_unnumbered_matches_lose_no_ball(spark, teams, players):
     assert values(keyed, "match_id", "bowler_id", "batter_id") == [(*ball, key) for ball in bowled for key in (11, 22)]
 
 
+@pytest.mark.parametrize("n_loaded, n_new", [(2, 3000), (3000, 2), (3000, 3000)])
+def test_an_increment_shuffles_its_balls_once_however_many_matches(spark, tmp_path, monkeypatch, n_loaded, n_new):
+    numbers = [n * n * 7919 for n in range(n_loaded + n_new)]
+    loaded, new = numbers[:n_loaded], numbers[n_loaded:]
+    balls = [delivery_row(number) for number in (*numbers, None, None, loaded[0], new[0])]
+    balls += [delivery_row(new[1], 2, non_striker=None), delivery_row(new[1], 3, "later.json", day=1)]
+    tables = write_tables(
+        tmp_path,
+        deliveries=balls,
+        stored_delivery_facts=[delivery_fact_row(number) for number in loaded],
+        stored_teams=[(1, "Larks")],
+        stored_players=[(1, 1, "Ann"), (2, 1, "Bea"), (3, 2, "Cat")],
+    )
+    shuffles, append = [], Table.append
+
+    def watched(table, rows, *arguments, **options):
+        if table.spec == DELIVERY_FACT:
+            shuffles.extend(step for step, columns in inputs_of(rows, "Exchange") if "runs" in columns)
+        return append(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "append", watched)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        assert values(delivery_fact_increment(spark, tables), "match_id") == [None, None, *new]
+    # Besides, unnumbered rows are spread without a key, and those of matches with repeats go by all their columns.
+    assert len([step for step in shuffles if "hashpartitioning" in step and "delivery_no" not in step]) == 1
+
+
+def test_a_small_increment_to_a_large_fact_drops_loaded_balls_without_a_shuffle(spark):
+    loaded = materialize(spark.range(5000).toDF("match_id"), "loaded")
+    balls = frame(spark, DELIVERY_CLEAN.columns, [delivery_row(number) for number in (None, 1, 5000, 5000)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        new = facts.possibly_new(balls, loaded)
+        assert inputs_of(new, "Exchange") == []
+        assert values(new, MATCH) == [None, 5000, 5000]
+        assert values(facts.possibly_new(balls.limit(0), loaded)) == []
+
+
 @pytest.mark.parametrize(
     "job",
     [
