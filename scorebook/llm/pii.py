@@ -12,7 +12,9 @@ New entities bring new patterns into the next iteration (after Agichtein and Gra
 Since entities are counted once each, copies of a document lend no trust.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.documents import DOCUMENT, texts, with_fields, with_findings
 from scorebook.llm.expressions import let
-from scorebook.llm.pii_rules import PHONE, SPANS, masked, matches, rule_spans
+from scorebook.llm.pii_rules import DIGITS, PHONE, SPANS, masked, matches, rule_spans
 from scorebook.llm.runtime import stored
 from scorebook.operators.joins import lookup
 
@@ -29,12 +31,13 @@ LEARNED_KIND = "identifier"
 # So many hashes of patterns may be broadcast: 8 MB. More are joined by a shuffle.
 BROADCAST_PATTERNS = 1_000_000
 
-_MARK = "[0-9@_]"
+_MARK = f"[{DIGITS}@_]"
 _INNER = r"[\p{L}\p{N}@_.%+/-]"
 _DIGIT_GROUPS = r"[0-9]{2,6}+(?:\x20[0-9]{2,6}+(?![\p{L}\p{N}]|[.@-][0-9])){2,}+"
 _MARKED_TOKEN = rf"(?={_INNER}*?{_MARK}){_INNER}{{5,}}[\p{{L}}\p{{N}}]"
 _MENTION = rf"{PHONE}|(?<!{_INNER})(?:{_DIGIT_GROUPS}|{_MARKED_TOKEN})"
-_CONTEXT_WORD = r"\p{L}++|[:=]"
+# Nothing follows the repeat, so it never backtracks, and Java has a quicker loop for it than for a possessive one.
+_CONTEXT_WORD = r"\p{L}+|[:=]"
 
 
 @dataclass(frozen=True)
@@ -119,20 +122,25 @@ def learn_entities(
 def _mentions(documents: DataFrame, settings: Bootstrap) -> DataFrame:
     """Each mention's document, ``value``, ``start``, ``end`` and ``patterns``, and whether it is known ``by_rule``."""
 
-    def in_context(gaps: Column) -> Column:
+    def in_context(found: Column, words: Column) -> Column:
         def with_patterns(mention: Column, place: Column) -> Column:
-            before, after = gaps[place], gaps[place + 1]
+            before, after = words[place], words[place + 1]
             last, second_last = (F.try_element_at(before, F.lit(back)) for back in (-1, -2))
-            return mention.withField("patterns", _contexts(second_last, last, F.get(after, 0)))
+            contexts = _contexts(second_last, last, F.get(after, 0), partial(F.concat_ws, " "))
+            return mention.withField("patterns", contexts)
 
-        return F.transform(matches(F.col("text"), _MENTION), with_patterns)
+        return F.transform(found, with_patterns)
+
+    def between(gaps: Column) -> Column:
+        found = matches(F.col("text"), _MENTION, gaps)
+        return F.when(F.size(gaps) > 1, let(F.transform(gaps, _context_words), partial(in_context, found)))
 
     value = F.col("value")
     shape = F.concat(F.lit("shape "), F.regexp_replace(F.regexp_replace(value, r"\p{L}", "a"), r"\p{N}", "9"))
     patterns = F.array_append("patterns", F.when(F.length(value) >= settings.min_shape_length, shape))
     return (
         documents.where(F.col("text").rlike(_MARK))
-        .select(*DOCUMENT, F.inline(let(F.transform(F.split("text", _MENTION), _context_words), in_context)))
+        .select(*DOCUMENT, F.inline(let(F.split("text", _MENTION), between)))
         .withColumns({"patterns": F.array_compact(patterns), "by_rule": F.size(rule_spans(value)) > 0})
     )
 
@@ -144,29 +152,31 @@ def _graph(mentions: DataFrame, documents: DataFrame, settings: Bootstrap) -> Da
     """
     edges = stored(mentions.select("value", F.explode("patterns").alias("pattern")).distinct(), "edges")
     hopeful = (F.col("count") >= settings.min_entities) | F.col("pattern").isin(*settings.cues)
-    keys = stored(edges.groupBy("pattern").count().where(hopeful).select(F.xxhash64("pattern").alias("key")), "keys")
+    key = F.xxhash64(F.split("pattern", " "))
+    keys = stored(edges.groupBy("pattern").count().where(hopeful).select(key.alias("key")), "keys")
     wanted = F.broadcast(keys) if keys.count() <= BROADCAST_PATTERNS else keys
     ordinary = lookup(_ordinary_contexts(documents), wanted, ["key"], "left_semi").groupBy("key").count()
     counted = lookup(keys, ordinary, ["key"], "left").select("key", F.coalesce("count", F.lit(0)).alias("ordinary"))
-    return lookup(edges.withColumn("key", F.xxhash64("pattern")), counted, ["key"]).drop("key")
+    return lookup(edges.withColumn("key", key), counted, ["key"]).drop("key")
 
 
 def _ordinary_contexts(documents: DataFrame) -> DataFrame:
-    """The ``key`` of every pattern that each word of the corpus fills."""
+    """The ``key`` of every pattern that each word of the corpus fills.
+
+    A key is the hash of a pattern's parts, so no text is put together for it. Spark interprets lambdas; without
+    them, all steps from the scan to the count run as one piece of generated code.
+    """
     text = F.col("text")
     gaps = F.when(text.rlike(_MARK), F.split(text, _MENTION)).otherwise(F.array(text))
-
-    def neighbours(tokens: Column) -> Column:
-        # The first word of a gap has none before it, and so fills no pattern.
-        fillers = F.greatest(F.size(tokens) - 1, F.lit(0))
-        padded = F.array_prepend(tokens, F.lit(None))
-        return F.arrays_zip(*(F.slice(padded, first, fillers) for first in (1, 2, 4)))
-
+    # The first word of a gap has none before it, and so fills no pattern.
+    fillers = F.greatest(F.size("padded") - 2, F.lit(0))
+    neighbours = F.arrays_zip(*(F.slice("padded", first, fillers) for first in (1, 2, 4)))
+    keys = _contexts(F.col("second_last"), F.col("last"), F.col("following"), F.xxhash64)
     return (
         documents.select(F.explode(gaps).alias("gap"))
-        .select(F.inline(let(_context_words(F.col("gap")), neighbours)).alias("second_last", "last", "following"))
-        .select(F.explode(_contexts(F.col("second_last"), F.col("last"), F.col("following"))).alias("pattern"))
-        .select(F.xxhash64("pattern").alias("key"))
+        .select(F.array_prepend(_context_words(F.col("gap")), F.lit(None)).alias("padded"))
+        .select(F.inline(neighbours).alias("second_last", "last", "following"))
+        .select(F.explode(keys).alias("key"))
     )
 
 
@@ -189,10 +199,11 @@ def _context_words(gap: Column) -> Column:
     return F.regexp_extract_all(F.lower(gap), F.lit(_CONTEXT_WORD), 0)
 
 
-def _contexts(second_last: Column, last: Column, following: Column) -> Column:
-    """The patterns of a place between words. One that lacks a word is null."""
+def _contexts(second_last: Column, last: Column, following: Column, combine: Callable[..., Column]) -> Column:
+    """The patterns of a place between words, as ``combine`` makes them of their parts. One lacking a word is null."""
+    blank = F.lit("_")
     return F.array(
-        F.concat(last, F.lit(" _")),
-        F.concat(second_last, F.lit(" "), last, F.lit(" _")),
-        F.concat(last, F.lit(" _ "), following),
+        F.when(last.isNotNull(), combine(last, blank)),
+        F.when(second_last.isNotNull() & last.isNotNull(), combine(second_last, last, blank)),
+        F.when(last.isNotNull() & following.isNotNull(), combine(last, blank, following)),
     )

op10_personal_data: do less work per word of the corpus

Symptom: Finding personal data took 494 CPU seconds a GB, nearly all of it in the JVM.
Evidence: Counting the contexts of ordinary words took 165 of 252 CPU seconds: it built three pattern texts for every word, behind a lambda that Spark interprets. The other two scans (48 and 31 s) ran regular expressions twice, or on texts that could not match.
Fix: Contexts are hashed from their words, in one generated stage. A text is split around its mentions once, the email and phone rules run only where their sign occurs, and the scanning expressions use Java's quicker forms. Every word is still counted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 643 -> 560 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4482 -> 2819 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 18.40 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 394 -> 354 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -12,6 +12,9 @@ from scorebook.llm.expressions import let, running
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
+# For classes that are tried on every character: Java tests listed characters at once, but each range by itself.
+DIGITS = "0123456789"
+
 # Look-behinds and possessive repeats change no match. They keep a long run of letters or digits
 # from being scanned once per character, and from overflowing the matcher's stack.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -52,23 +55,32 @@ RULES: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "phone": (PHONE, _is_phone),
 }
 
+# What every match of a kind contains. Looking for that is much cheaper than trying the pattern.
+_SIGNS = {"email": "@", "phone": "+"}
+
 
 def rule_spans(text: Column) -> Column:
     """The leftmost non-overlapping matches of each rule that pass its test, by kind and then by start."""
+    no_spans = F.array().cast(SPANS)
 
     def of_kind(kind: str, pattern: str, passes: Callable[[Column], Column]) -> Column:
         valid = F.filter(matches(text, pattern), lambda match: passes(match["value"]))
-        return F.transform(valid, lambda match: F.struct(F.lit(kind), match["start"], match["end"])).cast(SPANS)
+        spans = F.transform(valid, lambda match: F.struct(F.lit(kind), match["start"], match["end"])).cast(SPANS)
+        return F.when(text.contains(_SIGNS[kind]), spans).otherwise(no_spans) if kind in _SIGNS else spans
 
     found = F.concat(*(of_kind(kind, *rule) for kind, rule in RULES.items()))
-    return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(f"[{DIGITS}@]"), found).otherwise(no_spans)
+
 
+def matches(text: Column, pattern: str, pieces: Column | None = None) -> Column:
+    """The ``value``, ``start`` and ``end`` of every match of a pattern that can't match the empty text.
 
-def matches(text: Column, pattern: str) -> Column:
-    """The ``value``, ``start`` and ``end`` of every match of a pattern that can't match the empty text."""
+    A caller who has already split the text by the pattern can pass its ``pieces``.
+    """
+    pieces = F.split(text, pattern) if pieces is None else pieces
 
     def located(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values))).otherwise(values)
+        gaps = F.when(F.size(values) > 0, F.slice(pieces, 1, F.size(values))).otherwise(values)
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         return F.zip_with(
             values,

@@ -6,11 +6,13 @@ All addresses, numbers and tokens here are made up for the test.
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scorebook.llm import pii, queries
+from scorebook.llm.documents import texts as documents_of
 from scorebook.llm.pii_rules import listed, rule_spans
 from tests.llm.corpus import ODD_TEXTS, cluttered, frame, in_order, physical_plan, tuples
 
@@ -76,6 +78,29 @@ def test_patterns_lead_from_the_seeds_to_unseen_identifiers(spark):
     assert "bea_1984" in first_found and "zed_2001" not in first_found
 
 
+def test_ordinary_words_are_counted_without_lambdas_or_pattern_texts(spark, data_dir):
+    docs = queries.read_table(spark, str(data_dir / "sf0.001"), "documents")
+    plan = physical_plan(pii._ordinary_contexts(documents_of(docs, "doc_id", "text")))
+    assert "xxhash64" in plan and "lambdafunction" not in plan and "concat" not in plan
+
+
+def test_ordinary_words_are_counted_as_in_a_plain_loop(spark):
+    chance = random.Random(5)
+    parts = ["a", "b", "ab", "A", "é", "𝒜", ":", "=", ",", "id_001", "id_002"]
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(300)]
+    texts += [None, "", "a" * 300_000 + " b a", *texts[:20]]
+    expected = Counter()
+    for gap in (gap for text in texts for gap in re.split(r"id_\d+", text or "")):
+        words = re.findall(r"\w+|[:=]", gap.lower())
+        expected.update(f"{last} _" for last in words[:-1])
+        for first, second, third in zip(words, words[1:], words[2:]):
+            expected.update([f"{first} {second} _", f"{first} _ {third}"])
+    documents = documents_of(frame(spark, [(None, text) for text in texts]), "doc_id", "text")
+    settings = pii.Bootstrap(min_entities=1)
+    counted = dict(tuples(pii._graph(pii._mentions(documents, settings), documents, settings), "pattern", "ordinary"))
+    assert len(counted) > 80 and counted == {pattern: expected[pattern] for pattern in counted}
+
+
 def test_odd_long_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(pii, "BROADCAST_PATTERNS", -1)
     cases = [
